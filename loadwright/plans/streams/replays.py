@@ -1,0 +1,145 @@
+"""The streaming loads, each run over a stored source that is replayed in deliveries.
+
+To run one on live files instead, give its consumer the stream of
+:func:`loadwright.streaming.read_deliveries`.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from loadwright import streaming
+from loadwright.operators import conform, lookup_range
+from loadwright.plans.payments.records import DEFAULT_RATE, payment_day
+from loadwright.plans.staff.records import STAFF_LOG, distinct_staff
+from loadwright.scratch import scratch_path
+from loadwright.sources import read_source
+from loadwright.streaming.consumers import DELETED, REGISTER_SCHEMA
+from loadwright.streaming.deliveries import DELIVERY, SideOutput
+from loadwright.warehouse import Warehouse
+
+STAFF_SCHEMA = (
+    "emp_id bigint, emp_name string, dept_id bigint, gross_sal double, active_flg string, "
+    f"change_id bigint, changed_at timestamp_ntz, {DELETED} boolean"
+)
+CONVERTED_SCHEMA = (
+    "tx_id bigint, currency string, amount decimal(14,2), rate_id bigint, rate double, "
+    "home_amount double, batch_no int"
+)
+LEDGER_SCHEMA = (
+    f"tx_id bigint, tx_date date, currency string, amount decimal(14,2), {DELIVERY} bigint, "
+    "batch_no int"
+)
+DAILY_SCHEMA = (
+    "tx_date date, currency string, n_tx bigint, total_amount decimal(24,2), group_key string, "
+    f"{DELIVERY} bigint"
+)
+REQUIRED_ORDER_COLUMNS = ("customer_id", "order_date", "amount")
+
+
+def stream_employee_upsert(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
+    """Keep the staff table current from changes that arrive late and out of order."""
+    warehouse = Warehouse.scratch(spark)
+    changes = read_source(spark, source_base, "employee_changes")
+    extract = distinct_staff(spark, source_base, "emp_name", "dept_id", "gross_sal", "active_flg")
+    target = warehouse.store("staff_live", conform(extract.withColumn(DELETED, F.lit(False)), STAFF_SCHEMA))
+    invalid = SideOutput(warehouse, "staff_live_invalid", changes.schema)
+    streaming.replay(
+        changes, lambda stream: streaming.keep_latest(stream, STAFF_LOG, target, invalid), deliveries
+    )
+    return target.read().where(~F.col(DELETED)).drop(DELETED)
+
+
+def convert_payments(payments: DataFrame, rate_versions: DataFrame) -> DataFrame:
+    """Add the newest rate version in force on each payment's day, and the home amount."""
+    rated = lookup_range(
+        payments.withColumn("tx_date", payment_day()),
+        rate_versions,
+        "tx_date",
+        ("eff_start", "eff_end"),
+        on={"currency": "ccy"},
+        values=["rate_id", "rate"],
+        prefer=["rate_id"],
+    )
+    rate = F.coalesce("rate", F.lit(DEFAULT_RATE))
+    return rated.withColumns({"rate": rate, "home_amount": F.col("amount") * rate})
+
+
+def stream_payment_rates(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
+    """Convert payments to home currency as they arrive, and store each exactly once."""
+    rate_versions = read_source(spark, source_base, "rates_hist")
+    target = Warehouse.scratch(spark).table("payments_converted", CONVERTED_SCHEMA, ["batch_no"])
+
+    def consumer(stream: DataFrame):
+        return streaming.append_once(
+            stream, ["batch_no", "tx_id"], target, lambda rows: convert_payments(rows, rate_versions)
+        )
+
+    payments = read_source(spark, source_base, "payments")
+    needed = payments.select("tx_id", "batch_no", "tx_ts", "currency", "amount")
+    streaming.replay(needed, consumer, deliveries)
+    return target.read().drop("batch_no")
+
+
+def stream_daily_totals(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
+    """Keep daily totals per currency, correcting past days when late payments arrive."""
+    warehouse = Warehouse.scratch(spark)
+    payments = read_source(spark, source_base, "payments")
+    ledger = warehouse.table("payments_counted", LEDGER_SCHEMA, ["batch_no"])
+    totals = warehouse.table("daily_totals", DAILY_SCHEMA)
+    undated = SideOutput(warehouse, "payments_undated", payments.select("*", payment_day()).schema)
+
+    def consumer(stream: DataFrame):
+        return streaming.count_once(
+            stream.select("*", payment_day()),
+            keys=["batch_no", "tx_id"],
+            group_by=["tx_date", "currency"],
+            sums={"n_tx": F.count("*"), "total_amount": F.sum("amount")},
+            ledger=ledger,
+            totals=totals,
+            usable=F.col("tx_ts").isNotNull(),
+            unusable=undated,
+        )
+
+    streaming.replay(payments, consumer, deliveries)
+    return totals.read().drop("group_key", DELIVERY)
+
+
+def route_orders(orders: DataFrame) -> DataFrame:
+    """Give each order exactly one route: quarantine if it is incomplete, else by its amount."""
+    reason = F.coalesce(
+        *(F.when(F.col(name).isNull(), f"null_values_in_{name}") for name in REQUIRED_ORDER_COLUMNS)
+    )
+    route = (
+        F.when(reason.isNotNull(), "QUARANTINE")
+        .when(F.col("amount") < 3000, "LOW")
+        .when(F.col("amount") <= 7000, "MID")
+        .otherwise("HIGH")
+    )
+    return orders.withColumns({"reason": reason, "route": route})
+
+
+def stream_order_routing(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
+    """Route arriving orders to a folder per size class or to quarantine, and read them back."""
+    orders = read_source(spark, source_base, "order_feed")
+    outputs = scratch_path(spark, "routes")
+    streaming.replay(
+        orders,
+        lambda stream: streaming.route_to_folders(route_orders(stream), "route", outputs),
+        deliveries,
+    )
+    routed = spark.read.schema(route_orders(orders).schema).parquet(outputs)
+    return routed.select("route", "order_id", "batch_no", "amount", "reason")
+
+
+def stream_mapping_catalog(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
+    """Keep a register of each mapping's newest export as documents arrive."""
+    warehouse = Warehouse.scratch(spark)
+    exports = read_source(spark, source_base, "mapping_exports").drop("folder")
+    register = warehouse.table("mapping_register", REGISTER_SCHEMA)
+    malformed = SideOutput(warehouse, "mapping_register_malformed", exports.schema)
+    streaming.replay(
+        exports, lambda stream: streaming.register_exports(stream, register, malformed), deliveries
+    )
+    return register.read().drop(DELIVERY)
