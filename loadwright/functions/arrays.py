@@ -7,22 +7,29 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+LONGEST_SCANNED_ARRAY = 512
+
 
 def first_where(array: Column, condition: Callable[[Column], Column]) -> Column:
     """The first element that meets the condition, or null."""
     return F.get(F.filter(array, condition), 0)
 
 
-def count_leading(array: Column, condition: Callable[[Column], Column]) -> Column:
-    """By binary search, the number of elements that meet a condition and so come first."""
+def index_in_sorted(array: Column, value: Column) -> Column:
+    """The first index of a value in a sorted array without nulls, or null if it is not there.
+
+    Spark's own scan is faster on short arrays; binary search keeps long ones from being quadratic.
+    """
     size = F.size(array)
-    top_bit = F.floor(F.log2(size + 1)).cast("int")
 
     def advance(passed: Column, bit: Column) -> Column:
         ahead = passed + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when((ahead <= size) & condition(F.get(array, ahead - 1)), ahead).otherwise(passed)
+        return F.when(F.get(array, ahead - 1) < value, ahead).otherwise(passed)
 
-    return F.aggregate(F.sequence(top_bit, F.lit(0), F.lit(-1)), F.lit(0), advance)
+    bits = F.sequence(F.floor(F.log2(size)).cast("int"), F.lit(0), F.lit(-1))
+    searched = F.aggregate(bits, F.lit(0), advance, lambda i: F.when(F.get(array, i) == value, i))
+    scanned = bind(F.array_position(array, value).cast("int") - 1, lambda i: F.when(i >= 0, i))
+    return F.when(size <= LONGEST_SCANNED_ARRAY, scanned).otherwise(searched)
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:

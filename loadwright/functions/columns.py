@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import operator
 from collections.abc import Iterable
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,12 @@ def sql_string(text: str | None) -> str:
     return f"'{escaped}'"
 
 
+@lru_cache(maxsize=4096)
 def column(name: str, side: str | None = None) -> Column:
-    """Refer to a column by its literal name, dots included, optionally through a frame alias."""
+    """Refer to a column by its literal name, dots included, optionally through a frame alias.
+
+    Columns are immutable, and each new one costs many calls into the JVM, so they are shared.
+    """
     return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
 
 

@@ -5,43 +5,44 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import bind, count_leading, unnest
+from loadwright.functions.arrays import index_in_sorted, unnest
 from loadwright.mappings.exports import declared_mapping_name, well_formed_exports
 from loadwright.operators.windows import SlicedWindow, last_before
 from loadwright.scratch import stage
 
+# No XML text can hold this character, so names joined by it cannot be confused.
+NAME_SEPARATOR = "\x01"
+
 
 def check_connectors(exports: DataFrame) -> DataFrame:
-    """The connectors with an undeclared end, or whose two ends have different types."""
+    """The connectors with an undeclared end, or whose two ends have different types.
+
+    Each document is checked within its own row, so nothing is shuffled.
+    """
     parts = ["sources", "targets", "fields", "transformations", "ports", "place", "connectors"]
 
     def key(owner: Column, field: Column) -> Column:
-        return F.struct(F.lower(owner).alias("owner"), F.lower(field).alias("field"))
+        return F.concat(F.lower(owner), F.lit(NAME_SEPARATOR), F.lower(field))
 
-    def declarations(owners: str, members: str) -> Column:
-        def of(owner: Column) -> Column:
-            named = F.filter(owner[members], lambda f: owner["name"].isNotNull() & f["name"].isNotNull())
+    def declared_in(owners: str, members: str) -> Column:
+        def declarations(owner: Column) -> Column:
             return F.transform(
-                named,
-                lambda f: _entry(key(owner["name"], f["name"]), f["place"], F.lower(f["datatype"])),
+                owner[members],
+                lambda f: _declaration(key(owner["name"], f["name"]), f["place"], f["datatype"]),
             )
 
-        return F.flatten(F.transform(owners, of))
+        return F.flatten(F.transform(owners, declarations))
 
     def ends(edge: Column) -> Column:
-        return F.struct(
-            [
-                _first_entry(F.col("declared"), key(edge[f"{end}_instance"], edge[f"{end}_field"])).alias(end)
-                for end in ("from", "to")
-            ]
-        )
+        keys = {end: key(edge[f"{end}_instance"], edge[f"{end}_field"]) for end in ("from", "to")}
+        return F.struct([_first_of("declared", key).alias(end) for end, key in keys.items()])
 
     declared = F.concat(
-        declarations("sources", "fields"),
-        declarations("targets", "fields"),
-        declarations("transformations", "ports"),
+        declared_in("sources", "fields"),
+        declared_in("targets", "fields"),
+        declared_in("transformations", "ports"),
     )
-    documents = well_formed_exports(exports, parts).withColumn("declared", F.sort_array(declared))
+    documents = _with_index(well_formed_exports(exports, parts), "declared", _in_order(declared))
     start, end = F.col("ends.from"), F.col("ends.to")
     problem = (
         F.when(start.isNull(), "unknown_from")
@@ -63,41 +64,26 @@ def check_connectors(exports: DataFrame) -> DataFrame:
 
 def schema_drift(exports: DataFrame) -> DataFrame:
     """The fields of the first target that were added, removed or retyped since the last export."""
-
-    def typed(field: Column, place: Column) -> Column:
-        parts = [F.coalesce(field[part], F.lit("")) for part in ("datatype", "precision", "scale")]
-        return _entry(F.lower(field["name"]), place, F.lower(F.concat_ws(":", *parts)))
-
-    fields = F.filter(F.flatten(F.slice("targets.fields", 1, 1)), lambda f: f["name"].isNotNull())
-    schemas = (
-        well_formed_exports(exports, ["mappings", "targets", "fields"], keep=["exported_at"])
-        .select(
-            "doc_id",
-            "exported_at",
-            declared_mapping_name().alias("mapping_name"),
-            F.sort_array(F.transform(fields, typed)).alias("schema"),
-        )
-        .where(F.col("mapping_name").isNotNull())
-    )
-    parsed = stage(schemas, rows=F.count("*"))
+    parsed = stage(_target_schemas(exports), rows=F.count("*"))
     window = SlicedWindow.fitted_to(
         parsed.frame, ["mapping_name"], ["exported_at", "doc_id"], parsed.metrics["rows"]
     )
     paired = window.compute(parsed.frame, {"previous": last_before(F.struct("doc_id", "schema"))})
+    paired = paired.where(F.col("previous.schema") != F.col("schema"))
+    paired = _with_index(_with_index(paired, "old", F.col("previous.schema")), "new", F.col("schema"))
 
-    old, new = F.col("previous.schema"), F.col("schema")
     compared = F.transform(
-        F.array_union(old["key"], new["key"]),
+        F.array_union("old_keys", "new_keys"),
         lambda name: F.struct(
             name.alias("field_name"),
-            _first_entry(old, name)["type"].alias("old_type"),
-            _first_entry(new, name)["type"].alias("new_type"),
+            _first_of("old", name)["type"].alias("old_type"),
+            _first_of("new", name)["type"].alias("new_type"),
         ),
     )
     old_type, new_type = F.col("field.old_type"), F.col("field.new_type")
     change = F.when(old_type.isNull(), "added").when(new_type.isNull(), "removed")
     return (
-        unnest(paired.where(old != new), compared, "field", "field_pos")
+        unnest(paired, compared, "field", "field_pos")
         .where(~old_type.eqNullSafe(new_type))
         .select(
             "doc_id",
@@ -111,16 +97,42 @@ def schema_drift(exports: DataFrame) -> DataFrame:
     )
 
 
-def _entry(key: Column, place: Column, kind: Column) -> Column:
-    """A declaration. Sorted, those of one key are neighbours, the earliest first."""
-    return F.struct(key.alias("key"), place.alias("place"), kind.alias("type"))
+def _target_schemas(exports: DataFrame) -> DataFrame:
+    """The first target's declarations for each document that names its mapping."""
+
+    def declaration(field: Column, place: Column) -> Column:
+        parts = [F.coalesce(field[part], F.lit("")) for part in ("datatype", "precision", "scale")]
+        return _declaration(F.lower(field["name"]), place, F.concat_ws(":", *parts))
+
+    fields = F.flatten(F.slice("targets.fields", 1, 1))
+    return (
+        well_formed_exports(exports, ["mappings", "targets", "fields"], keep=["exported_at"])
+        .select(
+            "doc_id",
+            "exported_at",
+            declared_mapping_name().alias("mapping_name"),
+            _in_order(F.transform(fields, declaration)).alias("schema"),
+        )
+        .where(F.col("mapping_name").isNotNull())
+    )
+
+
+def _declaration(key: Column, place: Column, kind: Column) -> Column:
+    return F.struct(key.alias("key"), place.alias("place"), F.lower(kind).alias("type"))
+
+
+def _in_order(declarations: Column) -> Column:
+    """Drop nameless declarations and sort the rest, so that a key's earliest one comes first."""
+    return F.sort_array(F.filter(declarations, lambda entry: entry["key"].isNotNull()))
 
 
-def _first_entry(entries: Column, key: Column) -> Column:
-    """The earliest declaration of a key in a sorted array, or null."""
+def _with_index(frame: DataFrame, name: str, declarations: Column) -> DataFrame:
+    """Add sorted declarations as ``name``, and their keys alone as ``<name>_keys``."""
+    # Spark would inline a plain field access, and so rebuild the keys for every single lookup.
+    keys = F.transform(name, lambda entry: entry["key"])
+    return frame.withColumn(name, declarations).withColumn(f"{name}_keys", keys)
 
-    def find(wanted: Column) -> Column:
-        candidate = F.get(entries, count_leading(entries, lambda entry: entry["key"] < wanted))
-        return bind(candidate, lambda entry: F.when(entry["key"] == wanted, entry))
 
-    return bind(key, find)
+def _first_of(index: str, key: Column) -> Column:
+    """The earliest declaration of a key in the columns of :func:`_with_index`, or null."""
+    return F.get(index, index_in_sorted(F.col(f"{index}_keys"), key))

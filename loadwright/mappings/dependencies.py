@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions.arrays import unnest
 from loadwright.mappings.exports import filled_names, well_formed_exports
-from loadwright.operators import join_tables, lookup_point
+from loadwright.operators import join_tables
 from loadwright.operators.graphs import connected_components, shortest_hops
 from loadwright.scratch import stage
 

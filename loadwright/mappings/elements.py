@@ -27,7 +27,7 @@ Selector = tuple[str, Mapping[str, "str | Selector"]]
 ``DOCUMENT_ORDER``, or a further selector for the elements inside it."""
 
 DOCUMENT_ORDER = "#order"
-_TREES_AT_ONCE = 32
+_TREES_AT_ONCE = 16
 
 
 def extract_elements(documents: DataFrame, text: str, selectors: Mapping[str, Selector]) -> DataFrame:

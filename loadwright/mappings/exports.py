@@ -63,7 +63,7 @@ def parse_exports(
         return tag, {n: narrowed(w) for n, w in inner.items() if n in parts or n not in INNER_PARTS}
 
     selectors = {name: narrowed(selector) for name, selector in LAYOUT.items() if name in parts}
-    documents = use_all_cores(exports.select("doc_id", *keep, "xml_text"), "doc_id")
+    documents = use_all_cores(exports.select("doc_id", *keep, "xml_text"))
     return extract_elements(documents, "xml_text", selectors)
 
 

@@ -20,13 +20,17 @@ def aggregate(
     return frame.groupBy(columns(group_by)).agg(*named)
 
 
-def latest_per_key(frame: DataFrame, keys: Sequence[str], by: Sequence[str]) -> DataFrame:
-    """Keep one whole row per key: the greatest by the ``by`` columns, null being least."""
+def latest_per_key(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """Keep one whole row per key: the greatest by the ``by`` columns, null being least.
+
+    Without ``by`` all other columns decide, which at least picks the same row in every run.
+    """
     keys = require_columns(frame, keys)
     others = [name for name in frame.columns if name not in keys]
     if not others:
         return frame.distinct()
-    latest = F.max_by(F.struct(columns(others)), F.struct(columns(by)))
+    row = F.struct(columns(others))
+    latest = F.max_by(row, F.struct(columns(by))) if by else F.max(row)
     unpacked = [
         column(name) if name in keys else F.col("_latest")[name].alias(name)
         for name in frame.columns

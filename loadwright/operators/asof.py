@@ -12,8 +12,8 @@ from loadwright.functions.columns import all_of, column, columns, require_column
 from loadwright.operators.aggregation import latest_per_key
 from loadwright.operators.joins import LookupColumns, Names
 from loadwright.operators.ranges import lookup_range
-from loadwright.operators.skew import fits_broadcast
 from loadwright.operators.windows import SlicedWindow, last_before
+from loadwright.sizes import fits_broadcast
 
 DIRECTIONS = ("prior", "next")
 MAX_BROADCAST_VERSIONS = 20_000

@@ -155,7 +155,7 @@ def states_on_days(
     days = sorted(set(days))
     calendar = F.lit(days)
     day = column(log.effective_at).cast("date")
-    first_seen = F.size(F.filter(calendar, lambda end: end < day))
+    first_seen = F.coalesce(*(F.when(day <= end, i) for i, end in enumerate(days)), F.lit(0))
     events = (
         log.timeline(extract, changes)
         .select(columns([*extract.columns, log.code, log.effective_at, log.position]))

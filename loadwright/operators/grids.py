@@ -13,20 +13,33 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    NumericType,
+    StringType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 # A cell should hold few intervals side by side, and the listed cells stay near the table's size.
 NEIGHBOURS_PER_CELL = 16
 CELLS_PER_INTERVAL = 8
 SPARE_CELLS = 100_000
 MAX_CELLS_OF_ONE_INTERVAL = 16_384
+# Finer cells than necessary may use only this part of the budget.
+REFINEMENT_SHARE = 0.4
 
 FAR = 1e300
 _ZERO_WIDTH = -2000
+_TEXT_BYTES = 7
 
 
 def position(value: Column, kind: DataType) -> Column:
-    """Place a number, date or time on a finite axis of doubles, preserving order."""
+    """Place a value on a finite axis of doubles, so that a greater one never comes earlier.
+
+    Values may share a place, as texts with equal first bytes do. The join compares them in full.
+    """
     if isinstance(kind, DateType):
         return F.unix_date(value).cast("double")
     if isinstance(kind, TimestampType):
@@ -36,7 +49,10 @@ def position(value: Column, kind: DataType) -> Column:
         return F.timestamp_diff("MICROSECOND", epoch, value).cast("double")
     if isinstance(kind, NumericType):
         return _clamped(value.cast("double"), -FAR, FAR)
-    raise TypeError(f"ranges must be of numbers, dates or times, not {kind.simpleString()}")
+    if kind == StringType():
+        leading_bytes = F.hex(F.substring(value.cast("binary"), 1, _TEXT_BYTES))
+        return F.conv(F.rpad(leading_bytes, 2 * _TEXT_BYTES, "0"), 16, 10).cast("double")
+    raise TypeError(f"ranges must be of numbers, dates, times or text, not {kind.simpleString()}")
 
 
 @dataclass(frozen=True)
@@ -51,6 +67,10 @@ class WidthClass:
         """About how many cells these intervals touch in all."""
         return self.count * (1 + self.width / cell_width)
 
+    def is_too_wide_for(self, cell_width: float) -> bool:
+        """Whether a single one of these intervals would touch too many cells."""
+        return self.width > MAX_CELLS_OF_ONE_INTERVAL * cell_width
+
 
 @dataclass(frozen=True)
 class Level:
@@ -59,6 +79,11 @@ class Level:
     cell_width: float
     classes: Sequence[WidthClass]
 
+    @property
+    def size(self) -> float:
+        """About how many (interval, cell) rows the level lists."""
+        return sum(c.cells(self.cell_width) for c in self.classes)
+
 
 @dataclass(frozen=True)
 class Grid:
@@ -95,8 +120,7 @@ class Grid:
     @property
     def size(self) -> int:
         """About how many (interval, cell) rows the grid lists."""
-        cells = (c.cells(level.cell_width) for level in self.levels for c in level.classes)
-        return math.ceil(sum(cells))
+        return math.ceil(sum(level.size for level in self.levels))
 
     def cell(self, point: Column, level: Column) -> Column:
         """The number of the cell that holds a position at the given level."""
@@ -124,14 +148,24 @@ def _levels(classes: Sequence[WidthClass], span: float) -> list[Level]:
         taken, used = 0, 0.0
         for candidate in pending:
             used += candidate.cells(cell_width)
-            if used > budget or candidate.width > MAX_CELLS_OF_ONE_INTERVAL * cell_width:
+            if used > budget or candidate.is_too_wide_for(cell_width):
                 break
             taken += 1
-        levels.append(Level(cell_width, pending[:taken]))
+        levels.append(_refined(Level(cell_width, pending[:taken]), budget * REFINEMENT_SHARE))
         pending = pending[taken:]
     return levels
 
 
+def _refined(level: Level, budget: float) -> Level:
+    """Halve the cells, and with them the false candidates, for as long as that is cheap."""
+    while _neighbours(level.classes, level.cell_width) > 1:
+        finer = Level(level.cell_width / 2, level.classes)
+        if finer.size > budget or level.classes[-1].is_too_wide_for(finer.cell_width):
+            break
+        level = finer
+    return level
+
+
 def _neighbours(classes: Sequence[WidthClass], cell_width: float) -> float:
     """At most how many intervals fit side by side into one cell."""
     return sum(min(c.count, cell_width / c.width) for c in classes)

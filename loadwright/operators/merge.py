@@ -18,13 +18,11 @@ from loadwright.functions.columns import (
     require_columns,
 )
 from loadwright.operators.joins import join_tables
-from loadwright.operators.projection import convert
+from loadwright.operators.projection import conform, convert
 from loadwright.operators.skew import skew_safe_join
 
 ACTION = "_action"
-BEFORE = "_before"
-MATCHED_BY = "_matched_by"
-INSERT, UPDATE, DELETE = "insert", "update", "delete"
+KEEP, INSERT, UPDATE, DELETE = "keep", "insert", "update", "delete"
 
 
 class AmbiguousMergeError(ValueError):
@@ -57,13 +55,26 @@ class MergeRule:
         if not self.keys and is_blank(self.condition):
             raise ValueError("a merge needs keys or a condition")
 
+    @property
+    def deletes(self) -> bool:
+        """Whether the rule can remove target rows."""
+        return not is_blank(self.delete_when)
+
+    @property
+    def only_inserts(self) -> bool:
+        """Whether the rule leaves every target row as it is."""
+        return self.update is not None and not self.update and not self.deletes
+
 
 def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Return the target's rows after the merge, refusing an ambiguous one."""
+    """Return the target's rows after the merge, refusing an ambiguous one.
+
+    Instead of a full outer join, which can neither broadcast nor split a hot key, the result is
+    put together from two one-sided joins. With a small source, the target's rows never move.
+    """
     refuse_ambiguous(target, source, rule)
-    changes = merge_changes(target, source, rule)
-    written = changes.where(F.col(ACTION) != DELETE).select(columns(target.columns))
-    return untouched_rows(target, changes, rule).unionByName(written)
+    rows = revised_rows(target, source, rule).unionByName(new_rows(target, source, rule))
+    return rows.where(column(ACTION) != DELETE).drop(ACTION)
 
 
 def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> None:
@@ -82,48 +93,45 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> N
         raise AmbiguousMergeError(f"several source rows match one target row on {rule.condition}")
 
 
-def merge_changes(
-    target: DataFrame, source: DataFrame, rule: MergeRule, unique_source: bool = False
+def revised_rows(
+    target: DataFrame, source: DataFrame, rule: MergeRule, carried: Sequence[Column] = ()
 ) -> DataFrame:
-    """One row per row that the merge inserts, updates or deletes, with its new values.
+    """Each target row with its values after the merge, and the ``ACTION`` that applies to it.
 
-    Three more columns give the ``ACTION``, the target row ``BEFORE`` it and the source values it
-    was ``MATCHED_BY``. ``unique_source`` says that no key repeats, so none can be hot.
+    ``carried`` are further named columns, computed from the row as it was before.
     """
-    marked = target.withColumn("_found", F.lit(True)).alias("t")
-    hint = source.limit(0).alias("s") if unique_source else None
-    joined = _join(source.alias("s"), marked, rule, ("s", "t"), "left", hint)
-    found = F.col("_found").isNotNull()
+    before = target.select("*", *carried)
+    marked = source.withColumn("_found", F.lit(True))
+    joined = _join(before.alias("t"), marked.alias("s"), rule, ("t", "s"), "left")
     updates = _typed(joined, target, _updates(target, source, rule))
-    inserts = _typed(joined, target, _inserts(target, source, rule))
     action = (
-        F.when(found & _test(rule.delete_when, False), DELETE)
-        .when(found & F.lit(bool(updates)) & _test(rule.update_when, True), UPDATE)
-        .when(~found & F.lit(bool(inserts)) & _test(rule.insert_when, True), INSERT)
+        F.when(column("_found").isNull(), KEEP)
+        .when(_test(rule.delete_when, False), DELETE)
+        .when(_test(rule.update_when, True), UPDATE if updates else KEEP)
+        .otherwise(KEEP)
     )
-    new_values = [
-        F.when(found, updates.get(name, column(name, "t"))).otherwise(inserts.get(name)).alias(name)
-        for name in target.columns
-    ]
-    compared = rule.keys if is_blank(rule.condition) else source.columns
-    return joined.select(
-        *new_values,
-        action.alias(ACTION),
-        F.when(found, F.struct(columns(target.columns, "t"))).alias(BEFORE),
-        F.when(found, F.struct(columns(compared, "s"))).alias(MATCHED_BY),
-    ).where(F.col(ACTION).isNotNull())
-
-
-def first_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """The result of merging into a target known to be empty, which needs no join."""
-    changes = merge_changes(target.limit(0), source, rule, unique_source=True)
-    return changes.select(columns(target.columns))
-
-
-def untouched_rows(target: DataFrame, changes: DataFrame, rule: MergeRule) -> DataFrame:
-    """The target rows that none of the :func:`merge_changes` updates or deletes."""
-    matched = changes.where(F.col(ACTION) != INSERT).select(f"{MATCHED_BY}.*")
-    return _join(target.alias("t"), matched.alias("s"), rule, ("t", "s"), "anti")
+    is_updated = column(ACTION) == UPDATE
+
+    def value(name: str) -> Column:
+        old = column(name, "t")
+        return F.when(is_updated, updates[name]).otherwise(old).alias(name) if name in updates else old
+
+    return joined.withColumn(ACTION, action).select(*map(value, before.columns), ACTION)
+
+
+def new_rows(
+    target: DataFrame, source: DataFrame, rule: MergeRule, unique_source: bool = False
+) -> DataFrame:
+    """The rows that the merge inserts, with the target's columns and ``ACTION``.
+
+    ``unique_source`` says that no key repeats in the source, so that none can be hot.
+    """
+    no_hot_keys = source.limit(0).alias("s") if unique_source else None
+    unmatched = _join(source.alias("s"), target.alias("t"), rule, ("s", "t"), "anti", no_hot_keys)
+    inserts = _inserts(target, source, rule)
+    admitted = unmatched.where(_test(rule.insert_when, True) if inserts else F.lit(False))
+    values = admitted.select([value.alias(name) for name, value in inserts.items()])
+    return conform(values, target.schema).withColumn(ACTION, F.lit(INSERT))
 
 
 def _join(

@@ -8,11 +8,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.functions.arrays import first_where
 from loadwright.functions.columns import all_of, column, columns, require_columns
 from loadwright.operators.aggregation import latest_per_key
 from loadwright.operators.grids import FAR, Grid, position
 from loadwright.operators.joins import LookupColumns, Names, lookup_point
-from loadwright.operators.skew import fits_broadcast, skew_safe_join
+from loadwright.operators.skew import skew_safe_join
+from loadwright.sizes import fits_broadcast
 
 # For each kind of bounds, how the value compares with the lower and the upper end.
 BOUNDS = {
@@ -22,6 +24,7 @@ BOUNDS = {
     "()": (operator.gt, operator.lt),
 }
 MAX_BROADCAST_CELLS = 1_000_000
+UNROLLED_ENTRIES = 3
 
 
 def lookup_range(
@@ -39,7 +42,7 @@ def lookup_range(
     """Add the values of the right rows whose interval holds ``value``, keeping every left row.
 
     Args:
-        value: the left column to place; a number, date or time.
+        value: the left column to place; a number, date, time or text.
         between: the right columns with the lower and upper end.
         on: keys that must be equal as well, as in an effective-dated lookup.
         values: the right columns to bring over; by default all but the keys.
@@ -115,19 +118,19 @@ class _GridJoin:
     def best_match(self, left: DataFrame) -> DataFrame:
         """Choose among a cell's intervals in place. Only for a small grid with a single level."""
         entry = F.struct("_preference", "_low", "_high", *columns(self.lookup.outputs))
-        listed = self.cells.groupBy([b for _, b in self.pairs]).agg(
-            F.collect_list(entry).alias("_entries")
-        )
+        best_first = F.sort_array(F.collect_list(entry), asc=False).alias("_entries")
+        listed = self.cells.groupBy([b for _, b in self.pairs]).agg(best_first)
 
-        def better(best: Column, entry: Column) -> Column:
-            wins = best.isNull() | (entry["_preference"] > best["_preference"])
-            return F.when(self._holds(entry["_low"], entry["_high"]) & wins, entry).otherwise(best)
+        def holds(entry: Column) -> Column:
+            return self._holds(entry["_low"], entry["_high"])
 
-        nothing = F.lit(None).cast(listed.schema["_entries"].dataType.elementType)
+        # Most cells have few entries. Testing those directly keeps the slower loop for the rest.
+        leaders = [F.get("_entries", i) for i in range(UNROLLED_ENTRIES)]
+        others = F.when(F.size("_entries") > UNROLLED_ENTRIES, first_where(F.col("_entries"), holds))
         return (
             self._located(left)
             .join(F.broadcast(listed), all_of(a == b for a, b in self.pairs), "left")
-            .withColumn("_best", F.aggregate("_entries", nothing, better))
+            .withColumn("_best", F.coalesce(*(F.when(holds(e), e) for e in leaders), others))
             .withColumns({name: F.col("_best")[name] for name in self.lookup.outputs})
         )
 

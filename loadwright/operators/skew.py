@@ -1,4 +1,4 @@
-"""Size checks and hot-key handling shared by joins and windows.
+"""Hot-key handling shared by joins and windows.
 
 Samples only decide how rows are spread over tasks. No result depends on what a sample holds.
 """
@@ -9,11 +9,12 @@ import math
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
 from loadwright.functions.columns import all_of, column
+from loadwright.sizes import fits_broadcast, input_splits, shuffle_partitions
 
 # Work is planned in shares: about a quarter of what one shuffle partition should receive.
 SHARES_PER_PARTITION = 4
@@ -26,26 +27,13 @@ SAMPLE_SEED = 17
 _CHEAP_TO_HASH = (NumericType, DateType, TimestampType, TimestampNTZType)
 
 
-def estimated_bytes(frame: DataFrame) -> int:
-    """The optimizer's estimate of the frame's size, which starts from its input files."""
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+def use_all_cores(frame: DataFrame) -> DataFrame:
+    """Spread an input that is too small to be split for every core before costly per-row work.
 
-
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return estimated_bytes(frame) <= _sql_settings(frame.sparkSession).autoBroadcastJoinThreshold()
-
-
-def use_all_cores(frame: DataFrame, key: str) -> DataFrame:
-    """Spread an input too small to fill the cluster before costly per-row work.
-
-    An input with at least one full file split per core is left alone and never shuffled.
+    Any larger input is left alone and never shuffled.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if estimated_bytes(frame) >= cores * _sql_settings(spark).filesMaxPartitionBytes():
-        return frame
-    return frame.repartition(cores, column(key))
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame if input_splits(frame) >= cores else frame.repartition(cores)
 
 
 def draw_sample(
@@ -59,7 +47,7 @@ def draw_sample(
     A frame of a single share needs no spreading and gives an empty sample.
     """
     total = frame.count() if row_count is None else row_count
-    partitions = _sql_settings(frame.sparkSession).numShufflePartitions()
+    partitions = shuffle_partitions(frame.sparkSession)
     shares = min(SHARES_PER_PARTITION * partitions, MAX_SHARES, math.ceil(total / MIN_SHARE_ROWS))
     if shares <= 1:
         return []
@@ -137,8 +125,3 @@ def _comparable_hashes(
         return F.xxhash64(*(key.cast(field.dataType) for key, field in zip(keys, common)))
 
     return hashed(left_keys), hashed(right_keys)
-
-
-def _sql_settings(spark: SparkSession):
-    """The session's settings as Spark parsed them, with sizes such as ``10m`` in bytes."""
-    return spark._jsparkSession.sessionState().conf()

@@ -11,6 +11,9 @@ from loadwright.frames import literal_frame
 from loadwright.functions.ordering import Order, sort_keys
 from loadwright.operators.joins import join_tables
 from loadwright.operators.skew import MAX_SHARES, scatter
+from loadwright.scratch import stage
+
+LEADERS_PER_ROW = 4
 
 
 def sort_rows(frame: DataFrame, order_by: Order) -> DataFrame:
@@ -19,11 +22,20 @@ def sort_rows(frame: DataFrame, order_by: Order) -> DataFrame:
     return frame.orderBy(order) if order else frame
 
 
-def top_rows(frame: DataFrame, order_by: Order, n: int, position: str = "row_no") -> DataFrame:
-    """The first ``n`` rows in an order, numbered from 1. Each task passes on only its best ``n``."""
+def top_rows(
+    frame: DataFrame, order_by: Order, n: int, position: str = "row_no", distinct: bool = False
+) -> DataFrame:
+    """The first ``n`` rows in an order, numbered from 1. Each task passes on only its best rows.
+
+    With ``distinct``, copies of a row count once. They are removed from a longer list of leaders,
+    and the whole frame is deduplicated only if copies crowd that list.
+    """
     order = [key.order() for key in sort_keys(order_by)]
     if not order:
         raise ValueError("a top-N report needs an order")
+    if distinct:
+        leaders = stage(frame.orderBy(order).limit(LEADERS_PER_ROW * n).distinct(), rows=F.count("*"))
+        frame = leaders.frame if leaders.metrics["rows"] >= n else frame.distinct()
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return frame.orderBy(order).limit(n).select(place.alias(position), "*")
 

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loadwright.functions.arrays import bind, count_leading
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.functions.ordering import Order, SortKey, row_precedes, sort_keys
 from loadwright.operators.skew import SAMPLE_ROWS_PER_SHARE, draw_sample, hot_hashes, scatter
@@ -149,12 +148,10 @@ class SlicedWindow:
             plain = {name: m.combine(m.within(whole), F.lit(None)) for name, m in measures.items()}
             return frame.withColumns(plain)
 
-        sliced = frame.withColumn("_slice", self._slice_number(frame))
+        sliced = self._with_slice_number(frame)
         inherited = self._inherited(sliced, list(measures.values()))
-        own_slice = all_of(
-            column(name).eqNullSafe(F.col(f"_of_{i}"))
-            for i, name in enumerate([*self.partition_by, "_slice"])
-        )
+        same_group = all_of(g.eqNullSafe(column(f"_of_{i}")) for i, g in enumerate(groups))
+        own_slice = same_group & (column("_slice") == column(f"_of_{len(groups)}"))
         part = Window.partitionBy(*groups, "_slice", "_lane").orderBy(*order)
         inner = {f"_inner_{i}": m.within(part) for i, m in enumerate(measures.values())}
         final = {
@@ -173,26 +170,36 @@ class SlicedWindow:
     def _is_hot(self) -> Column:
         return _group_hash(self.partition_by).isin(*self.hot_groups)
 
-    def _slice_number(self, frame: DataFrame) -> Column:
-        """Binary search: rows after p pivots get 2p, or 2p + 1 if they equal the next pivot."""
+    def _with_slice_number(self, frame: DataFrame) -> DataFrame:
+        """Rows after p pivots get slice 2p. A large tie gets the odd slice at its pivot.
+
+        The pivots are searched as a binary tree with one projection per level, because a loop
+        over an array would fall out of generated code and cost many times more per row.
+        """
         keys = [*sort_keys(self.partition_by), *self.order_by]
         row = columns(key.name for key in keys)
-
-        def values(pivot: Column) -> list[Column]:
-            return [pivot[f"k{i}"] for i in range(len(keys))]
-
-        def search(pivots: Column) -> Column:
-            def number(passed: Column) -> Column:
-                pairs = zip(values(F.get(pivots, passed)), row)
-                is_equal = (passed < len(self.pivots)) & all_of(a.eqNullSafe(b) for a, b in pairs)
-                return 2 * passed + is_equal.cast("int")
-
-            return bind(count_leading(pivots, lambda p: row_precedes(keys, values(p), row)), number)
-
-        pivot_type = frame.select(_packed(keys)).schema[0].dataType
-        text = F.lit(f"[{','.join(self.pivots)}]")
-        pivots = F.from_json(text, ArrayType(pivot_type), _PIVOT_FORMAT)
-        return F.when(self._is_hot(), bind(pivots, search)).otherwise(0)
+        pivot = [column("_pivot")[f"k{i}"] for i in range(len(keys))]
+        pivots_type = ArrayType(frame.select(_packed(keys)).schema[0].dataType)
+        node = column("_slice")
+
+        def at_node(texts: Sequence[str]) -> Column:
+            return F.get(F.from_json(F.lit(f"[{','.join(texts)}]"), pivots_type, _PIVOT_FORMAT), node)
+
+        depth = len(self.pivots).bit_length()
+        padded = list(self.pivots)
+        padded += padded[-1:] * (2**depth - len(padded))
+        descend = 2 * node + row_precedes(keys, pivot, row).cast("int")
+        frame = frame.withColumn("_slice", F.lit(0))
+        for stride in (2**level for level in range(depth, 0, -1)):
+            frame = frame.withColumn("_pivot", at_node(padded[stride // 2 - 1 :: stride]))
+            frame = frame.withColumn("_slice", descend)
+
+        number = 2 * node
+        if self.has_hot_ties:
+            frame = frame.withColumn("_pivot", at_node(padded))
+            number += all_of(a.eqNullSafe(b) for a, b in zip(pivot, row)).cast("int")
+        final = F.coalesce(F.when(self._is_hot(), number), F.lit(0))
+        return frame.withColumn("_slice", final).drop("_pivot")
 
     def _lane(self, frame: DataFrame, measures: Mapping[str, Measure]) -> Column:
         """Split the slices that consist of one large tie, where the measures allow it."""

@@ -99,7 +99,7 @@ def evaluation_accuracy(spark: SparkSession, source_base: str, use_hints: bool =
 
 
 def _outputs(spark: SparkSession, source_base: str) -> DataFrame:
-    return use_all_cores(read_source(spark, source_base, "model_outputs"), "output_id")
+    return use_all_cores(read_source(spark, source_base, "model_outputs"))
 
 
 def _saved_code(spark: SparkSession, source_base: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from contextlib import suppress
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,15 +46,15 @@ def orders_enriched_load(
     target = warehouse.table("orders_enriched", ENRICHED_SCHEMA)
     key = SurrogateKey("order_sk", ["order_id"])
 
-    def merge_batch(batch: DataFrame) -> dict[str, int]:
-        orders = batch.select("order_id", "customer_id", "order_date", "amount").distinct()
-        rows = join_tables(orders, names, ["customer_id"], sample_from=batch)
-        return merge_into(
-            target, rows, MergeRule(["order_id"]), key, unique_source=True, sample_from=batch
-        )
+    def prepare(feed: DataFrame) -> DataFrame:
+        return join_tables(feed.drop("status").distinct(), names, ["customer_id"], sample_from=feed)
 
-    feed = read_source(spark, source_base, "order_feed")
-    BatchLoader(AuditLog(warehouse), "orders_enriched").load_all(feed, "batch_no", merge_batch)
+    def merge(rows: DataFrame) -> dict[str, int]:
+        rule = MergeRule(["order_id"])
+        return merge_into(target, rows, rule, key, unique_source=True, sample_from=rows)
+
+    loader = BatchLoader(AuditLog(warehouse), "orders_enriched")
+    loader.load_all(read_source(spark, source_base, "order_feed"), "batch_no", merge, prepare)
     Expectations(not_null=["order_id"], surrogate_key="order_sk").require(spark, target.name)
     return target.read()
 
@@ -71,13 +72,13 @@ def upsert_partition_moves(
         insert=values | {"n_moves": "0"},
     )
 
-    def merge_batch(batch: DataFrame) -> dict[str, int]:
-        orders = batch.select("order_id", "order_date", "amount", "status").distinct()
-        rows = orders.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
-        return merge_into(target, rows, rule, unique_source=True)
+    def prepare(feed: DataFrame) -> DataFrame:
+        orders = feed.drop("customer_id").distinct()
+        return orders.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
 
-    feed = read_source(spark, source_base, "order_feed")
-    BatchLoader(AuditLog(warehouse), "orders_by_month").load_all(feed, "batch_no", merge_batch)
+    merge = partial(merge_into, target, rule=rule, unique_source=True)
+    loader = BatchLoader(AuditLog(warehouse), "orders_by_month")
+    loader.load_all(read_source(spark, source_base, "order_feed"), "batch_no", merge, prepare)
     Expectations(unique=["order_id"], partition_by=["order_month"]).require(spark, target.name)
     return target.read()
 
@@ -97,11 +98,9 @@ def load_tracked_orders(feed: DataFrame, warehouse: Warehouse, counter: KeyCount
         insert=values | {"times_merged": "1", "first_batch": "s.batch_no"},
         update_when="s.batch_no > t.last_batch",
     )
-
-    def merge_batch(batch: DataFrame) -> dict[str, int]:
-        return merge_into(target, batch.drop("order_date").distinct(), rule, key, unique_source=True)
-
-    BatchLoader(AuditLog(warehouse), "orders_tracked").load_all(feed, "batch_no", merge_batch)
+    merge = partial(merge_into, target, rule=rule, key=key, unique_source=True)
+    loader = BatchLoader(AuditLog(warehouse), "orders_tracked")
+    loader.load_all(feed.drop("order_date"), "batch_no", merge, lambda rows: rows.distinct())
     return target
 
 

@@ -49,19 +49,22 @@ def sequence_across_loads(
 ) -> DataFrame:
     """Give each new batch of payments its own block of keys from a stored counter."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = warehouse.table("payment_keys", KEYED_SCHEMA, ["batch_no"])
+    target = warehouse.table("payment_keys", KEYED_SCHEMA, ["batch_no"], gather=False)
     counter = KeyCounter(warehouse, "payment_keys_counter")
 
     def append_batch(batch: DataFrame) -> dict[str, int]:
-        payments = distinct_payments(batch, "batch_no")
-        block = counter.reserve(payments.count())
-        keyed = add_sequence(payments, "tx_sk", ["tx_id"], start=block.start, sample_from=batch)
+        block = counter.reserve(batch.count())
+        keyed = add_sequence(batch, "tx_sk", ["tx_id"], start=block.start, row_count=len(block))
         ends = {"block_start": F.lit(block[0]), "block_end": F.lit(block[-1])}
         # Each batch is a partition, so a batch that is repeated after a crash is not doubled.
         target.replace_partitions(keyed.withColumns(ends))
         return {"inserted": len(block)}
 
-    payments = read_source(spark, source_base, "payments")
-    BatchLoader(AuditLog(warehouse), "payment_keys").load_all(payments, "batch_no", append_batch)
+    BatchLoader(AuditLog(warehouse), "payment_keys").load_all(
+        read_source(spark, source_base, "payments"),
+        "batch_no",
+        append_batch,
+        prepare=lambda payments: distinct_payments(payments, "batch_no"),
+    )
     Expectations(surrogate_key="tx_sk").require(spark, target.name)
     return target.read()

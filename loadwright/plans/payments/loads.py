@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators import MergeRule, aggregate, export_sorted, lookup_point, lookup_range
 from loadwright.functions.ordering import Order
+from loadwright.operators import MergeRule, aggregate, export_sorted, lookup_point, lookup_range
 from loadwright.operators.routing import Rules
 from loadwright.plans.payments.records import (
     DEFAULT_RATE,
@@ -137,14 +139,15 @@ def upsert_running_totals(
         },
         update_when="s.batch_no > t.last_batch",
     )
-    sums = {"batch_no": "max(batch_no)", "n_tx": "count(*)", "total_amount": "coalesce(sum(amount), 0)"}
 
-    def merge_batch(batch: DataFrame) -> dict[str, int]:
-        counted = distinct_payments(batch.dropna(subset=keys), "batch_no", *keys, "amount")
-        return merge_into(target, aggregate(counted, keys, sums), rule, unique_source=True)
+    def prepare(payments: DataFrame) -> DataFrame:
+        counted = distinct_payments(payments.dropna(subset=keys), "batch_no", *keys, "amount")
+        sums = {"n_tx": "count(*)", "total_amount": "coalesce(sum(amount), 0)"}
+        return aggregate(counted, ["batch_no", *keys], sums)
 
-    payments = read_source(spark, source_base, "payments")
-    BatchLoader(AuditLog(warehouse), "customer_totals").load_all(payments, "batch_no", merge_batch)
+    merge = partial(merge_into, target, rule=rule, unique_source=True)
+    loader = BatchLoader(AuditLog(warehouse), "customer_totals")
+    loader.load_all(read_source(spark, source_base, "payments"), "batch_no", merge, prepare)
     return target.read()
 
 

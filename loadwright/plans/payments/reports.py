@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from loadwright.operators import aggregate, join_tables, lookup_point, top_rows
 from loadwright.operators.sketches import distinct_counts, frequent_values, percentiles
-from loadwright.plans.payments.records import distinct_payments
 from loadwright.quality import profile_frames
+from loadwright.scratch import stage
 from loadwright.sources import read_source
 
 CUSTOMER_AGGREGATES = {
@@ -50,8 +50,8 @@ def aggregate_global(spark: SparkSession, source_base: str) -> DataFrame:
 def top_payments(spark: SparkSession, source_base: str, n: int = 100) -> DataFrame:
     """The largest payments, for a spot check after a load."""
     payments = read_source(spark, source_base, "payments").where(F.col("amount").isNotNull())
-    candidates = distinct_payments(payments, "customer_id", "currency", "amount")
-    return top_rows(candidates, [("amount", "desc"), "tx_id"], n)
+    candidates = payments.select("tx_id", "customer_id", "currency", "amount")
+    return top_rows(candidates, [("amount", "desc"), "tx_id"], n, distinct=True)
 
 
 def profile_stages(spark: SparkSession, source_base: str) -> DataFrame:
@@ -60,7 +60,7 @@ def profile_stages(spark: SparkSession, source_base: str) -> DataFrame:
     departments = read_source(spark, source_base, "departments").select("dept_id", "dept_name")
     rates = read_source(spark, source_base, "rates")
 
-    deduplicated = source.distinct()
+    deduplicated = stage(source.distinct()).frame
     filtered = deduplicated.where(F.col("amount") > 0)
     joined = join_tables(filtered, departments, ["dept_id"], sample_from=source)
     joined = joined.select(*source.columns, "dept_name")

@@ -136,17 +136,18 @@ def payroll_incremental_merge(
     values = {name: f"s.{name}" for name in target.schema.names if name != key.name}
     rule = MergeRule(["emp_id"], update=values | {"dw_op": F.lit(DD_UPDATE)}, insert=values)
 
-    def merge_staff(staff: DataFrame) -> dict[str, int]:
-        rows = payroll_rows(staff, departments, tax_slabs)
-        return merge_into(target, rows, rule, key, unique_source=True)
+    def prepare(changes: DataFrame) -> DataFrame:
+        upserts = changes.where(STAFF_LOG.has_key & STAFF_LOG.is_upsert).drop("op_code", "changed_at")
+        latest = latest_per_key(upserts, ["batch_no", "emp_id"], ["change_id"])
+        return payroll_rows(latest, departments, tax_slabs)
 
-    def merge_changes(batch: DataFrame) -> dict[str, int]:
-        upserts = batch.where(STAFF_LOG.has_key & STAFF_LOG.is_upsert)
-        return merge_staff(latest_per_key(upserts, ["emp_id"], ["change_id"]))
+    def merge(rows: DataFrame) -> dict[str, int]:
+        return merge_into(target, rows, rule, key, unique_source=True)
 
     loader = BatchLoader(AuditLog(warehouse), target_name)
-    loader.load_one("extract", distinct_staff(spark, source_base), merge_staff)
-    loader.load_all(read_source(spark, source_base, "employee_changes"), "batch_no", merge_changes)
+    extract = payroll_rows(distinct_staff(spark, source_base), departments, tax_slabs)
+    loader.load_one("extract", extract, merge)
+    loader.load_all(read_source(spark, source_base, "employee_changes"), "batch_no", merge, prepare)
     PAYROLL_EXPECTATIONS.require(spark, target.name)
     return target.read().drop("tax_amt", "hire_date", "active_flg", "load_ts")
 

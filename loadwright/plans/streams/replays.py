@@ -69,7 +69,7 @@ def convert_payments(payments: DataFrame, rate_versions: DataFrame) -> DataFrame
 def stream_payment_rates(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
     """Convert payments to home currency as they arrive, and store each exactly once."""
     rate_versions = read_source(spark, source_base, "rates_hist")
-    target = Warehouse.scratch(spark).table("payments_converted", CONVERTED_SCHEMA, ["batch_no"])
+    target = Warehouse.scratch(spark).table("payments_converted", CONVERTED_SCHEMA, ["batch_no"], gather=False)
 
     def consumer(stream: DataFrame):
         return streaming.append_once(
@@ -86,7 +86,7 @@ def stream_daily_totals(spark: SparkSession, source_base: str, deliveries: int =
     """Keep daily totals per currency, correcting past days when late payments arrive."""
     warehouse = Warehouse.scratch(spark)
     payments = read_source(spark, source_base, "payments")
-    ledger = warehouse.table("payments_counted", LEDGER_SCHEMA, ["batch_no"])
+    ledger = warehouse.table("payments_counted", LEDGER_SCHEMA, ["batch_no"], gather=False)
     totals = warehouse.table("daily_totals", DAILY_SCHEMA)
     undated = SideOutput(warehouse, "payments_undated", payments.select("*", payment_day()).schema)
 

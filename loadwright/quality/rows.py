@@ -10,10 +10,10 @@ from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from loadwright.frames import literal_frame
 from loadwright.functions.columns import Expression, column, columns, expression, find_column
-from loadwright.operators.joins import join_tables
 from loadwright.operators.windows import SlicedWindow, max_before
 
 FINDINGS_SCHEMA = "check_name string, subject string, code string, n_violations bigint"
@@ -65,19 +65,31 @@ def duplicate_findings(frame: DataFrame, key: Sequence[str]) -> DataFrame:
     ).where("n_violations > 0")
 
 
-def surrogate_key_findings(frame: DataFrame, name: str) -> DataFrame:
-    """Count a key's null rows and its repeated values, from one grouping."""
+def surrogate_key_findings(frame: DataFrame, name: str, count_values: bool = True) -> DataFrame:
+    """Count a key's null rows and its repeated values, from one grouping.
+
+    Without ``count_values``, repeats are counted as surplus rows instead. That lets 64 neighbouring
+    integer keys travel as the bits of one number, so consecutive keys shuffle 64 times less.
+    """
     own = find_column(frame, name)
     if own is None:
         failed = [(name, f"surrogate_key_validation_failed_{name}")]
         return uncounted_findings(frame.sparkSession, "surrogate_key", failed)
-    values = frame.groupBy(column(own).alias("value")).agg(F.count("*").alias("rows"))
-    null_rows = F.sum(F.when(F.col("value").isNull(), F.col("rows")))
+    key, rows = column(own), F.count("*").alias("rows")
+    if count_values or not isinstance(frame.schema[own].dataType, IntegralType):
+        groups = frame.groupBy(key.alias("group")).agg(rows)
+        repeats = F.count_if(F.col("rows") > 1) if count_values else F.sum(F.col("rows") - 1)
+    else:
+        place = F.coalesce(key.bitwiseAND(63).cast("int"), F.lit(0))
+        bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place))
+        groups = frame.groupBy(F.shiftright(key, 6).alias("group")).agg(rows, bits.alias("bits"))
+        repeats = F.sum(F.col("rows") - F.bit_count("bits"))
+    null_rows = F.sum(F.when(F.col("group").isNull(), F.col("rows")))
     counts = [
         (name, f"surrogate_key_nulls_in_{name}", null_rows),
-        (name, f"surrogate_key_duplicates_in_{name}", F.count_if(F.col("rows") > 1)),
+        (name, f"surrogate_key_duplicates_in_{name}", repeats),
     ]
-    return _counted_findings(values, "surrogate_key", counts)
+    return _counted_findings(groups, "surrogate_key", counts)
 
 
 def constraint_report(frame: DataFrame, constraints: Mapping[str, Expression]) -> DataFrame:
@@ -102,7 +114,7 @@ def constraint_report(frame: DataFrame, constraints: Mapping[str, Expression]) -
 def orphan_keys(frame: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """``(key_value, n_rows)`` for each non-null value of ``key`` that the dimension lacks."""
     used = frame.where(column(key).isNotNull()).groupBy(column(key))
-    missing = join_tables(used.agg(F.count("*").alias("n_rows")), dimension, [key], "anti", frame.limit(0))
+    missing = used.agg(F.count("*").alias("n_rows")).join(dimension, key, "anti")
     return missing.select(column(key).alias("key_value"), "n_rows")
 
 

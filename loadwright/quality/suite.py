@@ -31,8 +31,11 @@ class Expectations:
     surrogate_key: str | None = None
     partition_by: Sequence[str] = ()
 
-    def findings(self, spark: SparkSession, table_name: str) -> DataFrame:
-        """Run every check, whatever the others find."""
+    def findings(self, spark: SparkSession, table_name: str, count_values: bool = True) -> DataFrame:
+        """Run every check, whatever the others find.
+
+        ``count_values`` is passed on to :func:`surrogate_key_findings`.
+        """
         if not spark.catalog.tableExists(table_name):
             return schema_findings(spark, table_name, self.fields or [])
         rows = spark.table(table_name)
@@ -42,14 +45,15 @@ class Expectations:
         if self.unique:
             parts.append(duplicate_findings(rows, self.unique).drop("n_rows", "max_rows"))
         if self.surrogate_key:
-            parts.append(surrogate_key_findings(rows, self.surrogate_key))
+            parts.append(surrogate_key_findings(rows, self.surrogate_key, count_values))
         if self.partition_by:
             parts.append(partitioning_findings(spark, table_name, self.partition_by))
         return union_by_name(parts)
 
     def issues(self, spark: SparkSession, table_name: str) -> list[str]:
         """The sorted codes of all findings, of which there are at most a few per column."""
-        return sorted(row.code for row in self.findings(spark, table_name).collect())
+        findings = self.findings(spark, table_name, count_values=False)
+        return sorted(finding.code for finding in findings.collect())
 
     def require(self, spark: SparkSession, table_name: str) -> None:
         """Raise :class:`ValidationError` if there is any finding."""

@@ -49,7 +49,8 @@ def parse_lines(
     line = column(text)
     has_shape = line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z")
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    split = lines.withColumn("_texts", F.when(has_shape, F.transform(raw, _unquoted)))
+    unquoted = F.array([_unquoted(F.get("_raw", i)) for i in range(len(schema))])
+    split = lines.withColumn("_raw", F.when(has_shape, raw)).withColumn("_texts", unquoted)
 
     texts = [F.get("_texts", i) for i in range(len(schema))]
     record = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]
@@ -58,7 +59,7 @@ def parse_lines(
     is_filled = all_of(values[name].isNotNull() for name in required)
     status = (
         F.when(line.isNull() | (line == "") | (F.col("_texts") == F.lit(schema.names)), SKIPPED)
-        .when(F.col("_texts").isNotNull() & fits & is_filled, OK)
+        .when(F.col("_raw").isNotNull() & fits & is_filled, OK)
         .otherwise(BAD)
     )
     judged = split.withColumn("_record", F.struct(record)).withColumn("status", status)

@@ -55,7 +55,7 @@ class SideOutput:
 
     def __init__(self, warehouse: Warehouse, name: str, schema: StructType | str):
         with_delivery = StructType([*as_schema(schema)]).add(DELIVERY, LongType())
-        self.table = warehouse.table(name, with_delivery, [DELIVERY])
+        self.table = warehouse.table(name, with_delivery, [DELIVERY], gather=False)
 
     def write(self, rows: DataFrame, delivery_id: int) -> None:
         """Store the rows that one delivery set aside."""

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import column, columns
+from loadwright.functions.columns import column
 from loadwright.scratch import stage
 from loadwright.warehouse.audit import FAILED, OK, AuditLog
 
 log = logging.getLogger(__name__)
 
-# Beyond this many batches, sorting the feed by batch once is cheaper than scanning it for each.
-MAX_RESCANS = 8
-
 LoadBatch = Callable[[DataFrame], Mapping[str, int]]
 """Loads one batch's rows and returns its counts."""
 
@@ -53,16 +49,25 @@ class BatchLoader:
         self._audit.record(run_id, OK, counts)
         self._finished.add(run_id)
 
-    def load_all(self, feed: DataFrame, batch_column: str, load: LoadBatch) -> None:
-        """Load the feed's unfinished batches in ascending order."""
+    def load_all(
+        self,
+        feed: DataFrame,
+        batch_column: str,
+        load: LoadBatch,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
+        """Load the feed's unfinished batches in ascending order.
+
+        ``prepare`` does whatever does not depend on the target, for all of those batches at once,
+        and must keep the batch column. The feed is thus read once, however many batches are due.
+        """
         pending = [b for b in batch_numbers(feed, batch_column) if not self.is_finished(b)]
-        with ExitStack() as cleanup:
-            if len(pending) > MAX_RESCANS:
-                due = feed.where(column(batch_column).isin(pending))
-                by_batch = cleanup.enter_context(stage(due, partition_by=[batch_column]))
-                feed = by_batch.frame.select(columns(feed.columns))
+        if not pending:
+            return
+        due = prepare(feed.where(column(batch_column).isin(pending)))
+        with stage(due, partition_by=[batch_column]) as prepared:
             for batch in pending:
-                self.load_one(batch, feed.where(column(batch_column) == batch), load)
+                self.load_one(batch, prepared.frame.where(column(batch_column) == batch), load)
 
 
 def batch_numbers(feed: DataFrame, batch_column: str) -> list[int]:

@@ -41,5 +41,6 @@ def apply_change_log(
         if operation_column:
             last = last.withColumn(operation_column, column(log.code))
         rule = MergeRule(log.keys, delete_when="s._deletes", insert_when="NOT s._deletes")
-        merge_into(target, last, rule, unique_source=True)
+        with stage(last) as settled:
+            merge_into(target, settled.frame, rule, unique_source=True)
         return judged.metrics

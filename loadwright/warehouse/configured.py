@@ -142,8 +142,7 @@ def _checked_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
 
 def _load(complete: DataFrame, target: Table, settings: LoadSettings) -> tuple[int, str | None]:
     """Write one row per merge key. Returns their number, and a status if it is not plain."""
-    # Picking by all columns makes the choice among differing rows the same in every run.
-    rows = latest_per_key(complete, settings.merge_keys, complete.columns)
+    rows = latest_per_key(complete, settings.merge_keys)
     if settings.write_mode == "merge":
         outcome = try_merge(
             target,

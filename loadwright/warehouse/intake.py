@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from loadwright.frames import as_schema
 from loadwright.functions.columns import column, columns
 from loadwright.operators.routing import Rules, tag_routes
+from loadwright.operators.skew import use_all_cores
 from loadwright.scratch import stage
 from loadwright.sources.delimited import BAD, OK, parse_lines
 from loadwright.warehouse.tables import Warehouse
@@ -38,7 +39,7 @@ def store_routes(
     """Write the ``kept`` columns of all groups from one scan, each group to its own partition."""
     rules = dict(rules)
     routed = tag_routes(frame, rules, route_column).select(columns([route_column, *kept]))
-    stored = warehouse.store(name, routed, mode, partition_by=[route_column]).read()
+    stored = warehouse.store(name, routed, mode, [route_column], gather=False).read()
     return StoredRoutes(stored, {route: stored.where(column(route_column) == route) for route in rules})
 
 
@@ -55,7 +56,7 @@ def ingest_lines(
     ``lines`` has a ``line`` column and whatever identifies its origin, as a table of lines or
     :func:`loadwright.sources.read_lines` gives them. Returns every line with its verdict.
     """
-    judged = stage(parse_lines(lines, schema, required)).frame
+    judged = stage(parse_lines(use_all_cores(lines), schema, required)).frame
     records = judged.where(F.col("status") == OK).select(columns(as_schema(schema).names))
     warehouse.store(name, records, mode)
     bad_lines = judged.where(F.col("status") == BAD).select(columns(lines.columns))

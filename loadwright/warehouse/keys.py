@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import literal_frame
 from loadwright.functions.columns import column
+from loadwright.operators.ranking import add_sequence
 from loadwright.warehouse.tables import Table, Warehouse
 
 COUNTER_SCHEMA = "id int, next_value bigint"
@@ -55,11 +57,13 @@ class SurrogateKey:
     """Without a counter, keys continue after the greatest stored one, and the keys of deleted
     rows may come back."""
 
-    def first_value(self, table: Table, new_rows: int) -> int:
-        """The key of the first of ``new_rows`` rows that are about to enter the table."""
-        if self.counter is not None:
-            return self.counter.reserve(new_rows).start
-        return greatest_key(table, self.name) + 1
+    def assign(self, rows: DataFrame, count: int, table: Table) -> DataFrame:
+        """Number the ``count`` rows that are about to enter the table."""
+        if self.counter is None:
+            start = greatest_key(table, self.name) + 1
+        else:
+            start = self.counter.reserve(count).start
+        return add_sequence(rows, self.name, self.order_by, start=start, row_count=count)
 
 
 def greatest_key(table: Table, name: str) -> int:

@@ -3,32 +3,37 @@
 from __future__ import annotations
 
 import logging
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import all_of, column, columns
+from loadwright.functions.columns import all_of, column
+from loadwright.operators.aggregation import aggregate
 from loadwright.operators.merge import (
     ACTION,
-    BEFORE,
     DELETE,
     INSERT,
+    KEEP,
     UPDATE,
     AmbiguousMergeError,
     MergeRule,
-    first_rows,
-    merge_changes,
+    new_rows,
     refuse_ambiguous,
-    untouched_rows,
+    revised_rows,
 )
 from loadwright.operators.ranking import add_sequence
 from loadwright.scratch import stage
+from loadwright.sizes import input_bytes
 from loadwright.warehouse.keys import SurrogateKey
 from loadwright.warehouse.tables import ConstraintViolation, Table
 
 log = logging.getLogger(__name__)
 
+# A table this many times larger than the source is searched for matches before it is rewritten.
+SEARCH_FIRST_RATIO = 8
+
 # Outcome codes of a guarded merge.
 MERGE_OK = "merge_ok"
 MERGE_FAILED = "merge_failed"
@@ -57,11 +62,10 @@ def merge_into(
     unique_source: bool = False,
     sample_from: DataFrame | None = None,
 ) -> dict[str, int]:
-    """Merge ``source`` into a table and return the ``inserted``, ``updated`` and ``deleted`` counts.
+    """Merge ``source`` into a table; return the ``inserted``, ``updated`` and ``deleted`` counts.
 
-    The changes are worked out and staged before the table is touched, so a bad rule or value
-    leaves it as it was. Then a merge that only inserts appends; one that touches a minority of
-    the partitions rewrites those; any other writes a new snapshot.
+    Nothing becomes visible until all rows have been written, so a bad rule or value leaves the
+    table as it was. The source is read more than once and must give the same rows each time.
 
     Args:
         key: numbers the inserted rows. Updated rows keep their keys.
@@ -71,36 +75,26 @@ def merge_into(
     """
     if key is not None:
         rule = replace(rule, preserve=[*rule.preserve, key.name])
-    target = table.read()
-    was_empty = target.isEmpty()
-    if was_empty and (key is None or (key.counter is None and sample_from is not None)):
-        rows = first_rows(target, source, rule)
-        if key is not None:
-            rows = add_sequence(rows, key.name, key.order_by, sample_from=sample_from)
-        return table.overwrite(rows, inserted=F.count("*")) | {"updated": 0, "deleted": 0}
-
-    candidates = target.limit(0) if was_empty else _reachable_rows(table, source, rule)
-    if not (unique_source or was_empty):
-        refuse_ambiguous(candidates, source, rule)
-    changes = merge_changes(candidates, source, rule, unique_source)
-    changes = changes.withColumn("_left_partition", _left_partition(table)).drop(BEFORE)
-    with stage(changes, **_change_metrics(table)) as staged:
-        counts = {name: staged.metrics[name] for name in ("inserted", "updated", "deleted")}
-        inserted, updated = (
-            staged.frame.where(F.col(ACTION) == action).select(columns(target.columns))
-            for action in (INSERT, UPDATE)
-        )
-        if key is not None and counts["inserted"]:
-            start = key.first_value(table, counts["inserted"])
-            inserted = add_sequence(
-                inserted, key.name, key.order_by, start=start, row_count=counts["inserted"]
-            )
-
-        if counts["updated"] or counts["deleted"]:
-            touched = {*staged.metrics.get("entered", ()), *staged.metrics.get("left", ())}
-            _rewrite(table, rule, staged.frame, updated.unionByName(inserted), touched)
-        elif counts["inserted"]:
-            table.write(inserted, "overwrite" if was_empty else "append")
+    is_new = input_bytes(table.read()) == 0
+    stored = table.read().limit(0) if is_new else _reachable_rows(table, source, rule)
+    if not (unique_source or is_new or rule.only_inserts):
+        refuse_ambiguous(stored, source, rule)
+    fresh = new_rows(stored, source, rule, unique_source or is_new)
+
+    with ExitStack() as cleanup:
+        if key is not None and is_new and key.counter is None and sample_from is not None:
+            fresh = add_sequence(fresh, key.name, key.order_by, sample_from=sample_from)
+        elif key is not None:
+            staged = cleanup.enter_context(stage(fresh, rows=F.count("*")))
+            fresh = key.assign(staged.frame, staged.metrics["rows"], table)
+
+        if is_new or rule.only_inserts:
+            counts = table.write(fresh, "overwrite" if is_new else "append", inserted=F.count("*"))
+        elif input_bytes(table.read()) > SEARCH_FIRST_RATIO * input_bytes(source):
+            counts = _rewrite_touched(table, stored, source, rule, fresh)
+        else:
+            counts = _rewrite_all(table, source, rule, fresh)
+    counts = {"inserted": 0, "updated": 0, "deleted": 0} | counts
     log.info("merged into %s: %s", table.name, counts)
     return counts
 
@@ -152,31 +146,47 @@ def _reachable_rows(table: Table, source: DataFrame, rule: MergeRule) -> DataFra
     )
 
 
-def _left_partition(table: Table) -> Column:
-    """The partition in which a changed row was stored before."""
-    label = table.partition_label(F.col(BEFORE)) if table.partition_by else F.lit("")
-    return F.when(F.col(ACTION) != INSERT, label)
-
-
-def _change_metrics(table: Table) -> dict[str, Column]:
-    metrics = {
-        "inserted": F.count_if(F.col(ACTION) == INSERT),
-        "updated": F.count_if(F.col(ACTION) == UPDATE),
-        "deleted": F.count_if(F.col(ACTION) == DELETE),
-    }
-    if table.partition_by:
-        metrics["entered"] = F.collect_set(F.when(F.col(ACTION) != DELETE, table.partition_label()))
-        metrics["left"] = F.collect_set("_left_partition")
-    return metrics
-
-
-def _rewrite(
-    table: Table, rule: MergeRule, changes: DataFrame, new_rows: DataFrame, touched: set[str]
-) -> None:
-    """Store the rows that the changes leave alone together with the new ones."""
-    if touched and 2 * len(touched) < table.count_partitions():
-        affected = table.read().where(table.partition_label().isin(touched))
-        rows = untouched_rows(affected, changes, rule).unionByName(new_rows)
-        table.replace_partitions(rows, touched)
+def _merged(stored: DataFrame, source: DataFrame, rule: MergeRule, fresh: DataFrame) -> DataFrame:
+    return revised_rows(stored, source, rule).where(column(ACTION) != DELETE).unionByName(fresh)
+
+
+def _tally(**actions: str) -> dict[str, Column]:
+    return {name: F.count_if(column(ACTION) == action) for name, action in actions.items()}
+
+
+def _rewrite_all(
+    table: Table, source: DataFrame, rule: MergeRule, fresh: DataFrame
+) -> dict[str, int]:
+    stored = table.read()
+    before = stored.count() if rule.deletes else None
+    tally = _tally(inserted=INSERT, updated=UPDATE, kept=KEEP)
+    counts = dict(table.overwrite(_merged(stored, source, rule, fresh), **tally))
+    survivors = counts.pop("kept") + counts["updated"]
+    return counts if before is None else counts | {"deleted": before - survivors}
+
+
+def _rewrite_touched(
+    table: Table, stored: DataFrame, source: DataFrame, rule: MergeRule, fresh: DataFrame
+) -> dict[str, int]:
+    """Find out from the deciding columns alone what changes, then write as little as possible.
+
+    If no stored row changes, the new ones are appended. If a minority of the partitions is
+    touched, only those are replaced.
+    """
+    label = table.partition_label()
+    revised = revised_rows(stored, source, rule, carried=[label.alias("_origin")])
+    changes = revised.where(column(ACTION) != KEEP).unionByName(fresh, allowMissingColumns=True)
+    facts = _tally(inserted=INSERT, updated=UPDATE, deleted=DELETE)
+    facts["touched"] = F.array_union(F.collect_set(label), F.collect_set("_origin"))
+    counts = aggregate(changes, [], facts).collect()[0].asDict()
+    touched = counts.pop("touched")
+
+    if not counts["updated"] and not counts["deleted"]:
+        if counts["inserted"]:
+            table.append(fresh)
+    elif 2 * len(touched) < table.count_partitions():
+        affected = table.read().where(label.isin(touched))
+        table.replace_partitions(_merged(affected, source, rule, fresh), touched)
     else:
-        table.overwrite(untouched_rows(table.read(), changes, rule).unionByName(new_rows))
+        _rewrite_all(table, source, rule, fresh)
+    return counts

@@ -29,6 +29,7 @@ from loadwright.functions.columns import column, columns, quoted, sql_string
 from loadwright.operators.projection import conform
 from loadwright.quality.rows import constraint_report
 from loadwright.scratch import scratch_path
+from loadwright.sizes import input_splits
 
 WRITE_MODES = ("overwrite", "append")
 SNAPSHOT_PATTERN = "v[0-9]*"
@@ -62,11 +63,20 @@ class Warehouse:
         """The catalog name of a table in this warehouse."""
         return f"{quoted(self.database)}.{quoted(name)}"
 
-    def table(self, name: str, schema: StructType | str, partition_by: Sequence[str] = ()) -> Table:
+    def table(
+        self,
+        name: str,
+        schema: StructType | str,
+        partition_by: Sequence[str] = (),
+        gather: bool = True,
+    ) -> Table:
         """Open a table, creating it empty if it is absent. An existing one is not changed.
 
         If the catalog has forgotten the table, as one without a metastore does between sessions,
         it is registered again at its newest complete snapshot.
+
+        With ``gather``, rows are shuffled by partition before a write, so that many partitions do
+        not mean many small files. Turn it off where each write fills only a few partitions.
         """
         folder = self.folder / name.lower()
         if not self.spark.catalog.tableExists(self.qualified(name)):
@@ -75,7 +85,7 @@ class Warehouse:
             self._register(name, as_schema(schema), partition_by, folder / snapshot)
             if not complete:
                 (folder / snapshot).touch(COMPLETE_MARKER)
-        return Table(self.spark, self.qualified(name), folder)
+        return Table(self.spark, self.qualified(name), folder, gather)
 
     def store(
         self,
@@ -83,9 +93,10 @@ class Warehouse:
         frame: DataFrame,
         mode: str = "overwrite",
         partition_by: Sequence[str] = (),
+        gather: bool = True,
     ) -> Table:
         """Write a frame to a table, which is created in the frame's shape if it is absent."""
-        table = self.table(name, frame.schema, partition_by)
+        table = self.table(name, frame.schema, partition_by, gather)
         table.write(frame, mode)
         return table
 
@@ -113,10 +124,12 @@ class Table:
     """A stored table. Get one from :meth:`Warehouse.table`.
 
     Writes match columns by name, convert them to the table's types and enforce its constraints.
+    Further columns whose names start with an underscore are not stored; metrics may use them.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: Folder):
-        self.spark, self.name, self._folder = spark, name, folder
+    def __init__(self, spark: SparkSession, name: str, folder: Folder, gather: bool = True):
+        self.spark, self.name = spark, name
+        self._folder, self._gathers = folder, gather
         definition = self.definition()
         stored = spark.table(name).schema
         self.schema = StructType([stored[name] for name in definition.column_names])
@@ -189,10 +202,10 @@ class Table:
             self._own_snapshots.pop(0).remove()
         return seen
 
-    def partition_label(self, row: Column | None = None) -> Column:
-        """Text that identifies the partition of the current row, or of the struct ``row``."""
-        values = [column(name) if row is None else row[name] for name in self.partition_by]
-        return F.to_json(F.array([value.cast("string") for value in values]))
+    def partition_label(self) -> Column:
+        """Text that identifies a row's partition. A filter on it skips the other partitions."""
+        values = F.array([value.cast("string") for value in columns(self.partition_by)])
+        return F.to_json(values.cast("array<string>"))
 
     def count_partitions(self) -> int:
         """The number of partition folders."""
@@ -227,21 +240,23 @@ class Table:
         self, frame: DataFrame, definition: TableDefinition, tasks: int | None
     ) -> DataFrame:
         """Check the rows against the table, and spread them so that files are few and even."""
-        if sorted(map(str.lower, frame.columns)) != sorted(map(str.lower, self.schema.names)):
+        own = {name.lower() for name in self.schema.names}
+        helpers = [n for n in frame.columns if n.startswith("_") and n.lower() not in own]
+        if sorted(n.lower() for n in frame.columns if n not in helpers) != sorted(own):
             raise ValueError(f"{self.name} has the columns {self.schema.names}, not {frame.columns}")
-        rows = conform(frame, self.schema)
+        rows = conform(frame, StructType([*self.schema, *(frame.schema[n] for n in helpers)]))
         self._enforce(rows, definition.constraints)
-        rows = rows.withColumns(
-            {
-                name: _never_empty(name)
-                for name in self.partition_by
-                if isinstance(self.schema[name].dataType, StringType)
-            }
-        )
-        if tasks:
-            return rows.repartition(tasks, *columns(self.partition_by))
-        # Rebalancing gives a small partition to one task and splits a large one over many.
-        return rows.hint("rebalance", *self.partition_by) if self.partition_by else rows
+        for name in self.partition_by:
+            if isinstance(self.schema[name].dataType, StringType):
+                rows = rows.withColumn(name, _never_empty(name))
+
+        if self.partition_by and self._gathers and not tasks:
+            if input_splits(rows) >= 1:
+                # This gives a small partition to one task and splits a large one over many.
+                return rows.hint("rebalance", *columns(self.partition_by))
+            # With so few rows, the time goes into opening files, which all cores can share.
+            tasks = self.spark.sparkContext.defaultParallelism
+        return rows.repartition(tasks, *columns(self.partition_by)) if tasks else rows
 
     def _enforce(self, rows: DataFrame, constraints: Mapping[str, str]) -> None:
         if not constraints:
@@ -252,7 +267,8 @@ class Table:
             raise ConstraintViolation(self.name, broken)
 
     def _save(self, rows: DataFrame, path: str, mode: str = "append") -> None:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        stored = rows.select(columns(self.schema.names))
+        writer = stored.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path, mode=mode, partitionBy=self.partition_by)
 
     def _refresh(self) -> None:

@@ -7,9 +7,11 @@ from pathlib import Path
 
 import pytest
 
+from loadwright.frames import literal_frame
 from loadwright.session import build_session
 from loadwright.warehouse import Warehouse
-from tests.support import setting
+from tests.odd_sources import odd_tables
+from tests.support import setting, write_sources
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +36,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def sources(spark, data_root, tmp_path_factory) -> dict[str, Path]:
+    """Three folders of source tables."""
+    return {
+        "ordinary": data_root / "sf0.001",
+        "awkward": write_sources(tmp_path_factory.mktemp("awkward"), odd_tables()),
+        "empty": write_sources(tmp_path_factory.mktemp("empty"), {}),
+    }
+
+
+@pytest.fixture
+def frame(spark):
+    """Builds a DataFrame from a schema and rows."""
+    return lambda schema, *rows: literal_frame(spark, rows, schema)
+
+
 @pytest.fixture
 def warehouse(spark) -> Warehouse:
     return Warehouse.scratch(spark)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -11,6 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from loadwright.frames import as_schema
@@ -42,6 +44,13 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def largest_share(frame: DataFrame) -> float:
+    """The part of all rows that the busiest task produces, with small tasks left uncombined."""
+    with setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
+        tasks = [row[0] for row in frame.select(F.spark_partition_id(), "*").collect()]
+    return max(Counter(tasks).values()) / len(tasks)
+
+
 def run_sql(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the source tables in a folder."""
     with duckdb.connect() as database:
