@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.arrays import first_where
+from loadwright.functions.columns import column
 from loadwright.functions.text import SPACE, first_match, has_any, strip
 
 FENCED_BLOCK = r"(?sU)```(\w*+)\n(.*?)```"
@@ -39,15 +41,25 @@ def with_code(responses: DataFrame, text_column: str = "response") -> DataFrame:
     name in the prose. ``ddl`` and ``dml`` are the table definition and the load statement.
     Spark drops the work for any of the four that is not used afterwards.
     """
-    text = F.col(text_column)
+    split = responses.withColumn("_blocks", _fenced_blocks(column(text_column)))
+    return split.withColumns(_code_columns(text_column)).drop("_blocks")
+
+
+def _fenced_blocks(text: Column) -> Column:
     labels, bodies = (F.regexp_extract_all(text, F.lit(FENCED_BLOCK), group) for group in (1, 2))
-    blocks = F.zip_with(
+    return F.zip_with(
         labels,
         bodies,
         lambda label, body: F.struct(
             F.lower(label).alias("label"), body.alias("body"), F.lower(body).alias("folded")
         ),
     )
+
+
+@cache
+def _code_columns(text_column: str) -> dict[str, Column]:
+    """For each kind of code, the first of its candidates that is found."""
+    text = column(text_column)
     found = {
         "py_code": [
             _first_body(lambda block: block["label"].isin(*PYTHON_LABELS)),
@@ -66,8 +78,7 @@ def with_code(responses: DataFrame, text_column: str = "response") -> DataFrame:
             _paragraph_from(text, LOAD_START),
         ],
     }
-    code = {name: strip(F.coalesce(*attempts)) for name, attempts in found.items()}
-    return responses.withColumn("_blocks", blocks).withColumns(code).drop("_blocks")
+    return {name: strip(F.coalesce(*attempts)) for name, attempts in found.items()}
 
 
 def _first_body(condition: Callable[[Column], Column]) -> Column:

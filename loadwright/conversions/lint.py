@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.conversions.rules import ALL_PACKS, Rule, RulePack
 from loadwright.functions.arrays import unnest
-from loadwright.functions.columns import Expression, expression
+from loadwright.functions.columns import Expression, expression, sql_string
 from loadwright.functions.text import SPACE, strip
 from loadwright.mappings.exports import filled_names, parse_exports
 from loadwright.operators import lookup_point
 
 MERGE_KEYS_HINT = "MERGE_KEYS"
 PARTITION_COLUMNS_HINT = "PARTITION_COLUMNS"
-LINE_BREAK = r"[\n\x0b\f\r\x1c-\x1e\x85  ]"
+LINE_BREAK = r"[\n\x0b\f\r\x1c-\x1e\x85\u2028\u2029]"
 
 
 def mapping_facts(exports: DataFrame, extra_targets: Sequence[str] = ()) -> DataFrame:
@@ -51,7 +52,7 @@ def with_findings(
     hints: Expression | None = None,
     packs: Iterable[RulePack] = ALL_PACKS,
 ) -> DataFrame:
-    """Add ``findings``, an array of ``(rule, severity, message, detail)``; empty for clean code.
+    """Add ``findings``, an array of ``(rule, detail)`` that is empty for clean code.
 
     ``python`` and ``sql`` are the two halves of the code, and ``hints`` is the user's note with
     ``MERGE_KEYS=`` and ``PARTITION_COLUMNS=`` lines. Any of them may be null. Case is ignored.
@@ -64,14 +65,23 @@ def with_findings(
         "_merge_keys": hinted_names(note, MERGE_KEYS_HINT),
         "_partitions": hinted_names(note, PARTITION_COLUMNS_HINT),
     }
-    by_rule = F.array([_findings(rule) for pack in packs for rule in pack()])
-    findings = F.flatten(F.array_compact(by_rule))
+    findings = F.flatten(F.array_compact(F.concat(*map(_pack_findings, packs))))
     return conversions.withColumns(prepared).withColumn("findings", findings).drop(*prepared)
 
 
-def explode_findings(linted: DataFrame, *identity: str) -> DataFrame:
-    """One row per finding, after the ``identity`` columns of its conversion."""
-    return unnest(linted, "findings", "finding", "finding_pos").select(*identity, "finding.*")
+def explode_findings(
+    linted: DataFrame, identity: Sequence[str], packs: Iterable[RulePack] = ALL_PACKS
+) -> DataFrame:
+    """One row per finding: the ``identity`` columns, ``rule``, ``severity``, ``message``, ``detail``."""
+    rules = [rule for pack in packs for rule in pack()]
+
+    def of_rule(name: str) -> Column:
+        cases = (f"WHEN {sql_string(r.id)} THEN {sql_string(getattr(r, name))}" for r in rules)
+        return F.expr(f"CASE finding.rule {' '.join(cases)} END").alias(name)
+
+    return unnest(linted, "findings", "finding", "finding_pos").select(
+        *identity, "finding.rule", of_rule("severity"), of_rule("message"), "finding.detail"
+    )
 
 
 def hinted_names(note: Column, hint: str) -> Column:
@@ -81,18 +91,18 @@ def hinted_names(note: Column, hint: str) -> Column:
     return F.array_remove(F.transform(F.split(F.lower(listed), ","), lambda name: strip(name)), "")
 
 
-def _findings(rule: Rule) -> Column:
-    """The rule's findings on a row as an array, which is null or empty if it does not fire."""
+@cache
+def _pack_findings(pack: RulePack) -> Column:
+    return F.array([_findings(rule) for rule in pack()])
 
-    def finding(detail: Column) -> Column:
-        return F.struct(
-            F.lit(rule.id).alias("rule"),
-            F.lit(rule.severity).alias("severity"),
-            F.lit(rule.message).alias("message"),
-            detail.alias("detail"),
-        )
 
+def _findings(rule: Rule) -> Column:
+    """The rule's findings on a row as an array, which is null or empty if it does not fire."""
+    rule_id = f"{sql_string(rule.id)} AS rule"
     if rule.names is None:
-        return F.when(rule.fires, F.array(finding(F.lit(None).cast("string"))))
+        return F.when(rule.fires, F.expr(f"array(struct({rule_id}, string(NULL) AS detail))"))
     details = rule.names if rule.per_name else F.array(F.concat_ws(", ", rule.names))
-    return F.when(rule.fires, F.transform(F.array_remove(details, ""), finding))
+    found = F.transform(
+        F.array_remove(details, ""), lambda detail: F.struct(F.expr(rule_id), detail.alias("detail"))
+    )
+    return F.when(rule.fires, found)

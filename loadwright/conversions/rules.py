@@ -13,8 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadwright.functions.arrays import bind
+from loadwright.functions.columns import column
 from loadwright.functions.text import SPACE, has_all, has_any
 
+ISSUE_PREFIX = "I"
 # The columns that a conversion must mention when its mapping declares no target fields.
 PAYROLL_COLUMNS = (
     "emp_sk",
@@ -51,7 +53,7 @@ class Rule:
     @property
     def severity(self) -> str:
         """``issue`` or ``note``."""
-        return "issue" if self.id.startswith("I") else "note"
+        return "issue" if self.id.startswith(ISSUE_PREFIX) else "note"
 
 
 RulePack = Callable[[], list[Rule]]
@@ -59,12 +61,12 @@ RulePack = Callable[[], list[Rule]]
 
 def _py(*words: str) -> Column:
     """Whether the Python half contains any of the words."""
-    return has_any(F.col("_py"), *words)
+    return has_any(column("_py"), *words)
 
 
 def _sql(*words: str) -> Column:
     """Whether the SQL half contains any of the words."""
-    return has_any(F.col("_sql"), *words)
+    return has_any(column("_sql"), *words)
 
 
 def _absent(names: Column | str, text: Column | str) -> Column:
@@ -87,7 +89,7 @@ def io_rules() -> list[Rule]:
 
 def payroll_rules() -> list[Rule]:
     """The conventions of the payroll load: cleaning, active staff, buckets, tax and keys."""
-    py = F.col("_py")
+    py = column("_py")
     cleans, taxes = _py("exp_"), _py("tax")
     wrong_flag = has_all(py, "filter(", "is_active") & ~_py("active_flg")
     sets_defaults = _py("withcolumn(") & _py("gross_sal", "active_flg")
@@ -113,7 +115,7 @@ def merge_rules() -> list[Rule]:
     in_sql = _sql("merge into")
     no_merge = ~in_sql & ~_py("merge(")
     sparse_key = _sql("monotonically_increasing_id(")
-    no_key = (F.col("_sql") != "") & ~sparse_key & ~_sql("row_number() over")
+    no_key = (column("_sql") != "") & ~sparse_key & ~_sql("row_number() over")
     condition = F.regexp_extract("_sql", MERGE_CONDITION, 1)
     ignored_keys = bind(condition, lambda text: _absent("_merge_keys", text))
     return [
@@ -130,7 +132,7 @@ def partition_rules() -> list[Rule]:
     """Whether both halves partition the target, and by the hinted columns."""
     in_py, in_sql, always = _py("partitionby("), _sql("partitioned by"), F.lit(True)
     return [
-        Rule("N13", "the table definition is not partitioned", (F.col("_sql") != "") & ~in_sql),
+        Rule("N13", "the table definition is not partitioned", (column("_sql") != "") & ~in_sql),
         Rule("N16", "only the Python partitions", in_py & ~in_sql),
         Rule("N17", "only the SQL partitions", in_sql & ~in_py),
         Rule("N26", "neither half partitions", ~in_py & ~in_sql),
@@ -144,7 +146,7 @@ def coverage_rules() -> list[Rule]:
     targets, fields = F.col("mapping.targets"), F.col("mapping.target_fields")
     steps = F.col("mapping.transformations")
     required = F.coalesce(fields, F.lit(list(PAYROLL_COLUMNS)))
-    has_sql, always = F.col("_has_sql"), F.lit(True)
+    has_sql, always = column("_has_sql"), F.lit(True)
     few_steps = F.size(steps) <= MAX_TRACED_TRANSFORMATIONS
 
     def no_target_in(text: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.conversions.blocks import with_code
 from loadwright.conversions.lint import with_findings, with_mapping
+from loadwright.conversions.rules import ISSUE_PREFIX
 from loadwright.functions.text import first_filled
 from loadwright.operators import latest_per_key
 
@@ -37,6 +38,17 @@ def best_drafts(outputs: DataFrame, facts: DataFrame) -> DataFrame:
     return votes.select("doc_id", "n_candidates", "best.*")
 
 
+def score_models(outputs: DataFrame, facts: DataFrame) -> DataFrame:
+    """Per model: its responses, how many are clean or free of issues, and their mean score."""
+    scored = lint_responses(outputs, facts).select("model_name", *_verdict())
+    return scored.groupBy("model_name").agg(
+        F.count("*").alias("n_responses"),
+        F.count_if(F.col("n_findings") == 0).alias("n_clean"),
+        F.count_if(~F.col("rules").contains(ISSUE_PREFIX)).alias("n_without_issues"),
+        F.avg("score").alias("mean_score"),
+    )
+
+
 def replay_fixes(outputs: DataFrame, facts: DataFrame, passes: int = MAX_FIX_PASSES) -> DataFrame:
     """One row per stored fix pass, with the findings on the code as it stands after that pass.
 
@@ -72,7 +84,7 @@ def replay_fixes(outputs: DataFrame, facts: DataFrame, passes: int = MAX_FIX_PAS
 
 
 def judge_cases(cases: DataFrame, facts: DataFrame, use_hints: bool = False) -> DataFrame:
-    """One row per case that has any code, saying whether it ``passed`` every rule.
+    """One row per case, saying whether it ``passed`` every rule; null if it has no code at all.
 
     A case with a raw ``response`` is judged by that alone, any other by its code files. Cases
     stand on their own, without their author's hints, unless ``use_hints`` is set.
@@ -91,14 +103,15 @@ def judge_cases(cases: DataFrame, facts: DataFrame, use_hints: bool = False) ->
         "model_name",
         F.when(is_raw, "response").otherwise("files").alias("code_source"),
         *_verdict(),
-        F.explode(F.when(F.coalesce("python", "sql").isNotNull(), F.array(F.lit(1)))).alias("_kept"),
+        F.coalesce("python", "sql").isNotNull().alias("has_code"),
     )
-    return judged.drop("_kept").withColumn("passed", F.col("n_findings") == 0)
+    passed = F.when(F.col("has_code"), F.col("n_findings") == 0)
+    return judged.withColumn("passed", passed).drop("has_code")
 
 
 def pass_rate(verdicts: DataFrame, *group_by: str) -> DataFrame:
-    """``(n_cases, n_passed, accuracy)`` of :func:`judge_cases`, overall or per group."""
-    cases, passed = F.count("*"), F.count_if("passed")
+    """``(n_cases, n_passed, accuracy)`` over the judged cases with code, overall or per group."""
+    cases, passed = F.count("passed"), F.count_if("passed")
     return verdicts.groupBy(*group_by).agg(
         cases.alias("n_cases"),
         passed.alias("n_passed"),

@@ -53,6 +53,10 @@ class OwnFolder(Folder):
         if not self._files.rename(old, new):
             raise OSError(f"cannot move {source} to {destination} in {self.path}")
 
+    def remove_on_exit(self) -> None:
+        """Have the folder deleted when the Spark application ends in an orderly way."""
+        self._files.deleteOnExit(self._location)
+
     def remove(self) -> None:
         """Delete the folder with everything written into it."""
         self._files.delete(self._location, True)

@@ -6,20 +6,24 @@ through the table, and its readers are never paired with its writers one by one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions.arrays import unnest
 from loadwright.mappings.exports import filled_names, well_formed_exports
-from loadwright.operators import join_tables
+from loadwright.operators import join_tables, union_by_name
 from loadwright.operators.graphs import connected_components, shortest_hops
-from loadwright.scratch import stage
+from loadwright.scratch import Staged, stage
+
+NEVER = 2**31 - 1
+# Readers that no longer wait are dropped whenever the pending tables have shrunk by this factor.
+PRUNING_FACTOR = 4
 
 
 def table_usage(exports: DataFrame) -> DataFrame:
     """``(doc_id, reads, writes)``: the sorted, distinct tables of each well-formed document."""
 
-    def tables(role: str):
+    def tables(role: str) -> Column:
         return F.sort_array(F.array_distinct(filled_names(F.col(role))))
 
     return well_formed_exports(exports, ["sources", "targets"]).select(
@@ -54,28 +58,25 @@ def migration_groups(usage: DataFrame) -> DataFrame:
 
 
 def run_waves(usage: DataFrame) -> DataFrame:
-    """Give each document the wave in which it can run, after all others that write its sources.
-
-    Each step keeps the documents that still wait for another remaining one. A document's wave
-    is the number of steps that it entered; those that outlast all steps are blocked by a cycle.
-    """
-    steps = [stage(usage, rows=F.count("*"))]
-    while len(steps) < 2 or 0 < steps[-1].metrics["rows"] < steps[-2].metrics["rows"]:
-        steps.append(stage(_still_waiting(steps[-1].frame), rows=F.count("*")))
-
-    documents, stuck = steps[0].frame, steps[-1].frame
-    paths = [step.folder.path for step in steps]
-    entered = usage.sparkSession.read.schema(documents.schema).parquet(*paths)
-    facts = (
-        entered.select("doc_id", F.lit(1).alias("steps"))
-        .unionByName(stuck.select("doc_id", F.lit(True).alias("stuck")), allowMissingColumns=True)
-        .unionByName(_predecessor_shares(documents), allowMissingColumns=True)
-    )
-    blocked = F.count("stuck") > 0
-    return facts.groupBy("doc_id").agg(
-        F.coalesce(F.sum("share"), F.lit(0)).alias("n_predecessors"),
-        F.when(~blocked, F.count("steps")).cast("int").alias("wave"),
-        blocked.alias("blocked"),
+    """Give each document the wave in which it can run, after all others that write its sources."""
+    documents = stage(usage).frame
+    reads = join_tables(_links(documents, "reads"), _filled_after(documents), ["table"])
+    is_last_writer = F.col("doc_id") == F.col("last_writer")
+    wait = F.when(is_last_writer, F.col("others_done")).otherwise(F.col("all_done"))
+    facts = [
+        documents.select("doc_id", F.lit(0).alias("wait")),
+        reads.select("doc_id", wait.alias("wait")),
+        _predecessor_shares(documents),
+    ]
+    blocked = F.max("wait") == NEVER
+    return (
+        union_by_name(facts, allow_missing=True)
+        .groupBy("doc_id")
+        .agg(
+            F.coalesce(F.sum("share"), F.lit(0)).alias("n_predecessors"),
+            F.when(~blocked, F.max("wait") + 1).alias("wave"),
+            blocked.alias("blocked"),
+        )
     )
 
 
@@ -87,12 +88,42 @@ def _writer_counts(documents: DataFrame) -> DataFrame:
     return _links(documents, "writes").groupBy("table").agg(F.count("*").alias("writers"))
 
 
-def _still_waiting(documents: DataFrame) -> DataFrame:
-    """The documents that read a table which another one of them writes."""
-    own_write = F.array_contains("writes", F.col("table")).cast("int").alias("own_write")
-    reads = _links(documents, "reads", "writes").select("doc_id", "table", own_write)
-    waits = join_tables(reads, _writer_counts(documents), ["table"]).where("writers > own_write")
-    return documents.join(waits, "doc_id", "semi")
+def _filled_after(documents: DataFrame) -> DataFrame:
+    """Per written table, the wave after which all its writers have run, and all but the last.
+
+    Each step finds the tables that still have writers to come. Their least and greatest id tell
+    whether a reader waits for anyone but itself, and the tables that waiting documents write are
+    those of the next step. When nothing changes any more, cycles block whatever is left.
+    """
+
+    def pending(writers: DataFrame, wave: int) -> Staged:
+        ids = F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")
+        tables = _links(writers, "writes").groupBy("table").agg(*ids, F.lit(wave).alias("wave"))
+        return stage(tables, tables=F.count("*"), shared=F.count_if(is_shared))
+
+    is_shared = F.col("least") != F.col("greatest")
+    steps = [pending(documents, 1)]
+    readers = _links(documents.where(F.size("writes") > 0), "reads", "writes")
+    pruned_at = steps[0].metrics["tables"]
+    while len(steps) < 2 or steps[-1].metrics != steps[-2].metrics:
+        waiting = join_tables(readers, steps[-1].frame, ["table"])
+        waiting = waiting.where(is_shared | (F.col("least") != F.col("doc_id")))
+        if steps[-1].metrics["tables"] * PRUNING_FACTOR < pruned_at:
+            readers = waiting = stage(waiting.select(readers.columns)).frame
+            pruned_at = steps[-1].metrics["tables"]
+        steps.append(pending(waiting, len(steps) + 1))
+
+    reader = documents.sparkSession.read.schema(steps[0].frame.schema)
+    wave = F.when(F.col("wave") == len(steps), NEVER).otherwise(F.col("wave"))
+    return (
+        reader.parquet(*(step.folder.path for step in steps))
+        .groupBy("table")
+        .agg(
+            F.max(wave).alias("all_done"),
+            F.max(F.when(is_shared, wave).otherwise(0)).alias("others_done"),
+            F.max_by("least", "wave").alias("last_writer"),
+        )
+    )
 
 
 def _predecessor_shares(documents: DataFrame) -> DataFrame:

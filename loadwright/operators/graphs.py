@@ -6,12 +6,14 @@ again after executors are lost. None of the algorithms has a depth limit.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.joins import join_tables, lookup_point
+from loadwright.operators.stars import to_stars
 from loadwright.scratch import stage
 
 
@@ -41,24 +43,24 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of undirected ``(a, b)`` edges between different nodes.
 
-    A component is named after one of its nodes. In every step each node merges into whichever
-    of its neighbours, itself included, has the least hash. The graph shrinks by a constant
-    factor on average, even along chains, so the number of steps is logarithmic.
+    A component is named after one of its nodes. In every step each node draws a lot, and merges
+    into whichever of its neighbours, itself included, has the least. The graph shrinks by a
+    constant factor on average, even along chains, so the number of steps is logarithmic.
     """
-    graph = stage(edges.where("a <> b").select("a", "b"), rows=F.count("*"))
+    graph = edges.where("a <> b").select("a", "b")
     merges: list[DataFrame] = []
-    for step in count():
-        with graph:
-            both_ways = graph.frame.union(graph.frame.select("b", "a"))
-            lots = [F.struct(F.xxhash64(F.lit(step), n).alias("lot"), F.col(n).alias("node")) for n in "ab"]
-            chosen = both_ways.groupBy(F.col("a").alias("node")).agg(
-                F.min(F.least(*lots))["node"].alias("component")
+    with ExitStack() as cleanup:
+        for step in count():
+            drawn = graph.selectExpr(
+                "a", f"xxhash64({step}, a) AS a_lot", "b", f"xxhash64({step}, b) AS b_lot"
             )
-            merges.append(stage(chosen).frame)
-            graph = stage(_contracted(graph.frame, merges[-1]), rows=F.count("*"))
-        if not graph.metrics["rows"]:
-            graph.release()
-            break
+            stars = cleanup.enter_context(
+                stage(drawn.mapInArrow(to_stars, drawn.schema), edges=F.count("*"))
+            )
+            if merges and not stars.metrics["edges"]:
+                break
+            merges.append(stage(_least_neighbours(stars.frame)).frame)
+            graph = _contracted(stars.frame, merges[-1])
 
     # Later steps have fewer nodes, so resolving from the last one joins each table once.
     resolved = merges.pop()
@@ -68,6 +70,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return resolved
 
 
+def _least_neighbours(edges: DataFrame) -> DataFrame:
+    winner = F.expr("least(struct(a_lot AS lot, a AS node), struct(b_lot AS lot, b AS node))")
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
+    return offers.groupBy("node").agg(F.min("winner")["node"].alias("component"))
+
+
 def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges that remain between different nodes after merging."""
     renamed = edges

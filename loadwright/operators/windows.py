@@ -173,33 +173,36 @@ class SlicedWindow:
     def _with_slice_number(self, frame: DataFrame) -> DataFrame:
         """Rows after p pivots get slice 2p. A large tie gets the odd slice at its pivot.
 
-        The pivots are searched as a binary tree with one projection per level, because a loop
-        over an array would fall out of generated code and cost many times more per row.
+        Rows descend a binary tree of the pivots, one step per level, because a loop over an array
+        would fall out of generated code and cost many times more. Each step explodes an array of
+        one node: with plain columns, the optimizer would substitute every step into the next,
+        which takes time exponential in the depth.
         """
         keys = [*sort_keys(self.partition_by), *self.order_by]
         row = columns(key.name for key in keys)
-        pivot = [column("_pivot")[f"k{i}"] for i in range(len(keys))]
-        pivots_type = ArrayType(frame.select(_packed(keys)).schema[0].dataType)
-        node = column("_slice")
+        pivot = [column("_node")["pivot"][f"k{i}"] for i in range(len(keys))]
+        place = column("_node")["place"]
+        child = 2 * place + row_precedes(keys, pivot, row).cast("int")
+        node_type = frame.select(F.lit(0).alias("place"), _packed(keys).alias("pivot")).schema
 
-        def at_node(texts: Sequence[str]) -> Column:
-            return F.get(F.from_json(F.lit(f"[{','.join(texts)}]"), pivots_type, _PIVOT_FORMAT), node)
+        def visit(rows: DataFrame, level: Sequence[str], index: Column) -> DataFrame:
+            text = ",".join(f'{{"place":{i},"pivot":{values}}}' for i, values in enumerate(level))
+            nodes = F.from_json(F.lit(f"[{text}]"), ArrayType(node_type), _PIVOT_FORMAT)
+            return rows.withColumn("_node", F.explode(F.array(F.get(nodes, index))))
 
         depth = len(self.pivots).bit_length()
         padded = list(self.pivots)
         padded += padded[-1:] * (2**depth - len(padded))
-        descend = 2 * node + row_precedes(keys, pivot, row).cast("int")
-        frame = frame.withColumn("_slice", F.lit(0))
+        index = F.lit(0)
         for stride in (2**level for level in range(depth, 0, -1)):
-            frame = frame.withColumn("_pivot", at_node(padded[stride // 2 - 1 :: stride]))
-            frame = frame.withColumn("_slice", descend)
+            frame, index = visit(frame, padded[stride // 2 - 1 :: stride], index), child
 
-        number = 2 * node
+        number = 2 * child
         if self.has_hot_ties:
-            frame = frame.withColumn("_pivot", at_node(padded))
-            number += all_of(a.eqNullSafe(b) for a, b in zip(pivot, row)).cast("int")
+            frame = visit(frame, padded, child)
+            number = 2 * place + all_of(a.eqNullSafe(b) for a, b in zip(pivot, row)).cast("int")
         final = F.coalesce(F.when(self._is_hot(), number), F.lit(0))
-        return frame.withColumn("_slice", final).drop("_pivot")
+        return frame.withColumn("_slice", final).drop("_node")
 
     def _lane(self, frame: DataFrame, measures: Mapping[str, Measure]) -> Column:
         """Split the slices that consist of one large tie, where the measures allow it."""

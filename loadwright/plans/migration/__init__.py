@@ -15,6 +15,7 @@ from loadwright.plans.migration.exports import (
     mapping_run_waves,
     mapping_schema_drift,
     mapping_summary,
+    mapping_target_schemas,
     table_impact,
     transformation_type_model,
 )
@@ -29,6 +30,7 @@ from loadwright.plans.migration.outputs import (
     lint_merge_rules,
     lint_partition_rules,
     lint_payroll_rules,
+    model_scoreboard,
     review_issues,
     split_ddl_dml,
 )
@@ -58,6 +60,8 @@ __all__ = [
     "mapping_run_waves",
     "mapping_schema_drift",
     "mapping_summary",
+    "mapping_target_schemas",
+    "model_scoreboard",
     "review_issues",
     "split_ddl_dml",
     "table_impact",

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.mappings import consistency, dependencies, lineage, logic, type_model
+from loadwright.mappings import consistency, dependencies, lineage, logic, schemas, type_model
 from loadwright.mappings.catalog import CATALOG, build_catalog
 from loadwright.scratch import stage
 from loadwright.sources import read_source
@@ -69,6 +69,11 @@ def mapping_pattern_groups(spark: SparkSession, source_base: str) -> DataFrame:
     return logic.group_by_shape(_exports(spark, source_base))
 
 
+def mapping_target_schemas(spark: SparkSession, source_base: str) -> DataFrame:
+    """The Spark schema of every target, ready for creating and validating its table."""
+    return schemas.target_schemas(_exports(spark, source_base))
+
+
 def mapping_connector_check(spark: SparkSession, source_base: str) -> DataFrame:
     """Connectors that dangle or change type, to be repaired before conversion."""
     return consistency.check_connectors(_exports(spark, source_base))

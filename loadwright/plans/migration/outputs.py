@@ -70,7 +70,7 @@ def lint_findings(
     """Every finding of every rule on the code in each raw response."""
     responses = _outputs(spark, source_base).where(F.col("response").isNotNull())
     linted = scoring.lint_responses(responses, _facts(spark, source_base, extra_targets))
-    return explode_findings(linted, "output_id", "doc_id", "stage")
+    return explode_findings(linted, ["output_id", "doc_id", "stage"])
 
 
 def candidate_vote(
@@ -98,6 +98,12 @@ def evaluation_accuracy(spark: SparkSession, source_base: str, use_hints: bool =
     return summary.unionByName(failures, allowMissingColumns=True)
 
 
+def model_scoreboard(spark: SparkSession, source_base: str) -> DataFrame:
+    """How clean each model's first drafts are, to choose the model for the next conversions."""
+    drafts = _outputs(spark, source_base).where(F.col("stage") == "draft")
+    return scoring.score_models(drafts, _facts(spark, source_base))
+
+
 def _outputs(spark: SparkSession, source_base: str) -> DataFrame:
     return use_all_cores(read_source(spark, source_base, "model_outputs"))
 
@@ -114,4 +120,4 @@ def _facts(spark: SparkSession, source_base: str, extra_targets: Sequence[str] =
 
 def _lint_files(saved: DataFrame, pack: rules.RulePack) -> DataFrame:
     linted = with_findings(saved, "py_file", "sql_file", "intended_logic", [pack])
-    return explode_findings(linted, "output_id")
+    return explode_findings(linted, ["output_id"], [pack])

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.functions.ordering import Order
+from loadwright.functions.ordering import Order, sort_keys
 from loadwright.operators import MergeRule, aggregate, export_sorted, lookup_point, lookup_range
 from loadwright.operators.routing import Rules
 from loadwright.plans.payments.records import (
@@ -165,11 +166,20 @@ def route_overlapping_groups(
 
 
 def sorted_export(
-    spark: SparkSession, source_base: str, path: str | None = None, order_by: Order = EXPORT_ORDER
+    spark: SparkSession,
+    source_base: str,
+    path: str | None = None,
+    order_by: Order = EXPORT_ORDER,
+    exported: Sequence[str] = ("tx_id", "currency", "amount"),
 ) -> DataFrame:
-    """Export the payments as files in one total order, and report each row's place in them."""
-    payments = read_source(spark, source_base, "payments").select("tx_id", "currency", "amount")
-    return export_sorted(payments, order_by, path or scratch_path(spark, "export"))
+    """Export the payments as files in one total order, and report each row's place in them.
+
+    The files hold the ``exported`` columns and the sort columns.
+    """
+    order = sort_keys(order_by)
+    names = list(dict.fromkeys([*exported, *(key.name for key in order)]))
+    payments = read_source(spark, source_base, "payments").select(names)
+    return export_sorted(payments, order, path or scratch_path(spark, "export"))
 
 
 def audit_payment_batches(payments: DataFrame, audit: AuditLog) -> None:

@@ -23,7 +23,7 @@ from loadwright.operators import (
     lookup_range,
 )
 from loadwright.operators.changes import DD_INSERT, DD_UPDATE, states_on_days
-from loadwright.plans.staff.records import NET_PAY, NET_PAY_BUCKETS, STAFF_LOG, distinct_staff
+from loadwright.plans.staff.records import NET_PAY, NET_PAY_BUCKETS, STAFF_LOG
 from loadwright.quality import (
     Expectations,
     ValidationError,
@@ -60,24 +60,36 @@ GROSS_PAY_BUCKETS = {
 }
 
 
-def taxed_active_staff(staff: DataFrame, tax_slabs: DataFrame) -> DataFrame:
-    """Clean the records, keep active staff and tax them by slab instead of by their own rate."""
+def active_staff(staff: DataFrame) -> DataFrame:
+    """Clean the records and keep the active staff."""
     cleaned = clean_text(staff, trim=["emp_name"], defaults={"gross_sal": "0", "active_flg": "'N'"})
+    return cleaned.where(F.col("active_flg") == "Y")
+
+
+def taxed_by_slab(staff: DataFrame, tax_slabs: DataFrame, raw: DataFrame) -> DataFrame:
+    """Replace the employees' own tax rates by their slabs', and add tax and net pay.
+
+    ``raw`` is the source that ``staff`` came from, which is cheaper to sample.
+    """
     rated = lookup_range(
-        cleaned.where(F.col("active_flg") == "Y").drop("tax_rate"),
+        staff.drop("tax_rate"),
         tax_slabs,
         "gross_sal",
         ("slab_min", "slab_max"),
         values=["tax_rate"],
         prefer=["slab_min"],
+        sample_from=raw,
     )
     return derive_columns(rated, NET_PAY)
 
 
-def payroll_rows(staff: DataFrame, departments: DataFrame, tax_slabs: DataFrame) -> DataFrame:
-    """New rows for the payroll target, complete but for their surrogate keys."""
-    taxed = taxed_active_staff(staff, tax_slabs)
-    return lookup_point(taxed, departments, ["dept_id"], ["dept_name"]).withColumns(
+def payroll_rows(
+    staff: DataFrame, departments: DataFrame, tax_slabs: DataFrame, raw: DataFrame
+) -> DataFrame:
+    """Turn active staff into new rows for the payroll target."""
+    taxed = taxed_by_slab(staff, tax_slabs, raw)
+    placed = lookup_point(taxed, departments, ["dept_id"], ["dept_name"], sample_from=raw)
+    return placed.withColumns(
         {
             "hire_date": iso_date(F.col("hire_date")),
             "load_ts": F.current_timestamp(),
@@ -98,14 +110,17 @@ def payroll_load(
     In append mode the surrogate keys continue after the stored ones.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    sources = {n: read_source(spark, source_base, n) for n in ("employees", "departments", "tax_slabs")}
+    names = ("employees", "departments", "tax_slabs")
+    sources = {name: read_source(spark, source_base, name) for name in names}
+    employees, departments, tax_slabs = sources.values()
     target = warehouse.table(target_name, PAYROLL_SCHEMA, PAYROLL_EXPECTATIONS.partition_by)
 
-    rows = payroll_rows(sources["employees"].distinct(), sources["departments"], sources["tax_slabs"])
     start = 1 + (greatest_key(target, "emp_sk") if write_mode == "append" else 0)
-    keyed = add_sequence(rows, "emp_sk", ["emp_id"], start=start, sample_from=sources["employees"])
-    buckets = {f"bucket_{name}": F.count_if(F.expr(test)) for name, test in GROSS_PAY_BUCKETS.items()}
-    counts = target.write(conform(keyed, PAYROLL_SCHEMA), write_mode, **buckets)
+    staff = active_staff(employees.drop("tax_rate")).distinct()
+    keyed = add_sequence(staff, "emp_sk", ["emp_id"], start=start, sample_from=employees)
+    rows = conform(payroll_rows(keyed, departments, tax_slabs, employees), PAYROLL_SCHEMA)
+    buckets = {f"bucket_{n}": F.count_if(F.expr(test)) for n, test in GROSS_PAY_BUCKETS.items()}
+    counts = dict(target.write(rows, write_mode, **buckets))
     log.info("salary buckets: %s", counts)
 
     for profile in profile_frames(sources | {target_name: target.read()}).collect():
@@ -137,15 +152,17 @@ def payroll_incremental_merge(
     rule = MergeRule(["emp_id"], update=values | {"dw_op": F.lit(DD_UPDATE)}, insert=values)
 
     def prepare(changes: DataFrame) -> DataFrame:
-        upserts = changes.where(STAFF_LOG.has_key & STAFF_LOG.is_upsert).drop("op_code", "changed_at")
-        latest = latest_per_key(upserts, ["batch_no", "emp_id"], ["change_id"])
-        return payroll_rows(latest, departments, tax_slabs)
+        upserts = changes.where(STAFF_LOG.has_key & STAFF_LOG.is_upsert)
+        needed = upserts.drop("op_code", "changed_at", "tax_rate")
+        latest = latest_per_key(needed, ["batch_no", "emp_id"], ["change_id"])
+        return payroll_rows(active_staff(latest), departments, tax_slabs, changes)
 
     def merge(rows: DataFrame) -> dict[str, int]:
         return merge_into(target, rows, rule, key, unique_source=True)
 
     loader = BatchLoader(AuditLog(warehouse), target_name)
-    extract = payroll_rows(distinct_staff(spark, source_base), departments, tax_slabs)
+    employees = read_source(spark, source_base, "employees").drop("tax_rate")
+    extract = payroll_rows(active_staff(employees).distinct(), departments, tax_slabs, employees)
     loader.load_one("extract", extract, merge)
     loader.load_all(read_source(spark, source_base, "employee_changes"), "batch_no", merge, prepare)
     PAYROLL_EXPECTATIONS.require(spark, target.name)
@@ -192,9 +209,10 @@ def net_pay_staging(
 
 def payroll_department_totals(spark: SparkSession, source_base: str) -> DataFrame:
     """Headcount, gross pay and net pay after slab tax of each department's active staff."""
-    staff = distinct_staff(spark, source_base, "dept_id", "gross_sal", "active_flg")
+    employees = read_source(spark, source_base, "employees")
+    staff = active_staff(employees).select("emp_id", "dept_id", "gross_sal").distinct()
     totals = aggregate(
-        taxed_active_staff(staff, read_source(spark, source_base, "tax_slabs")),
+        taxed_by_slab(staff, read_source(spark, source_base, "tax_slabs"), employees),
         ["dept_id"],
         {
             "headcount": "count(*)",
@@ -204,7 +222,8 @@ def payroll_department_totals(spark: SparkSession, source_base: str) -> DataFram
         },
     )
     departments = read_source(spark, source_base, "departments").select("dept_id", "dept_name")
-    return totals.join(departments, "dept_id", "left").select("dept_id", "dept_name", *totals.columns[1:])
+    named = totals.join(departments, "dept_id", "left")
+    return named.select("dept_id", "dept_name", *totals.columns[1:])
 
 
 def month_end_payroll(spark: SparkSession, source_base: str, year: int = 2024) -> DataFrame:

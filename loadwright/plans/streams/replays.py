@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright import streaming
+from loadwright.folders import OwnFolder
 from loadwright.operators import conform, lookup_range
 from loadwright.plans.payments.records import DEFAULT_RATE, payment_day
 from loadwright.plans.staff.records import STAFF_LOG, distinct_staff
@@ -123,7 +124,7 @@ def route_orders(orders: DataFrame) -> DataFrame:
 def stream_order_routing(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
     """Route arriving orders to a folder per size class or to quarantine, and read them back."""
     orders = read_source(spark, source_base, "order_feed")
-    outputs = scratch_path(spark, "routes")
+    outputs = OwnFolder(spark, scratch_path(spark, "routes")).path
     streaming.replay(
         orders,
         lambda stream: streaming.route_to_folders(route_orders(stream), "route", outputs),

@@ -57,9 +57,11 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = (), **metrics: Column)
     """Write a frame to scratch space and read it back, gathering ``metrics`` on the way.
 
     This cuts the lineage, fixes any non-deterministic values and tells Spark the true size.
+    A copy that is never released, because a lazy result reads it, lasts until the application ends.
     """
     spark = frame.sparkSession
     folder = OwnFolder(spark, scratch_path(spark, "stage"))
+    folder.remove_on_exit()
 
     def write(rows: DataFrame) -> None:
         rows.write.parquet(folder.path, mode="append", partitionBy=list(partition_by))

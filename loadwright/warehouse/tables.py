@@ -8,6 +8,7 @@ rewritten from its own rows. Each table expects one writer at a time.
 from __future__ import annotations
 
 import json
+import re
 import uuid
 from collections.abc import Collection, Mapping, Sequence
 from functools import cached_property
@@ -32,7 +33,7 @@ from loadwright.scratch import scratch_path
 from loadwright.sizes import input_splits
 
 WRITE_MODES = ("overwrite", "append")
-SNAPSHOT_PATTERN = "v[0-9]*"
+SNAPSHOTS = "v[0-9]*"
 COMPLETE_MARKER = "_COMPLETE"
 MANAGE_PARTITIONS_SETTING = "spark.sql.hive.manageFilesourcePartitions"
 
@@ -72,20 +73,26 @@ class Warehouse:
     ) -> Table:
         """Open a table, creating it empty if it is absent. An existing one is not changed.
 
-        If the catalog has forgotten the table, as one without a metastore does between sessions,
-        it is registered again at its newest complete snapshot.
+        The newest complete snapshot is the table. The catalog is brought up to date if it lags
+        behind after a crash, or has forgotten the table because it has no metastore.
 
         With ``gather``, rows are shuffled by partition before a write, so that many partitions do
         not mean many small files. Turn it off where each write fills only a few partitions.
         """
-        folder = self.folder / name.lower()
-        if not self.spark.catalog.tableExists(self.qualified(name)):
-            complete = folder.find(f"{SNAPSHOT_PATTERN}/{COMPLETE_MARKER}")
-            snapshot = complete[-1].split("/")[0] if complete else _snapshot_name(0)
-            self._register(name, as_schema(schema), partition_by, folder / snapshot)
+        if not re.fullmatch(r"\w+", name):
+            raise ValueError(f"{name!r} is not a plain table name")
+        folder, qualified = self.folder / name.lower(), self.qualified(name)
+        complete = [path.split("/")[0] for path in folder.find(f"{SNAPSHOTS}/{COMPLETE_MARKER}")]
+        snapshot = folder / (complete[-1] if complete else _snapshot_name(0))
+        if not self.spark.catalog.tableExists(qualified):
             if not complete:
-                (folder / snapshot).touch(COMPLETE_MARKER)
-        return Table(self.spark, self.qualified(name), folder, gather)
+                snapshot.touch(COMPLETE_MARKER)
+            self._register(qualified, as_schema(schema), partition_by, snapshot)
+        elif not complete:
+            raise ValueError(f"{qualified} exists, but was not created in {self.folder.path}")
+        elif not describe_table(self.spark, qualified).location.endswith(complete[-1]):
+            _point_at(self.spark, qualified, snapshot)
+        return Table(self.spark, qualified, folder, gather)
 
     def store(
         self,
@@ -106,7 +113,7 @@ class Warehouse:
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
         session = self._folder_partitions_session if partition_by else self.spark
         session.sql(
-            f"CREATE TABLE {self.qualified(name)} ({schema.toNullable().toDDL()}) USING parquet "
+            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
             f"{partitioning if partition_by else ''} LOCATION {sql_string(snapshot.path)} "
             f"TBLPROPERTIES ('{COLUMN_ORDER_PROPERTY}' = {sql_string(json.dumps(schema.names))})"
         )
@@ -179,12 +186,16 @@ class Table:
         self._refresh()
         return seen
 
+    def append_by_position(self, frame: DataFrame) -> None:
+        """Add rows whose columns are in the table's order under any names, as SQL's INSERT does."""
+        self.append(frame.toDF(*self.schema.names))
+
     def overwrite(
         self, frame: DataFrame, tasks: int | None = None, **metrics: Column
     ) -> dict[str, Any]:
         """Replace all rows at once. ``frame`` may read this table."""
         rows = self._prepared(frame, self.definition(), tasks)
-        numbers = [int(name[1:]) for name in self._folder.find(SNAPSHOT_PATTERN)]
+        numbers = [int(name[1:]) for name in self._folder.find(SNAPSHOTS)]
         following = _snapshot_name(max(numbers, default=0) + 1)
         snapshot = OwnFolder(self.spark, f"{self._folder.path}/{following}")
         try:
@@ -193,7 +204,7 @@ class Table:
             snapshot.remove()
             raise
         snapshot.touch(COMPLETE_MARKER)
-        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {sql_string(snapshot.path)}")
+        _point_at(self.spark, self.name, snapshot)
 
         # The previous snapshot stays for readers that are under way. Older ones go, but only
         # those written through this object: earlier runs' are left to a retention policy.
@@ -279,6 +290,10 @@ def _snapshot_name(number: int) -> str:
     return f"v{number:08d}"
 
 
+def _point_at(spark: SparkSession, name: str, snapshot: Folder) -> None:
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(snapshot.path)}")
+
+
 def _never_empty(name: str) -> Column:
     """Fail on empty text in a partition column, which would silently read back as null."""
     complaint = F.raise_error(f"the partition column {name} cannot hold empty text")

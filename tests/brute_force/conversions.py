@@ -22,6 +22,7 @@ __all__ = [
     "lint_merge_rules",
     "lint_partition_rules",
     "lint_payroll_rules",
+    "model_scoreboard",
     "review_issues",
     "split_ddl_dml",
 ]
@@ -281,6 +282,16 @@ def candidate_vote(folder):
         yield doc_id, count, *origin, *_three_blocks(row), *verdict
 
 
+def model_scoreboard(folder):
+    by_model = defaultdict(list)
+    for row in _outputs(folder, "draft"):
+        by_model[row["model_name"]].append(_lint_blocks(folder, row, *_three_blocks(row)))
+    for model, drafts in by_model.items():
+        only_notes = sum(all(_severity(rule) == "note" for rule, _ in found) for found in drafts)
+        mean = sum(_verdict(found)[1] for found in drafts) / len(drafts)
+        yield model, len(drafts), drafts.count([]), only_notes, mean
+
+
 def fix_pass_scores(folder):
     by_id = sorted(_outputs(folder, "fix"), key=lambda row: row["output_id"])
     fixes = {(row["doc_id"], row["attempt"]): row for row in by_id}

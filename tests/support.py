@@ -6,6 +6,7 @@ import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import compress
 from pathlib import Path
 
 import duckdb
@@ -77,8 +78,9 @@ def _sorted(rows: Iterable[Sequence]) -> list[tuple]:
     """Sort by the exact columns first, so that nearly equal doubles cannot change the order."""
 
     def key(row: tuple):
-        exact = [repr(None if isinstance(value, float) else value) for value in row]
-        return exact, [value if isinstance(value, float) else -math.inf for value in row]
+        is_number = [isinstance(value, float) and not math.isnan(value) for value in row]
+        exact = ["" if number else repr(value) for value, number in zip(row, is_number)]
+        return exact, list(compress(row, is_number))
 
     return sorted(map(tuple, rows), key=key)
 
