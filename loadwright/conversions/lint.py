@@ -28,8 +28,9 @@ def mapping_facts(exports: DataFrame, extra_targets: Sequence[str] = ()) -> Data
     """
     fields = F.get("targets.fields", 0)
     aliases = F.lit([name.lower() for name in extra_targets]).cast("array<string>")
+    targets = F.concat(filled_names(F.col("targets")), aliases)
     mapping = F.struct(
-        F.concat(filled_names(F.col("targets")), F.when(F.col("well_formed"), aliases)).alias("targets"),
+        F.when(F.col("well_formed"), targets).alias("targets"),
         F.when(F.size(fields) > 0, filled_names(fields)).alias("target_fields"),
         filled_names(F.col("transformations")).alias("transformations"),
         (F.length("xml_text") > 0).alias("malformed"),
@@ -72,7 +73,7 @@ def with_findings(
 def explode_findings(
     linted: DataFrame, identity: Sequence[str], packs: Iterable[RulePack] = ALL_PACKS
 ) -> DataFrame:
-    """One row per finding: the ``identity`` columns, ``rule``, ``severity``, ``message``, ``detail``."""
+    """One row per finding: the ``identity`` columns, then rule, severity, message and detail."""
     rules = [rule for pack in packs for rule in pack()]
 
     def of_rule(name: str) -> Column:
@@ -103,6 +104,7 @@ def _findings(rule: Rule) -> Column:
         return F.when(rule.fires, F.expr(f"array(struct({rule_id}, string(NULL) AS detail))"))
     details = rule.names if rule.per_name else F.array(F.concat_ws(", ", rule.names))
     found = F.transform(
-        F.array_remove(details, ""), lambda detail: F.struct(F.expr(rule_id), detail.alias("detail"))
+        F.array_remove(details, ""),
+        lambda detail: F.struct(F.expr(rule_id), detail.alias("detail")),
     )
     return F.when(rule.fires, found)

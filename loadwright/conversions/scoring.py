@@ -58,9 +58,11 @@ def replay_fixes(outputs: DataFrame, facts: DataFrame, passes: int = MAX_FIX_PAS
     start = best_drafts(outputs, facts).select(
         "doc_id", F.lit(0).alias("pass_no"), *BLOCKS, F.col("n_findings").alias("draft_findings")
     )
-    stored = outputs.where(
-        (F.col("stage") == "fix") & F.col("doc_id").isNotNull() & F.col("attempt").between(1, passes)
-    ).select("doc_id", F.col("attempt").alias("pass_no"), "output_id", "intended_logic", "response")
+    stored = (
+        outputs.where("stage = 'fix' AND doc_id IS NOT NULL")
+        .where(F.col("attempt").between(1, passes))
+        .selectExpr("doc_id", "attempt AS pass_no", "output_id", "intended_logic", "response")
+    )
     fixes = with_code(latest_per_key(stored, ["doc_id", "pass_no"], ["output_id"]))
 
     # A mapping has at most one row per pass by now, so these windows stay tiny.

@@ -98,7 +98,9 @@ def _attributes(parsed: DataFrame) -> DataFrame:
 
 
 def _ports(parsed: DataFrame) -> DataFrame:
-    ports = unnest(each_transformation(parsed), "element.ports", "port", "port_pos", keep_empty=True)
+    ports = unnest(
+        each_transformation(parsed), "element.ports", "port", "port_pos", keep_empty=True
+    )
     return ports.select(
         "doc_id",
         "transformation_pos",

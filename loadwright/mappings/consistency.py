@@ -70,7 +70,8 @@ def schema_drift(exports: DataFrame) -> DataFrame:
     )
     paired = window.compute(parsed.frame, {"previous": last_before(F.struct("doc_id", "schema"))})
     paired = paired.where(F.col("previous.schema") != F.col("schema"))
-    paired = _with_index(_with_index(paired, "old", F.col("previous.schema")), "new", F.col("schema"))
+    paired = _with_index(paired, "old", F.col("previous.schema"))
+    paired = _with_index(paired, "new", F.col("schema"))
 
     compared = F.transform(
         F.array_union("old_keys", "new_keys"),

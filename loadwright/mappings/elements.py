@@ -30,7 +30,9 @@ DOCUMENT_ORDER = "#order"
 _TREES_AT_ONCE = 16
 
 
-def extract_elements(documents: DataFrame, text: str, selectors: Mapping[str, Selector]) -> DataFrame:
+def extract_elements(
+    documents: DataFrame, text: str, selectors: Mapping[str, Selector]
+) -> DataFrame:
     """Add ``well_formed`` and one array of structs per selector, in document order.
 
     Namespaces of elements are ignored, and a missing attribute is null. The ``text`` column is

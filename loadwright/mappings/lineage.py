@@ -42,7 +42,9 @@ def trace_fields(exports: DataFrame) -> DataFrame:
     def lowered(names: Column | str) -> Column:
         return F.transform(names, lambda name: F.lower(name))
 
-    complete = F.filter("connectors", lambda edge: all_of(edge[end].isNotNull() for end in CONNECTOR))
+    complete = F.filter(
+        "connectors", lambda edge: all_of(edge[end].isNotNull() for end in CONNECTOR)
+    )
     graphs = well_formed_exports(exports, ["sources", "targets", "connectors"]).select(
         "doc_id",
         lowered("sources.name").alias("sources"),
@@ -59,7 +61,9 @@ def _trace_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield pa.record_batch(list(zip(*rows)), schema=PATH_SCHEMA)
 
 
-def _paths(doc_id: int, sources: list[str], targets: list[str], *ends: list[str]) -> Iterator[tuple]:
+def _paths(
+    doc_id: int, sources: list[str], targets: list[str], *ends: list[str]
+) -> Iterator[tuple]:
     """Breadth-first search from each source field of one document."""
     successors = defaultdict(set)
     for from_instance, from_field, to_instance, to_field in zip(*ends):
@@ -69,7 +73,9 @@ def _paths(doc_id: int, sources: list[str], targets: list[str], *ends: list[str]
     for start in [node for node in successors if node[0] in source_tables]:
         reached, frontier, hops = set(), successors[start], 1
         while frontier:
-            yield from ((doc_id, *start, *node, hops) for node in frontier if node[0] in target_tables)
+            yield from (
+                (doc_id, *start, *node, hops) for node in frontier if node[0] in target_tables
+            )
             reached |= frontier
             frontier = {after for node in frontier for after in successors.get(node, ())} - reached
             hops += 1

@@ -46,7 +46,9 @@ def join_tables(
     """
     kind = JOIN_KINDS.get(how.lower().replace("_", ""))
     if kind is None:
-        raise ValueError(f"unknown join kind {how!r}; use one of {sorted(set(JOIN_KINDS.values()))}")
+        raise ValueError(
+            f"unknown join kind {how!r}; use one of {sorted(set(JOIN_KINDS.values()))}"
+        )
     if not on:
         raise ValueError("a join needs at least one key")
     left_keys, right_keys = require_columns(left, on), require_columns(right, on)

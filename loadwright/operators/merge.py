@@ -41,7 +41,7 @@ class MergeRule:
     condition: Expression | None = None
     """A further condition for a match, or the only one. It should contain an equality."""
     update: Mapping[str, Expression] | None = None
-    """New values of a matched row. None takes every column the source has; empty updates nothing."""
+    """New values of a matched row. None takes all that the source has; empty updates nothing."""
     insert: Mapping[str, Expression] | None = None
     """Values of a new row besides its keys. None repeats ``update``; empty inserts nothing."""
     update_when: Expression | None = None
@@ -114,7 +114,9 @@ def revised_rows(
 
     def value(name: str) -> Column:
         old = column(name, "t")
-        return F.when(is_updated, updates[name]).otherwise(old).alias(name) if name in updates else old
+        if name not in updates:
+            return old
+        return F.when(is_updated, updates[name]).otherwise(old).alias(name)
 
     return joined.withColumn(ACTION, action).select(*map(value, before.columns), ACTION)
 

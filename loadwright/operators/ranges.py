@@ -126,7 +126,9 @@ class _GridJoin:
 
         # Most cells have few entries. Testing those directly keeps the slower loop for the rest.
         leaders = [F.get("_entries", i) for i in range(UNROLLED_ENTRIES)]
-        others = F.when(F.size("_entries") > UNROLLED_ENTRIES, first_where(F.col("_entries"), holds))
+        others = F.when(
+            F.size("_entries") > UNROLLED_ENTRIES, first_where(F.col("_entries"), holds)
+        )
         return (
             self._located(left)
             .join(F.broadcast(listed), all_of(a == b for a, b in self.pairs), "left")

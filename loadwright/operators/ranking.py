@@ -50,7 +50,8 @@ def rank_rows(
 
     # A tie too large for one task is broken by a stored id, which gives it places to be cut.
     untied = stage(add_sparse_key(frame, "_tie")).frame
-    numbered = SlicedWindow.fitted_to(untied, partition_by, [*order, "_tie"]).compute(untied, numbers)
+    finer = SlicedWindow.fitted_to(untied, partition_by, [*order, "_tie"])
+    numbered = finer.compute(untied, numbers)
     shared = {name: m for name, m in measures.items() if m.same_for_ties}
     ranked = window.compute(numbered, shared) if shared else numbered
     return ranked.select([column(name) for name in dict.fromkeys([*frame.columns, *ranks])])
@@ -69,7 +70,9 @@ def add_sequence(
 
     ``sample_from`` and ``row_count`` are the hints of :func:`rank_rows`.
     """
-    numbered = rank_rows(frame, {name: "row_number"}, order_by, partition_by, sample_from, row_count)
+    numbered = rank_rows(
+        frame, {name: "row_number"}, order_by, partition_by, sample_from, row_count
+    )
     return numbered.withColumn(name, column(name) + F.lit(start - 1))
 
 

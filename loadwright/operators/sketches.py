@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from pyspark.sql.types import IntegerType, LongType
 
 from loadwright.functions.columns import column, columns
 
+BUCKETS_PER_SHARE = 16
+
 
 def distinct_counts(
     frame: DataFrame, batch: str, names: Sequence[str], precision: int = 14
@@ -73,29 +76,34 @@ def frequent_values(frame: DataFrame, names: Sequence[str], share: float = 0.01)
     are. Only values in a bucket that reaches the share are then counted one by one, so the long
     tail is never shuffled and the counts are exact.
     """
-    buckets = max(1, round(64 / share))
+    needed = share * frame.count()
+    buckets = math.ceil(BUCKETS_PER_SHARE / share)
 
     def bucket(name: str) -> Column:
         return F.pmod(F.xxhash64(column(name)), F.lit(buckets))
 
-    def per_column(**fields) -> Column:
-        entries = (
-            F.struct(F.lit(name).alias("column_name"), *(f(name).alias(k) for k, f in fields.items()))
-            for name in names
-        )
-        return F.inline(F.array(*entries))
-
-    loads = frame.select(per_column(bucket=bucket)).groupBy("column_name", "bucket").count()
-    needed = F.sum("count").over(Window.partitionBy("column_name")) * share
-    heavy = loads.withColumn("needed", needed).where("count >= needed").collect()
+    loads = _per_column(frame, names, bucket=bucket).groupBy("column_name", "bucket").count()
+    heavy = loads.where(F.col("count") >= needed).collect()
 
     def is_candidate(name: str) -> Column:
         return bucket(name).isin([row.bucket for row in heavy if row.column_name == name])
 
     return (
-        frame.select(per_column(key_value=lambda n: column(n).cast("string"), keep=is_candidate))
+        _per_column(frame, names, key_value=lambda n: column(n).cast("string"), keep=is_candidate)
         .where("keep")
         .groupBy("column_name", "key_value")
         .agg(F.count("*").alias("n_rows"))
-        .where(F.col("n_rows") >= (heavy[0].needed if heavy else 0))
+        .where(F.col("n_rows") >= needed)
     )
+
+
+def _per_column(
+    frame: DataFrame, names: Sequence[str], **fields: Callable[[str], Column]
+) -> DataFrame:
+    """One row per input row and named column, with ``column_name`` and the given fields."""
+
+    def entry(name: str) -> Column:
+        values = (compute(name).alias(field) for field, compute in fields.items())
+        return F.struct(F.lit(name).alias("column_name"), *values)
+
+    return frame.select(F.inline(F.array(*map(entry, names))))

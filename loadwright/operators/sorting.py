@@ -34,7 +34,9 @@ def top_rows(
     if not order:
         raise ValueError("a top-N report needs an order")
     if distinct:
-        leaders = stage(frame.orderBy(order).limit(LEADERS_PER_ROW * n).distinct(), rows=F.count("*"))
+        leaders = stage(
+            frame.orderBy(order).limit(LEADERS_PER_ROW * n).distinct(), rows=F.count("*")
+        )
         frame = leaders.frame if leaders.metrics["rows"] >= n else frame.distinct()
     place = F.row_number().over(Window.orderBy(*order)).cast("bigint")
     return frame.orderBy(order).limit(n).select(place.alias(position), "*")
@@ -67,4 +69,5 @@ def _with_places(export: DataFrame, position: str) -> DataFrame:
     first_places = zip(files, accumulate((sizes[name] for name in files), initial=1))
     starts = literal_frame(export.sparkSession, first_places, "_file string, _start bigint")
     place = (F.col("_start") + F.col("_row")).alias(position)
-    return join_tables(located, starts, ["_file"]).select(place, "*").drop("_file", "_row", "_start")
+    placed = join_tables(located, starts, ["_file"])
+    return placed.select(place, "*").drop("_file", "_row", "_start")

@@ -42,7 +42,9 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
 
     root = np.arange(len(nodes))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        np.minimum.at(
+            root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right])
+        )
         while (root != root[root]).any():
             root = root[root]
 

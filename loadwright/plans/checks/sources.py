@@ -15,7 +15,9 @@ from loadwright.warehouse import ConstraintViolation, Warehouse
 
 log = logging.getLogger(__name__)
 
-REQUIRED_PAYMENT_COLUMNS = ("tx_id", "tx_ts", "customer_id", "dept_id", "currency", "amount", "region_id")
+REQUIRED_PAYMENT_COLUMNS = (
+    "tx_id", "tx_ts", "customer_id", "dept_id", "currency", "amount", "region_id"
+)
 CANDIDATE_KEYS = (
     ("employees", ["emp_id"]),
     ("employee_changes", ["change_id"]),

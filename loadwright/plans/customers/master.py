@@ -49,6 +49,7 @@ def join_semi_anti(spark: SparkSession, source_base: str) -> DataFrame:
         .groupBy("customer_id")
         .agg(F.max("has_ordered").alias("has_ordered"), F.max("has_paid").alias("has_paid"))
     )
-    customers = read_source(spark, source_base, "customer_master").join(activity, "customer_id", "left")
-    listed = tag_routes(customers, ACTIVITY_LISTS, "list_name")
+    customers = read_source(spark, source_base, "customer_master")
+    flagged = customers.join(activity, "customer_id", "left")
+    listed = tag_routes(flagged, ACTIVITY_LISTS, "list_name")
     return listed.select("list_name", "customer_id", "customer_name")

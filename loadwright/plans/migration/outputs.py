@@ -89,7 +89,9 @@ def fix_pass_scores(
     return scoring.replay_fixes(_outputs(spark, source_base), facts)
 
 
-def evaluation_accuracy(spark: SparkSession, source_base: str, use_hints: bool = False) -> DataFrame:
+def evaluation_accuracy(
+    spark: SparkSession, source_base: str, use_hints: bool = False
+) -> DataFrame:
     """One ``summary`` row with the share of saved cases that pass, and a row per ``failure``."""
     cases = _outputs(spark, source_base).where(F.col("stage") == "saved")
     verdicts = stage(scoring.judge_cases(cases, _facts(spark, source_base), use_hints)).frame

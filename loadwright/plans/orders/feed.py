@@ -59,7 +59,7 @@ def conform_schema(
 def sequence_from_start(
     spark: SparkSession, source_base: str, start: int = 2_147_483_600
 ) -> DataFrame:
-    """Number order versions by date from a start value, over the whole feed and within each batch."""
+    """Number order versions by date from a start value, overall and within each batch."""
     raw = read_source(spark, source_base, "order_feed").select("order_id", "batch_no", "order_date")
     order = ["order_date", "order_id", "batch_no"]
     overall = add_sequence(raw.distinct(), "order_sk", order, start=start, sample_from=raw)

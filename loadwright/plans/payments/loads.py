@@ -31,7 +31,9 @@ from loadwright.warehouse import (
 )
 from loadwright.warehouse.audit import FAILED, OK
 
-FACT_SCHEMA = "fact_sk bigint, fact_id bigint, dept_id bigint, metric decimal(14,2), dept_name string"
+FACT_SCHEMA = (
+    "fact_sk bigint, fact_id bigint, dept_id bigint, metric decimal(14,2), dept_name string"
+)
 RATED_SCHEMA = (
     "tx_sk bigint, tx_id bigint, tx_ts timestamp_ntz, currency string, amount decimal(14,2), "
     "rate double"
@@ -54,12 +56,14 @@ EXPORT_ORDER = (("currency", "asc_nulls_first"), ("amount", "desc_nulls_last"),
 def fact_enriched_load(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the payments, with department names and surrogate keys, into the enriched fact table."""
+    """Merge the payments, with department names and surrogate keys, into the fact table."""
     warehouse = warehouse or Warehouse.scratch(spark)
     payments = read_source(spark, source_base, "payments")
     facts = payments.selectExpr("tx_id AS fact_id", "dept_id", "amount AS metric")
     departments = read_source(spark, source_base, "departments")
-    rows = lookup_point(facts.distinct(), departments, ["dept_id"], ["dept_name"], sample_from=facts)
+    rows = lookup_point(
+        facts.distinct(), departments, ["dept_id"], ["dept_name"], sample_from=facts
+    )
     target = warehouse.table("fact_enriched", FACT_SCHEMA)
     return _merge_and_validate(target, rows, "fact_id", "fact_sk", sample_from=facts)
 
@@ -67,7 +71,7 @@ def fact_enriched_load(
 def payment_rate_load(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Merge the payments into a target with their current exchange rate, 1.0 where none is known."""
+    """Merge the payments into a target with their current exchange rate, by default 1.0."""
     warehouse = warehouse or Warehouse.scratch(spark)
     payments = read_source(spark, source_base, "payments")
     rows = lookup_point(
@@ -162,7 +166,8 @@ def route_overlapping_groups(
     warehouse = warehouse or Warehouse.scratch(spark)
     payments = read_source(spark, source_base, "payments")
     kept = ["tx_id", "customer_id", "amount"]
-    return store_routes(payments, rules, warehouse, "payment_lists", kept, mode="overwrite").combined
+    lists = store_routes(payments, rules, warehouse, "payment_lists", kept, mode="overwrite")
+    return lists.combined
 
 
 def sorted_export(

@@ -109,7 +109,9 @@ def converted_revenue_monthly(spark: SparkSession, source_base: str) -> DataFram
     and currency, so payments are summed by those before any rate is looked up.
     """
     payments = read_source(spark, source_base, "payments")
-    complete = payments.where("tx_ts IS NOT NULL AND amount IS NOT NULL AND customer_id IS NOT NULL")
+    complete = payments.where(
+        "tx_ts IS NOT NULL AND amount IS NOT NULL AND customer_id IS NOT NULL"
+    )
     segments = clean_text(
         read_source(spark, source_base, "customer_master").select("customer_id", "segment"),
         trim=["segment"],

@@ -56,7 +56,8 @@ def top_payments(spark: SparkSession, source_base: str, n: int = 100) -> DataFra
 
 def profile_stages(spark: SparkSession, source_base: str) -> DataFrame:
     """Row count and schema after each step of a payment load, to see where rows come and go."""
-    source = read_source(spark, source_base, "payments").select("tx_id", "dept_id", "currency", "amount")
+    payments = read_source(spark, source_base, "payments")
+    source = payments.select("tx_id", "dept_id", "currency", "amount")
     departments = read_source(spark, source_base, "departments").select("dept_id", "dept_name")
     rates = read_source(spark, source_base, "rates")
 
@@ -89,7 +90,9 @@ def approx_amount_quantiles(
     spark: SparkSession, source_base: str, percents: Sequence[int] = (1, 25, 50, 75, 99)
 ) -> DataFrame:
     """Estimated amount percentiles per currency, to choose routing thresholds."""
-    found = percentiles(read_source(spark, source_base, "payments"), ["currency"], "amount", percents)
+    found = percentiles(
+        read_source(spark, source_base, "payments"), ["currency"], "amount", percents
+    )
     return found.withColumnsRenamed({"n_values": "n_amounts", "approx_value": "approx_amount"})
 
 

@@ -21,7 +21,7 @@ TRACKED_COLUMNS = ["dept_id", "gross_sal", "active_flg"]
 def update_strategy_load(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Apply the log's inserts, updates and deletes in order, setting aside those that do not fit."""
+    """Apply the log's inserts, updates and deletes in order, setting aside the misfits."""
     warehouse = warehouse or Warehouse.scratch(spark)
     untouched = {"dw_op": F.lit(None).cast("string"), "change_id": F.lit(None).cast("bigint")}
     target = warehouse.store("staff", distinct_staff(spark, source_base).withColumns(untouched))

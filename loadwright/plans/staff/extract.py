@@ -30,7 +30,9 @@ MONTHLY_PAY = (
     {"name": "is_active", "expr": "active_flg = 'Y'"},
     {"name": "load_ts", "expr": "current_timestamp()"},
 )
-MONTHLY_PAY_COLUMNS = ("emp_id", "emp_name", "gross_sal", "tax_amt", "net_sal", "is_active", "load_ts")
+MONTHLY_PAY_COLUMNS = (
+    "emp_id", "emp_name", "gross_sal", "tax_amt", "net_sal", "is_active", "load_ts"
+)
 
 
 def csv_ingest_quarantine(
@@ -83,7 +85,7 @@ def derive_columns_ordered(
     condition: str | None = "net_sal >= 0",
     output: Sequence[str] = MONTHLY_PAY_COLUMNS,
 ) -> DataFrame:
-    """Compute configured columns in order and filter; by default yearly net and monthly gross pay."""
+    """Compute configured columns in order, then filter; by default the monthly pay list."""
     derived = operators.derive_columns(read_source(spark, source_base, "employees"), entries)
     return operators.select_columns(operators.filter_rows(derived, condition), output)
 
@@ -122,7 +124,12 @@ def lookup_range_bounds(spark: SparkSession, source_base: str) -> DataFrame:
 
     def looked_up(bounds: str) -> DataFrame:
         found = operators.lookup_range(
-            staff, slabs, "gross_sal", ("slab_min", "slab_max"), (), ["slab_min", "tax_rate"], bounds
+            staff,
+            slabs,
+            "gross_sal",
+            ("slab_min", "slab_max"),
+            values=["slab_min", "tax_rate"],
+            bounds=bounds,
         )
         return found.select(F.lit(bounds).alias("bounds"), "*")
 

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from loadwright.operators.changes import ChangeLog
 from loadwright.sources import read_source
 
-STAFF_LOG = ChangeLog(keys=["emp_id"], code="op_code", position="change_id", effective_at="changed_at")
+STAFF_LOG = ChangeLog(
+    keys=["emp_id"], code="op_code", position="change_id", effective_at="changed_at"
+)
 
 NET_PAY = [
     {"name": "tax_amt", "expr": "gross_sal * tax_rate / 100"},

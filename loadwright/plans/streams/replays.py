@@ -44,10 +44,14 @@ def stream_employee_upsert(spark: SparkSession, source_base: str, deliveries: in
     warehouse = Warehouse.scratch(spark)
     changes = read_source(spark, source_base, "employee_changes")
     extract = distinct_staff(spark, source_base, "emp_name", "dept_id", "gross_sal", "active_flg")
-    target = warehouse.store("staff_live", conform(extract.withColumn(DELETED, F.lit(False)), STAFF_SCHEMA))
+    target = warehouse.store(
+        "staff_live", conform(extract.withColumn(DELETED, F.lit(False)), STAFF_SCHEMA)
+    )
     invalid = SideOutput(warehouse, "staff_live_invalid", changes.schema)
     streaming.replay(
-        changes, lambda stream: streaming.keep_latest(stream, STAFF_LOG, target, invalid), deliveries
+        changes,
+        lambda stream: streaming.keep_latest(stream, STAFF_LOG, target, invalid),
+        deliveries,
     )
     return target.read().where(~F.col(DELETED)).drop(DELETED)
 
@@ -70,11 +74,16 @@ def convert_payments(payments: DataFrame, rate_versions: DataFrame) -> DataFrame
 def stream_payment_rates(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
     """Convert payments to home currency as they arrive, and store each exactly once."""
     rate_versions = read_source(spark, source_base, "rates_hist")
-    target = Warehouse.scratch(spark).table("payments_converted", CONVERTED_SCHEMA, ["batch_no"], gather=False)
+    target = Warehouse.scratch(spark).table(
+        "payments_converted", CONVERTED_SCHEMA, ["batch_no"], gather=False
+    )
 
     def consumer(stream: DataFrame):
         return streaming.append_once(
-            stream, ["batch_no", "tx_id"], target, lambda rows: convert_payments(rows, rate_versions)
+            stream,
+            ["batch_no", "tx_id"],
+            target,
+            lambda rows: convert_payments(rows, rate_versions),
         )
 
     payments = read_source(spark, source_base, "payments")

@@ -31,7 +31,9 @@ class Expectations:
     surrogate_key: str | None = None
     partition_by: Sequence[str] = ()
 
-    def findings(self, spark: SparkSession, table_name: str, count_values: bool = True) -> DataFrame:
+    def findings(
+        self, spark: SparkSession, table_name: str, count_values: bool = True
+    ) -> DataFrame:
         """Run every check, whatever the others find.
 
         ``count_values`` is passed on to :func:`surrogate_key_findings`.

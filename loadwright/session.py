@@ -11,6 +11,13 @@ ADAPTIVE_SWITCHES = (
     "spark.sql.adaptive.skewJoin.enabled",
     "spark.sql.adaptive.coalescePartitions.enabled",
 )
+# Settings that can only be made before a session starts. Recording the Python call site of every
+# column takes longer than building it, and loads generate more code than is kept by default.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
 
 
 def configure_session(
@@ -35,8 +42,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or fetch a configured session; without ``master`` the launcher's choice applies."""
-    builder = SparkSession.builder.appName("loadwright").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("loadwright")
     if master:
         builder = builder.master(master)
-    spark = builder.config(map=dict(settings or {})).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     return configure_session(spark, shuffle_partitions)

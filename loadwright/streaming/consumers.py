@@ -87,7 +87,9 @@ def count_once(
     ``delivery_id``, and the totals a ``group_key`` string that lets null groups match too.
     """
     added = {
-        name: F.coalesce(column(name, "t") + column(name, "s"), column(name, "t"), column(name, "s"))
+        name: F.coalesce(
+            column(name, "t") + column(name, "s"), column(name, "t"), column(name, "s")
+        )
         for name in sums
     }
     rule = MergeRule(

@@ -40,7 +40,9 @@ def store_routes(
     rules = dict(rules)
     routed = tag_routes(frame, rules, route_column).select(columns([route_column, *kept]))
     stored = warehouse.store(name, routed, mode, [route_column], gather=False).read()
-    return StoredRoutes(stored, {route: stored.where(column(route_column) == route) for route in rules})
+    return StoredRoutes(
+        stored, {route: stored.where(column(route_column) == route) for route in rules}
+    )
 
 
 def ingest_lines(

@@ -254,7 +254,9 @@ class Table:
         own = {name.lower() for name in self.schema.names}
         helpers = [n for n in frame.columns if n.startswith("_") and n.lower() not in own]
         if sorted(n.lower() for n in frame.columns if n not in helpers) != sorted(own):
-            raise ValueError(f"{self.name} has the columns {self.schema.names}, not {frame.columns}")
+            raise ValueError(
+                f"{self.name} has the columns {self.schema.names}, not {frame.columns}"
+            )
         rows = conform(frame, StructType([*self.schema, *(frame.schema[n] for n in helpers)]))
         self._enforce(rows, definition.constraints)
         for name in self.partition_by:

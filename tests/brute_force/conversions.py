@@ -66,7 +66,9 @@ def _code(response):
     labelled = [body for label, body in blocks if label == "sql"]
     bare = [body for label, body in blocks if not label]
     creates, loads = ("create table", "create or replace table"), ("merge into", "insert into")
-    statements = [(b, _has(b, *creates, "ddl"), _has(b, *loads, "select", "update ")) for b in labelled]
+    statements = [
+        (b, _has(b, *creates, "ddl"), _has(b, *loads, "select", "update ")) for b in labelled
+    ]
     statements += [(b, _has(b, *creates), _has(b, *loads) or _selects(b)) for b in bare]
     candidates = (
         [body for label, body in blocks if label in ("python", "pyspark")]
@@ -144,7 +146,8 @@ def _merge(py, sql, note):
 
 
 def _partition(py, sql, note):
-    halves, hinted = ("partitionby(" in py, "partitioned by" in sql), _hints(note, "partition_columns")
+    halves = "partitionby(" in py, "partitioned by" in sql
+    hinted = _hints(note, "partition_columns")
     return {
         "N13": bool(sql) and not halves[1],
         "N16": halves == (True, False),

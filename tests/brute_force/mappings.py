@@ -216,8 +216,8 @@ def mapping_pattern_groups(folder):
 def mapping_connector_check(folder):
     for doc_id, doc in documents(folder).items():
         declared = {}
-        for owner in find(doc, "*"):
-            for field in find(owner, MEMBERS[owner.localName]) if owner.localName in MEMBERS else ():
+        for owner in (element for element in find(doc, "*") if element.localName in MEMBERS):
+            for field in find(owner, MEMBERS[owner.localName]):
                 if None not in (low(owner), low(field)):
                     declared.setdefault((low(owner), low(field)), low(field, "DATATYPE"))
         for position, edge in enumerate(find(doc, "CONNECTOR"), start=1):
@@ -242,7 +242,9 @@ def mapping_schema_drift(folder):
             old, new = schema(old_doc), schema(new_doc)
             for field in old | new:
                 if old.get(field) != new.get(field):
-                    change = "added" if field not in old else "retyped" if field in new else "removed"
+                    change = (
+                        "added" if field not in old else "retyped" if field in new else "removed"
+                    )
                     yield new_id, old_id, name, field, change, old.get(field), new.get(field)
 
 

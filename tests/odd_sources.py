@@ -8,13 +8,21 @@ import random
 from decimal import Decimal
 
 LONG_MAX = 2**63 - 1
-NAMES = [None, "", "  ", " Ann ", "Ann\t", "\xa0Bo", 'O"Neil, Jo', "two\nlines", "Жанна", "x" * 5000]
+NAMES = [
+    None, "", "  ", " Ann ", "Ann\t", "\xa0Bo", 'O"Neil, Jo', "two\nlines", "Жанна", "x" * 5000
+]
 SALARIES = [None, -5.0, 0.0, 2999.99, 3000.0, 7000.0, 25000.0, 50000.0, 90000.0, 130000.5, 9e6]
 FLAGS = ["Y", "Y", "Y", "Y", "N", "y", " Y", "", None]
-DATE_TEXTS = [None, "", "2020-02-29", "2021-02-29", "2020-1-5", " 2020-01-05", "2020-01-05\n", "soon"]
-CODES = ["DD_INSERT", "DD_UPDATE", "DD_DELETE"] * 4 + ["DD_REJECT", "dd_insert", " DD_UPDATE", "", None]
+DATE_TEXTS = [
+    None, "", "2020-02-29", "2021-02-29", "2020-1-5", " 2020-01-05", "2020-01-05\n", "soon"
+]
+CODES = ["DD_INSERT", "DD_UPDATE", "DD_DELETE"] * 4 + [
+    "DD_REJECT", "dd_insert", " DD_UPDATE", "", None
+]
 CURRENCIES = ["AAA"] * 6 + ["BBB", "CCC", "aaa", "AAA ", "", None, "\U0001f33f", "～"]
-AMOUNTS = [None, *map(Decimal, "0 -0.05 0.25 999.99 1000 3000 7000 7000.01 999999999999.99".split())]
+AMOUNTS = [
+    None, *map(Decimal, "0 -0.05 0.25 999.99 1000 3000 7000 7000.01 999999999999.99".split())
+]
 CUSTOMERS = [None, -LONG_MAX - 1, LONG_MAX, *range(12), *[1] * 8]
 DEPARTMENTS = [None, -1, 0, 10, 10, 10, 20, 30, LONG_MAX]
 
@@ -166,7 +174,9 @@ def _staff(rng: random.Random) -> dict[str, list[dict]]:
         log = {"batch_no": rng.choice([-3, 8]), "changed_at": moment, "op_code": rng.choice(CODES)}
         return row | log | {"change_id": change_id}
 
-    blocks = [(10, " R&D ", 0, 300), (20, " R&D ", 200, LONG_MAX), (30, None, 9, 3), (40, "x", None, 5)]
+    blocks = [
+        (10, " R&D ", 0, 300), (20, " R&D ", 200, LONG_MAX), (30, None, 9, 3), (40, "x", None, 5)
+    ]
     slabs = [(0.0, 25000.0, 10.0), (3000.0, 7000.0, 5.0), (25000.0, 1e6, 30.0), (5e6, 4e6, 99.0)]
     return {
         "employees": _with_copies(rng, [record(i) for i in [*range(-2, 700), LONG_MAX]]),
@@ -232,7 +242,9 @@ def _migration(rng: random.Random) -> dict[str, list[dict]]:
     ]
     for listed in ISSUE_LISTS:
         review = f"{FENCE}json\n{{}}\n{FENCE} {FENCE}json \n{listed}\xa0{FENCE}"
-        outputs.append(("review", None, f'{review} {FENCE}json[{{"msg": "late"}}]{FENCE}', None, None))
+        outputs.append(
+            ("review", None, f'{review} {FENCE}json[{{"msg": "late"}}]{FENCE}', None, None)
+        )
     return {
         "mapping_exports": [
             {"doc_id": i - 3, "exported_at": _moment(rng), "xml_text": xml}
@@ -270,13 +282,17 @@ def _random_export(rng: random.Random, number: int) -> str:
 
     reads = [f"t{number - back}" for back in (1, 2, 3)] + ["Calendar"]
     writes = [f"T{number}", f"t{number}", f"t{number - 2}"]
-    kinds = ["Filter", "Joiner left", "outer join RIGHT", "Lookup", "Aggregator", "Router", "Update"]
+    kinds = [
+        "Filter", "Joiner left", "outer join RIGHT", "Lookup", "Aggregator", "Router", "Update"
+    ]
     ends = {"INSTANCE": [reads[0], writes[0], "exp_a"], "FIELD": fields[:3]}
     parts = [
         *several("SOURCE", 3, lambda: members("SOURCEFIELD"), NAME=reads),
         *several("TARGET", 2, lambda: members("TARGETFIELD"), NAME=writes),
         *several("TRANSFORMATION", 4, step, NAME=["EXP_A", "lookup"], TYPE=kinds),
-        *several("CONNECTOR", 14, **{way + end: ends[end] for way in ("FROM", "TO") for end in ends}),
+        *several(
+            "CONNECTOR", 14, **{way + end: ends[end] for way in ("FROM", "TO") for end in ends}
+        ),
     ]
     rng.shuffle(parts)
     return element("MAPPING", "".join(parts), NAME=["m", "M", "n"])

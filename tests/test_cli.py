@@ -28,7 +28,8 @@ def load(command, tmp_path):
     def run(records, *extra):
         (tmp_path / "people.csv").write_text("\n".join(["id,team,name", *records]))
         return command(
-            *("load", "--source-base", tmp_path, "--source-name", "people", "--source-format", "csv"),
+            "load",
+            *("--source-base", tmp_path, "--source-name", "people", "--source-format", "csv"),
             *("--source-schema", "id int, team int, name string", "--target-table", "people"),
             *("--merge-keys", "id", "--not-null-columns", "id,team", "--partition-columns", "team"),
             *extra,

@@ -28,12 +28,14 @@ def test_shortest_hops(frame, shape):
 
 
 @pytest.mark.parametrize("shape", GRAPHS)
-def test_connected_components(frame, shape):
+@pytest.mark.parametrize("partitions", [1, 16])
+def test_connected_components(frame, shape, partitions):
     edges = [(a, b) for a, b in GRAPHS[shape] if a != b]
     reachable, found = defaultdict(set), defaultdict(list)
     for a, b in distances([*edges, *(edge[::-1] for edge in edges)]):
         reachable[a].add(b)
-    for node, component in connected_components(frame("a long, b long", *GRAPHS[shape])).collect():
+    scattered = frame("a long, b long", *GRAPHS[shape]).repartition(partitions)
+    for node, component in connected_components(scattered).collect():
         found[component].append(node)
     assert sum(map(len, found.values())) == len(reachable)
     assert all(set(nodes) == reachable[component] for component, nodes in found.items())
@@ -45,7 +47,9 @@ def test_busy_tables_do_not_pair_their_readers_with_their_writers(spark):
     numbers = spark.range(n)
     tables = F.array(F.lit("busy"), F.lit("busy too"), F.concat(F.lit("own "), "id"))
     nothing = F.array().cast("array<string>")
-    writers = numbers.select(F.col("id").alias("doc_id"), nothing.alias("reads"), tables.alias("writes"))
+    writers = numbers.select(
+        F.col("id").alias("doc_id"), nothing.alias("reads"), tables.alias("writes")
+    )
     usage = writers.union(numbers.select(F.col("id") + n, tables, nothing))
 
     waves = run_waves(usage).groupBy("n_predecessors", "wave", "blocked").count()

@@ -12,11 +12,12 @@ from tests.support import assert_same_rows, run_sql
 
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if name in EXPECTED or equivalent_sql(job))
-# These leave part of their result open; test_job_properties.py checks what must hold for them.
+# These have no single right result, or none that is simpler to state; they have their own tests.
 OPEN = {
     "approx_amount_quantiles",
     "approx_key_counts",
     "load_restart_after_stop",
+    "mapping_target_schemas",
     "sequence_sparse",
     "transformation_type_model",
 }

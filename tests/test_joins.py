@@ -29,7 +29,9 @@ def facts(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "right_outer", "FULL", "left_semi", "anti"])
 def test_join_equals_sparks_own(facts, frame, either_size, how):
-    dimension = frame("k bigint, name string", (1, "a"), (1, "b"), (4, None), (None, "c"), (-1, "d"))
+    dimension = frame(
+        "k bigint, name string", (1, "a"), (1, "b"), (4, None), (None, "c"), (-1, "d")
+    )
     expected = facts.join(dimension, "k", how)
     joined = ops.join_tables(facts, dimension, ["k"], how)
     assert_same_rows(joined.select(expected.columns), expected.collect())
@@ -117,7 +119,9 @@ def test_preference_picks_one_of_several_matches(mixed_widths, either_size, wide
         (v, *max((i for i in intervals if v is not None and i[0] <= v < i[1]), default=(None,) * 2))
         for (v,) in left.collect()
     ]
-    assert_same_rows(ops.lookup_range(left, right, "v", ("lo", "hi"), prefer=["lo", "hi"]), expected)
+    assert_same_rows(
+        ops.lookup_range(left, right, "v", ("lo", "hi"), prefer=["lo", "hi"]), expected
+    )
 
 
 def test_null_ends_are_open_only_on_request(frame):
@@ -134,7 +138,12 @@ def test_null_ends_are_open_only_on_request(frame):
 def test_asof_lookup_equals_exhaustive_search(facts, frame, either_size, direction, keyed):
     rng = random.Random(8)
     versions = [
-        (rng.choice([None, 1, 1, 4]), rng.choice([None, *range(20, 80, 9)]), i, rng.choice([None, i]))
+        (
+            rng.choice([None, 1, 1, 4]),
+            rng.choice([None, *range(20, 80, 9)]),
+            i,
+            rng.choice([None, i]),
+        )
         for i in range(60)
     ]
     left = facts.withColumn("at", F.nullif("at", F.lit(50))).drop("id")

@@ -60,7 +60,9 @@ def test_only_contested_target_rows_make_a_merge_ambiguous(frame):
     rivals = frame(SCHEMA, (1, "x", 5), (1, "y", 15))
     assert merge_rows(target, unmatched, MergeRule(["id"])).count() == 7
     assert merge_rows(target, rivals, MergeRule(["id"], "s.n > t.n", insert={})).count() == 3
-    for rule in (MergeRule(["id"]), MergeRule(["id"], "s.n > 0"), MergeRule(condition="s.id = t.id")):
+    for rule in (
+        MergeRule(["id"]), MergeRule(["id"], "s.n > 0"), MergeRule(condition="s.id = t.id")
+    ):
         with pytest.raises(AmbiguousMergeError):
             merge_rows(target, rivals, rule)
 

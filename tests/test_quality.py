@@ -73,7 +73,8 @@ def test_partitioning_findings(spark, table):
 
 def test_an_absent_table_is_a_finding(spark):
     assert Expectations(not_null=["a"]).issues(spark, "absent") == ["cannot_read_table"]
-    assert quality.partitioning_findings(spark, "absent", []).first().code == "describe_detail_failed"
+    finding = quality.partitioning_findings(spark, "absent", []).first()
+    assert finding.code == "describe_detail_failed"
 
 
 def test_the_suite_reports_every_failed_check(spark, table):

@@ -17,7 +17,7 @@ from tests.support import assert_same_rows
 
 @pytest.fixture
 def deliver_twice(spark, frame, tmp_path):
-    """Process each delivery, then again from the checkpoint as it stood before, as after a crash."""
+    """Process each delivery, then again from the earlier checkpoint, as after a crash."""
 
     def run(consumer, schema, *deliveries):
         inbox, checkpoint = str(tmp_path / "inbox"), tmp_path / "checkpoint"
@@ -61,7 +61,9 @@ def test_rows_are_appended_once(warehouse, deliver_twice):
 def test_rows_are_counted_once_and_null_is_a_group(warehouse, deliver_twice):
     schema = "id int, kind string, amount bigint"
     ledger = warehouse.table("ledger", f"{schema}, delivery_id bigint")
-    totals = warehouse.table("totals", "kind string, total bigint, group_key string, delivery_id bigint")
+    totals = warehouse.table(
+        "totals", "kind string, total bigint, group_key string, delivery_id bigint"
+    )
     unusable = SideOutput(warehouse, "unusable", schema)
     sums, usable = {"total": F.sum("amount")}, F.col("id") > 0
     deliver_twice(

@@ -49,7 +49,8 @@ def test_each_partition_gets_one_file(spark, warehouse, smallest_split):
 
 def test_a_forgotten_table_comes_back_at_its_last_complete_snapshot(spark, frame, tmp_path):
     def opened():
-        return Warehouse(spark, f"db_{uuid.uuid4().hex}", str(tmp_path)).table("t", SCHEMA, ["part"])
+        new_catalog = Warehouse(spark, f"db_{uuid.uuid4().hex}", str(tmp_path))
+        return new_catalog.table("t", SCHEMA, ["part"])
 
     opened().overwrite(frame(SCHEMA, (1, 1, "kept")))
     frame(SCHEMA, (1, 1, "half")).write.parquet(str(tmp_path / "t/v00000002"), partitionBy="part")
@@ -58,6 +59,24 @@ def test_a_forgotten_table_comes_back_at_its_last_complete_snapshot(spark, frame
     assert_same_rows(opened().read(), [(1, 1, "next")])
 
 
+def test_a_catalog_entry_that_lags_behind_is_brought_up_to_date(spark, warehouse, frame):
+    table = warehouse.store("t", frame(SCHEMA, (1, 1, "a")))
+    spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{warehouse.folder.path}/t/v00000000'")
+    assert warehouse.table("t", SCHEMA).read().count() == 1
+
+
+def test_tables_made_by_others_are_not_written_to(spark, warehouse):
+    spark.range(3).write.format("orc").saveAsTable(warehouse.qualified("theirs"))
+    with pytest.raises(ValueError, match="was not created"):
+        warehouse.table("theirs", "id bigint")
+
+
+def test_append_by_position_ignores_names(warehouse, frame):
+    table = warehouse.table("t", SCHEMA, ["part"])
+    table.append_by_position(frame("id int, part int, text string", (1, 2, "a")))
+    assert_same_rows(table.read(), [(1, 2, "a")])
+
+
 def test_only_snapshots_of_the_same_run_are_removed(warehouse, frame):
     rows = frame(SCHEMA, (1, 1, "a"))
     warehouse.store("t", rows)

@@ -103,6 +103,15 @@ def test_no_task_gets_a_hot_group_or_tie_whole(skewed, method, groups, order):
     assert largest_share(ranked) < 0.3
 
 
+def test_many_slices_are_planned_quickly(spark):
+    rows = spark.range(600_000).selectExpr("id", "string(id % 3) AS a", "id % 1000 AS b")
+    with setting(spark, "spark.sql.shuffle.partitions", "300"):
+        window = SlicedWindow.fitted_to(rows, ["a"], ["b", "id"])
+    assert len(window.pivots) > 1000
+    numbered = window.compute(rows, {"n": windows.row_number()})
+    assert_same_rows(numbered.agg(F.count_distinct("a", "n"), F.max("n")), [(600_000, 200_000)])
+
+
 def test_sequence_passes_the_32_bit_limit(frame):
     rows = frame("g int, v int", (1, 3), (1, 1), (2, 2))
     numbered = ops.add_sequence(rows, "k", ["v"], ["g"], start=2**31 - 1)
@@ -110,7 +119,8 @@ def test_sequence_passes_the_32_bit_limit(frame):
 
 
 @pytest.mark.parametrize(
-    ("ranks", "order"), [({"n": "rank"}, []), ({"n": "best"}, ["v"]), ({"n": "rank"}, [("v", "up")])]
+    ("ranks", "order"),
+    [({"n": "rank"}, []), ({"n": "best"}, ["v"]), ({"n": "rank"}, [("v", "up")])],
 )
 def test_bad_rank_settings_are_refused(frame, ranks, order):
     with pytest.raises(ValueError):
@@ -119,7 +129,7 @@ def test_bad_rank_settings_are_refused(frame, ranks, order):
 
 def test_sort_directions(frame):
     rows = frame("v int", (2,), (None,), (1,))
-    assert [row.v for row in ops.sort_rows(rows, [("v", "ASC_nulls_last")]).collect()] == [1, 2, None]
+    assert ops.sort_rows(rows, [("v", "ASC_nulls_last")]).collect() == [(1,), (2,), (None,)]
     assert ops.sort_rows(rows, []) is rows
 
 
