@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.arrays import first_where
-from loadwright.functions.columns import column
+from loadwright.functions.arrays import first_where, with_opaque
+from loadwright.functions.columns import built_once, column
 from loadwright.functions.text import SPACE, first_match, has_any, strip
 
 FENCED_BLOCK = r"(?sU)```(\w*+)\n(.*?)```"
@@ -41,7 +40,7 @@ def with_code(responses: DataFrame, text_column: str = "response") -> DataFrame:
     name in the prose. ``ddl`` and ``dml`` are the table definition and the load statement.
     Spark drops the work for any of the four that is not used afterwards.
     """
-    split = responses.withColumn("_blocks", _fenced_blocks(column(text_column)))
+    split = with_opaque(responses, "_blocks", _fenced_blocks(column(text_column)))
     return split.withColumns(_code_columns(text_column)).drop("_blocks")
 
 
@@ -56,7 +55,7 @@ def _fenced_blocks(text: Column) -> Column:
     )
 
 
-@cache
+@built_once
 def _code_columns(text_column: str) -> dict[str, Column]:
     """For each kind of code, the first of its candidates that is found."""
     text = column(text_column)

@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.conversions.rules import ALL_PACKS, Rule, RulePack
-from loadwright.functions.arrays import unnest
-from loadwright.functions.columns import Expression, expression, sql_string
+from loadwright.functions.arrays import unnest, with_opaque
+from loadwright.functions.columns import Expression, built_once, expression, sql_string
 from loadwright.functions.text import SPACE, strip
 from loadwright.mappings.exports import filled_names, parse_exports
 from loadwright.operators import lookup_point
@@ -67,7 +66,7 @@ def with_findings(
         "_partitions": hinted_names(note, PARTITION_COLUMNS_HINT),
     }
     findings = F.flatten(F.array_compact(F.concat(*map(_pack_findings, packs))))
-    return conversions.withColumns(prepared).withColumn("findings", findings).drop(*prepared)
+    return with_opaque(conversions.withColumns(prepared), "findings", findings).drop(*prepared)
 
 
 def explode_findings(
@@ -92,7 +91,7 @@ def hinted_names(note: Column, hint: str) -> Column:
     return F.array_remove(F.transform(F.split(F.lower(listed), ","), lambda name: strip(name)), "")
 
 
-@cache
+@built_once
 def _pack_findings(pack: RulePack) -> Column:
     return F.array([_findings(rule) for rule in pack()])
 

@@ -37,6 +37,15 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def with_opaque(frame: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but the optimizer cannot look into the value, so it is computed once.
+
+    Otherwise a later filter or join has the whole expression substituted for each mention of the
+    column, and a chain of such columns grows exponentially.
+    """
+    return frame.withColumn(name, F.explode(F.array(value)))
+
+
 def unnest(
     frame: DataFrame, array: Column | str, name: str, position: str, keep_empty: bool = False
 ) -> DataFrame:

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import lru_cache, reduce
+from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 Expression = str | Column
 """Spark SQL text, or a column built with the DataFrame API."""
 
@@ -26,12 +30,18 @@ def sql_string(text: str | None) -> str:
     return f"'{escaped}'"
 
 
-@lru_cache(maxsize=4096)
-def column(name: str, side: str | None = None) -> Column:
-    """Refer to a column by its literal name, dots included, optionally through a frame alias.
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Share what a function builds from equal arguments within one Spark application.
 
-    Columns are immutable, and each new one costs many calls into the JVM, so they are shared.
+    Columns are immutable, and each new one costs many calls into the JVM.
     """
+    cached = lru_cache(maxsize=4096)(lambda _context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: cached(SparkContext._active_spark_context, *arguments))
+
+
+@built_once
+def column(name: str, side: str | None = None, /) -> Column:
+    """Refer to a column by its literal name, dots included, optionally through a frame alias."""
     return F.col(f"{side}.{quoted(name)}" if side else quoted(name))
 
 

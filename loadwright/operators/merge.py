@@ -128,8 +128,7 @@ def new_rows(
 
     ``unique_source`` says that no key repeats in the source, so that none can be hot.
     """
-    no_hot_keys = source.limit(0).alias("s") if unique_source else None
-    unmatched = _join(source.alias("s"), target.alias("t"), rule, ("s", "t"), "anti", no_hot_keys)
+    unmatched = _join(source.alias("s"), target.alias("t"), rule, ("s", "t"), "anti", unique_source)
     inserts = _inserts(target, source, rule)
     admitted = unmatched.where(_test(rule.insert_when, True) if inserts else F.lit(False))
     values = admitted.select([value.alias(name) for name, value in inserts.items()])
@@ -142,10 +141,11 @@ def _join(
     rule: MergeRule,
     aliases: tuple[str, str],
     how: str,
-    sample_from: DataFrame | None = None,
+    unique_left: bool = False,
 ) -> DataFrame:
     pairs = list(zip(columns(rule.keys, aliases[0]), columns(rule.keys, aliases[1])))
-    return skew_safe_join(left, right, pairs, how, _test(rule.condition, True), sample_from)
+    condition = _test(rule.condition, True)
+    return skew_safe_join(left, right, pairs, how, condition, unique_left=unique_left)
 
 
 def _test(condition: Expression | None, otherwise: bool) -> Column:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -21,7 +21,6 @@ SHARES_PER_PARTITION = 4
 MAX_SHARES = 32_768
 MIN_SHARE_ROWS = 500
 SAMPLE_ROWS_PER_SHARE = 20
-HOT_SAMPLE_ROWS = 2 * SAMPLE_ROWS_PER_SHARE
 SAMPLE_SEED = 17
 
 _CHEAP_TO_HASH = (NumericType, DateType, TimestampType, TimestampNTZType)
@@ -36,15 +35,16 @@ def use_all_cores(frame: DataFrame) -> DataFrame:
     return frame if input_splits(frame) >= cores else frame.repartition(cores)
 
 
-def draw_sample(
+def share_marks(
     frame: DataFrame,
     values: Sequence[Column],
     order: Sequence[Column],
     row_count: int | None = None,
 ) -> list[Row]:
-    """Fetch a sorted sample of bounded size, in which each share has about as many rows.
+    """The ``values`` of rows that divide the sorted frame into shares of about equal size.
 
-    A frame of a single share needs no spreading and gives an empty sample.
+    They come from a sample whose size is limited by ``MAX_SHARES``, whatever the frame's. A frame
+    of a single share needs no spreading and gives no marks.
     """
     total = frame.count() if row_count is None else row_count
     partitions = shuffle_partitions(frame.sparkSession)
@@ -52,17 +52,14 @@ def draw_sample(
     if shares <= 1:
         return []
     size = shares * SAMPLE_ROWS_PER_SHARE
-    sample = frame.sample(fraction=size / total, seed=SAMPLE_SEED)
-    return sample.orderBy(*order).limit(2 * size).select(*values).collect()
+    sample = frame.sample(fraction=size / total, seed=SAMPLE_SEED).orderBy(*order).limit(2 * size)
+    ends_share = (F.monotonically_increasing_id() + 1) % SAMPLE_ROWS_PER_SHARE == 0
+    return sample.where(ends_share).select(*values).collect()
 
 
-def hot_hashes(sampled_hashes: Sequence[int]) -> dict[int, int]:
-    """The key hashes that fill several shares of a sample, each with its number of shares."""
-    return {
-        key_hash: math.ceil(rows / SAMPLE_ROWS_PER_SHARE)
-        for key_hash, rows in Counter(sampled_hashes).items()
-        if rows >= HOT_SAMPLE_ROWS
-    }
+def hot_hashes(marked_hashes: Iterable[int]) -> dict[int, int]:
+    """The key hashes that fill more than one share, each with its number of shares."""
+    return {key_hash: shares for key_hash, shares in Counter(marked_hashes).items() if shares > 1}
 
 
 def scatter(frame: DataFrame, lanes: int) -> Column:
@@ -83,25 +80,27 @@ def skew_safe_join(
     condition: Column | None = None,
     sample_from: DataFrame | None = None,
     allow_broadcast: bool = True,
+    unique_left: bool = False,
 ) -> DataFrame:
     """Inner, left, semi or anti join on ``(left key, right key)`` pairs and a further condition.
 
     A right side that passes the size check is broadcast. Otherwise each hot key of the left side,
     null included, is split over several tasks, which all get that key's right rows.
-    ``sample_from`` is a cheaper frame with the same spread of keys as ``left``.
+    ``sample_from`` is a cheaper frame with the same spread of keys as ``left``, and
+    ``unique_left`` a promise that no left key repeats, so that none needs to be looked for.
     """
     match = all_of([a == b for a, b in pairs] + ([] if condition is None else [condition]))
     if not allow_broadcast:
         right = right.hint("merge")
     elif fits_broadcast(right):
         return left.join(F.broadcast(right), match, how)
-    if not pairs:
+    if unique_left or not pairs:
         return left.join(right, match, how)
 
     left_hash, right_hash = _comparable_hashes(left, right, pairs)
     hashes = (left if sample_from is None else sample_from).select(left_hash.alias("key_hash"))
-    sample = draw_sample(hashes, [F.col("key_hash")], [F.col("key_hash")])
-    hot = hot_hashes([row.key_hash for row in sample])
+    marks = share_marks(hashes, [column("key_hash")], [column("key_hash")])
+    hot = hot_hashes(mark.key_hash for mark in marks)
     if not hot:
         return left.join(right, match, how)
 

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from loadwright.functions.arrays import with_opaque
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.functions.ordering import Order, SortKey, row_precedes, sort_keys
-from loadwright.operators.skew import SAMPLE_ROWS_PER_SHARE, draw_sample, hot_hashes, scatter
+from loadwright.operators.skew import hot_hashes, scatter, share_marks
 
 _PIVOT_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -128,10 +129,9 @@ class SlicedWindow:
             raise ValueError("an ordered window needs at least one order column")
         keys = [*sort_keys(partition_by), *order]
         values = [_group_hash(partition_by), F.to_json(_packed(keys), _PIVOT_FORMAT)]
-        sample = draw_sample(frame, values, [key.order() for key in keys], row_count)
-        hot = hot_hashes([group for group, _ in sample]) if partition_by else {0}
-        hot_rows = [row for group, row in sample if group in hot]
-        pivots = Counter(hot_rows[SAMPLE_ROWS_PER_SHARE::SAMPLE_ROWS_PER_SHARE])
+        marks = share_marks(frame, values, [key.order() for key in keys], row_count)
+        hot = hot_hashes(group for group, _ in marks) if partition_by else {0}
+        pivots = Counter(row for group, row in marks if group in hot)
         return cls(list(partition_by), order, list(hot), pivots)
 
     @property
@@ -174,9 +174,7 @@ class SlicedWindow:
         """Rows after p pivots get slice 2p. A large tie gets the odd slice at its pivot.
 
         Rows descend a binary tree of the pivots, one step per level, because a loop over an array
-        would fall out of generated code and cost many times more. Each step explodes an array of
-        one node: with plain columns, the optimizer would substitute every step into the next,
-        which takes time exponential in the depth.
+        would fall out of generated code and cost many times more.
         """
         keys = [*sort_keys(self.partition_by), *self.order_by]
         row = columns(key.name for key in keys)
@@ -188,7 +186,7 @@ class SlicedWindow:
         def visit(rows: DataFrame, level: Sequence[str], index: Column) -> DataFrame:
             text = ",".join(f'{{"place":{i},"pivot":{values}}}' for i, values in enumerate(level))
             nodes = F.from_json(F.lit(f"[{text}]"), ArrayType(node_type), _PIVOT_FORMAT)
-            return rows.withColumn("_node", F.explode(F.array(F.get(nodes, index))))
+            return with_opaque(rows, "_node", F.get(nodes, index))
 
         depth = len(self.pivots).bit_length()
         padded = list(self.pivots)

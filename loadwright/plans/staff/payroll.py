@@ -180,7 +180,7 @@ def net_pay_staging(
         null_findings(employees, ["emp_id"]), allowMissingColumns=True
     )
     for finding in source_findings.collect():
-        log.info("the staff extract has %s (%s)", finding.code, finding.n_violations)
+        log.warning("the staff extract has %s (%s)", finding.code, finding.n_violations)
 
     active = clean_text(employees.where(F.col("active_flg") == "Y").distinct(), trim=["emp_name"])
     placed = lookup_point(derive_columns(active, NET_PAY), departments, ["dept_id"], ["dept_name"])

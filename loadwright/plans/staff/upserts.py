@@ -9,6 +9,7 @@ from loadwright.concurrency import side_by_side
 from loadwright.operators import MergeRule, latest_per_key, union_by_name
 from loadwright.plans.staff.records import STAFF_LOG, distinct_staff
 from loadwright.quality import Expectations
+from loadwright.scratch import stage
 from loadwright.sources import read_source
 from loadwright.warehouse import AuditLog, Warehouse, merge_into, try_merge
 from loadwright.warehouse.audit import OK
@@ -73,7 +74,7 @@ def upsert_with_fallback(
     The misconfigured one runs twice, the second time with the overwrite fallback allowed.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    staff = distinct_staff(spark, source_base)
+    staff = stage(distinct_staff(spark, source_base)).frame
     changes = read_source(spark, source_base, "employee_changes").where(STAFF_LOG.has_key)
     latest = latest_per_key(changes, ["emp_id"], ["change_id"])
     sound, broken = MergeRule(["emp_id"]), MergeRule(condition="t.emp_id = s.staff_no")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, IntegralType, NumericType, StructType
 
 from loadwright.frames import as_schema
+from loadwright.functions.arrays import with_opaque
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.functions.text import iso_date
 
@@ -50,7 +51,7 @@ def parse_lines(
     has_shape = line.rlike(rf"\A{FIELD}(?:,{FIELD}){{{len(schema) - 1}}}\z")
     raw = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     unquoted = F.array([_unquoted(F.get("_raw", i)) for i in range(len(schema))])
-    split = lines.withColumn("_raw", F.when(has_shape, raw)).withColumn("_texts", unquoted)
+    split = with_opaque(with_opaque(lines, "_raw", F.when(has_shape, raw)), "_texts", unquoted)
 
     texts = [F.get("_texts", i) for i in range(len(schema))]
     record = [_typed(text, field.dataType).alias(field.name) for text, field in zip(texts, schema)]

@@ -72,6 +72,7 @@ def append_once(
 
 def count_once(
     stream: DataFrame,
+    *,
     keys: Sequence[str],
     group_by: Sequence[str],
     sums: Mapping[str, Column],

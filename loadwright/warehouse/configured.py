@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, fields
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +16,14 @@ from loadwright.functions.columns import any_of, column, columns, find_column, r
 from loadwright.operators import MergeRule, add_sequence, conform, latest_per_key
 from loadwright.quality import Expectations, ValidationError
 from loadwright.sources import read_source
-from loadwright.warehouse.audit import FAILED, AuditLog
-from loadwright.warehouse.keys import SurrogateKey, greatest_key
+from loadwright.warehouse.audit import FAILED, OK, AuditLog
+from loadwright.warehouse.keys import SurrogateKey
 from loadwright.warehouse.merging import MERGE_OK, try_merge
 from loadwright.warehouse.tables import Table, Warehouse
 
 LOAD_MODES = ("overwrite", "append", "merge")
+# Up to this many partitions, each task writes to all of them instead of shuffling once more.
+FEW_PARTITIONS = 8
 
 
 class LoadError(RuntimeError):
@@ -86,34 +88,34 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> LoadReport:
     unknown column. Failed validation is audited and then raised.
     """
     source = _checked_source(spark, settings)
+    incomplete = any_of(value.isNull() for value in columns(settings.not_null_columns))
+    partition = F.xxhash64(F.lit(0), *columns(settings.partition_columns))
+    rows_read, rows_rejected, partitions = source.agg(
+        F.count("*"), F.count_if(incomplete), F.approx_count_distinct(partition)
+    ).first()
+
     warehouse = Warehouse(spark, settings.target_database, settings.target_location)
     schema = StructType([StructField(settings.surrogate_key, LongType()), *source.schema])
-    target = warehouse.table(settings.target_table, schema, settings.partition_columns)
+    target = warehouse.table(
+        settings.target_table, schema, settings.partition_columns, partitions > FEW_PARTITIONS
+    )
     audit, run_id = AuditLog(warehouse), f"{settings.target_table}/{uuid.uuid4().hex}"
-
-    incomplete = any_of(value.isNull() for value in columns(settings.not_null_columns))
     try:
-        rows_loaded, notes = _load(source.where(~incomplete), target, settings)
-        rows_rejected = _keep_rejects(source.where(incomplete), warehouse, settings)
+        _keep_rejects(source.where(incomplete), warehouse, settings)
+        loaded = _load(source.where(~incomplete), rows_read - rows_rejected, target, settings)
     except Exception as error:
         audit.record(run_id, FAILED, issues=[type(error).__name__])
         raise
 
-    rows_read = source.count()
-    report = LoadReport(
-        rows_read=rows_read,
-        rows_rejected=rows_rejected,
-        rows_repeated=rows_read - rows_rejected - rows_loaded,
-        rows_loaded=rows_loaded,
-        max_sk=greatest_key(target, settings.surrogate_key) or None,
-    )
+    rows_repeated = rows_read - rows_rejected - loaded.rows
+    report = LoadReport(rows_read, rows_rejected, rows_repeated, loaded.rows, loaded.max_sk)
     issues = Expectations(
         fields=schema if settings.enforce_schema else None,
         not_null=settings.not_null_columns,
         surrogate_key=settings.surrogate_key,
         partition_by=settings.partition_columns,
     ).issues(spark, target.name)
-    audit.record(run_id, None if issues else notes, asdict(report), issues)
+    audit.record(run_id, FAILED if issues else loaded.status, asdict(report), issues)
     if issues:
         raise ValidationError(target.name, issues)
     return report
@@ -140,32 +142,46 @@ def _checked_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     return source
 
 
-def _load(complete: DataFrame, target: Table, settings: LoadSettings) -> tuple[int, str | None]:
-    """Write one row per merge key. Returns their number, and a status if it is not plain."""
+class _Loaded(NamedTuple):
+    rows: int
+    max_sk: int | None
+    status: str = OK
+
+
+def _load(complete: DataFrame, row_count: int, target: Table, settings: LoadSettings) -> _Loaded:
+    """Write one row per merge key, and read the outcome back from the target."""
     rows = latest_per_key(complete, settings.merge_keys)
+    key = SurrogateKey(settings.surrogate_key, settings.merge_keys)
+
+    def stored() -> _Loaded:
+        return _Loaded(*target.read().agg(F.count("*"), F.max(column(key.name))).first())
+
     if settings.write_mode == "merge":
         outcome = try_merge(
             target,
             rows,
             MergeRule(settings.merge_keys),
-            SurrogateKey(settings.surrogate_key, settings.merge_keys),
+            key,
             unique_source=True,
             overwrite_fallback=settings.overwrite_fallback,
         )
         if not outcome.ok:
             raise LoadError(f"{outcome.code}: {outcome.message}")
-        return rows.count(), None if outcome.code == MERGE_OK else outcome.code
+        status = OK if outcome.code == MERGE_OK else outcome.code
+        return _Loaded(rows.count(), stored().max_sk, status)
 
-    stored = greatest_key(target, settings.surrogate_key) if settings.write_mode == "append" else 0
+    before = stored() if settings.write_mode == "append" else _Loaded(0, None)
+    start = (before.max_sk or 0) + 1
     numbered = add_sequence(
-        rows, settings.surrogate_key, settings.merge_keys, start=stored + 1, sample_from=complete
+        rows, key.name, key.order_by, start=start, sample_from=complete, row_count=row_count
     )
-    return target.write(numbered, settings.write_mode, rows=F.count("*"))["rows"], None
+    target.write(numbered, settings.write_mode)
+    after = stored()
+    return _Loaded(after.rows - before.rows, after.max_sk)
 
 
-def _keep_rejects(rejected: DataFrame, warehouse: Warehouse, settings: LoadSettings) -> int:
+def _keep_rejects(rejected: DataFrame, warehouse: Warehouse, settings: LoadSettings) -> None:
     reasons = [F.when(column(n).isNull(), f"null_values_in_{n}") for n in settings.not_null_columns]
     rejected = rejected.withColumn("reject_reason", F.concat_ws(",", *reasons))
-    side_output = warehouse.table(f"{settings.target_table}_rejects", rejected.schema)
     mode = "overwrite" if settings.write_mode == "overwrite" else "append"
-    return side_output.write(rejected, mode, rows=F.count("*"))["rows"]
+    warehouse.store(f"{settings.target_table}_rejects", rejected, mode)

@@ -65,9 +65,17 @@ def test_rows_are_counted_once_and_null_is_a_group(warehouse, deliver_twice):
         "totals", "kind string, total bigint, group_key string, delivery_id bigint"
     )
     unusable = SideOutput(warehouse, "unusable", schema)
-    sums, usable = {"total": F.sum("amount")}, F.col("id") > 0
     deliver_twice(
-        lambda s: streaming.count_once(s, ["id"], ["kind"], sums, ledger, totals, usable, unusable),
+        lambda stream: streaming.count_once(
+            stream,
+            keys=["id"],
+            group_by=["kind"],
+            sums={"total": F.sum("amount")},
+            ledger=ledger,
+            totals=totals,
+            usable=F.col("id") > 0,
+            unusable=unusable,
+        ),
         schema,
         [(1, None, 5), (2, "", None), (3, "a", None), (None, "a", 1)],
         [(1, None, 5), (4, None, 2), (5, "a", 4)],
