@@ -1,4 +1,4 @@
-"""The command line: configured loads, file intake, the mapping catalog and the ready-made jobs."""
+"""The command line: configured loads, file intake, migration analysis and the ready-made jobs."""
 
 from __future__ import annotations
 
@@ -7,16 +7,19 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
 from pyspark.sql import SparkSession
 
+from loadwright.conversions.lint import mapping_facts
+from loadwright.conversions.scoring import judge_cases, pass_rate
 from loadwright.mappings.catalog import build_catalog
 from loadwright.plans import all_jobs
 from loadwright.quality import ValidationError
+from loadwright.scratch import stage
 from loadwright.session import build_session
-from loadwright.sources import read_documents, read_lines
+from loadwright.sources import read_cases, read_documents, read_lines
 from loadwright.warehouse import LoadError, LoadSettings, Warehouse, ingest_lines, run_load
 from loadwright.warehouse.configured import LOAD_MODES
 from loadwright.warehouse.tables import WRITE_MODES
@@ -64,6 +67,14 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     print(json.dumps({name: table.read().count() for name, table in tables.items()}))
 
 
+def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
+    cases = read_cases(spark, options.path)
+    with stage(judge_cases(cases, mapping_facts(cases), ["case_name"])) as verdicts:
+        if options.failures:
+            verdicts.frame.where("NOT passed").drop("passed").write.json(options.failures)
+        print(json.dumps(pass_rate(verdicts.frame).first().asDict()))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, settings = all_jobs()[options.job], dict(options.settings)
     accepted = list(inspect.signature(job).parameters)[2:]
@@ -94,20 +105,19 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="list the ready-made jobs")
 
-    def command(name: str, action, purpose: str, needs_target: bool = True):
+    def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=purpose, description=purpose, allow_abbrev=False)
         sub.set_defaults(action=action)
         sub.add_argument("--master", help="Spark master; by default the launcher's")
         sub.add_argument("--shuffle-partitions", type=int)
-        sub.add_argument("--target-database", required=needs_target)
-        sub.add_argument("--target-location", help="folder for the database's tables")
         return sub
 
     load = command("load", _load, "load one table as its settings describe")
-    load.add_argument("--source-base", required=True, help="folder of <name>.<format> sources")
+    load.add_argument("--source-base", required=True, help="folder, database name or JDBC URL")
     load.add_argument("--source-name", required=True)
-    load.add_argument("--source-format", help="parquet (default), orc, csv or json")
-    load.add_argument("--source-schema", help="DDL; needed for csv and json")
+    load.add_argument("--source-format", help="parquet (default), orc, csv, json, table or jdbc")
+    load.add_argument("--source-schema", help="DDL; needed for csv, json and jdbc")
+    load.add_argument("--slice-column", help="integer column by which jdbc reads in parallel")
     load.add_argument("--target-table", required=True)
     load.add_argument("--target-schema", help="DDL; by default the source's columns")
     load.add_argument("--write-mode", choices=LOAD_MODES)
@@ -128,9 +138,17 @@ def _parser() -> argparse.ArgumentParser:
     catalog = command("catalog", _catalog, "build the mapping catalog from a folder of XML files")
     catalog.add_argument("path")
 
-    run = command("run", _run, "run a ready-made job", needs_target=False)
+    evaluate = command("evaluate", _evaluate, "report how many conversions in a folder are clean")
+    evaluate.add_argument("path", help="folder of <name>.txt, .py, .sql and .xml files")
+    evaluate.add_argument("--failures", help="new folder for the failed cases, as JSON lines")
+
+    run = command("run", _run, "run a ready-made job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--source-base", required=True)
     run.add_argument("--settings", type=json.loads, default={}, help="further arguments, as JSON")
     run.add_argument("--output", help="new folder for the result; without it, a preview is shown")
+
+    for writer in (load, ingest, catalog, run):
+        writer.add_argument("--target-database", required=writer is not run)
+        writer.add_argument("--target-location", help="folder for the database's tables")
     return parser

@@ -5,6 +5,8 @@ The functions take stored model outputs and the ``mapping_facts`` of the exports
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -85,8 +87,10 @@ def replay_fixes(outputs: DataFrame, facts: DataFrame, passes: int = MAX_FIX_PAS
     )
 
 
-def judge_cases(cases: DataFrame, facts: DataFrame, use_hints: bool = False) -> DataFrame:
-    """One row per case, saying whether it ``passed`` every rule; null if it has no code at all.
+def judge_cases(
+    cases: DataFrame, facts: DataFrame, identity: Sequence[str], use_hints: bool = False
+) -> DataFrame:
+    """Each case's ``identity`` columns, and whether it ``passed`` every rule; null without code.
 
     A case with a raw ``response`` is judged by that alone, any other by its code files. Cases
     stand on their own, without their author's hints, unless ``use_hints`` is set.
@@ -100,9 +104,7 @@ def judge_cases(cases: DataFrame, facts: DataFrame, use_hints: bool = False) ->
     )
     linted = with_findings(sourced, "python", "sql", "intended_logic" if use_hints else None)
     judged = linted.select(
-        "output_id",
-        "doc_id",
-        "model_name",
+        *identity,
         F.when(is_raw, "response").otherwise("files").alias("code_source"),
         *_verdict(),
         F.coalesce("python", "sql").isNotNull().alias("has_code"),

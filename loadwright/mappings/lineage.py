@@ -55,8 +55,10 @@ def trace_fields(exports: DataFrame) -> DataFrame:
 
 
 def _trace_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    documents = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    paths = (path for document in documents for path in _paths(*document))
+    def documents(batch: pa.RecordBatch) -> Iterator[tuple]:
+        return zip(*(values.to_numpy(zero_copy_only=False) for values in batch.columns))
+
+    paths = (path for batch in batches for row in documents(batch) for path in _paths(*row))
     while rows := list(islice(paths, _ROWS_PER_BATCH)):
         yield pa.record_batch(list(zip(*rows)), schema=PATH_SCHEMA)
 

@@ -54,6 +54,8 @@ class MergeRule:
     def __post_init__(self):
         if not self.keys and is_blank(self.condition):
             raise ValueError("a merge needs keys or a condition")
+        if not self.keys and self.update and self.insert is None:
+            raise ValueError("without keys, say what to insert, or new rows would lack their key")
 
     @property
     def deletes(self) -> bool:

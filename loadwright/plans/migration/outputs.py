@@ -94,7 +94,8 @@ def evaluation_accuracy(
 ) -> DataFrame:
     """One ``summary`` row with the share of saved cases that pass, and a row per ``failure``."""
     cases = _outputs(spark, source_base).where(F.col("stage") == "saved")
-    verdicts = stage(scoring.judge_cases(cases, _facts(spark, source_base), use_hints)).frame
+    facts, identity = _facts(spark, source_base), ["output_id", "doc_id", "model_name"]
+    verdicts = stage(scoring.judge_cases(cases, facts, identity, use_hints)).frame
     summary = scoring.pass_rate(verdicts).select(F.lit("summary").alias("row_kind"), "*")
     failures = verdicts.where("NOT passed").drop("passed").withColumn("row_kind", F.lit("failure"))
     return summary.unionByName(failures, allowMissingColumns=True)

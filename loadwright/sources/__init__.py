@@ -2,11 +2,12 @@
 
 from loadwright.sources.database import read_database
 from loadwright.sources.delimited import parse_lines, read_csv, read_lines
-from loadwright.sources.documents import read_documents
+from loadwright.sources.documents import read_cases, read_documents
 from loadwright.sources.tables import read_source
 
 __all__ = [
     "parse_lines",
+    "read_cases",
     "read_csv",
     "read_database",
     "read_documents",

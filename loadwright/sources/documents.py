@@ -1,8 +1,8 @@
-"""Folders of XML files."""
+"""Folders in which each file is one document."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -19,3 +19,25 @@ def read_documents(spark: SparkSession, path: str, pattern: str = "*.[xX][mM][lL
         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
         F.col("content").alias("xml_text"),
     )
+
+
+def read_cases(spark: SparkSession, path: str) -> DataFrame:
+    """Read a folder of conversion cases, each made of the files that share a name.
+
+    ``<name>.txt`` is a raw ``response``, ``<name>.py`` and ``<name>.sql`` are ``py_file`` and
+    ``sql_file``, and ``<name>.xml`` is the ``xml_text`` of the mapping. All are optional.
+    """
+    files = spark.read.load(
+        path, "binaryFile", pathGlobFilter="*.{txt,py,sql,xml}", recursiveFileLookup=True
+    )
+
+    def content(extension: str) -> Column:
+        return F.max(F.when(F.col("path").endswith(extension), F.col("content")))
+
+    cases = files.groupBy(F.regexp_replace("path", r"\.\w+\z", "").alias("case_name")).agg(
+        content(".txt").cast("string").alias("response"),
+        content(".py").cast("string").alias("py_file"),
+        content(".sql").cast("string").alias("sql_file"),
+        content(".xml").alias("xml_text"),
+    )
+    return cases.withColumn("doc_id", F.xxhash64("case_name"))

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from loadwright.catalog import read_table
 from loadwright.frames import as_schema
 from loadwright.functions.columns import any_of, column, columns, find_column, require_columns
 from loadwright.operators import MergeRule, add_sequence, conform, latest_per_key
 from loadwright.quality import Expectations, ValidationError
-from loadwright.sources import read_source
+from loadwright.scratch import stage
+from loadwright.sources import read_database, read_source
 from loadwright.warehouse.audit import FAILED, OK, AuditLog
 from loadwright.warehouse.keys import SurrogateKey
 from loadwright.warehouse.merging import MERGE_OK, try_merge
@@ -49,7 +51,10 @@ class LoadSettings:
     overwrite_fallback: bool = False
     """Replace the target by the source if a merge fails."""
     source_format: str = "parquet"
+    """A file format; ``table`` if the base is a catalog database; ``jdbc`` if it is a URL."""
     source_schema: str | None = None
+    slice_column: str | None = None
+    """An integer column by which a ``jdbc`` source is read over several connections."""
     target_schema: str | None = None
     """The target's columns after the surrogate key, as DDL; by default the source's."""
     target_location: str | None = None
@@ -121,14 +126,21 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> LoadReport:
     return report
 
 
+def _open_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+    base, name, schema = settings.source_base, settings.source_name, settings.source_schema
+    if settings.source_format == "table":
+        rows = read_table(spark, f"{base}.{name}")
+        return conform(rows, schema) if schema else rows
+    if settings.source_format != "jdbc":
+        return read_source(spark, base, name, schema, settings.source_format)
+    if not schema:
+        raise ValueError(f"the database source {name!r} needs a declared schema")
+    # The load reads its source several times; the database is asked only once.
+    return stage(read_database(spark, {"url": base}, name, schema, settings.slice_column)).frame
+
+
 def _checked_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
-    source = read_source(
-        spark,
-        settings.source_base,
-        settings.source_name,
-        settings.source_schema,
-        settings.source_format,
-    )
+    source = _open_source(spark, settings)
     if settings.target_schema:
         wanted = as_schema(settings.target_schema)
         if not settings.enforce_schema and wanted.simpleString() != source.schema.simpleString():

@@ -122,7 +122,7 @@ def try_merge(
         if not overwrite_fallback or isinstance(error, AmbiguousMergeError | ConstraintViolation):
             return MergeOutcome(MERGE_FAILED, failure)
     try:
-        rows = source if key is None else add_sequence(source, key.name, key.order_by)
+        rows = source if key is None else key.assign(source, source.count(), table)
         table.overwrite(rows, fallback_tasks)
         return MergeOutcome(FALLBACK_OK, failure)
     except Exception as error:

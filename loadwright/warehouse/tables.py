@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import json
 import re
+import secrets
 import uuid
 from collections.abc import Collection, Mapping, Sequence
-from functools import cached_property
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,7 +36,6 @@ from loadwright.sizes import input_splits
 WRITE_MODES = ("overwrite", "append")
 SNAPSHOTS = "v[0-9]*"
 COMPLETE_MARKER = "_COMPLETE"
-MANAGE_PARTITIONS_SETTING = "spark.sql.hive.manageFilesourcePartitions"
 
 
 class ConstraintViolation(ValueError):
@@ -53,7 +53,8 @@ class Warehouse:
         self.spark, self.database = spark, database
         place = f"LOCATION {sql_string(Folder(spark, location).path)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {place}")
-        self.folder = Folder(spark, location or spark.catalog.getDatabase(database).locationUri)
+        location = location or unquote(spark.catalog.getDatabase(database).locationUri)
+        self.folder = Folder(spark, location)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -111,21 +112,15 @@ class Warehouse:
         self, name: str, schema: StructType, partition_by: Sequence[str], snapshot: Folder
     ) -> None:
         partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
-        session = self._folder_partitions_session if partition_by else self.spark
+        # Created like this, a table finds its partitions by folder instead of listing them in the
+        # catalog, so one change of location switches all of them at once.
+        session = _session_with(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false")
         session.sql(
             f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
             f"{partitioning if partition_by else ''} LOCATION {sql_string(snapshot.path)} "
             f"TBLPROPERTIES ('{COLUMN_ORDER_PROPERTY}' = {sql_string(json.dumps(schema.names))})"
         )
 
-    @cached_property
-    def _folder_partitions_session(self) -> SparkSession:
-        """Tables created in this session find their partitions by folder instead of listing them
-        in the catalog, so one change of location switches all partitions at once."""
-        session = self.spark.newSession()
-        session.conf.set(MANAGE_PARTITIONS_SETTING, False)
-        return session
-
 
 class Table:
     """A stored table. Get one from :meth:`Warehouse.table`.
@@ -229,6 +224,8 @@ class Table:
         The rest is not rewritten. Spark swaps the folders only after all rows have been written,
         but it swaps them one by one, so this is not atomic as :meth:`overwrite` is.
         """
+        if not self.partition_by:
+            raise ValueError(f"{self.name} has no partitions")
         definition = self.definition()
         seen = measured(
             self._prepared(frame, definition, None),
@@ -243,8 +240,7 @@ class Table:
         pairs = zip(self.partition_by, values)
         spec = ", ".join(f"{quoted(name)} = {sql_string(value)}" for name, value in pairs)
         blanks = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
-        session = self.spark.newSession()
-        session.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+        session = _session_with(self.spark, "spark.sql.sources.partitionOverwriteMode", "static")
         session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {blanks} WHERE false")
 
     def _prepared(
@@ -280,9 +276,14 @@ class Table:
             raise ConstraintViolation(self.name, broken)
 
     def _save(self, rows: DataFrame, path: str, mode: str = "append") -> None:
-        stored = rows.select(columns(self.schema.names))
-        writer = stored.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode=mode, partitionBy=self.partition_by)
+        # Under a shared attempt number, Hadoop's committer would also publish the files that a
+        # killed earlier write left behind, and so double their rows.
+        (
+            rows.select(columns(self.schema.names))
+            .write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+            .option("partitionOverwriteMode", "dynamic")
+            .parquet(path, mode=mode, partitionBy=self.partition_by)
+        )
 
     def _refresh(self) -> None:
         self.spark.catalog.refreshTable(self.name)
@@ -292,6 +293,11 @@ def _snapshot_name(number: int) -> str:
     return f"v{number:08d}"
 
 
+def _session_with(spark: SparkSession, setting: str, value: str) -> SparkSession:
+    """A copy of the session with one setting changed, which leaves the caller's as it is."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), {setting: value})
+
+
 def _point_at(spark: SparkSession, name: str, snapshot: Folder) -> None:
     spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(snapshot.path)}")
 

@@ -45,6 +45,14 @@ def sources(spark, data_root, tmp_path_factory) -> dict[str, Path]:
     }
 
 
+@pytest.fixture(scope="session")
+def connection(spark, tmp_path_factory) -> dict[str, str]:
+    """An in-memory database inside the session's own process."""
+    log = tmp_path_factory.mktemp("database") / "derby.log"
+    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
+    return {"url": "jdbc:derby:memory:sources;create=true"}
+
+
 @pytest.fixture
 def frame(spark):
     """Builds a DataFrame from a schema and rows."""

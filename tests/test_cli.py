@@ -62,6 +62,22 @@ def test_load_enforces_a_target_schema_unless_told_not_to(load, warehouse):
     assert_same_rows(stored(warehouse, "people").select("id", "note"), [(1, None)])
 
 
+@pytest.mark.parametrize("source_format", ["table", "jdbc"])
+def test_load_reads_catalog_and_database_tables(
+    command, frame, warehouse, connection, source_format
+):
+    people = frame("id int, name string", (4, "a"), (2, "b"))
+    warehouse.store("raw_people", people)
+    people.write.jdbc(connection["url"], "raw_people", "overwrite")
+    base = warehouse.database if source_format == "table" else connection["url"]
+    command(
+        *("load", "--source-base", base, "--source-name", "raw_people", "--slice-column", '"id"'),
+        *("--source-format", source_format, "--source-schema", "id bigint, name string"),
+        *("--target-table", "people", "--merge-keys", "id"),
+    )
+    assert_same_rows(stored(warehouse, "people"), [(1, 2, "b"), (2, 4, "a")])
+
+
 def test_unknown_settings_and_columns_are_refused_before_writing(load, spark, warehouse):
     assert load(["1,1,a"], "--merge-keys", "nope") == (1, None)
     assert spark.catalog.listTables(warehouse.database) == []
@@ -95,6 +111,23 @@ def test_catalog_reads_a_folder_of_files_in_their_own_encodings(command, warehou
     assert broken.file_name.endswith("c.xml") and broken.xml_text == b"<MAPPING>"
 
 
+def test_evaluate_judges_a_folder_of_cases(spark, tmp_path, capsys):
+    # Made-up filler that only carries the words which the rules look for.
+    python = "spark.read count() row_number( surrogate merge( repartition( partitionBy( .write t f"
+    mapping = '<MAPPING><TARGET NAME="t"><TARGETFIELD NAME="f"/></TARGET></MAPPING>'
+    for case in ("clean", "overruled"):
+        (tmp_path / f"{case}.py").write_text(python)
+        (tmp_path / f"{case}.sql").write_text("row_number() over f partitioned by t")
+        (tmp_path / f"{case}.xml").write_text(mapping)
+    (tmp_path / "overruled.txt").write_text(f"```python\n{python}```")
+    (tmp_path / "no_code.txt").write_text("Nothing to convert.")
+
+    assert main(["evaluate", str(tmp_path), "--failures", str(tmp_path / "failed")]) == 0
+    assert json.loads(capsys.readouterr().out) == {"n_cases": 2, "n_passed": 1, "accuracy": 0.5}
+    (failure,) = spark.read.json(str(tmp_path / "failed")).collect()
+    assert failure.case_name.endswith("/overruled") and failure.rules == "N16"
+
+
 def test_run_passes_settings_to_a_job(spark, sources, tmp_path):
     run = ["run", "top_payments", "--source-base", str(sources["ordinary"]), "--settings"]
     assert main([*run, '{"n": 3}', "--output", str(tmp_path / "top")]) == 0

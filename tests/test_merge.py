@@ -54,6 +54,12 @@ def test_counts(warehouse, frame, table, source_is_stored):
     assert counts == {"inserted": 2, "updated": 1, "deleted": 1}
 
 
+@pytest.mark.parametrize("settings", [{}, {"condition": "t.id = s.id", "update": {"n": "s.n"}}])
+def test_rules_that_could_lose_the_key_are_refused(settings):
+    with pytest.raises(ValueError):
+        MergeRule(**settings)
+
+
 def test_only_contested_target_rows_make_a_merge_ambiguous(frame):
     target = frame(SCHEMA, *STORED)
     unmatched = frame(SCHEMA, *OFFERED[1:], *OFFERED[1:])

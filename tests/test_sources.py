@@ -29,14 +29,6 @@ def test_csv_needs_a_schema_and_fails_on_a_bad_record(spark, tmp_path):
         read_source(spark, str(tmp_path), "good", file_format="csv")
 
 
-@pytest.fixture(scope="module")
-def connection(spark, tmp_path_factory):
-    """An in-memory database inside the session's own process."""
-    log = tmp_path_factory.mktemp("database") / "derby.log"
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.file", str(log))
-    return {"url": "jdbc:derby:memory:sources;create=true"}
-
-
 @pytest.mark.parametrize("slices", [1, 3, 8])
 @pytest.mark.parametrize("rows", [ROWS, ROWS[2:3], [(i, "x") for i in range(17)]])
 def test_database_slices_neither_lose_nor_double_rows(spark, frame, connection, rows, slices):

@@ -65,6 +65,22 @@ def test_a_catalog_entry_that_lags_behind_is_brought_up_to_date(spark, warehouse
     assert warehouse.table("t", SCHEMA).read().count() == 1
 
 
+def test_leftovers_of_a_killed_append_are_never_published(warehouse, frame):
+    table = warehouse.table("t", SCHEMA)
+    finished_task = f"{table.definition().location}/_temporary/0/task_1_0001_m_000000"
+    frame(SCHEMA, (1, 1, "a")).write.parquet(finished_task)
+    table.append(frame(SCHEMA, (1, 1, "a")))
+    assert table.read().count() == 1
+
+
+def test_locations_may_hold_awkward_characters(spark, frame, tmp_path):
+    database = f"db_{uuid.uuid4().hex}"
+    table = Warehouse(spark, database, str(tmp_path / "it's 5% é")).table("t", SCHEMA, ["part"])
+    table.overwrite(frame(SCHEMA, (1, 1, "a")))
+    Warehouse(spark, database).table("t", SCHEMA).append(frame(SCHEMA, (2, 2, "b")))
+    assert table.read().count() == 2
+
+
 def test_tables_made_by_others_are_not_written_to(spark, warehouse):
     spark.range(3).write.format("orc").saveAsTable(warehouse.qualified("theirs"))
     with pytest.raises(ValueError, match="was not created"):
