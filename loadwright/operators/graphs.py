@@ -13,33 +13,59 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.operators.joins import join_tables, lookup_point
+from loadwright.operators.skew import use_all_cores
 from loadwright.operators.stars import to_stars
-from loadwright.scratch import stage
+from loadwright.scratch import Staged, stage
+
+# A step may try this many candidate paths per known one, and always the spare number.
+CANDIDATES_PER_PATH = 4
+SPARE_CANDIDATES = 20_000_000
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
     """``(src, dst, hops)`` for all pairs of different nodes joined by a path of ``(src, dst)``.
 
-    Once all distances up to d are known, any path of up to 2d hops is one of exactly d hops
-    followed by a known one. The known distance therefore doubles with every step.
+    Once all distances up to d are known, a longer path is one of exactly d hops followed by a
+    known one. In a sparse graph, the known distance therefore doubles with every step. In a dense
+    one that would find each pair very many times, so steps shrink, if need be to a single hop.
     """
+
+    def staged(paths: DataFrame, depth: int) -> Staged:
+        return stage(paths, paths=F.count("*"), longest=F.count_if(F.col("hops") == depth))
+
     direct = edges.where("src <> dst").select("src", "dst").distinct().withColumn("hops", F.lit(1))
-    known, depth = stage(direct, longest=F.max("hops")), 1
-    while known.metrics["longest"] == depth:
+    known, depth = staged(direct, 1), 1
+    while known.metrics["longest"]:
         paths = known.frame
-        heads = paths.where(F.col("hops") == depth).select("src", F.col("dst").alias("via"))
-        tails = paths.select(F.col("src").alias("via"), "dst", "hops")
+        heads = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
+        tails = paths.selectExpr("src AS via", "dst", "hops")
+        budget = CANDIDATES_PER_PATH * known.metrics["paths"] + SPARE_CANDIDATES
+        surely_cheap = known.metrics["longest"] * known.metrics["paths"] <= budget
+        stride = depth if surely_cheap else _affordable_stride(heads, tails, depth, budget)
         longer = (
-            join_tables(tails, heads, ["via"])
+            join_tables(use_all_cores(tails.where(F.col("hops") <= stride)), heads, ["via"])
             .where("src <> dst")
-            .select("src", "dst", (F.col("hops") + depth).alias("hops"))
+            .select("src", "dst", F.col("hops") + depth)
         )
         shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        depth += stride
         with known:
-            known, depth = stage(shortest, longest=F.max("hops")), 2 * depth
+            known = staged(shortest, depth)
     return known.frame
 
 
+def _affordable_stride(heads: DataFrame, tails: DataFrame, depth: int, budget: int) -> int:
+    """The greatest tail length for which the join stays within the budget, but at least 1."""
+    arriving = heads.groupBy("via").agg(F.count("*").alias("arriving"))
+    leaving = tails.groupBy("via", "hops").agg(F.count("*").alias("leaving"))
+    costs = leaving.join(arriving, "via").groupBy("hops").agg(F.expr("sum(arriving * leaving)"))
+    for hops, cost in sorted(costs.collect()):
+        budget -= cost
+        if budget < 0:
+            return max(1, hops - 1)
+    return depth
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of undirected ``(a, b)`` edges between different nodes.
 

@@ -31,8 +31,8 @@ def write_overwrite_append(
     target.append(feed)
 
     batches = [feed.where(F.col("batch_no") == n) for n in batch_numbers(feed, "batch_no")]
-    for first in batches[:1]:
-        target.overwrite(first)
+    if batches:
+        target.overwrite(batches[0])
     reopened = warehouse.table("orders_raw", feed.schema)
     for batch in batches[1:]:
         reopened.append(batch.select(feed.columns[::-1]))

@@ -108,7 +108,7 @@ class PlannedStop(RuntimeError):
     """Ends a run at the point chosen for a restart drill."""
 
 
-class _StoppingCounter(KeyCounter):
+class StoppingCounter(KeyCounter):
     """Stops the run at the worst moment: keys are spent, but no row has them yet."""
 
     def reserve(self, count: int) -> range:
@@ -127,7 +127,7 @@ def load_restart_after_stop(
     earlier = feed.where(F.col("batch_no") < last_batch)
     load_tracked_orders(earlier, warehouse, KeyCounter(warehouse, counter))
     with suppress(PlannedStop):
-        load_tracked_orders(feed, warehouse, _StoppingCounter(warehouse, counter))
+        load_tracked_orders(feed, warehouse, StoppingCounter(warehouse, counter))
 
     reopened = Warehouse(spark, warehouse.database, warehouse.folder.path)
     return load_tracked_orders(feed, reopened, KeyCounter(reopened, counter)).read()

@@ -141,7 +141,9 @@ def payroll_incremental_merge(
 ) -> DataFrame:
     """Merge the staff extract and then each new batch of changes into the payroll target.
 
-    An employee keeps their surrogate key for good; new ones draw from a stored counter.
+    An employee keeps their surrogate key for good; new ones draw from a stored counter. If a run
+    dies between a batch's merge and its audit row, the repeat changes nothing but ``load_ts`` and
+    the ``dw_op`` of that batch's new staff.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     departments = read_source(spark, source_base, "departments")

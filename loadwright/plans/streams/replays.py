@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from loadwright import streaming
 from loadwright.folders import OwnFolder
@@ -36,6 +37,7 @@ DAILY_SCHEMA = (
     "tx_date date, currency string, n_tx bigint, total_amount decimal(24,2), group_key string, "
     f"{DELIVERY} bigint"
 )
+STREAMED_PAYMENT_COLUMNS = ["tx_id", "batch_no", "tx_ts", "currency", "amount"]
 REQUIRED_ORDER_COLUMNS = ("customer_id", "order_date", "amount")
 
 
@@ -78,7 +80,7 @@ def stream_payment_rates(spark: SparkSession, source_base: str, deliveries: int
         "payments_converted", CONVERTED_SCHEMA, ["batch_no"], gather=False
     )
 
-    def consumer(stream: DataFrame):
+    def consumer(stream: DataFrame) -> DataStreamWriter:
         return streaming.append_once(
             stream,
             ["batch_no", "tx_id"],
@@ -86,21 +88,20 @@ def stream_payment_rates(spark: SparkSession, source_base: str, deliveries: int
             lambda rows: convert_payments(rows, rate_versions),
         )
 
-    payments = read_source(spark, source_base, "payments")
-    needed = payments.select("tx_id", "batch_no", "tx_ts", "currency", "amount")
-    streaming.replay(needed, consumer, deliveries)
+    payments = read_source(spark, source_base, "payments").select(STREAMED_PAYMENT_COLUMNS)
+    streaming.replay(payments, consumer, deliveries)
     return target.read().drop("batch_no")
 
 
 def stream_daily_totals(spark: SparkSession, source_base: str, deliveries: int = 3) -> DataFrame:
     """Keep daily totals per currency, correcting past days when late payments arrive."""
     warehouse = Warehouse.scratch(spark)
-    payments = read_source(spark, source_base, "payments")
+    payments = read_source(spark, source_base, "payments").select(STREAMED_PAYMENT_COLUMNS)
     ledger = warehouse.table("payments_counted", LEDGER_SCHEMA, ["batch_no"], gather=False)
     totals = warehouse.table("daily_totals", DAILY_SCHEMA)
     undated = SideOutput(warehouse, "payments_undated", payments.select("*", payment_day()).schema)
 
-    def consumer(stream: DataFrame):
+    def consumer(stream: DataFrame) -> DataStreamWriter:
         return streaming.count_once(
             stream.select("*", payment_day()),
             keys=["batch_no", "tx_id"],

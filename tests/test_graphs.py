@@ -17,7 +17,8 @@ RNG = random.Random(2)
 GRAPHS = {
     "chain": [(i, i + 1) for i in range(70)],
     "cycle and hub": [(0, 1), (1, 2), (2, 0), (2, 2), *((9, i) for i in range(10, 90))],
-    "random": [(RNG.randrange(150), RNG.randrange(150)) for _ in range(130)],
+    "sparse": [(RNG.randrange(150), RNG.randrange(150)) for _ in range(130)],
+    "dense": [(RNG.randrange(550), RNG.randrange(550)) for _ in range(2500)],
 }
 
 

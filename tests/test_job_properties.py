@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from loadwright.mappings import type_model
 from loadwright.plans import all_jobs, migration, orders, payments, staff
+from loadwright.plans.orders.merges import PlannedStop, StoppingCounter, load_tracked_orders
 from loadwright.sources import read_source
+from loadwright.warehouse import KeyCounter
 from tests.support import assert_same_rows, physical_plan, read_records, run_sql
 
 JOBS = all_jobs()
@@ -80,6 +82,17 @@ def test_restarted_load_applies_each_batch_once(spark, sources, source, warehous
         assert keys[-1] > len(keys), "the stopped run's keys must stay unused"
 
 
+def test_a_stopped_batch_leaves_the_target_and_its_keys_unchanged(spark, sources, warehouse):
+    feed = read_source(spark, str(sources["awkward"]), "order_feed").where("batch_no < 11")
+    counter = KeyCounter(warehouse, "counter")
+    before = load_tracked_orders(feed.where("batch_no = 2"), warehouse, counter).read().collect()
+    with pytest.raises(PlannedStop):
+        load_tracked_orders(feed, warehouse, StoppingCounter(warehouse, "counter"))
+    assert_same_rows(stored(warehouse, "orders_tracked"), before)
+    after = load_tracked_orders(feed, warehouse, counter).read().collect()
+    assert {row[:2] for row in before} < {row[:2] for row in after}
+
+
 @ANY_SOURCE
 def test_type_model_predicts_a_training_type_for_every_row(spark, sources, source):
     rows = migration.transformation_type_model(spark, str(sources[source])).collect()

@@ -26,6 +26,8 @@ def skewed(spark):
         """get(array('', 'a"\\\\', 'é', '～', '\U0001f33f', string(id)), int(id % 7)) AS text""",
         "get(array(double('NaN'), double('inf'), -0.0D, 0.0D, id / 7), int(id % 13 % 6)) AS real",
         "timestamp_micros(hash(id) * 1000003L) AS time",
+        "date_from_unix_date(hash(id) % 9000000) AS far_day",
+        "unhex(md5(string(id % 5000))) AS bytes",
         "CAST(hash(id, 1) / 100 AS decimal(14, 2)) AS money",
     )
 
@@ -42,6 +44,8 @@ def plain_window(groups, order):
         [("tied", "DESC"), ("text", "asc_nulls_last")],
         [("real", "desc_nulls_first")],
         ["time"],
+        ["far_day"],
+        ["bytes"],
         [("text", "desc"), "money"],
     ],
 )
