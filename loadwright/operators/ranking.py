@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import column
 from loadwright.functions.ordering import Order, sort_keys
 from loadwright.operators import windows
+from loadwright.operators.aggregation import latest_per_key
 from loadwright.operators.windows import SlicedWindow
 from loadwright.scratch import stage
 
@@ -25,6 +27,8 @@ def rank_rows(
     ranks: Mapping[str, str],
     order_by: Order,
     partition_by: Sequence[str] = (),
+    *,
+    unique_by: Sequence[str] = (),
     sample_from: DataFrame | None = None,
     row_count: int | None = None,
 ) -> DataFrame:
@@ -33,9 +37,12 @@ def rank_rows(
     The methods are ``row_number``, ``rank`` and ``dense_rank``. Row numbers are reproducible
     only if the order has no ties.
 
-    Two optional hints save passes over the data. ``sample_from`` is a cheaper frame whose keys
-    are spread alike; for row numbers, give it only if ``frame`` has no large ties. ``row_count``
-    is the size of the sampled frame, if it is known.
+    Args:
+        unique_by: rank only one of the rows that are equal in these columns, which must include
+            the partition and order columns. That is one shuffle less than deduplicating first.
+        sample_from: a cheaper frame whose keys are spread alike. For row numbers, give it only
+            if ``frame`` has no large ties.
+        row_count: the size of the sampled frame, if it is known.
     """
     unknown = sorted(set(ranks.values()) - set(RANK_METHODS))
     if unknown:
@@ -46,7 +53,9 @@ def rank_rows(
     window = SlicedWindow.fitted_to(fitted_to, partition_by, order, row_count)
     numbers = {name: m for name, m in measures.items() if not m.same_for_ties}
     if not (numbers and window.has_hot_ties and sample_from is None):
-        return window.compute(frame, measures)
+        return window.compute(frame, measures, unique_by)
+    if unique_by:
+        return rank_rows(latest_per_key(frame, unique_by), ranks, order, partition_by)
 
     # A tie too large for one task is broken by a stored id, which gives it places to be cut.
     untied = stage(add_sparse_key(frame, "_tie")).frame
@@ -63,16 +72,13 @@ def add_sequence(
     order_by: Order,
     partition_by: Sequence[str] = (),
     start: int = 1,
-    sample_from: DataFrame | None = None,
-    row_count: int | None = None,
+    **options: Any,
 ) -> DataFrame:
     """Add a gap-free bigint key from ``start``, beginning again in each partition if any.
 
-    ``sample_from`` and ``row_count`` are the hints of :func:`rank_rows`.
+    The ``options`` are those of :func:`rank_rows`.
     """
-    numbered = rank_rows(
-        frame, {name: "row_number"}, order_by, partition_by, sample_from, row_count
-    )
+    numbered = rank_rows(frame, {name: "row_number"}, order_by, partition_by, **options)
     return numbered.withColumn(name, column(name) + F.lit(start - 1))
 
 

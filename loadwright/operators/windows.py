@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType
 from loadwright.functions.arrays import with_opaque
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.functions.ordering import Order, SortKey, row_precedes, sort_keys
+from loadwright.operators.aggregation import latest_per_key
 from loadwright.operators.skew import hot_hashes, scatter, share_marks
 
 _PIVOT_FORMAT = {
@@ -139,16 +140,33 @@ class SlicedWindow:
         """Whether rows that are equal in all keys fill more than one slice."""
         return any(shares > 1 for shares in self.pivots.values())
 
-    def compute(self, frame: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-        """Add one column per measure."""
+    def compute(
+        self, frame: DataFrame, measures: Mapping[str, Measure], unique_by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Add one column per measure.
+
+        With ``unique_by``, which must include the window's keys, only one row is kept of those
+        that are equal in these columns. Such rows meet in the window's own shuffle, so this takes
+        a shuffle of its own only where they might be too many for one task.
+        """
         groups = columns(self.partition_by)
         order = [key.order() for key in self.order_by]
+        key_names = {*self.partition_by, *(key.name for key in self.order_by)}
+        if unique_by and not key_names <= set(unique_by):
+            raise ValueError(f"rows that are unique by {unique_by} may differ in {key_names}")
+        if unique_by and (self.has_hot_ties or not (groups or self.pivots)):
+            frame, unique_by = latest_per_key(frame, unique_by), ()
+
         if not self.pivots:
+            if unique_by:
+                frame = latest_per_key(frame.repartition(*groups), unique_by)
             whole = Window.partitionBy(*groups).orderBy(*order)
             plain = {name: m.combine(m.within(whole), F.lit(None)) for name, m in measures.items()}
             return frame.withColumns(plain)
 
         sliced = self._with_slice_number(frame)
+        if unique_by:
+            sliced = latest_per_key(sliced.repartition(*groups, "_slice"), ["_slice", *unique_by])
         inherited = self._inherited(sliced, list(measures.values()))
         same_group = all_of(g.eqNullSafe(column(f"_of_{i}")) for i, g in enumerate(groups))
         own_slice = same_group & (column("_slice") == column(f"_of_{len(groups)}"))

@@ -62,5 +62,5 @@ def sequence_from_start(
     """Number order versions by date from a start value, overall and within each batch."""
     raw = read_source(spark, source_base, "order_feed").select("order_id", "batch_no", "order_date")
     order = ["order_date", "order_id", "batch_no"]
-    overall = add_sequence(raw.distinct(), "order_sk", order, start=start, sample_from=raw)
+    overall = add_sequence(raw, "order_sk", order, start=start, unique_by=order)
     return add_sequence(overall, "batch_sk", order[:2], ["batch_no"], start=start, sample_from=raw)

@@ -16,20 +16,20 @@ KEYED_SCHEMA = "tx_sk bigint, tx_id bigint, batch_no int, block_start bigint, bl
 
 def rank_global(spark: SparkSession, source_base: str) -> DataFrame:
     """Rank all payments by amount, with and without gaps after ties."""
-    payments = read_source(spark, source_base, "payments")
+    payments = read_source(spark, source_base, "payments").select("tx_id", "amount")
     ranks = {"amount_rank": "rank", "amount_dense_rank": "dense_rank"}
-    return rank_rows(distinct_payments(payments, "amount"), ranks, ["amount"], sample_from=payments)
+    return rank_rows(payments, ranks, ["amount"], unique_by=payments.columns)
 
 
 def sequence_per_group(spark: SparkSession, source_base: str) -> DataFrame:
     """Number each customer's payments in time order, however many one customer has."""
-    payments = read_source(spark, source_base, "payments")
+    payments = read_source(spark, source_base, "payments").select("tx_id", "customer_id", "tx_ts")
     return add_sequence(
-        distinct_payments(payments, "customer_id", "tx_ts"),
+        payments,
         "seq_no",
         order_by=["tx_ts", "tx_id"],
         partition_by=["customer_id"],
-        sample_from=payments,
+        unique_by=payments.columns,
     )
 
 

@@ -61,11 +61,9 @@ def fact_enriched_load(
     payments = read_source(spark, source_base, "payments")
     facts = payments.selectExpr("tx_id AS fact_id", "dept_id", "amount AS metric")
     departments = read_source(spark, source_base, "departments")
-    rows = lookup_point(
-        facts.distinct(), departments, ["dept_id"], ["dept_name"], sample_from=facts
-    )
+    rows = lookup_point(facts, departments, ["dept_id"], ["dept_name"])
     target = warehouse.table("fact_enriched", FACT_SCHEMA)
-    return _merge_and_validate(target, rows, "fact_id", "fact_sk", sample_from=facts)
+    return _merge_and_validate(target, rows, facts, "fact_id", "fact_sk")
 
 
 def payment_rate_load(
@@ -75,14 +73,13 @@ def payment_rate_load(
     warehouse = warehouse or Warehouse.scratch(spark)
     payments = read_source(spark, source_base, "payments")
     rows = lookup_point(
-        distinct_payments(payments, "tx_ts", "currency", "amount"),
+        payments.select("tx_id", "tx_ts", "currency", "amount"),
         current_rates(spark, source_base),
         {"currency": "ccy"},
         defaults={"rate": DEFAULT_RATE},
-        sample_from=payments,
     )
     target = warehouse.table("payments_rated", RATED_SCHEMA)
-    return _merge_and_validate(target, rows, "tx_id", "tx_sk", sample_from=payments)
+    return _merge_and_validate(target, rows, payments, "tx_id", "tx_sk")
 
 
 def payment_rate_history_load(
@@ -211,11 +208,11 @@ def audit_payment_batches(payments: DataFrame, audit: AuditLog) -> None:
 
 
 def _merge_and_validate(
-    target: Table, rows: DataFrame, natural_key: str, surrogate_key: str, sample_from: DataFrame
+    target: Table, rows: DataFrame, raw: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:
     key = SurrogateKey(surrogate_key, [natural_key])
     rule = MergeRule([natural_key])
-    merge_into(target, rows, rule, key, unique_source=True, sample_from=sample_from)
+    merge_into(target, rows, rule, key, unique_source=True, drop_copies=True, sample_from=raw)
     checks = Expectations(not_null=[natural_key], surrogate_key=surrogate_key)
     checks.require(target.spark, target.name)
     return target.read()

@@ -107,11 +107,10 @@ def union_by_name(spark: SparkSession, source_base: str) -> DataFrame:
 
 def rank_within_department(spark: SparkSession, source_base: str) -> DataFrame:
     """Rank staff by salary inside each department, in all three ways of treating ties."""
-    raw = read_source(spark, source_base, "employees")
-    staff = distinct_staff(spark, source_base, "dept_id", "gross_sal")
+    raw = read_source(spark, source_base, "employees").select("emp_id", "dept_id", "gross_sal")
     by_salary = [("gross_sal", "desc")]
-    numbered = operators.rank_rows(
-        staff, {"row_no": "row_number"}, [*by_salary, "emp_id"], ["dept_id"], sample_from=raw
+    numbered = operators.add_sequence(
+        raw, "row_no", [*by_salary, "emp_id"], ["dept_id"], unique_by=raw.columns
     )
     ranks = {"sal_rank": "rank", "sal_dense_rank": "dense_rank"}
     return operators.rank_rows(numbered, ranks, by_salary, ["dept_id"], sample_from=raw)

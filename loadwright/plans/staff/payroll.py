@@ -116,8 +116,8 @@ def payroll_load(
     target = warehouse.table(target_name, PAYROLL_SCHEMA, PAYROLL_EXPECTATIONS.partition_by)
 
     start = 1 + (greatest_key(target, "emp_sk") if write_mode == "append" else 0)
-    staff = active_staff(employees.drop("tax_rate")).distinct()
-    keyed = add_sequence(staff, "emp_sk", ["emp_id"], start=start, sample_from=employees)
+    staff = active_staff(employees.drop("tax_rate"))
+    keyed = add_sequence(staff, "emp_sk", ["emp_id"], start=start, unique_by=staff.columns)
     rows = conform(payroll_rows(keyed, departments, tax_slabs, employees), PAYROLL_SCHEMA)
     buckets = {f"bucket_{n}": F.count_if(F.expr(test)) for n, test in GROSS_PAY_BUCKETS.items()}
     counts = dict(target.write(rows, write_mode, **buckets))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +13,13 @@ from loadwright.catalog import describe_table, read_table
 from loadwright.operators.projection import Fields, field_list
 from loadwright.quality.rows import uncounted_findings
 
+Fact = TypeVar("Fact")
+
 
 def schema_findings(spark: SparkSession, table_name: str, expected: Fields) -> DataFrame:
     """Compare a table's columns with a field list by position, ignoring case and nullability."""
-    try:
-        actual = read_table(spark, table_name).schema
-    except AnalysisException:
+    actual = _inspect(spark, table_name, lambda: read_table(spark, table_name).schema)
+    if actual is None:
         return uncounted_findings(spark, "schema", [(table_name, "cannot_read_table")])
     return uncounted_findings(spark, "schema", schema_differences(actual, expected))
 
@@ -46,10 +48,18 @@ def partitioning_findings(
 
     The subject of a ``missing_partition_cols`` finding lists those that are not.
     """
-    try:
-        actual = {name.lower() for name in describe_table(spark, table_name).partition_by}
-    except AnalysisException:
+    definition = _inspect(spark, table_name, lambda: describe_table(spark, table_name))
+    if definition is None:
         return uncounted_findings(spark, "partitioning", [(table_name, "describe_detail_failed")])
+    actual = {name.lower() for name in definition.partition_by}
     missing = ", ".join(name.lower() for name in expected if name.lower() not in actual)
     found = [(missing, "missing_partition_cols")] if missing else []
     return uncounted_findings(spark, "partitioning", found)
+
+
+def _inspect(spark: SparkSession, table_name: str, look: Callable[[], Fact]) -> Fact | None:
+    """What ``look`` finds out, or None if the table is absent or cannot be inspected."""
+    try:
+        return look() if spark.catalog.tableExists(table_name) else None
+    except AnalysisException:
+        return None

@@ -162,13 +162,13 @@ class _Loaded(NamedTuple):
 
 def _load(complete: DataFrame, row_count: int, target: Table, settings: LoadSettings) -> _Loaded:
     """Write one row per merge key, and read the outcome back from the target."""
-    rows = latest_per_key(complete, settings.merge_keys)
     key = SurrogateKey(settings.surrogate_key, settings.merge_keys)
 
     def stored() -> _Loaded:
         return _Loaded(*target.read().agg(F.count("*"), F.max(column(key.name))).first())
 
     if settings.write_mode == "merge":
+        rows = latest_per_key(complete, settings.merge_keys)
         outcome = try_merge(
             target,
             rows,
@@ -185,7 +185,7 @@ def _load(complete: DataFrame, row_count: int, target: Table, settings: LoadSett
     before = stored() if settings.write_mode == "append" else _Loaded(0, None)
     start = (before.max_sk or 0) + 1
     numbered = add_sequence(
-        rows, key.name, key.order_by, start=start, sample_from=complete, row_count=row_count
+        complete, key.name, key.order_by, start=start, unique_by=key.order_by, row_count=row_count
     )
     target.write(numbered, settings.write_mode)
     after = stored()

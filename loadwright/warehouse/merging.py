@@ -59,7 +59,9 @@ def merge_into(
     source: DataFrame,
     rule: MergeRule,
     key: SurrogateKey | None = None,
+    *,
     unique_source: bool = False,
+    drop_copies: bool = False,
     sample_from: DataFrame | None = None,
 ) -> dict[str, int]:
     """Merge ``source`` into a table; return the ``inserted``, ``updated`` and ``deleted`` counts.
@@ -69,31 +71,26 @@ def merge_into(
 
     Args:
         key: numbers the inserted rows. Updated rows keep their keys.
-        unique_source: a promise that no key repeats in the source, which saves checking it.
+        unique_source: a promise that no key repeats in the source, once any copies are dropped.
+            It saves checking for ambiguous matches.
+        drop_copies: count source rows that are equal in all columns once.
         sample_from: a cheaper frame that is spread like the source over ``key.order_by``. With it,
             the first load of a table needs no staging.
     """
     if key is not None:
         rule = replace(rule, preserve=[*rule.preserve, key.name])
     is_new = input_bytes(table.read()) == 0
-    stored = table.read().limit(0) if is_new else _reachable_rows(table, source, rule)
-    if not (unique_source or is_new or rule.only_inserts):
-        refuse_ambiguous(stored, source, rule)
-    fresh = new_rows(stored, source, rule, unique_source or is_new)
-
-    with ExitStack() as cleanup:
-        if key is not None and is_new and key.counter is None and sample_from is not None:
-            fresh = add_sequence(fresh, key.name, key.order_by, sample_from=sample_from)
-        elif key is not None:
-            staged = cleanup.enter_context(stage(fresh, rows=F.count("*")))
-            fresh = key.assign(staged.frame, staged.metrics["rows"], table)
-
-        if is_new or rule.only_inserts:
-            counts = table.write(fresh, "overwrite" if is_new else "append", inserted=F.count("*"))
-        elif input_bytes(table.read()) > SEARCH_FIRST_RATIO * input_bytes(source):
-            counts = _rewrite_touched(table, stored, source, rule, fresh)
-        else:
-            counts = _rewrite_all(table, source, rule, fresh)
+    if is_new and key is not None and key.counter is None and sample_from is not None:
+        rows = new_rows(table.read().limit(0), source, rule, unique_source=True)
+        rows = rows.drop(key.name, ACTION)
+        unique_by = rows.columns if drop_copies else ()
+        rows = add_sequence(
+            rows, key.name, key.order_by, unique_by=unique_by, sample_from=sample_from
+        )
+        counts = table.overwrite(rows, inserted=F.count("*"))
+    else:
+        source = source.distinct() if drop_copies else source
+        counts = _merge(table, source, rule, key, is_new, unique_source)
     counts = {"inserted": 0, "updated": 0, "deleted": 0} | counts
     log.info("merged into %s: %s", table.name, counts)
     return counts
@@ -104,6 +101,7 @@ def try_merge(
     source: DataFrame,
     rule: MergeRule,
     key: SurrogateKey | None = None,
+    *,
     unique_source: bool = False,
     overwrite_fallback: bool = False,
     fallback_tasks: int | None = None,
@@ -114,7 +112,7 @@ def try_merge(
     happens when the fault lies with the source's rows: an ambiguous match or a broken constraint.
     """
     try:
-        merge_into(table, source, rule, key, unique_source)
+        merge_into(table, source, rule, key, unique_source=unique_source)
         return MergeOutcome(MERGE_OK)
     except Exception as error:
         failure = _headline(error)
@@ -134,6 +132,30 @@ def _headline(error: Exception) -> str:
     return str(error).partition("\n")[0]
 
 
+def _merge(
+    table: Table,
+    source: DataFrame,
+    rule: MergeRule,
+    key: SurrogateKey | None,
+    is_new: bool,
+    unique_source: bool,
+) -> dict[str, int]:
+    stored = table.read().limit(0) if is_new else _reachable_rows(table, source, rule)
+    if not (unique_source or is_new or rule.only_inserts):
+        refuse_ambiguous(stored, source, rule)
+    fresh = new_rows(stored, source, rule, unique_source or is_new)
+
+    with ExitStack() as cleanup:
+        if key is not None:
+            staged = cleanup.enter_context(stage(fresh, rows=F.count("*")))
+            fresh = key.assign(staged.frame, staged.metrics["rows"], table)
+        if is_new or rule.only_inserts:
+            return table.write(fresh, "overwrite" if is_new else "append", inserted=F.count("*"))
+        if input_bytes(table.read()) > SEARCH_FIRST_RATIO * input_bytes(source):
+            return _rewrite_touched(table, stored, source, rule, fresh)
+        return _rewrite_all(table, source, rule, fresh)
+
+
 def _reachable_rows(table: Table, source: DataFrame, rule: MergeRule) -> DataFrame:
     """Where partition columns are merge keys, only the source's own partitions can match."""
     shared = [name for name in table.partition_by if name in rule.keys]

@@ -48,7 +48,7 @@ def physical_plan(frame: DataFrame) -> str:
 def largest_share(frame: DataFrame) -> float:
     """The part of all rows that the busiest task produces, with small tasks left uncombined."""
     with setting(frame.sparkSession, "spark.sql.adaptive.enabled", "false"):
-        tasks = [row[0] for row in frame.select(F.spark_partition_id(), "*").collect()]
+        tasks = frame.select(F.spark_partition_id(), "*").toArrow()[0].to_pylist()
     return max(Counter(tasks).values()) / len(tasks)
 
 

@@ -51,7 +51,9 @@ def plain_window(groups, order):
 )
 def test_ranks_equal_the_plain_window(skewed, groups, order):
     ranked = ops.rank_rows(skewed, {"r": "rank", "d": "dense_rank"}, order, groups)
-    numbered = ops.rank_rows(ranked, {"n": "row_number"}, [*order, "id"], groups, skewed)
+    numbered = ops.rank_rows(
+        ranked, {"n": "row_number"}, [*order, "id"], groups, sample_from=skewed
+    )
     window, total = plain_window(groups, order), plain_window(groups, [*order, "id"])
     expected = skewed.select(
         "id", F.rank().over(window), F.dense_rank().over(window), F.row_number().over(total)
@@ -92,7 +94,8 @@ def test_a_misleading_sample_changes_nothing(skewed):
 
 
 def test_row_numbers_are_gap_free_within_large_ties(skewed):
-    rows = ops.rank_rows(skewed, {"n": "row_number", "r": "rank"}, ["tied"]).orderBy("n").collect()
+    ranked = ops.rank_rows(skewed, {"n": "row_number", "r": "rank"}, ["tied"])
+    rows = sorted(ranked.select("n", "r").collect())
     assert [row.n for row in rows] == list(range(1, ROWS + 1))
     assert [row.r for row in rows] == sorted(row.r for row in rows)
 
@@ -107,6 +110,18 @@ def test_no_task_gets_a_hot_group_or_tie_whole(skewed, method, groups, order):
     assert largest_share(ranked) < 0.3
 
 
+@pytest.mark.parametrize("groups", [[], ["grp"], ["money"]])
+@pytest.mark.parametrize("copies", [3, ROWS])
+def test_copies_are_dropped_in_the_same_shuffle_unless_they_are_hot(skewed, groups, copies):
+    rows = skewed.select("id", "grp", "money")
+    repeated = rows.where("id = 6").withColumn("_", F.explode(F.sequence(F.lit(1), F.lit(copies))))
+    raw = rows.union(repeated.drop("_"))
+    numbered = ops.add_sequence(raw, "n", ["id"], groups, unique_by=raw.columns)
+    expected = rows.withColumn("n", F.row_number().over(plain_window(groups, ["id"])))
+    assert ("Exchange hashpartitioning(id#" in physical_plan(numbered)) == (copies == ROWS)
+    assert_same_rows(numbered, expected.collect())
+
+
 def test_many_slices_are_planned_quickly(spark):
     rows = spark.range(600_000).selectExpr("id", "string(id % 3) AS a", "id % 1000 AS b")
     with setting(spark, "spark.sql.shuffle.partitions", "300"):
