@@ -10,6 +10,7 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from loadwright.conversions.lint import mapping_facts
@@ -38,7 +39,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = build_session(options.master, options.shuffle_partitions)
     try:
         options.action(spark, options)
-    except (ValueError, ValidationError, LoadError) as error:
+    except (ValueError, AnalysisException, ValidationError, LoadError) as error:
         print(f"loadwright: {error}", file=sys.stderr)
         return 1
     return 0

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,10 +31,27 @@ class Folder:
         paths = (status.getPath().toString() for status in self._matches(pattern))
         return sorted(path.removeprefix(f"{self.path}/") for path in paths)
 
+    def create(self) -> None:
+        """Create the folder, unless it exists."""
+        self._files.mkdirs(self._location)
+
     def touch(self, name: str) -> None:
         """Create an empty file, and this folder with it if need be."""
         self._files.create(self._to_path(self._location, name), False).close()
 
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which appears under its name only once it is whole."""
+        draft = self._to_path(self._location, f"_draft-{uuid.uuid4().hex}")
+        with closing(self._files.create(draft, False)) as stream:
+            stream.write(text.encode())
+        if not self._files.rename(draft, self._to_path(self._location, name)):
+            raise OSError(f"cannot create {name} in {self.path}")
+
+    def read_text(self, name: str) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._to_path(self._location, name))) as stream:
+            return stream.readAllBytes().decode()
+
     def _matches(self, pattern: str):
         literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.path)
         return self._files.globStatus(self._to_path(f"{literal}/{pattern}")) or []
@@ -44,7 +64,7 @@ class OwnFolder(Folder):
         super().__init__(spark, path)
         if self._files.exists(self._location):
             raise FileExistsError(f"{self.path} exists already")
-        self._files.mkdirs(self._location)
+        self.create()
 
     def move(self, source: str, destination: str) -> None:
         """Rename an entry within this folder; both paths are relative to it."""

@@ -104,6 +104,10 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> LoadReport:
     target = warehouse.table(
         settings.target_table, schema, settings.partition_columns, partitions > FEW_PARTITIONS
     )
+    if list(map(str.lower, target.partition_by)) != list(
+        map(str.lower, settings.partition_columns)
+    ):
+        raise ValueError(f"{target.name} exists and is partitioned by {target.partition_by}")
     audit, run_id = AuditLog(warehouse), f"{settings.target_table}/{uuid.uuid4().hex}"
     try:
         _keep_rejects(source.where(incomplete), warehouse, settings)

@@ -63,6 +63,8 @@ class SurrogateKey:
             start = greatest_key(table, self.name) + 1
         else:
             start = self.counter.reserve(count).start
+        if not count:
+            return rows.withColumn(self.name, F.lit(start).cast("bigint"))
         return add_sequence(rows, self.name, self.order_by, start=start, row_count=count)
 
 

@@ -12,6 +12,7 @@ import re
 import secrets
 import uuid
 from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from typing import Any
 from urllib.parse import unquote
 
@@ -36,6 +37,7 @@ from loadwright.sizes import input_splits
 WRITE_MODES = ("overwrite", "append")
 SNAPSHOTS = "v[0-9]*"
 COMPLETE_MARKER = "_COMPLETE"
+DESIGNS = "design-*.json"
 
 
 class ConstraintViolation(ValueError):
@@ -46,6 +48,29 @@ class ConstraintViolation(ValueError):
         self.broken = dict(broken)
 
 
+@dataclass(frozen=True)
+class _Design:
+    """What it takes to register a table. A copy lies in its folder, in case the catalog forgets."""
+
+    columns: str
+    partition_by: list[str]
+    constraints: dict[str, str]
+
+    @classmethod
+    def load(cls, folder: Folder) -> _Design:
+        return cls(**json.loads(folder.read_text(folder.find(DESIGNS)[-1])))
+
+    def save(self, folder: Folder) -> None:
+        name = DESIGNS.replace("*", f"{folder.count(DESIGNS):04d}")
+        folder.write_text(name, json.dumps(asdict(self), indent=2))
+
+    def properties(self) -> str:
+        """The column order and the constraints, as SQL table properties."""
+        pairs = {COLUMN_ORDER_PROPERTY: json.dumps(as_schema(self.columns).names)}
+        pairs |= {CONSTRAINT_PROPERTY_PREFIX + n: test for n, test in self.constraints.items()}
+        return ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in pairs.items())
+
+
 class Warehouse:
     """A catalog database, and the folder in which its tables keep their files."""
 
@@ -85,15 +110,24 @@ class Warehouse:
         folder, qualified = self.folder / name.lower(), self.qualified(name)
         complete = [path.split("/")[0] for path in folder.find(f"{SNAPSHOTS}/{COMPLETE_MARKER}")]
         snapshot = folder / (complete[-1] if complete else _snapshot_name(0))
-        if not self.spark.catalog.tableExists(qualified):
-            if not complete:
-                snapshot.touch(COMPLETE_MARKER)
-            self._register(qualified, as_schema(schema), partition_by, snapshot)
-        elif not complete:
-            raise ValueError(f"{qualified} exists, but was not created in {self.folder.path}")
-        elif not describe_table(self.spark, qualified).location.endswith(complete[-1]):
-            _point_at(self.spark, qualified, snapshot)
-        return Table(self.spark, qualified, folder, gather)
+        if self.spark.catalog.tableExists(qualified):
+            location = Folder(self.spark, describe_table(self.spark, qualified).location or "/")
+            if not location.path.startswith(f"{folder.path}/v"):
+                raise ValueError(f"{qualified} exists, but was not created in {self.folder.path}")
+            if location.path != snapshot.path:
+                _point_at(self.spark, qualified, snapshot)
+        elif complete:
+            self._register(qualified, _Design.load(folder), snapshot)
+        else:
+            design = _Design(as_schema(schema).toNullable().toDDL(), list(partition_by), {})
+            snapshot.create()
+            self._register(qualified, design, snapshot)
+
+        table = Table(self.spark, qualified, folder, gather)
+        if not complete:
+            _Design(table.schema.toDDL(), table.partition_by, {}).save(folder)
+            snapshot.touch(COMPLETE_MARKER)
+        return table
 
     def store(
         self,
@@ -108,17 +142,15 @@ class Warehouse:
         table.write(frame, mode)
         return table
 
-    def _register(
-        self, name: str, schema: StructType, partition_by: Sequence[str], snapshot: Folder
-    ) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+    def _register(self, name: str, design: _Design, snapshot: Folder) -> None:
+        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, design.partition_by))})"
         # Created like this, a table finds its partitions by folder instead of listing them in the
         # catalog, so one change of location switches all of them at once.
         session = _session_with(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false")
         session.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet "
-            f"{partitioning if partition_by else ''} LOCATION {sql_string(snapshot.path)} "
-            f"TBLPROPERTIES ('{COLUMN_ORDER_PROPERTY}' = {sql_string(json.dumps(schema.names))})"
+            f"CREATE TABLE {name} ({design.columns}) USING parquet "
+            f"{partitioning if design.partition_by else ''} LOCATION {sql_string(snapshot.path)} "
+            f"TBLPROPERTIES ({design.properties()})"
         )
 
 
@@ -153,11 +185,9 @@ class Table:
         if not new:
             return
         self._enforce(self.read(), new)
-        properties = ", ".join(
-            f"{sql_string(CONSTRAINT_PROPERTY_PREFIX + name)} = {sql_string(test)}"
-            for name, test in new.items()
-        )
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({properties})")
+        design = _Design(self.schema.toDDL(), self.partition_by, known | new)
+        design.save(self._folder)
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({design.properties()})")
 
     def write(
         self, frame: DataFrame, mode: str, tasks: int | None = None, **metrics: Column

@@ -46,6 +46,7 @@ def test_load_accounts_for_every_row_and_keeps_keys_across_modes(load, warehouse
     status, report = load(["5,1,a", "5,1,a", "2,1,b", "3,,c"])
     assert status == 0 and list(report.values()) == [4, 1, 1, 2, 2]
     assert load(["5,2,moved", "1,1,d"], "--write-mode", "merge")[1]["max_sk"] == 3
+    assert load(["9,1,e"], "--write-mode", "append", "--partition-columns", "name") == (1, None)
     assert load(["9,1,e"], "--write-mode", "append")[1]["max_sk"] == 4
     assert_same_rows(
         stored(warehouse, "people").select("row_sk", "id", "team", "name"),

@@ -59,6 +59,20 @@ def test_a_forgotten_table_comes_back_at_its_last_complete_snapshot(spark, frame
     assert_same_rows(opened().read(), [(1, 1, "next")])
 
 
+def test_a_forgotten_table_comes_back_as_it_was_defined(spark, frame, tmp_path):
+    def opened(*definition):
+        return Warehouse(spark, f"db_{uuid.uuid4().hex}", str(tmp_path)).table("t", *definition)
+
+    table = opened(SCHEMA, ["part"])
+    table.append(frame(SCHEMA, (1, 1, "a")))
+    table.add_constraints({"positive": "id > 0"})
+    again = opened("id bigint, other string", ["other"])
+    assert (
+        again.partition_by, again.definition().constraints
+    ) == (["part"], {"positive": "id > 0"})
+    assert_same_rows(again.read(), [(1, 1, "a")])
+
+
 def test_a_catalog_entry_that_lags_behind_is_brought_up_to_date(spark, warehouse, frame):
     table = warehouse.store("t", frame(SCHEMA, (1, 1, "a")))
     spark.sql(f"ALTER TABLE {table.name} SET LOCATION '{warehouse.folder.path}/t/v00000000'")
