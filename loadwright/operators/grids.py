@@ -122,6 +122,11 @@ class Grid:
         """About how many (interval, cell) rows the grid lists."""
         return math.ceil(sum(level.size for level in self.levels))
 
+    @property
+    def interval_count(self) -> int:
+        """The number of intervals that the grid was fitted to."""
+        return sum(c.count for level in self.levels for c in level.classes)
+
     def cell(self, point: Column, level: Column) -> Column:
         """The number of the cell that holds a position at the given level."""
         cell_width = F.lit([level.cell_width for level in self.levels])[level]

@@ -12,8 +12,9 @@ from loadwright.functions.arrays import first_where
 from loadwright.functions.columns import all_of, column, columns, require_columns
 from loadwright.operators.aggregation import latest_per_key
 from loadwright.operators.grids import FAR, Grid, position
-from loadwright.operators.joins import LookupColumns, Names, lookup_point
-from loadwright.operators.skew import skew_safe_join
+from loadwright.operators.joins import LookupColumns, Names, join_tables
+from loadwright.operators.skew import hot_keys, skew_safe_join
+from loadwright.scratch import stage
 from loadwright.sizes import fits_broadcast
 
 # For each kind of bounds, how the value compares with the lower and the upper end.
@@ -72,45 +73,48 @@ def lookup_range(
 
     join = _GridJoin(intervals, lookup, value, bounds)
     hint = left if sample_from is None else sample_from
-    if len(join.grid.levels) > 1 or (prefer and not join.is_small):
+    if len(join.grid.levels) > 1 or (not join.is_small and (prefer or join.has_hot_intervals())):
         found = join.through_distinct_values(left, hint, pick_one=bool(prefer))
     elif prefer:
         found = join.best_match(left)
     else:
-        found = join.all_matches(left, hint, "left")
+        found = join.all_matches(left, intervals, hint, "left")
     return found.select(columns([*left.columns, *lookup.outputs]))
 
 
 class _GridJoin:
-    """Intervals listed by grid cell, and the ways of joining values to them."""
+    """A table of intervals, its grid, and the ways of joining values to it."""
 
     def __init__(self, intervals: DataFrame, lookup: LookupColumns, value: str, bounds: str):
         kind = intervals.schema["_low"].dataType
-        self.lookup, self.value_name, self.bounds = lookup, value, bounds
+        self.intervals, self.lookup, self.value_name, self.bounds = intervals, lookup, value, bounds
+        self.extent = [*lookup.key_aliases, "_low", "_high"]
         self.value = column(value).cast(kind)
         self.point = position(self.value, kind)
+        self.start = F.coalesce(position(column("_low"), kind), F.lit(-FAR))
+        self.end = F.coalesce(position(column("_high"), kind), F.lit(FAR))
 
-        start = F.coalesce(position(F.col("_low"), kind), F.lit(-FAR))
-        end = F.coalesce(position(F.col("_high"), kind), F.lit(FAR))
-        self.grid = Grid.fitted_to(intervals, start, end)
+        self.grid = Grid.fitted_to(intervals, self.start, self.end)
         self.is_small = self.grid.size <= MAX_BROADCAST_CELLS and fits_broadcast(intervals)
-
-        level = F.col("_listed_level")
-        touched = F.sequence(self.grid.cell(start, level), self.grid.cell(end, level))
-        levelled = intervals.withColumn("_listed_level", self.grid.level(start, end))
-        self.cells = levelled.withColumn("_listed_cell", F.explode(touched))
-        self.pairs = [*lookup.pairs(), (F.col("_cell"), F.col("_listed_cell"))]
+        self.pairs = [*lookup.pairs(), (column("_cell"), column("_listed_cell"))]
         if len(self.grid.levels) > 1:
-            self.pairs.append((F.col("_level"), level))
+            self.pairs.append((column("_level"), column("_listed_level")))
+
+    def has_hot_intervals(self) -> bool:
+        """Whether so many rows share one interval that its cells would overload a task."""
+        extent_hash = F.xxhash64(*self.extent)
+        return bool(hot_keys(self.intervals, extent_hash, self.grid.interval_count))
 
-    def all_matches(self, left: DataFrame, sample_from: DataFrame, how: str) -> DataFrame:
+    def all_matches(
+        self, left: DataFrame, intervals: DataFrame, sample_from: DataFrame, how: str
+    ) -> DataFrame:
         """One row per match. A left join is right only if the grid has a single level."""
         return skew_safe_join(
             self._located(left),
-            self.cells,
+            self._listed(intervals),
             self.pairs,
             how,
-            self._holds(F.col("_low"), F.col("_high")),
+            self._holds(column("_low"), column("_high")),
             self._located(sample_from),
             allow_broadcast=self.is_small,
         )
@@ -119,7 +123,7 @@ class _GridJoin:
         """Choose among a cell's intervals in place. Only for a small grid with a single level."""
         entry = F.struct("_preference", "_low", "_high", *columns(self.lookup.outputs))
         best_first = F.sort_array(F.collect_list(entry), asc=False).alias("_entries")
-        listed = self.cells.groupBy([b for _, b in self.pairs]).agg(best_first)
+        listed = self._listed(self.intervals).groupBy([b for _, b in self.pairs]).agg(best_first)
 
         def holds(entry: Column) -> Column:
             return self._holds(entry["_low"], entry["_high"])
@@ -139,13 +143,32 @@ class _GridJoin:
     def through_distinct_values(
         self, left: DataFrame, sample_from: DataFrame, pick_one: bool
     ) -> DataFrame:
-        """Resolve each distinct value once, on all levels, and join the answers back."""
+        """Match distinct values to distinct intervals on all levels, then bring both rows back.
+
+        The misses are found apart, because only an inner join can be split on either side.
+        """
         probe = list(dict.fromkeys([*self.lookup.left_keys, self.value_name]))
-        answers = self.all_matches(left.select(columns(probe)).distinct(), sample_from, "inner")
-        answers = answers.select(columns([*probe, *self.lookup.outputs, "_preference"]))
+        extent = F.struct(self.extent).alias("_extent")
+        points = left.select(columns(probe)).distinct()
+        extents = self.intervals.select(self.extent).distinct()
+        hits = self.all_matches(points, extents, sample_from, "inner")
+        hits = stage(hits.select(*columns(probe), extent)).frame
+
+        rows = self.intervals.select(extent, "_preference", *columns(self.lookup.outputs))
+        answers = join_tables(rows, hits, ["_extent"]).drop("_extent")
         if pick_one:
-            answers = latest_per_key(answers, probe, ["_preference"])
-        return lookup_point(left, answers, probe, self.lookup.outputs, sample_from=sample_from)
+            best = latest_per_key(answers, probe, ["_preference"])
+            return join_tables(left, best, probe, "left", sample_from)
+        matched = join_tables(left, answers, probe, "inner", sample_from)
+        missed = join_tables(left, hits, probe, "anti", sample_from)
+        return matched.unionByName(missed, allowMissingColumns=True)
+
+    def _listed(self, intervals: DataFrame) -> DataFrame:
+        """Each interval once per cell that it touches at its own level."""
+        level = column("_listed_level")
+        touched = F.sequence(self.grid.cell(self.start, level), self.grid.cell(self.end, level))
+        levelled = intervals.withColumn("_listed_level", self.grid.level(self.start, self.end))
+        return levelled.withColumn("_listed_cell", F.explode(touched))
 
     def _located(self, frame: DataFrame) -> DataFrame:
         """The frame's rows with their cell, once per level."""

@@ -62,6 +62,13 @@ def hot_hashes(marked_hashes: Iterable[int]) -> dict[int, int]:
     return {key_hash: shares for key_hash, shares in Counter(marked_hashes).items() if shares > 1}
 
 
+def hot_keys(frame: DataFrame, key_hash: Column, row_count: int | None = None) -> dict[int, int]:
+    """The :func:`hot_hashes` of a frame."""
+    hashed = [column("key_hash")]
+    marks = share_marks(frame.select(key_hash.alias("key_hash")), hashed, hashed, row_count)
+    return hot_hashes(mark.key_hash for mark in marks)
+
+
 def scatter(frame: DataFrame, lanes: int) -> Column:
     """A number below ``lanes`` that spreads the frame's rows, exact copies included.
 
@@ -98,9 +105,7 @@ def skew_safe_join(
         return left.join(right, match, how)
 
     left_hash, right_hash = _comparable_hashes(left, right, pairs)
-    hashes = (left if sample_from is None else sample_from).select(left_hash.alias("key_hash"))
-    marks = share_marks(hashes, [column("key_hash")], [column("key_hash")])
-    hot = hot_hashes(mark.key_hash for mark in marks)
+    hot = hot_keys(left if sample_from is None else sample_from, left_hash)
     if not hot:
         return left.join(right, match, how)
 

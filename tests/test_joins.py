@@ -124,6 +124,17 @@ def test_preference_picks_one_of_several_matches(mixed_widths, either_size, wide
     )
 
 
+def test_rows_that_share_one_interval_are_not_compared_with_its_neighbours(spark, no_broadcast):
+    """Each of 100,000 values lies just beside an interval that 100,000 rows share."""
+    numbers = spark.range(300_000)
+    right = numbers.selectExpr(
+        "id", "if(id % 3 = 0, 0, id * 10) AS lo"
+    ).withColumn("hi", F.expr("lo + 3"))
+    left = numbers.selectExpr("if(id % 3 = 0 AND id > 0, 3, id * 10) AS v")
+    found = ops.lookup_range(left, right, "v", ("lo", "hi"))
+    assert_same_rows(found.agg(F.count("*"), F.count_distinct("id")), [(399_999, 300_000)])
+
+
 def test_null_ends_are_open_only_on_request(frame):
     left = frame("v int", (-99,), (5,), (None,))
     right = frame("lo int, hi int, name string", (None, 0, "below"), (0, None, "above"))
