@@ -27,7 +27,9 @@ def update_strategy_load(
     target = warehouse.store("staff", distinct_staff(spark, source_base).withColumns(untouched))
     changes = read_source(spark, source_base, "employee_changes")
     rejects = warehouse.table("staff_rejects", changes.withColumn("reason", F.lit("")).schema)
-    counts = apply_change_log(target, changes, STAFF_LOG, rejects, operation_column="dw_op")
+    counts = apply_change_log(
+        target, changes, STAFF_LOG, rejects, operation_column="dw_op", rejects_mode="overwrite"
+    )
     log.info("applied the change log: %s", counts)
     AuditLog(warehouse).record("staff", metrics=counts)
     return target.read()

@@ -53,6 +53,18 @@ PAYROLL_SCHEMA = (
 PAYROLL_EXPECTATIONS = Expectations(
     PAYROLL_SCHEMA, not_null=["emp_id"], surrogate_key="emp_sk", partition_by=["dept_id"]
 )
+STAGING_COLUMNS = (
+    "emp_sk",
+    "emp_id",
+    "emp_name",
+    "dept_id",
+    "dept_name",
+    "range_dept_id",
+    "range_dept_name",
+    "tax_amt",
+    "net_sal",
+    "bucket",
+)
 GROSS_PAY_BUCKETS = {
     "LOW": "gross_sal < 25000",
     "MID": "gross_sal >= 25000 AND gross_sal < 50000",
@@ -200,10 +212,7 @@ def net_pay_staging(
         ["emp_id", "range_dept_id"],
         sample_from=employees.withColumnRenamed("dept_id", "range_dept_id"),
     )
-    rows = keyed.select(
-        *("emp_sk", "emp_id", "emp_name", "dept_id", "dept_name"),
-        *("range_dept_id", "range_dept_name", "tax_amt", "net_sal", bucket.alias("bucket")),
-    )
+    rows = keyed.withColumn("bucket", bucket).select(*STAGING_COLUMNS)
     target = warehouse.store("net_pay_staging", rows)
     Expectations(surrogate_key="emp_sk").require(spark, target.name)
     return target.read()

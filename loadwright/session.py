@@ -11,11 +11,12 @@ ADAPTIVE_SWITCHES = (
     "spark.sql.adaptive.skewJoin.enabled",
     "spark.sql.adaptive.coalescePartitions.enabled",
 )
-# Settings that can only be made before a session starts. Recording the Python call site of every
-# column takes longer than building it, and loads generate more code than is kept by default.
+# Settings that can only be made before a session starts.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Recording the Python call site of a column takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Batch after batch runs the same queries, whose generated code outgrows the default cache.
     "spark.sql.codegen.cache.maxEntries": "1000",
 }
 

@@ -19,10 +19,11 @@ def apply_change_log(
     log: ChangeLog,
     rejects: Table,
     operation_column: str | None = None,
+    rejects_mode: str = "append",
 ) -> dict[str, int]:
     """Leave the target as if the changes had been applied one by one, using a single merge.
 
-    Changes that do not fit are appended to ``rejects`` with their ``reason``. The code of a row's
+    Changes that do not fit are written to ``rejects`` with their ``reason``. The code of a row's
     last change is stored in ``operation_column``. Returns how many changes were ``inserted``,
     ``updated``, ``deleted`` and ``rejected``.
     """
@@ -34,7 +35,7 @@ def apply_change_log(
         "rejected": F.count_if(~accepted),
     }
     with stage(judge_changes(target.read(), changes, log), **counts) as judged:
-        rejects.append(judged.frame.where(~accepted))
+        rejects.write(judged.frame.where(~accepted), rejects_mode)
         # Each change holds a whole record, so only a key's last accepted one leaves a trace.
         last = latest_per_key(judged.frame.where(accepted), log.keys, [log.position])
         last = last.withColumn("_deletes", log.is_delete).drop("reason")

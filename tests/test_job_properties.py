@@ -9,15 +9,26 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from loadwright.concurrency import side_by_side
 from loadwright.mappings import type_model
 from loadwright.plans import all_jobs, migration, orders, payments, staff
 from loadwright.plans.orders.merges import PlannedStop, StoppingCounter, load_tracked_orders
 from loadwright.sources import read_source
-from loadwright.warehouse import KeyCounter
+from loadwright.warehouse import KeyCounter, Warehouse
 from tests.support import assert_same_rows, physical_plan, read_records, run_sql
 
 JOBS = all_jobs()
 ANY_SOURCE = pytest.mark.parametrize("source", ["ordinary", "awkward", "empty"])
+REPEATABLE_LOADS = (
+    "fact_enriched_load",
+    "mapping_catalog_build",
+    "orders_enriched_load",
+    "payroll_incremental_merge",
+    "payroll_load",
+    "sequence_across_loads",
+    "update_strategy_load",
+    "upsert_running_totals",
+)
 
 
 def stored(warehouse, name):
@@ -116,24 +127,20 @@ def test_type_model_without_training_rows_predicts_nothing(spark, sources):
     assert_same_rows(predictions.select("predicted_type").distinct(), [(None,)])
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "fact_enriched_load",
-        "mapping_catalog_build",
-        "orders_enriched_load",
-        "payroll_incremental_merge",
-        "payroll_load",
-        "sequence_across_loads",
-        "update_strategy_load",
-        "upsert_running_totals",
-    ],
-)
-def test_running_a_load_again_changes_nothing(spark, sources, warehouse, name):
-    def run():
-        return JOBS[name](spark, str(sources["awkward"]), warehouse).drop("load_ts").collect()
+@pytest.fixture(scope="module")
+def reruns(spark, sources):
+    """The rows of each repeatable load after its first and its second run."""
+
+    def run_twice(name):
+        arguments = spark, str(sources["awkward"]), Warehouse.scratch(spark)
+        return [JOBS[name](*arguments).drop("load_ts").collect() for _ in range(2)]
+
+    return dict(zip(REPEATABLE_LOADS, side_by_side(spark, run_twice, REPEATABLE_LOADS)))
+
 
-    assert_same_rows(run(), run())
+@pytest.mark.parametrize("name", REPEATABLE_LOADS)
+def test_running_a_load_again_changes_nothing(reruns, name):
+    assert_same_rows(*reruns[name])
 
 
 def test_payroll_load_appends_with_new_keys_and_audits_each_run(spark, sources, warehouse):
@@ -151,7 +158,8 @@ def test_payroll_load_appends_with_new_keys_and_audits_each_run(spark, sources,
 
 
 def test_update_strategy_load_accounts_for_every_change(spark, sources, warehouse):
-    staff.update_strategy_load(spark, str(sources["awkward"]), warehouse)
+    for _ in range(2):
+        staff.update_strategy_load(spark, str(sources["awkward"]), warehouse)
     counts = json.loads(stored(warehouse, "audit_log").first().metrics_json)
     assert sum(counts.values()) == len(read_records(sources["awkward"], "employee_changes"))
     assert stored(warehouse, "staff_rejects").count() == counts["rejected"]
