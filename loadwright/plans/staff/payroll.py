@@ -161,7 +161,8 @@ def payroll_incremental_merge(
     departments = read_source(spark, source_base, "departments")
     tax_slabs = read_source(spark, source_base, "tax_slabs")
     target = warehouse.table(target_name, PAYROLL_SCHEMA, PAYROLL_EXPECTATIONS.partition_by)
-    key = SurrogateKey("emp_sk", ["emp_id"], KeyCounter(warehouse, f"{target_name}_counter"))
+    counter = KeyCounter(warehouse, f"{target_name}_counter", greatest_key(target, "emp_sk") + 1)
+    key = SurrogateKey("emp_sk", ["emp_id"], counter)
     values = {name: f"s.{name}" for name in target.schema.names if name != key.name}
     rule = MergeRule(["emp_id"], update=values | {"dw_op": F.lit(DD_UPDATE)}, insert=values)
 

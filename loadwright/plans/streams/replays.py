@@ -38,6 +38,8 @@ DAILY_SCHEMA = (
     f"{DELIVERY} bigint"
 )
 STREAMED_PAYMENT_COLUMNS = ["tx_id", "batch_no", "tx_ts", "currency", "amount"]
+# A payment that comes again is an exact copy, so only its own batch's partition is searched for it.
+PAYMENT_IDENTITY = ["batch_no", "tx_id"]
 REQUIRED_ORDER_COLUMNS = ("customer_id", "order_date", "amount")
 
 
@@ -83,7 +85,7 @@ def stream_payment_rates(spark: SparkSession, source_base: str, deliveries: int
     def consumer(stream: DataFrame) -> DataStreamWriter:
         return streaming.append_once(
             stream,
-            ["batch_no", "tx_id"],
+            PAYMENT_IDENTITY,
             target,
             lambda rows: convert_payments(rows, rate_versions),
         )
@@ -104,7 +106,7 @@ def stream_daily_totals(spark: SparkSession, source_base: str, deliveries: int =
     def consumer(stream: DataFrame) -> DataStreamWriter:
         return streaming.count_once(
             stream.select("*", payment_day()),
-            keys=["batch_no", "tx_id"],
+            keys=PAYMENT_IDENTITY,
             group_by=["tx_date", "currency"],
             sums={"n_tx": F.count("*"), "total_amount": F.sum("amount")},
             ledger=ledger,

@@ -24,10 +24,11 @@ class KeyCounter:
     keys, and no key is ever handed out twice.
     """
 
-    def __init__(self, warehouse: Warehouse, name: str):
+    def __init__(self, warehouse: Warehouse, name: str, at_least: int = 1):
+        """Open or create the counter. ``at_least`` moves it past keys that came from elsewhere."""
         self.table = warehouse.table(name, COUNTER_SCHEMA)
-        if self.table.read().isEmpty():
-            self._set(1)
+        if self.table.read().isEmpty() or self.next_value() < at_least:
+            self._set(at_least)
 
     def next_value(self) -> int:
         """The first key that has not been handed out."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadwright.concurrency import side_by_side
 from loadwright.mappings import type_model
-from loadwright.plans import all_jobs, migration, orders, payments, staff
+from loadwright.plans import all_jobs, equivalent_sql, migration, orders, payments, staff
 from loadwright.plans.orders.merges import PlannedStop, StoppingCounter, load_tracked_orders
 from loadwright.sources import read_source
 from loadwright.warehouse import KeyCounter, Warehouse
@@ -157,6 +157,15 @@ def test_payroll_load_appends_with_new_keys_and_audits_each_run(spark, sources,
     assert metrics["bucket_MID"] == sum(25000 <= row.gross_sal < 50000 for row in first)
 
 
+def test_incremental_merges_continue_the_keys_of_a_full_load(spark, sources, warehouse):
+    loaded = staff.payroll_load(spark, str(sources["awkward"]), warehouse).count()
+    merged = staff.payroll_incremental_merge(spark, str(sources["awkward"]), warehouse)
+    _, from_empty = run_sql(equivalent_sql(staff.payroll_incremental_merge), sources["awkward"])
+    # The extract now matches the rows of the full load, so those count as updated.
+    expected = [(*row[:-1], "DD_UPDATE") if row[0] <= loaded else row for row in from_empty]
+    assert_same_rows(merged, expected)
+
+
 def test_update_strategy_load_accounts_for_every_change(spark, sources, warehouse):
     for _ in range(2):
         staff.update_strategy_load(spark, str(sources["awkward"]), warehouse)
