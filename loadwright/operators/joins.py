@@ -1,4 +1,4 @@
-"""Equality joins and point lookups that tolerate hot keys on the left side."""
+"""Equality joins and point lookups that tolerate hot keys."""
 
 from __future__ import annotations
 
@@ -32,23 +32,30 @@ Names = Sequence[str] | Mapping[str, str]
 """Column names, or a mapping where they differ: left to right for keys, old to new for values."""
 
 
+def join_kind(how: str) -> str:
+    """The plain name of a kind of join, given in any of Spark's spellings."""
+    kind = JOIN_KINDS.get(how.lower().replace("_", ""))
+    if kind is None:
+        raise ValueError(
+            f"unknown join kind {how!r}; use one of {sorted(set(JOIN_KINDS.values()))}"
+        )
+    return kind
+
+
 def join_tables(
     left: DataFrame,
     right: DataFrame,
     on: Sequence[str],
     how: str = "inner",
     sample_from: DataFrame | None = None,
+    unique_right: bool = False,
 ) -> DataFrame:
     """Join on same-named keys, which appear once in the result. Null keys match nothing.
 
-    Put the side that may have hot keys on the left. A small right side is broadcast without
-    being asked for; see :func:`skew_safe_join` for that and for ``sample_from``.
+    Put the larger side on the left. A small right side is broadcast without being asked for; see
+    :func:`skew_safe_join` for that, for ``sample_from`` and for ``unique_right``.
     """
-    kind = JOIN_KINDS.get(how.lower().replace("_", ""))
-    if kind is None:
-        raise ValueError(
-            f"unknown join kind {how!r}; use one of {sorted(set(JOIN_KINDS.values()))}"
-        )
+    kind = join_kind(how)
     if not on:
         raise ValueError("a join needs at least one key")
     left_keys, right_keys = require_columns(left, on), require_columns(right, on)
@@ -62,8 +69,14 @@ def join_tables(
     left_values = [field for field in left.schema if field.name not in left_keys]
     right_values = [name for name in right.columns if name not in right_keys]
     one_sided = "left" if kind in ("left", "full") else "inner"
-    joined = skew_safe_join(left.alias("l"), right.alias("r"), pairs, one_sided, sample_from=hint)
-    joined = joined.select(
+    joined = skew_safe_join(
+        left.alias("l"),
+        right.alias("r"),
+        pairs,
+        one_sided,
+        sample_from=hint,
+        unique_right=unique_right,
+    ).select(
         *columns([*left_keys, *(field.name for field in left_values)], "l"),
         *columns(right_values, "r"),
     )
@@ -128,6 +141,7 @@ def lookup_point(
     values: Names | None = None,
     defaults: Mapping[str, Any] | None = None,
     sample_from: DataFrame | None = None,
+    unique_right: bool = False,
 ) -> DataFrame:
     """Add the values of the right rows with equal keys, keeping every left row.
 
@@ -142,7 +156,9 @@ def lookup_point(
     if stray:
         raise ValueError(f"defaults for columns that are not looked up: {stray}")
     entries = right.select(lookup.right_columns())
-    joined = skew_safe_join(left, entries, lookup.pairs(), sample_from=sample_from)
+    joined = skew_safe_join(
+        left, entries, lookup.pairs(), sample_from=sample_from, unique_right=unique_right
+    )
     filled = {name: F.coalesce(column(name), F.lit(value)) for name, value in defaults.items()}
     return joined.drop(*lookup.key_aliases).withColumns(filled)
 

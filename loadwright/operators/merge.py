@@ -23,6 +23,7 @@ from loadwright.operators.skew import skew_safe_join
 
 ACTION = "_action"
 KEEP, INSERT, UPDATE, DELETE = "keep", "insert", "update", "delete"
+_EQUALITY_FINDER = "org.apache.spark.sql.catalyst.planning.ExtractEquiJoinKeys"
 
 
 class AmbiguousMergeError(ValueError):
@@ -39,7 +40,7 @@ class MergeRule:
     keys: Sequence[str] = ()
     """Same-named columns that must be equal."""
     condition: Expression | None = None
-    """A further condition for a match, or the only one. It should contain an equality."""
+    """A further condition for a match, or the only one. Then it must demand an equality."""
     update: Mapping[str, Expression] | None = None
     """New values of a matched row. None takes all that the source has; empty updates nothing."""
     insert: Mapping[str, Expression] | None = None
@@ -79,6 +80,20 @@ def merge_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFra
     return rows.where(column(ACTION) != DELETE).drop(ACTION)
 
 
+def matched_columns(target: DataFrame, source: DataFrame, rule: MergeRule) -> list[str]:
+    """The same-named columns that are equal in every match."""
+    if rule.keys:
+        return list(rule.keys)
+    pairs = _equalities(target.alias("t"), source.alias("s"), rule.condition)
+    equal = {(a.lower(), b.lower()) for a, b in pairs}
+
+    def is_matched(name: str, kind: str) -> bool:
+        plain, widened = f"s.{name}", f"cast(s.{name} as {kind})"
+        return bool(equal & {(f"t.{name}", plain), (f"t.{name}", widened)})
+
+    return [name for name, kind in target.dtypes if is_matched(name.lower(), kind)]
+
+
 def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> None:
     """Raise if several source rows match one target row."""
     if rule.keys:
@@ -146,10 +161,24 @@ def _join(
     unique_left: bool = False,
 ) -> DataFrame:
     pairs = list(zip(columns(rule.keys, aliases[0]), columns(rule.keys, aliases[1])))
+    pairs = pairs or [(F.expr(a), F.expr(b)) for a, b in _equalities(left, right, rule.condition)]
     condition = _test(rule.condition, True)
     return skew_safe_join(left, right, pairs, how, condition, unique_left=unique_left)
 
 
+def _equalities(left: DataFrame, right: DataFrame, condition: Expression) -> list[tuple[str, str]]:
+    """The left and right expressions that a condition requires to be equal, as Spark finds them."""
+    join = left.join(right, expression(condition))._jdf.queryExecution().analyzed()
+    found = getattr(left.sparkSession._jvm, _EQUALITY_FINDER).unapply(join)
+    if found.isEmpty():
+        raise ValueError(
+            f"the merge condition {condition} demands no equality between target and source, "
+            "so every row would have to be compared with every other"
+        )
+    lefts, rights = found.get()._2(), found.get()._3()
+    return [(lefts.apply(i).sql(), rights.apply(i).sql()) for i in range(lefts.size())]
+
+
 def _test(condition: Expression | None, otherwise: bool) -> Column:
     return F.lit(otherwise) if is_blank(condition) else expression(condition)
 

@@ -95,7 +95,8 @@ class _GridJoin:
         self.end = F.coalesce(position(column("_high"), kind), F.lit(FAR))
 
         self.grid = Grid.fitted_to(intervals, self.start, self.end)
-        self.is_small = self.grid.size <= MAX_BROADCAST_CELLS and fits_broadcast(intervals)
+        copies = self.grid.size / max(1, self.grid.interval_count)
+        self.is_small = self.grid.size <= MAX_BROADCAST_CELLS and fits_broadcast(intervals, copies)
         self.pairs = [*lookup.pairs(), (column("_cell"), column("_listed_cell"))]
         if len(self.grid.levels) > 1:
             self.pairs.append((column("_level"), column("_listed_level")))
@@ -117,6 +118,7 @@ class _GridJoin:
             self._holds(column("_low"), column("_high")),
             self._located(sample_from),
             allow_broadcast=self.is_small,
+            unique_right=True,
         )
 
     def best_match(self, left: DataFrame) -> DataFrame:
@@ -158,7 +160,7 @@ class _GridJoin:
         answers = join_tables(rows, hits, ["_extent"]).drop("_extent")
         if pick_one:
             best = latest_per_key(answers, probe, ["_preference"])
-            return join_tables(left, best, probe, "left", sample_from)
+            return join_tables(left, best, probe, "left", sample_from, unique_right=True)
         matched = join_tables(left, answers, probe, "inner", sample_from)
         missed = join_tables(left, hits, probe, "anti", sample_from)
         return matched.unionByName(missed, allowMissingColumns=True)

@@ -6,12 +6,12 @@ Samples only decide how rows are spread over tasks. No result depends on what a
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import BinaryType, DatetimeType, NumericType, StringType
 
 from loadwright.functions.columns import all_of, column
 from loadwright.sizes import fits_broadcast, input_splits, shuffle_partitions
@@ -23,7 +23,7 @@ MIN_SHARE_ROWS = 500
 SAMPLE_ROWS_PER_SHARE = 20
 SAMPLE_SEED = 17
 
-_CHEAP_TO_HASH = (NumericType, DateType, TimestampType, TimestampNTZType)
+_PLAIN_TYPES = (NumericType, DatetimeType, StringType, BinaryType)
 
 
 def use_all_cores(frame: DataFrame) -> DataFrame:
@@ -69,13 +69,13 @@ def hot_keys(frame: DataFrame, key_hash: Column, row_count: int | None = None) -
     return hot_hashes(mark.key_hash for mark in marks)
 
 
-def scatter(frame: DataFrame, lanes: int) -> Column:
+def scatter(frame: DataFrame, lanes: int | Column) -> Column:
     """A number below ``lanes`` that spreads the frame's rows, exact copies included.
 
-    It depends on a row's values and input partition but not on row order, so a task that is run
-    again after an executor is lost sends every row the same way.
+    It depends on a row's plain values and input partition but not on row order, so a task that is
+    run again after an executor is lost sends every row the same way.
     """
-    values = [column(f.name) for f in frame.schema if isinstance(f.dataType, _CHEAP_TO_HASH)]
+    values = [column(f.name) for f in frame.schema if isinstance(f.dataType, _PLAIN_TYPES)]
     return F.pmod(F.hash(F.spark_partition_id(), *values), F.lit(lanes))
 
 
@@ -88,34 +88,63 @@ def skew_safe_join(
     sample_from: DataFrame | None = None,
     allow_broadcast: bool = True,
     unique_left: bool = False,
+    unique_right: bool = False,
 ) -> DataFrame:
     """Inner, left, semi or anti join on ``(left key, right key)`` pairs and a further condition.
 
     A right side that passes the size check is broadcast. Otherwise each hot key of the left side,
-    null included, is split over several tasks, which all get that key's right rows.
-    ``sample_from`` is a cheaper frame with the same spread of keys as ``left``, and
-    ``unique_left`` a promise that no left key repeats, so that none needs to be looked for.
+    null included, is split over as many lanes as it needs, which all get that key's right rows.
+    Hot right keys are split likewise in an inner join, and in a left join without a condition.
+    ``sample_from`` is a cheaper frame with the same spread of keys as ``left``. ``unique_left`` and
+    ``unique_right`` promise that a side has no hot key, so that none needs to be looked for.
     """
+    if not pairs:
+        raise ValueError("a join needs at least one pair of keys")
     match = all_of([a == b for a, b in pairs] + ([] if condition is None else [condition]))
     if not allow_broadcast:
         right = right.hint("merge")
     elif fits_broadcast(right):
         return left.join(F.broadcast(right), match, how)
-    if unique_left or not pairs:
-        return left.join(right, match, how)
 
     left_hash, right_hash = _comparable_hashes(left, right, pairs)
-    hot = hot_keys(left if sample_from is None else sample_from, left_hash)
-    if not hot:
-        return left.join(right, match, how)
-
-    lanes = 2 * max(hot.values())
-    own_lane = F.when(left_hash.isin(*hot), scatter(left, lanes)).otherwise(0)
-    last_lane = F.when(right_hash.isin(*hot), lanes - 1).otherwise(0)
-    left = left.withColumn("_left_lane", own_lane)
-    right = right.withColumn("_right_lane", F.explode(F.sequence(F.lit(0), last_lane)))
-    same_lane = F.col("_left_lane") == F.col("_right_lane")
-    return left.join(right, match & same_lane, how).drop("_left_lane", "_right_lane")
+    # Null keys match nothing, so on the right they are not worth splitting.
+    left_filled, right_filled = (
+        F.when(all_of(key.isNotNull() for key in keys), key_hash)
+        for keys, key_hash in zip(zip(*pairs), (left_hash, right_hash))
+    )
+    splits_right = not unique_right and (how == "inner" or (how == "left" and condition is None))
+    sampled = left if sample_from is None else sample_from
+    hot_left = {} if unique_left else hot_keys(sampled, left_hash)
+    hot_right = hot_keys(right.where(right_filled.isNotNull()), right_hash) if splits_right else {}
+
+    on_left, on_right = {}, {}
+    if hot_left:
+        on_left["_left_lane"] = scatter(left, lanes_of(left_hash, hot_left))
+        on_right["_for_left_lane"] = _every_lane(lanes_of(right_hash, hot_left))
+        match &= F.col("_left_lane") == F.col("_for_left_lane")
+    if hot_right:
+        on_right["_right_lane"] = scatter(right, lanes_of(right_filled, hot_right))
+        on_left["_copies"] = lanes_of(left_filled, hot_right)
+        on_left["_for_right_lane"] = _every_lane(on_left["_copies"])
+        match &= F.col("_right_lane") == F.col("_for_right_lane")
+    joined = left.withColumns(on_left).join(right.withColumns(on_right), match, how)
+    if hot_right:
+        # A row that was copied has a match in some lane, so its other copies are no misses.
+        joined = joined.where("_right_lane IS NOT NULL OR _copies = 1")
+    return joined.drop(*on_left, *on_right)
+
+
+def lanes_of(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """Each key's number of lanes: up to two per share, in powers of two to keep the cases few."""
+    by_lanes = defaultdict(list)
+    for hot_hash, shares in hot.items():
+        by_lanes[1 << shares.bit_length()].append(hot_hash)
+    cases = (F.when(key_hash.isin(hashes), lanes) for lanes, hashes in by_lanes.items())
+    return F.coalesce(*cases, F.lit(1))
+
+
+def _every_lane(lanes: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), lanes - 1))
 
 
 def _comparable_hashes(

@@ -15,6 +15,7 @@ from loadwright.operators import (
     lookup_point,
     lookup_range,
 )
+from loadwright.operators.joins import join_kind
 from loadwright.plans.payments.records import (
     DEFAULT_RATE,
     current_rates,
@@ -28,6 +29,8 @@ def join_full_outer(
     spark: SparkSession, source_base: str, on: Sequence[str] = ("customer_id",), how: str = "full"
 ) -> DataFrame:
     """Match payments and customers, showing for each row on which ``side`` it was found."""
+    if join_kind(how) in ("semi", "anti"):
+        raise ValueError(f"a {how} join has no customer side; use inner, left, right or full")
     payments = read_source(spark, source_base, "payments").select(*on, "tx_id", "amount")
     customers = read_source(spark, source_base, "customer_master").select(*on, "customer_name")
     joined = join_tables(payments, customers.withColumn("known", F.lit(True)), on, how)

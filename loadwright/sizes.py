@@ -11,10 +11,10 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the frame's estimated size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+def fits_broadcast(frame: DataFrame, copies: float = 1) -> bool:
+    """Whether so many copies of the frame are within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = _sql_settings(frame.sparkSession).autoBroadcastJoinThreshold()
-    return int(_optimized_plan(frame).stats().sizeInBytes()) <= limit
+    return int(_optimized_plan(frame).stats().sizeInBytes()) <= limit / max(1, copies)
 
 
 def input_splits(frame: DataFrame) -> float:
