@@ -28,6 +28,7 @@ def rank_rows(
     order_by: Order,
     partition_by: Sequence[str] = (),
     *,
+    break_ties_by: Order = (),
     unique_by: Sequence[str] = (),
     sample_from: DataFrame | None = None,
     row_count: int | None = None,
@@ -38,6 +39,7 @@ def rank_rows(
     only if the order has no ties.
 
     Args:
+        break_ties_by: a further order for row numbers alone. All ranks still share one shuffle.
         unique_by: rank only one of the rows that are equal in these columns, which must include
             the partition and order columns. That is one shuffle less than deduplicating first.
         sample_from: a cheaper frame whose keys are spread alike. For row numbers, give it only
@@ -47,22 +49,24 @@ def rank_rows(
     unknown = sorted(set(ranks.values()) - set(RANK_METHODS))
     if unknown:
         raise ValueError(f"unknown rank methods {unknown}; use {list(RANK_METHODS)}")
-    order = sort_keys(order_by)
-    measures = {name: RANK_METHODS[method]() for name, method in ranks.items()}
+    order, further = sort_keys(order_by), sort_keys(break_ties_by)
+    methods = RANK_METHODS | {"row_number": lambda: windows.row_number([*order, *further])}
+    measures = {name: methods[method]() for name, method in ranks.items()}
     fitted_to = frame if sample_from is None else sample_from
     window = SlicedWindow.fitted_to(fitted_to, partition_by, order, row_count)
     numbers = {name: m for name, m in measures.items() if not m.same_for_ties}
     if not (numbers and window.has_hot_ties and sample_from is None):
         return window.compute(frame, measures, unique_by)
     if unique_by:
-        return rank_rows(latest_per_key(frame, unique_by), ranks, order, partition_by)
+        unique = stage(latest_per_key(frame, unique_by)).frame
+        return rank_rows(unique, ranks, order, partition_by, break_ties_by=further)
 
     # A tie too large for one task is broken by a stored id, which gives it places to be cut.
     untied = stage(add_sparse_key(frame, "_tie")).frame
-    finer = SlicedWindow.fitted_to(untied, partition_by, [*order, "_tie"])
+    finer = SlicedWindow.fitted_to(untied, partition_by, [*order, *further, "_tie"])
     numbered = finer.compute(untied, numbers)
     shared = {name: m for name, m in measures.items() if m.same_for_ties}
-    ranked = window.compute(numbered, shared) if shared else numbered
+    ranked = window.compute(stage(numbered).frame, shared) if shared else numbered
     return ranked.select([column(name) for name in dict.fromkeys([*frame.columns, *ranks])])
 
 

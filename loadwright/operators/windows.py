@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DatetimeType, NumericType
 
 from loadwright.functions.arrays import with_opaque
 from loadwright.functions.columns import all_of, column, columns
@@ -44,9 +44,13 @@ class Measure:
     """Whether rows that tie in the order can be computed apart from each other."""
 
 
-def row_number() -> Measure:
-    """1..N in window order."""
-    return _counting(F.row_number, lambda _: F.count("*"), same_for_ties=False)
+def row_number(finer_order: Sequence[SortKey] = ()) -> Measure:
+    """1..N in window order, or in an order that begins with it and breaks its ties."""
+    plain = _counting(F.row_number, lambda _: F.count("*"), same_for_ties=False)
+    if not finer_order:
+        return plain
+    order = [key.order() for key in finer_order]
+    return replace(plain, within=lambda w: plain.within(w.orderBy(*order)))
 
 
 def rank() -> Measure:
@@ -176,11 +180,15 @@ class SlicedWindow:
             name: measure.combine(F.col(f"_inner_{i}"), F.col(f"_inherited_{i}"))
             for i, (name, measure) in enumerate(measures.items())
         }
-        # The broadcast holds one row per slice, and slices are limited by MAX_SHARES.
+        # There is one row per slice, and slices are limited by MAX_SHARES. That bounds its bytes
+        # only for values of a fixed width; for others, Spark decides by their measured size.
+        carried = inherited.schema.fields[len(groups) + 1 :]
+        if all(isinstance(field.dataType, NumericType | DatetimeType) for field in carried):
+            inherited = F.broadcast(inherited)
         return (
             sliced.withColumn("_lane", self._lane(frame, measures))
             .withColumns(inner)
-            .join(F.broadcast(inherited), own_slice, "left")
+            .join(inherited, own_slice, "left")
             .withColumns(final)
             .drop("_slice", "_lane", *inner, *inherited.columns)
         )

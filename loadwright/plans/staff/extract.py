@@ -108,12 +108,14 @@ def union_by_name(spark: SparkSession, source_base: str) -> DataFrame:
 def rank_within_department(spark: SparkSession, source_base: str) -> DataFrame:
     """Rank staff by salary inside each department, in all three ways of treating ties."""
     raw = read_source(spark, source_base, "employees").select("emp_id", "dept_id", "gross_sal")
-    by_salary = [("gross_sal", "desc")]
-    numbered = operators.add_sequence(
-        raw, "row_no", [*by_salary, "emp_id"], ["dept_id"], unique_by=raw.columns
+    return operators.rank_rows(
+        raw,
+        {"row_no": "row_number", "sal_rank": "rank", "sal_dense_rank": "dense_rank"},
+        order_by=[("gross_sal", "desc")],
+        partition_by=["dept_id"],
+        break_ties_by=["emp_id"],
+        unique_by=raw.columns,
     )
-    ranks = {"sal_rank": "rank", "sal_dense_rank": "dense_rank"}
-    return operators.rank_rows(numbered, ranks, by_salary, ["dept_id"], sample_from=raw)
 
 
 def lookup_range_bounds(spark: SparkSession, source_base: str) -> DataFrame:
