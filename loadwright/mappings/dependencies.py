@@ -12,12 +12,8 @@ from pyspark.sql import functions as F
 from loadwright.functions.arrays import unnest
 from loadwright.mappings.exports import filled_names, well_formed_exports
 from loadwright.operators import join_tables, union_by_name
-from loadwright.operators.graphs import connected_components, shortest_hops
-from loadwright.scratch import Staged, stage
-
-NEVER = 2**31 - 1
-# Readers that no longer wait are dropped whenever the pending tables have shrunk by this factor.
-PRUNING_FACTOR = 4
+from loadwright.operators.graphs import connected_components, longest_paths, shortest_hops
+from loadwright.scratch import stage
 
 
 def table_usage(exports: DataFrame) -> DataFrame:
@@ -44,7 +40,8 @@ def migration_groups(usage: DataFrame) -> DataFrame:
     documents = stage(usage).frame
     anchors = _links(documents, "writes").groupBy("table").agg(F.min("doc_id").alias("anchor"))
     touches = _links(documents.withColumn("uses", F.array_union("reads", "writes")), "uses")
-    edges = join_tables(touches, anchors, ["table"]).selectExpr("doc_id AS a", "anchor AS b")
+    anchored = join_tables(touches, anchors, ["table"], unique_right=True)
+    edges = anchored.selectExpr("doc_id AS a", "anchor AS b")
 
     components = connected_components(edges).withColumnRenamed("node", "doc_id")
     members = documents.join(components, "doc_id", "left").select(
@@ -54,29 +51,20 @@ def migration_groups(usage: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("doc_id").alias("group_id"), F.count("*").alias("group_size")
     )
-    return join_tables(members, groups, ["component"]).drop("component")
+    return join_tables(members, groups, ["component"], unique_right=True).drop("component")
 
 
 def run_waves(usage: DataFrame) -> DataFrame:
     """Give each document the wave in which it can run, after all others that write its sources."""
     documents = stage(usage).frame
-    reads = join_tables(_links(documents, "reads"), _filled_after(documents), ["table"])
-    is_last_writer = F.col("doc_id") == F.col("last_writer")
-    wait = F.when(is_last_writer, F.col("others_done")).otherwise(F.col("all_done"))
-    facts = [
-        documents.select("doc_id", F.lit(0).alias("wait")),
-        reads.select("doc_id", wait.alias("wait")),
-        _predecessor_shares(documents),
-    ]
-    blocked = F.max("wait") == NEVER
-    return (
-        union_by_name(facts, allow_missing=True)
-        .groupBy("doc_id")
-        .agg(
-            F.coalesce(F.sum("share"), F.lit(0)).alias("n_predecessors"),
-            F.when(~blocked, F.max("wait") + 1).alias("wave"),
-            blocked.alias("blocked"),
-        )
+    waves = longest_paths(_waits(documents)).where("node.kind = 'document'")
+    facts = waves.selectExpr("bigint(node.name) AS doc_id", "int(length) AS wave").unionByName(
+        _predecessor_shares(documents), allowMissingColumns=True
+    )
+    return facts.groupBy("doc_id").agg(
+        F.zeroifnull(F.sum("share")).alias("n_predecessors"),
+        F.max("wave").alias("wave"),
+        F.max("wave").isNull().alias("blocked"),
     )
 
 
@@ -88,41 +76,33 @@ def _writer_counts(documents: DataFrame) -> DataFrame:
     return _links(documents, "writes").groupBy("table").agg(F.count("*").alias("writers"))
 
 
-def _filled_after(documents: DataFrame) -> DataFrame:
-    """Per written table, the wave after which all its writers have run, and all but the last.
+def _waits(documents: DataFrame) -> DataFrame:
+    """``(src, dst, length)`` edges, in which the longest path into a document is its wave.
 
-    Each step finds the tables that still have writers to come. Their least and greatest id tell
-    whether a reader waits for anyone but itself, and the tables that waiting documents write are
-    those of the next step. When nothing changes any more, cycles block whatever is left.
+    A table is two nodes. It is ``filled`` by the documents that only write it, and ``updated``
+    after that by those that also read it, so that none of them waits for itself. Two that update
+    the same table wait for each other, which an edge back to ``filled`` expresses.
     """
 
-    def pending(writers: DataFrame, wave: int) -> Staged:
-        ids = F.min("doc_id").alias("least"), F.max("doc_id").alias("greatest")
-        tables = _links(writers, "writes").groupBy("table").agg(*ids, F.lit(wave).alias("wave"))
-        return stage(tables, tables=F.count("*"), shared=F.count_if(is_shared))
-
-    is_shared = F.col("least") != F.col("greatest")
-    steps = [pending(documents, 1)]
-    readers = _links(documents.where(F.size("writes") > 0), "reads", "writes")
-    pruned_at = steps[0].metrics["tables"]
-    while len(steps) < 2 or steps[-1].metrics != steps[-2].metrics:
-        waiting = join_tables(readers, steps[-1].frame, ["table"])
-        waiting = waiting.where(is_shared | (F.col("least") != F.col("doc_id")))
-        if steps[-1].metrics["tables"] * PRUNING_FACTOR < pruned_at:
-            readers = waiting = stage(waiting.select(readers.columns)).frame
-            pruned_at = steps[-1].metrics["tables"]
-        steps.append(pending(waiting, len(steps) + 1))
-
-    reader = documents.sparkSession.read.schema(steps[0].frame.schema)
-    wave = F.when(F.col("wave") == len(steps), NEVER).otherwise(F.col("wave"))
-    return (
-        reader.parquet(*(step.folder.path for step in steps))
-        .groupBy("table")
-        .agg(
-            F.max(wave).alias("all_done"),
-            F.max(F.when(is_shared, wave).otherwise(0)).alias("others_done"),
-            F.max_by("least", "wave").alias("last_writer"),
-        )
+    def node(kind: str, name: str) -> str:
+        return f"named_struct('kind', '{kind}', 'name', string({name}))"
+
+    def edges(rows: DataFrame, src: str, dst: str, length: int) -> DataFrame:
+        return rows.selectExpr(f"{src} AS src", f"{dst} AS dst", f"{length} AS length")
+
+    document, start = node("document", "doc_id"), node("start", "doc_id")
+    filled, updated = node("filled", "table"), node("updated", "table")
+    reads, writes = _links(documents, "reads", "writes"), _links(documents, "writes", "reads")
+    updaters = F.expr("count_if(array_contains(reads, table)) AS updaters")
+    tables = writes.groupBy("table").agg(updaters)
+    return union_by_name(
+        [
+            edges(documents, start, document, 1),
+            edges(reads, f"if(array_contains(writes, table), {filled}, {updated})", document, 1),
+            edges(writes, document, f"if(array_contains(reads, table), {updated}, {filled})", 0),
+            edges(tables, filled, updated, 0),
+            edges(tables.where("updaters > 1"), updated, filled, 0),
+        ]
     )
 
 
@@ -134,7 +114,8 @@ def _predecessor_shares(documents: DataFrame) -> DataFrame:
     so far, so it is computed once per distinct list. Busy tables come first, where few distinct
     lists exist, and so their writers are visited a few times instead of once per reader.
     """
-    written = join_tables(_links(documents, "reads"), _writer_counts(documents), ["table"])
+    reads = _links(documents, "reads")
+    written = join_tables(reads, _writer_counts(documents), ["table"], unique_right=True)
     busiest_first = F.sort_array(F.collect_list(F.struct("writers", "table")), asc=False)
     ordered = written.groupBy("doc_id").agg(busiest_first.alias("sources"))
     steps = unnest(ordered, "sources", "source", "place").select(
@@ -153,6 +134,6 @@ def _predecessor_shares(documents: DataFrame) -> DataFrame:
         .groupBy("table", "earlier")
         .agg(F.count("*").alias("share"))
     )
-    added = join_tables(further, new_writers, ["table", "earlier"]).select("doc_id", "share")
+    added = join_tables(further, new_writers, ["table", "earlier"], unique_right=True)
     itself = documents.where(F.arrays_overlap("reads", "writes")).select("doc_id", F.lit(-1))
-    return first.union(added).union(itself)
+    return first.union(added.select("doc_id", "share")).union(itself)

@@ -20,6 +20,8 @@ from loadwright.scratch import Staged, stage
 # A step may try this many candidate paths per known one, and always the spare number.
 CANDIDATES_PER_PATH = 4
 SPARE_CANDIDATES = 20_000_000
+# Lengths double for ever along a cycle. They are held below this, which no real path reaches.
+ENDLESS = 2**61
 
 
 def shortest_hops(edges: DataFrame) -> DataFrame:
@@ -66,6 +68,46 @@ def _affordable_stride(heads: DataFrame, tails: DataFrame, depth: int, budget: i
     return depth
 
 
+def longest_paths(edges: DataFrame) -> DataFrame:
+    """``(node, length)``: the longest path over ``(src, dst, length)`` edges into each ``dst``.
+
+    Lengths must not be negative. The result is null for a node on a cycle or downstream of one.
+
+    An edge stands for "``dst`` is at least ``floor``, and at least ``length`` beyond ``src``". In
+    each step, an edge whose source is known turns into a plain floor, and one whose source waits
+    for a single node is moved on to that node. Chains therefore halve with every step.
+    """
+
+    def staged(bounds: DataFrame) -> Staged:
+        tightest = bounds.groupBy("dst", "src").agg(F.max("length"), F.max("floor"))
+        return stage(tightest.toDF("dst", "src", "length", "floor"), waiting=F.count("src"))
+
+    known, before = staged(edges.selectExpr("dst", "src", "bigint(length)", "0L AS floor")), None
+    while known.metrics["waiting"] not in (0, before):
+        with known:
+            before, known = known.metrics["waiting"], staged(_shortcut(known.frame))
+    length = F.when(F.count("src") == 0, F.max("floor")).alias("length")
+    return known.frame.groupBy(F.col("dst").alias("node")).agg(length)
+
+
+def _shortcut(bounds: DataFrame) -> DataFrame:
+    """Put the bounds of each source that waits for one node at most in the place of that source."""
+    sources = bounds.groupBy("dst").agg(
+        F.expr("min(src) <=> max(src) AS is_simple"),
+        F.min("src").alias("via"),
+        F.max("length").alias("via_length"),
+        F.max("floor").alias("via_floor"),
+    )
+    origins = {"is_simple": True, "via_floor": 0}
+    joined = lookup_point(bounds, sources, {"src": "dst"}, defaults=origins, unique_right=True)
+    return joined.selectExpr(
+        "dst",
+        "if(is_simple, via, src) AS src",
+        f"if(is_simple, (length + via_length) % {ENDLESS}, length) AS length",
+        f"greatest(floor, (length + via_floor) % {ENDLESS}) AS floor",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for the nodes of undirected ``(a, b)`` edges between different nodes.
 
@@ -91,7 +133,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     # Later steps have fewer nodes, so resolving from the last one joins each table once.
     resolved = merges.pop()
     for earlier in reversed(merges):
-        joined = lookup_point(earlier, resolved, {"component": "node"}, {"component": "final"})
+        joined = lookup_point(
+            earlier, resolved, {"component": "node"}, {"component": "final"}, unique_right=True
+        )
         resolved = joined.select("node", F.coalesce("final", "component").alias("component"))
     return resolved
 
@@ -106,8 +150,7 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     """The edges that remain between different nodes after merging."""
     renamed = edges
     for end in "ab":
-        renamed = lookup_point(
-            renamed, merged, {end: "node"}, {"component": f"new_{end}"}, sample_from=edges
-        )
+        keys, values = {end: "node"}, {"component": f"new_{end}"}
+        renamed = lookup_point(renamed, merged, keys, values, sample_from=edges, unique_right=True)
     ends = F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")
     return renamed.where("new_a <> new_b").select(*ends).distinct()

@@ -9,10 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadwright.mappings.dependencies import migration_groups, run_waves
+from loadwright.mappings.lineage import trace_fields
+from loadwright.operators import graphs
 from loadwright.operators.graphs import connected_components, shortest_hops
+from loadwright.scratch import stage
 from tests.brute_force.mappings import distances
 from tests.support import assert_same_rows
 
+USAGE = "doc_id long, reads array<string>, writes array<string>"
 RNG = random.Random(2)
 GRAPHS = {
     "chain": [(i, i + 1) for i in range(70)],
@@ -56,3 +60,39 @@ def test_busy_tables_do_not_pair_their_readers_with_their_writers(spark):
     waves = run_waves(usage).groupBy("n_predecessors", "wave", "blocked").count()
     assert_same_rows(waves, [(0, 1, False, n), (n, 2, False, n)])
     assert_same_rows(migration_groups(usage).drop("doc_id").distinct(), [(0, 2 * n)])
+
+
+def test_a_long_chain_of_mappings_takes_few_steps(frame, monkeypatch):
+    steps = []
+    monkeypatch.setattr(graphs, "stage", lambda *a, **k: steps.append(1) or stage(*a, **k))
+    chain = [(i, [f"t{i - 1}", f"t{i}", "t0", "calendar"], [f"t{i}"]) for i in range(2, 202)]
+    ring = [(1000 + i, [f"r{i}"], [f"r{(i + 1) % 7}"]) for i in range(7)]
+    waves = run_waves(frame(USAGE, *chain, *ring, (2000, ["t201", "r3"], [])))
+    expected = [(i, i - 1) for i in range(2, 202)] + [(i, None) for i in (*range(1000, 1007), 2000)]
+    assert_same_rows(waves.select("doc_id", "wave"), expected)
+    assert len(steps) < 20
+
+
+@pytest.mark.parametrize("backward_share", [0, 0.08])
+def test_waves_equal_peeling_one_at_a_time(frame, backward_share):
+    rng = random.Random(3)
+
+    def sources(i):
+        limit = 60 if rng.random() < backward_share else i // 2 + (rng.random() < 0.3)
+        return sorted({str(rng.randint(-9, limit - 1)) for _ in range(rng.randrange(4))})
+
+    usage = [(i, sources(i), [str(i // 2)]) for i in range(120)]
+    before = {i: {j for j, _, w in usage if j != i and w[0] in reads} for i, reads, _ in usage}
+    waves = {}
+    for wave in range(1, len(usage)):
+        waves |= {i: wave for i in before.keys() - waves.keys() if before[i] <= waves.keys()}
+    expected = [(i, len(before[i]), waves.get(i), i not in waves) for i in before]
+    assert_same_rows(run_waves(frame(USAGE, *usage)), expected)
+
+
+def test_lineage_follows_a_chain_of_any_length_back_to_its_start(frame):
+    link = '<CONNECTOR FROMINSTANCE="n{}" FROMFIELD="f" TOINSTANCE="N{}" TOFIELD="F"/>'
+    ring = "".join(link.format(i, (i + 1) % 1024) for i in range(1024))
+    export = f'<M><SOURCE NAME="n0"/><TARGET NAME="n0"/><TARGET NAME="n700"/><TARGET/>{ring}</M>'
+    paths = trace_fields(frame("doc_id long, xml_text string", (1, export)))
+    assert_same_rows(paths, [(1, "n0", "f", "n700", "f", 700), (1, "n0", "f", "n0", "f", 1024)])
