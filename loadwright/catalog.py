@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +13,9 @@ from loadwright.functions.columns import columns
 
 COLUMN_ORDER_PROPERTY = "loadwright.columns"
 CONSTRAINT_PROPERTY_PREFIX = "loadwright.constraint."
+KEY_RANGES_PROPERTY = "loadwright.key_ranges"
+# The partition column that a table with key ranges derives. It is not among the declared ones.
+KEY_RANGE = "key_range"
 
 
 @dataclass(frozen=True)
@@ -22,6 +27,9 @@ class TableDefinition:
     """In declared order. Spark itself moves partition columns to the end."""
     partition_by: list[str]
     constraints: dict[str, str]
+    key_ranges: dict[str, Any] | None
+    is_own: bool
+    """Whether this library created the table and lays out its folder."""
 
 
 def describe_table(spark: SparkSession, name: str) -> TableDefinition:
@@ -30,10 +38,18 @@ def describe_table(spark: SparkSession, name: str) -> TableDefinition:
     properties = facts.get("table_properties", {})
     stored_order = [entry["name"] for entry in facts["columns"]]
     declared_order = json.loads(properties.get(COLUMN_ORDER_PROPERTY, "[]"))
+    key_ranges = json.loads(properties.get(KEY_RANGES_PROPERTY, "null"))
+    in_snapshot = re.search(r"/v[0-9]{8}$", facts.get("location", ""))
+
+    def declared(names: list[str]) -> list[str]:
+        return [name for name in dict.fromkeys(names) if not (key_ranges and name == KEY_RANGE)]
+
     return TableDefinition(
         location=facts.get("location"),
-        column_names=list(dict.fromkeys([*declared_order, *stored_order])),
-        partition_by=facts.get("partition_columns", []),
+        column_names=declared([*declared_order, *stored_order]),
+        partition_by=declared(facts.get("partition_columns", [])),
+        key_ranges=key_ranges,
+        is_own=bool(declared_order and in_snapshot),
         constraints={
             key.removeprefix(CONSTRAINT_PROPERTY_PREFIX): condition
             for key, condition in properties.items()

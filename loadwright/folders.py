@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Folder:
     """A folder reached through the session's Hadoop configuration."""
@@ -52,6 +56,13 @@ class Folder:
         with closing(self._files.open(self._to_path(self._location, name))) as stream:
             return stream.readAllBytes().decode()
 
+    def move(self, source: str, destination: str) -> None:
+        """Rename an entry within this folder; both paths are relative to it."""
+        old, new = (self._to_path(self._location, name) for name in (source, destination))
+        self._files.mkdirs(new.getParent())
+        if not self._files.rename(old, new):
+            raise OSError(f"cannot move {source} to {destination} in {self.path}")
+
     def _matches(self, pattern: str):
         literal = "".join(f"\\{c}" if c in "\\*?[]{}" else c for c in self.path)
         return self._files.globStatus(self._to_path(f"{literal}/{pattern}")) or []
@@ -66,17 +77,21 @@ class OwnFolder(Folder):
             raise FileExistsError(f"{self.path} exists already")
         self.create()
 
-    def move(self, source: str, destination: str) -> None:
-        """Rename an entry within this folder; both paths are relative to it."""
-        old, new = (self._to_path(self._location, name) for name in (source, destination))
-        self._files.mkdirs(new.getParent())
-        if not self._files.rename(old, new):
-            raise OSError(f"cannot move {source} to {destination} in {self.path}")
-
     def remove_on_exit(self) -> None:
         """Have the folder deleted when the Spark application ends in an orderly way."""
         self._files.deleteOnExit(self._location)
 
+    def keep_on_exit(self) -> None:
+        """Take back :meth:`remove_on_exit`."""
+        self._files.cancelDeleteOnExit(self._location)
+
+    def discard(self) -> None:
+        """Remove the folder if possible; tidying up must not make finished work count as failed."""
+        try:
+            self.remove()
+        except (OSError, Py4JJavaError):
+            log.warning("could not remove %s", self.path)
+
     def remove(self) -> None:
         """Delete the folder with everything written into it."""
         self._files.delete(self._location, True)

@@ -8,9 +8,7 @@ the tests run it in DuckDB and compare.
 
 from __future__ import annotations
 
-import inspect
 from collections.abc import Callable
-from pathlib import Path
 
 from pyspark.sql import DataFrame
 
@@ -24,9 +22,3 @@ SUBJECTS = (staff, orders, payments, customers, checks, streams, migration)
 def all_jobs() -> dict[str, Job]:
     """Every job by name."""
     return {name: getattr(subject, name) for subject in SUBJECTS for name in subject.__all__}
-
-
-def equivalent_sql(job: Job) -> str | None:
-    """The DuckDB query that states the job's result, apart from load times, if there is one."""
-    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
-    return path.read_text(encoding="utf-8") if path.exists() else None

@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.frames import literal_frame
-from loadwright.warehouse import LoadSettings, Warehouse, run_load
+from loadwright.warehouse import LoadSettings, Warehouse, check_load, run_load
 
 REPORT_SCHEMA = (
     "source_name string, rows_read bigint, rows_rejected bigint, rows_repeated bigint, "
@@ -43,7 +43,10 @@ def configured_load_run(
     warehouse: Warehouse | None = None,
     loads: Sequence[Mapping[str, Any]] = NIGHTLY_LOADS,
 ) -> DataFrame:
-    """Run several configured loads and report how many rows each read, set aside and stored."""
+    """Run several configured loads and report how many rows each read, set aside and stored.
+
+    All settings are checked before the first load writes anything.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
     shared = {
         "source_base": source_base,
@@ -54,5 +57,7 @@ def configured_load_run(
         LoadSettings.from_mapping({**shared, "target_table": load["source_name"], **load})
         for load in loads
     ]
+    for load in settings:
+        check_load(spark, load)
     reports = [(load.source_name, *astuple(run_load(spark, load))) for load in settings]
     return literal_frame(spark, reports, REPORT_SCHEMA)

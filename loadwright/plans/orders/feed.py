@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.operators import add_sequence, aggregate, conform
+from loadwright.operators import MergeRule, add_sequence, aggregate, conform, latest_per_key
 from loadwright.operators.projection import Fields
+from loadwright.scratch import stage
 from loadwright.sources import read_source
-from loadwright.warehouse import Warehouse
+from loadwright.warehouse import Warehouse, merge_into, open_table
 from loadwright.warehouse.batches import batch_numbers
 
 PARTNER_FIELDS = (
@@ -19,6 +20,16 @@ PARTNER_FIELDS = (
     ("batch_no", "bigint"),
     ("discount", "decimal(5,2)"),
 )
+# The feed's columns, each with its name in a partner's table.
+PARTNER_COLUMNS = {
+    "order_id": "order_no",
+    "customer_id": "buyer_id",
+    "order_date": "ordered_on",
+    "amount": "amount",
+    "status": "state",
+    "note": "note",
+    "batch_no": "batch_no",
+}
 
 
 def write_overwrite_append(
@@ -63,4 +74,34 @@ def sequence_from_start(
     raw = read_source(spark, source_base, "order_feed").select("order_id", "batch_no", "order_date")
     order = ["order_date", "order_id", "batch_no"]
     overall = add_sequence(raw, "order_sk", order, start=start, unique_by=order)
-    return add_sequence(overall, "batch_sk", order[:2], ["batch_no"], start=start, sample_from=raw)
+    # The second window reads its input several times, which must not repeat the first.
+    staged = stage(overall, row_count=F.count("*"))
+    return add_sequence(staged.frame, "batch_sk", order[:2], ["batch_no"], start, **staged.metrics)
+
+
+def reload_existing_table(spark: SparkSession, source_base: str, table_name: str) -> DataFrame:
+    """Rebuild an orders table that is defined elsewhere, noting how each order came into it.
+
+    The first batch overwrites it, the second one's new orders are appended by position, and the
+    latest version of each order in the batches after the first is merged. The table has the
+    :data:`PARTNER_COLUMNS`, in that order, and keeps its own types and layout.
+    """
+    target = open_table(spark, table_name)
+    feed = read_source(spark, source_base, "order_feed")
+    first, second = [*batch_numbers(feed, "batch_no"), None, None][:2]
+    batch = F.col("batch_no")
+
+    def noted(orders: DataFrame, note: str) -> DataFrame:
+        return orders.withColumn("note", F.lit(note)).select(*PARTNER_COLUMNS)
+
+    opening = noted(feed.where(batch == first).distinct(), "overwritten")
+    target.overwrite(opening.withColumnsRenamed(PARTNER_COLUMNS))
+
+    stored = target.read().selectExpr("order_no AS order_id")
+    unseen = feed.where(batch == second).distinct().join(stored, "order_id", "anti")
+    target.append_by_position(noted(unseen, "appended"))
+
+    latest = noted(latest_per_key(feed.where(batch > first), ["order_id"], ["batch_no"]), "merged")
+    rule = MergeRule(["order_no"], preserve=["note"])
+    merge_into(target, latest.withColumnsRenamed(PARTNER_COLUMNS), rule, unique_source=True)
+    return spark.table(table_name)

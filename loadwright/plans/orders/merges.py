@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import suppress
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,13 @@ from loadwright.warehouse import (
     AuditLog,
     BatchLoader,
     KeyCounter,
+    KeyRanges,
     SurrogateKey,
     Table,
     Warehouse,
     merge_into,
 )
-from loadwright.warehouse.batches import batch_numbers
+from loadwright.warehouse.keys import greatest_key
 
 ENRICHED_SCHEMA = (
     "order_sk bigint, order_id bigint, customer_id bigint, order_date date, "
@@ -34,6 +35,8 @@ TRACKED_SCHEMA = (
     "order_sk bigint, order_id bigint, first_batch int, last_batch int, times_merged bigint, "
     "customer_id bigint, amount decimal(14,2), status string"
 )
+TRACKED_COUNTER = "orders_tracked_counter"
+ORDER_RANGES = KeyRanges("order_id")
 
 
 def orders_enriched_load(
@@ -43,17 +46,20 @@ def orders_enriched_load(
     warehouse = warehouse or Warehouse.scratch(spark)
     customers = read_source(spark, source_base, "customer_master")
     names = customers.select("customer_id", "customer_name")
-    target = warehouse.table("orders_enriched", ENRICHED_SCHEMA)
-    key = SurrogateKey("order_sk", ["order_id"])
+    target = warehouse.table("orders_enriched", ENRICHED_SCHEMA, key_ranges=ORDER_RANGES)
+    key = SurrogateKey("order_sk", ["order_id"], greatest=greatest_key(target, "order_sk"))
 
     def prepare(feed: DataFrame) -> DataFrame:
         return join_tables(feed.drop("status").distinct(), names, ["customer_id"], sample_from=feed)
 
     def merge(rows: DataFrame) -> dict[str, int]:
+        nonlocal key
         rule = MergeRule(["order_id"])
-        return merge_into(target, rows, rule, key, unique_source=True, sample_from=rows)
+        counts = merge_into(target, rows, rule, key, unique_source=True, sample_from=rows)
+        key = replace(key, greatest=key.greatest + counts["inserted"])
+        return counts
 
-    loader = BatchLoader(AuditLog(warehouse), "orders_enriched")
+    loader = BatchLoader(AuditLog(warehouse), "orders_enriched", target)
     loader.load_all(read_source(spark, source_base, "order_feed"), "batch_no", merge, prepare)
     Expectations(not_null=["order_id"], surrogate_key="order_sk").require(spark, target.name)
     return target.read()
@@ -64,7 +70,9 @@ def upsert_partition_moves(
 ) -> DataFrame:
     """Keep orders partitioned by month, moving those whose date is corrected and counting moves."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = warehouse.table("orders_by_month", MONTHLY_SCHEMA, ["order_month"])
+    target = warehouse.table(
+        "orders_by_month", MONTHLY_SCHEMA, ["order_month"], key_ranges=ORDER_RANGES
+    )
     values = {name: f"s.{name}" for name in ("order_month", "order_date", "amount", "status")}
     rule = MergeRule(
         ["order_id"],
@@ -77,7 +85,7 @@ def upsert_partition_moves(
         return orders.withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
 
     merge = partial(merge_into, target, rule=rule, unique_source=True)
-    loader = BatchLoader(AuditLog(warehouse), "orders_by_month")
+    loader = BatchLoader(AuditLog(warehouse), "orders_by_month", target)
     loader.load_all(read_source(spark, source_base, "order_feed"), "batch_no", merge, prepare)
     Expectations(unique=["order_id"], partition_by=["order_month"]).require(spark, target.name)
     return target.read()
@@ -88,7 +96,7 @@ def load_tracked_orders(feed: DataFrame, warehouse: Warehouse, counter: KeyCount
 
     All progress is in the warehouse, so calling this again resumes a load that was stopped.
     """
-    target = warehouse.table("orders_tracked", TRACKED_SCHEMA)
+    target = warehouse.table("orders_tracked", TRACKED_SCHEMA, key_ranges=ORDER_RANGES)
     key = SurrogateKey("order_sk", ["order_id"], counter)
     values = {name: f"s.{name}" for name in ("customer_id", "amount", "status")}
     values["last_batch"] = "s.batch_no"
@@ -99,35 +107,15 @@ def load_tracked_orders(feed: DataFrame, warehouse: Warehouse, counter: KeyCount
         update_when="s.batch_no > t.last_batch",
     )
     merge = partial(merge_into, target, rule=rule, key=key, unique_source=True)
-    loader = BatchLoader(AuditLog(warehouse), "orders_tracked")
+    loader = BatchLoader(AuditLog(warehouse), "orders_tracked", target)
     loader.load_all(feed.drop("order_date"), "batch_no", merge, lambda rows: rows.distinct())
     return target
 
 
-class PlannedStop(RuntimeError):
-    """Ends a run at the point chosen for a restart drill."""
-
-
-class StoppingCounter(KeyCounter):
-    """Stops the run at the worst moment: keys are spent, but no row has them yet."""
-
-    def reserve(self, count: int) -> range:
-        raise PlannedStop(f"stopped after reserving {super().reserve(count)}")
-
-
-def load_restart_after_stop(
+def tracked_orders_load(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Restart drill: stop the order load in its last batch, then let a new run finish it."""
+    """Merge new order batches under stable keys, resuming wherever an earlier run stopped."""
     warehouse = warehouse or Warehouse.scratch(spark)
     feed = read_source(spark, source_base, "order_feed")
-    last_batch = max(batch_numbers(feed, "batch_no"), default=0)
-    counter = "orders_tracked_counter"
-
-    earlier = feed.where(F.col("batch_no") < last_batch)
-    load_tracked_orders(earlier, warehouse, KeyCounter(warehouse, counter))
-    with suppress(PlannedStop):
-        load_tracked_orders(feed, warehouse, StoppingCounter(warehouse, counter))
-
-    reopened = Warehouse(spark, warehouse.database, warehouse.folder.path)
-    return load_tracked_orders(feed, reopened, KeyCounter(reopened, counter)).read()
+    return load_tracked_orders(feed, warehouse, KeyCounter(warehouse, TRACKED_COUNTER)).read()

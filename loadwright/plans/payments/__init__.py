@@ -32,6 +32,7 @@ from loadwright.plans.payments.reports import (
     profile_stages,
     top_payments,
 )
+from loadwright.plans.payments.star import payment_star_load
 
 __all__ = [
     "aggregate_global",
@@ -48,6 +49,7 @@ __all__ = [
     "lookup_range_large",
     "payment_rate_history_load",
     "payment_rate_load",
+    "payment_star_load",
     "profile_stages",
     "rank_global",
     "route_overlapping_groups",

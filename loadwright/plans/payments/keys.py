@@ -9,7 +9,7 @@ from loadwright.operators import add_sequence, add_sparse_key, rank_rows
 from loadwright.plans.payments.records import distinct_payments
 from loadwright.quality import Expectations
 from loadwright.sources import read_source
-from loadwright.warehouse import AuditLog, BatchLoader, KeyCounter, Warehouse
+from loadwright.warehouse import AuditLog, BatchLoader, KeyCounter, Warehouse, partition_label
 
 KEYED_SCHEMA = "tx_sk bigint, tx_id bigint, batch_no int, block_start bigint, block_end bigint"
 
@@ -53,18 +53,20 @@ def sequence_across_loads(
     counter = KeyCounter(warehouse, "payment_keys_counter")
 
     def append_batch(batch: DataFrame) -> dict[str, int]:
-        block = counter.reserve(batch.count())
+        size, batch_no = batch.agg(F.count("*"), F.max("batch_no")).first()
+        block = counter.reserve(size)
         keyed = add_sequence(batch, "tx_sk", ["tx_id"], start=block.start, row_count=len(block))
         ends = {"block_start": F.lit(block[0]), "block_end": F.lit(block[-1])}
         # Each batch is a partition, so a batch that is repeated after a crash is not doubled.
-        target.replace_partitions(keyed.withColumns(ends))
+        target.replace_partitions(keyed.withColumns(ends), [partition_label(batch_no)])
         return {"inserted": len(block)}
 
-    BatchLoader(AuditLog(warehouse), "payment_keys").load_all(
+    BatchLoader(AuditLog(warehouse), "payment_keys", target).load_all(
         read_source(spark, source_base, "payments"),
         "batch_no",
         append_batch,
         prepare=lambda payments: distinct_payments(payments, "batch_no"),
+        any_order=True,
     )
     Expectations(surrogate_key="tx_sk").require(spark, target.name)
     return target.read()

@@ -12,6 +12,7 @@ from loadwright.functions.ordering import Order, sort_keys
 from loadwright.operators import MergeRule, aggregate, export_sorted, lookup_point, lookup_range
 from loadwright.operators.routing import Rules
 from loadwright.plans.payments.records import (
+    CUSTOMER_RANGES,
     DEFAULT_RATE,
     current_rates,
     distinct_payments,
@@ -40,7 +41,7 @@ RATED_SCHEMA = (
 )
 TOTALS_SCHEMA = (
     "customer_id bigint, currency string, n_tx bigint, total_amount decimal(24,2), "
-    "first_batch int, last_batch int"
+    "first_batch int, last_batch int, recent array<int>"
 )
 # The second rule for large payments overrides the first.
 ATTENTION_ROUTES = (
@@ -85,7 +86,7 @@ def payment_rate_load(
 def payment_rate_history_load(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Append each payment with every rate version that was in force on its day."""
+    """Append each payment, by position, with every rate version that was in force on its day."""
     warehouse = warehouse or Warehouse.scratch(spark)
     payments = read_source(spark, source_base, "payments")
     rows = lookup_range(
@@ -96,7 +97,9 @@ def payment_rate_history_load(
         on={"currency": "ccy"},
         values=["rate_id", "rate"],
     )
-    return warehouse.store("payments_dated_rates", rows, "append").read()
+    target = warehouse.table("payments_dated_rates", rows.schema)
+    target.append_by_position(rows)
+    return target.read()
 
 
 def write_partitioned(
@@ -122,24 +125,33 @@ def write_partitioned(
 def upsert_running_totals(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
-    """Add each new batch to the stored totals per customer and currency, never twice."""
+    """Add each new batch to the stored totals per customer and currency, never twice.
+
+    Batches may come in any order. A row lists the batches added to it that were not yet audited
+    when the run began, so one that is repeated after a crash is recognised whatever came between.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = warehouse.table("customer_totals", TOTALS_SCHEMA)
+    target = warehouse.table("customer_totals", TOTALS_SCHEMA, key_ranges=CUSTOMER_RANGES)
+    loader = BatchLoader(AuditLog(warehouse), "customer_totals", target)
+    audited = F.expr(f"array({', '.join(map(str, loader.finished_numbers()))})")
     keys = ["customer_id", "currency"]
     rule = MergeRule(
         keys,
         update={
             "n_tx": "t.n_tx + s.n_tx",
             "total_amount": "t.total_amount + s.total_amount",
-            "last_batch": "s.batch_no",
+            "first_batch": "least(t.first_batch, s.batch_no)",
+            "last_batch": "greatest(t.last_batch, s.batch_no)",
+            "recent": F.array_append(F.array_except("t.recent", audited), F.col("s.batch_no")),
         },
         insert={
             "n_tx": "s.n_tx",
             "total_amount": "s.total_amount",
             "first_batch": "s.batch_no",
             "last_batch": "s.batch_no",
+            "recent": "array(s.batch_no)",
         },
-        update_when="s.batch_no > t.last_batch",
+        update_when="NOT array_contains(t.recent, s.batch_no)",
     )
 
     def prepare(payments: DataFrame) -> DataFrame:
@@ -148,9 +160,9 @@ def upsert_running_totals(
         return aggregate(counted, ["batch_no", *keys], sums)
 
     merge = partial(merge_into, target, rule=rule, unique_source=True)
-    loader = BatchLoader(AuditLog(warehouse), "customer_totals")
-    loader.load_all(read_source(spark, source_base, "payments"), "batch_no", merge, prepare)
-    return target.read()
+    payments = read_source(spark, source_base, "payments")
+    loader.load_all(payments, "batch_no", merge, prepare, any_order=True)
+    return target.read().drop("recent")
 
 
 def route_overlapping_groups(

@@ -37,7 +37,9 @@ from loadwright.warehouse import (
     AuditLog,
     BatchLoader,
     KeyCounter,
+    KeyRanges,
     SurrogateKey,
+    Table,
     Warehouse,
     merge_into,
 )
@@ -110,12 +112,24 @@ def payroll_rows(
     )
 
 
+def payroll_target(warehouse: Warehouse, name: str, key_range_width: int | None) -> Table:
+    """Open the payroll target, creating it partitioned by department if it is absent.
+
+    A merge reads its ``emp_id`` column to find the departments that it has to rewrite. With a
+    width, departments are divided into ranges of ``emp_id``, and it reads only those of its batch.
+    """
+    ranges = KeyRanges("emp_id", key_range_width) if key_range_width else None
+    partition_by = PAYROLL_EXPECTATIONS.partition_by
+    return warehouse.table(name, PAYROLL_SCHEMA, partition_by, key_ranges=ranges)
+
+
 def payroll_load(
     spark: SparkSession,
     source_base: str,
     warehouse: Warehouse | None = None,
     target_name: str = "emp_payroll",
     write_mode: str = "overwrite",
+    key_range_width: int | None = None,
 ) -> DataFrame:
     """Load the payroll target from the raw staff extract, then validate and audit it.
 
@@ -125,19 +139,23 @@ def payroll_load(
     names = ("employees", "departments", "tax_slabs")
     sources = {name: read_source(spark, source_base, name) for name in names}
     employees, departments, tax_slabs = sources.values()
-    target = warehouse.table(target_name, PAYROLL_SCHEMA, PAYROLL_EXPECTATIONS.partition_by)
+    target = payroll_target(warehouse, target_name, key_range_width)
 
-    start = 1 + (greatest_key(target, "emp_sk") if write_mode == "append" else 0)
+    n_kept, last_key = 0, 0
+    if write_mode == "append":
+        n_kept, last_key = target.read().agg(F.count("*"), F.zeroifnull(F.max("emp_sk"))).first()
     staff = active_staff(employees.drop("tax_rate"))
-    keyed = add_sequence(staff, "emp_sk", ["emp_id"], start=start, unique_by=staff.columns)
+    keyed = add_sequence(staff, "emp_sk", ["emp_id"], start=last_key + 1, unique_by=staff.columns)
     rows = conform(payroll_rows(keyed, departments, tax_slabs, employees), PAYROLL_SCHEMA)
     buckets = {f"bucket_{n}": F.count_if(F.expr(test)) for n, test in GROSS_PAY_BUCKETS.items()}
-    counts = dict(target.write(rows, write_mode, **buckets))
+    counts = dict(target.write(rows, write_mode, written=F.count("*"), **buckets))
+    stored = (target_name, n_kept + counts.pop("written"), PAYROLL_SCHEMA)
     log.info("salary buckets: %s", counts)
 
-    for profile in profile_frames(sources | {target_name: target.read()}).collect():
-        log.info("%s has %d rows of %s", profile.stage, profile.n_rows, profile.schema_text)
-        counts[f"rows_{profile.stage}"] = profile.n_rows
+    profiles = profile_frames(sources).select("stage", "n_rows", "schema_text").collect()
+    for name, n_rows, schema_text in [*profiles, stored]:
+        log.info("%s has %d rows of %s", name, n_rows, schema_text)
+        counts[f"rows_{name}"] = n_rows
     issues = PAYROLL_EXPECTATIONS.issues(spark, target.name)
     AuditLog(warehouse).record(f"{target_name}/{uuid.uuid4().hex}", metrics=counts, issues=issues)
     if issues:
@@ -150,6 +168,7 @@ def payroll_incremental_merge(
     source_base: str,
     warehouse: Warehouse | None = None,
     target_name: str = "emp_payroll",
+    key_range_width: int | None = None,
 ) -> DataFrame:
     """Merge the staff extract and then each new batch of changes into the payroll target.
 
@@ -160,7 +179,7 @@ def payroll_incremental_merge(
     warehouse = warehouse or Warehouse.scratch(spark)
     departments = read_source(spark, source_base, "departments")
     tax_slabs = read_source(spark, source_base, "tax_slabs")
-    target = warehouse.table(target_name, PAYROLL_SCHEMA, PAYROLL_EXPECTATIONS.partition_by)
+    target = payroll_target(warehouse, target_name, key_range_width)
     counter = KeyCounter(warehouse, f"{target_name}_counter", greatest_key(target, "emp_sk") + 1)
     key = SurrogateKey("emp_sk", ["emp_id"], counter)
     values = {name: f"s.{name}" for name in target.schema.names if name != key.name}
@@ -175,7 +194,7 @@ def payroll_incremental_merge(
     def merge(rows: DataFrame) -> dict[str, int]:
         return merge_into(target, rows, rule, key, unique_source=True)
 
-    loader = BatchLoader(AuditLog(warehouse), target_name)
+    loader = BatchLoader(AuditLog(warehouse), target_name, target)
     employees = read_source(spark, source_base, "employees").drop("tax_rate")
     extract = payroll_rows(active_staff(employees).distinct(), departments, tax_slabs, employees)
     loader.load_one("extract", extract, merge)

@@ -1,6 +1,6 @@
 """Streaming loads."""
 
-from loadwright.plans.streams.replays import (
+from loadwright.plans.streams.loads import (
     stream_daily_totals,
     stream_employee_upsert,
     stream_mapping_catalog,

@@ -44,7 +44,7 @@ class Staged:
 
     def release(self) -> None:
         """Remove the files; ``frame`` cannot be read afterwards."""
-        self.folder.remove()
+        self.folder.discard()
 
     def __enter__(self) -> Staged:
         return self

@@ -48,3 +48,8 @@ def build_session(
         builder = builder.master(master)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     return configure_session(spark, shuffle_partitions)
+
+
+def session_with(spark: SparkSession, setting: str, value: str) -> SparkSession:
+    """A copy of the session with one setting changed, which leaves the caller's as it is."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), {setting: value})

@@ -11,14 +11,14 @@ from loadwright.streaming.consumers import (
     register_exports,
     route_to_folders,
 )
-from loadwright.streaming.deliveries import read_deliveries, replay
+from loadwright.streaming.deliveries import catch_up, read_deliveries
 
 __all__ = [
     "append_once",
+    "catch_up",
     "count_once",
     "keep_latest",
     "read_deliveries",
     "register_exports",
-    "replay",
     "route_to_folders",
 ]

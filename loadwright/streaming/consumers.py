@@ -86,6 +86,8 @@ def count_once(
     The ledger remembers in which delivery each key was first seen, and only those rows are added
     to the stored totals. ``sums`` are aggregates that can be added up. Both tables need a
     ``delivery_id``, and the totals a ``group_key`` string that lets null groups match too.
+    Partition the ledger by ``delivery_id``, after any keys, and the totals by group columns that
+    are never null: a delivery then opens only the files that concern it.
     """
     added = {
         name: F.coalesce(
@@ -94,7 +96,7 @@ def count_once(
         for name in sums
     }
     rule = MergeRule(
-        ["group_key"],
+        ["group_key", *totals.partition_by],
         update=added | {DELIVERY: f"s.{DELIVERY}"},
         insert={name: column(name, "s") for name in totals.schema.names},
         update_when=_NOT_YET_APPLIED,

@@ -1,24 +1,17 @@
-"""Streams of file deliveries, and replaying a stored table as one."""
+"""Streams of file deliveries, and the rows that they set aside."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
-from loadwright.folders import OwnFolder
 from loadwright.frames import as_schema
-from loadwright.scratch import scratch_path
-from loadwright.warehouse import Warehouse
+from loadwright.warehouse import Warehouse, partition_label
 
 DELIVERY = "delivery_id"
 
-Consumer = Callable[[DataFrame], DataStreamWriter]
-"""Says what to do with a stream. The caller adds the trigger and the checkpoint, and starts it."""
-
 
 def read_deliveries(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
     """Stream the Parquet files that appear anywhere below a folder."""
@@ -30,26 +23,6 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
-def replay(table: DataFrame, consumer: Consumer, deliveries: int = 3) -> None:
-    """Feed a stored table through a consumer, to fill a new target or to rehearse a stream.
-
-    Rows are dealt out in turn, so that copies and related rows arrive apart and out of order.
-    The query is stopped after each delivery and resumed from its checkpoint for the next.
-    """
-    spark = table.sparkSession
-    workspace = scratch_path(spark, "replay")
-    files = OwnFolder(spark, f"{workspace}/files")
-    try:
-        turn = F.pmod(F.monotonically_increasing_id(), F.lit(deliveries))
-        table.withColumn("_turn", turn).write.parquet(f"{files.path}/due", partitionBy="_turn")
-        for number, delivery in enumerate(files.find("due/_turn=*")):
-            files.move(delivery, f"inbox/{number}")
-            stream = read_deliveries(spark, f"{files.path}/inbox", table.schema)
-            catch_up(consumer(stream), f"{workspace}/checkpoint")
-    finally:
-        files.remove()
-
-
 class SideOutput:
     """A table of rows set aside by a stream, in which a repeated delivery replaces its own."""
 
@@ -59,4 +32,5 @@ class SideOutput:
 
     def write(self, rows: DataFrame, delivery_id: int) -> None:
         """Store the rows that one delivery set aside."""
-        self.table.replace_partitions(rows.withColumn(DELIVERY, F.lit(delivery_id)))
+        stamped = rows.withColumn(DELIVERY, F.lit(delivery_id))
+        self.table.replace_partitions(stamped, [partition_label(delivery_id)])

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.frames import literal_frame
-from loadwright.warehouse.tables import Warehouse
+from loadwright.warehouse.databases import Warehouse
 
 RUN_SCHEMA = "run_id string, status string, metrics_json string, issues_json string"
 OK, FAILED, SKIPPED = "ok", "failed", "skipped"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import column
 from loadwright.scratch import stage
 from loadwright.warehouse.audit import FAILED, OK, AuditLog
+from loadwright.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
@@ -18,23 +20,36 @@ LoadBatch = Callable[[DataFrame], Mapping[str, int]]
 """Loads one batch's rows and returns its counts."""
 
 
+class LateBatchError(ValueError):
+    """A batch has turned up after a later one was loaded, in a load where order matters."""
+
+
 class BatchLoader:
     """Applies each batch of a named load until it has succeeded once.
 
     A batch is finished when its ``ok`` audit row exists, so progress and audit are one write and
     cannot disagree. A run that dies just before that write repeats the batch; the load function
     must therefore change nothing when it is given the latest batch again.
+
+    Progress belongs to one generation of the ``target``: once that has been overwritten, all
+    batches are due again.
     """
 
-    def __init__(self, audit: AuditLog, load_name: str):
+    def __init__(self, audit: AuditLog, load_name: str, target: Table | None = None):
         self._audit = audit
-        self._prefix = f"{load_name}/"
+        generation = f"@{target.generation}" if target and target.generation else ""
+        self._prefix = f"{load_name}{generation}/"
         self._finished = audit.succeeded(self._prefix)
 
     def is_finished(self, batch: object) -> bool:
         """Whether this or an earlier run has loaded the batch."""
         return f"{self._prefix}{batch}" in self._finished
 
+    def finished_numbers(self) -> list[int]:
+        """The numbered batches that are finished, in ascending order."""
+        batches = (run_id.removeprefix(self._prefix) for run_id in self._finished)
+        return sorted(int(batch) for batch in batches if re.fullmatch("-?[0-9]{1,19}", batch))
+
     def load_one(self, batch: object, rows: DataFrame, load: LoadBatch) -> None:
         """Load and audit one batch, unless it is finished."""
         run_id = f"{self._prefix}{batch}"
@@ -55,15 +70,23 @@ class BatchLoader:
         batch_column: str,
         load: LoadBatch,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        any_order: bool = False,
     ) -> None:
         """Load the feed's unfinished batches in ascending order.
 
         ``prepare`` does whatever does not depend on the target, for all of those batches at once,
         and must keep the batch column. The feed is thus read once, however many batches are due.
+        A batch below a finished one is refused before anything is loaded, as it could bring back
+        older values, unless ``any_order`` says that the result does not depend on the order.
         """
         pending = [b for b in batch_numbers(feed, batch_column) if not self.is_finished(b)]
         if not pending:
             return
+        latest = max(self.finished_numbers(), default=pending[0])
+        if pending[0] < latest and not any_order:
+            run_id = f"{self._prefix}{pending[0]}"
+            self._audit.record(run_id, FAILED, issues=[LateBatchError.__name__])
+            raise LateBatchError(f"{run_id} came after batch {latest}; reload the target in full")
         due = prepare(feed.where(column(batch_column).isin(pending)))
         with stage(due, partition_by=[batch_column]) as prepared:
             for batch in pending:

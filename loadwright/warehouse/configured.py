@@ -19,9 +19,11 @@ from loadwright.quality import Expectations, ValidationError
 from loadwright.scratch import stage
 from loadwright.sources import read_database, read_source
 from loadwright.warehouse.audit import FAILED, OK, AuditLog
+from loadwright.warehouse.databases import Warehouse
+from loadwright.warehouse.key_ranges import KeyRanges
 from loadwright.warehouse.keys import SurrogateKey
 from loadwright.warehouse.merging import MERGE_OK, try_merge
-from loadwright.warehouse.tables import Table, Warehouse
+from loadwright.warehouse.tables import Table
 
 LOAD_MODES = ("overwrite", "append", "merge")
 # Up to this many partitions, each task writes to all of them instead of shuffling once more.
@@ -59,6 +61,8 @@ class LoadSettings:
     """The target's columns after the surrogate key, as DDL; by default the source's."""
     target_location: str | None = None
     """The folder of the target database; by default the catalog's choice."""
+    key_range_width: int | None = None
+    """Keep a new target in folders of this many values of the first merge key, an integer."""
 
     def __post_init__(self):
         if self.write_mode not in LOAD_MODES:
@@ -92,7 +96,10 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> LoadReport:
     Rejected rows go to ``<target_table>_rejects``. Nothing is written if the settings name an
     unknown column. Failed validation is audited and then raised.
     """
-    source = _checked_source(spark, settings)
+    source = check_load(spark, settings)
+    if settings.source_format == "jdbc":
+        # The load reads its source several times; the database is asked only once.
+        source = stage(source).frame
     incomplete = any_of(value.isNull() for value in columns(settings.not_null_columns))
     partition = F.xxhash64(F.lit(0), *columns(settings.partition_columns))
     rows_read, rows_rejected, partitions = source.agg(
@@ -101,8 +108,13 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> LoadReport:
 
     warehouse = Warehouse(spark, settings.target_database, settings.target_location)
     schema = StructType([StructField(settings.surrogate_key, LongType()), *source.schema])
+    width = settings.key_range_width
     target = warehouse.table(
-        settings.target_table, schema, settings.partition_columns, partitions > FEW_PARTITIONS
+        settings.target_table,
+        schema,
+        settings.partition_columns,
+        gather=partitions > FEW_PARTITIONS,
+        key_ranges=KeyRanges(find_column(source, settings.merge_keys[0]), width) if width else None,
     )
     if list(map(str.lower, target.partition_by)) != list(
         map(str.lower, settings.partition_columns)
@@ -130,20 +142,8 @@ def run_load(spark: SparkSession, settings: LoadSettings) -> LoadReport:
     return report
 
 
-def _open_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
-    base, name, schema = settings.source_base, settings.source_name, settings.source_schema
-    if settings.source_format == "table":
-        rows = read_table(spark, f"{base}.{name}")
-        return conform(rows, schema) if schema else rows
-    if settings.source_format != "jdbc":
-        return read_source(spark, base, name, schema, settings.source_format)
-    if not schema:
-        raise ValueError(f"the database source {name!r} needs a declared schema")
-    # The load reads its source several times; the database is asked only once.
-    return stage(read_database(spark, {"url": base}, name, schema, settings.slice_column)).frame
-
-
-def _checked_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+def check_load(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+    """Refuse settings that do not fit their source, or return that source. Nothing is written."""
     source = _open_source(spark, settings)
     if settings.target_schema:
         wanted = as_schema(settings.target_schema)
@@ -158,6 +158,18 @@ def _checked_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
     return source
 
 
+def _open_source(spark: SparkSession, settings: LoadSettings) -> DataFrame:
+    base, name, schema = settings.source_base, settings.source_name, settings.source_schema
+    if settings.source_format == "table":
+        rows = read_table(spark, f"{base}.{name}")
+        return conform(rows, schema) if schema else rows
+    if settings.source_format != "jdbc":
+        return read_source(spark, base, name, schema, settings.source_format)
+    if not schema:
+        raise ValueError(f"the database source {name!r} needs a declared schema")
+    return read_database(spark, {"url": base}, name, schema, settings.slice_column)
+
+
 class _Loaded(NamedTuple):
     rows: int
     max_sk: int | None

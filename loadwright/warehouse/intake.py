@@ -15,7 +15,7 @@ from loadwright.operators.routing import Rules, tag_routes
 from loadwright.operators.skew import use_all_cores
 from loadwright.scratch import stage
 from loadwright.sources.delimited import BAD, OK, parse_lines
-from loadwright.warehouse.tables import Warehouse
+from loadwright.warehouse.databases import Warehouse
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from loadwright.frames import literal_frame
 from loadwright.functions.columns import column
 from loadwright.operators.ranking import add_sequence
-from loadwright.warehouse.tables import Table, Warehouse
+from loadwright.warehouse.databases import Warehouse
+from loadwright.warehouse.tables import Table
 
 COUNTER_SCHEMA = "id int, next_value bigint"
 COUNTER_ID = 1
@@ -57,13 +58,15 @@ class SurrogateKey:
     counter: KeyCounter | None = None
     """Without a counter, keys continue after the greatest stored one, and the keys of deleted
     rows may come back."""
+    greatest: int | None = None
+    """The greatest stored key, where the load keeps track of it. That spares a scan per batch."""
 
     def assign(self, rows: DataFrame, count: int, table: Table) -> DataFrame:
         """Number the ``count`` rows that are about to enter the table."""
-        if self.counter is None:
-            start = greatest_key(table, self.name) + 1
-        else:
+        if self.counter is not None:
             start = self.counter.reserve(count).start
+        else:
+            start = 1 + (greatest_key(table, self.name) if self.greatest is None else self.greatest)
         if not count:
             return rows.withColumn(self.name, F.lit(start).cast("bigint"))
         return add_sequence(rows, self.name, self.order_by, start=start, row_count=count)
@@ -71,4 +74,6 @@ class SurrogateKey:
 
 def greatest_key(table: Table, name: str) -> int:
     """The greatest stored value of a key column; 0 for an empty table."""
+    if table.is_empty():
+        return 0
     return table.read().agg(F.max(column(name))).collect()[0][0] or 0

@@ -3,36 +3,35 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import all_of, column
-from loadwright.operators.aggregation import aggregate
+from loadwright.functions.columns import column
 from loadwright.operators.merge import (
     ACTION,
     DELETE,
     INSERT,
     KEEP,
     UPDATE,
-    AmbiguousMergeError,
     MergeRule,
+    matched_columns,
     new_rows,
     refuse_ambiguous,
     revised_rows,
 )
 from loadwright.operators.ranking import add_sequence
 from loadwright.scratch import stage
-from loadwright.sizes import input_bytes
 from loadwright.warehouse.keys import SurrogateKey
-from loadwright.warehouse.tables import ConstraintViolation, Table
+from loadwright.warehouse.tables import Table
 
 log = logging.getLogger(__name__)
 
-# A table this many times larger than the source is searched for matches before it is rewritten.
-SEARCH_FIRST_RATIO = 8
+MAX_PARTITIONS = 1_000_000
 
 # Outcome codes of a guarded merge.
 MERGE_OK = "merge_ok"
@@ -54,6 +53,25 @@ class MergeOutcome:
         return self.code in (MERGE_OK, FALLBACK_OK)
 
 
+@dataclass(frozen=True)
+class Reach:
+    """The part of a table in which the rows of a source can find a match."""
+
+    rows: DataFrame
+    partitions: list[str] | None
+    """Its partitions' labels, if the keys decide all folder columns."""
+
+    @classmethod
+    def of(cls, table: Table, source: DataFrame, keys: Collection[str]) -> Reach:
+        """Narrow the table down by the folder columns that same-named keys decide."""
+        deciding = table.folders_decided_by(keys)
+        if not deciding:
+            return cls(table.read(), None)
+        labels = _labels(source.select(table.label(deciding)))
+        is_exact = deciding == table.folder_columns
+        return cls(table.read_partitions(labels, deciding), labels if is_exact else None)
+
+
 def merge_into(
     table: Table,
     source: DataFrame,
@@ -66,8 +84,10 @@ def merge_into(
 ) -> dict[str, int]:
     """Merge ``source`` into a table; return the ``inserted``, ``updated`` and ``deleted`` counts.
 
-    Nothing becomes visible until all rows have been written, so a bad rule or value leaves the
-    table as it was. The source is read more than once and must give the same rows each time.
+    Only the partitions that hold changing rows are rewritten, and where the merge keys decide a
+    row's partition or key range, only those are read. A merge that fails at any step, on a table of
+    any size, leaves it as it was. The source is read more than once and must give the same rows
+    each time.
 
     Args:
         key: numbers the inserted rows. Updated rows keep their keys.
@@ -79,7 +99,7 @@ def merge_into(
     """
     if key is not None:
         rule = replace(rule, preserve=[*rule.preserve, key.name])
-    is_new = input_bytes(table.read()) == 0
+    is_new = table.is_empty()
     if is_new and key is not None and key.counter is None and sample_from is not None:
         rows = new_rows(table.read().limit(0), source, rule, unique_source=True)
         rows = rows.drop(key.name, ACTION)
@@ -87,7 +107,7 @@ def merge_into(
         rows = add_sequence(
             rows, key.name, key.order_by, unique_by=unique_by, sample_from=sample_from
         )
-        counts = table.overwrite(rows, inserted=F.count("*"))
+        counts = table.append(rows, inserted=F.count("*"))
     else:
         source = source.distinct() if drop_copies else source
         counts = _merge(table, source, rule, key, is_new, unique_source)
@@ -108,8 +128,9 @@ def try_merge(
 ) -> MergeOutcome:
     """Run :func:`merge_into` and report a failure instead of raising it.
 
-    With ``overwrite_fallback``, a failed merge replaces the whole table by the source. That never
-    happens when the fault lies with the source's rows: an ambiguous match or a broken constraint.
+    With ``overwrite_fallback``, a merge that Spark cannot even analyse replaces the whole table by
+    the source. No fault that shows while it runs does that, whether it lies with the rows, such as
+    an ambiguous match or a value that does not fit, or with the cluster.
     """
     try:
         merge_into(table, source, rule, key, unique_source=unique_source)
@@ -117,7 +138,7 @@ def try_merge(
     except Exception as error:
         failure = _headline(error)
         log.warning("merge into %s failed: %s", table.name, failure)
-        if not overwrite_fallback or isinstance(error, AmbiguousMergeError | ConstraintViolation):
+        if not (overwrite_fallback and isinstance(error, AnalysisException)):
             return MergeOutcome(MERGE_FAILED, failure)
     try:
         rows = source if key is None else key.assign(source, source.count(), table)
@@ -140,75 +161,50 @@ def _merge(
     is_new: bool,
     unique_source: bool,
 ) -> dict[str, int]:
-    stored = table.read().limit(0) if is_new else _reachable_rows(table, source, rule)
-    if not (unique_source or is_new or rule.only_inserts):
-        refuse_ambiguous(stored, source, rule)
-    fresh = new_rows(stored, source, rule, unique_source or is_new)
+    if is_new:
+        reach = Reach(table.read().limit(0), None)
+    else:
+        reach = Reach.of(table, source, matched_columns(table.read(), source, rule))
+    only_adds = is_new or rule.only_inserts
+    if not (unique_source or only_adds):
+        refuse_ambiguous(reach.rows, source, rule)
+    fresh = new_rows(reach.rows, source, rule, unique_source or is_new)
 
     with ExitStack() as cleanup:
         if key is not None:
             staged = cleanup.enter_context(stage(fresh, rows=F.count("*")))
             fresh = key.assign(staged.frame, staged.metrics["rows"], table)
-        if is_new or rule.only_inserts:
-            return table.write(fresh, "overwrite" if is_new else "append", inserted=F.count("*"))
-        if input_bytes(table.read()) > SEARCH_FIRST_RATIO * input_bytes(source):
-            return _rewrite_touched(table, stored, source, rule, fresh)
-        return _rewrite_all(table, source, rule, fresh)
-
-
-def _reachable_rows(table: Table, source: DataFrame, rule: MergeRule) -> DataFrame:
-    """Where partition columns are merge keys, only the source's own partitions can match."""
-    shared = [name for name in table.partition_by if name in rule.keys]
-    if not shared:
-        return table.read()
-    as_stored = {name: column(name).try_cast(table.schema[name].dataType) for name in shared}
-    values = source.agg(*(F.collect_set(v.cast("string")) for v in as_stored.values())).collect()[0]
-    return table.read().where(
-        all_of(column(name).cast("string").isin(found) for name, found in zip(shared, values))
-    )
+        touched = [] if only_adds else _touched(table, reach, source, rule)
+        if not touched:
+            return table.append(fresh, inserted=F.count("*"))
+        return _rewrite(table, touched, source, rule, fresh)
 
 
-def _merged(stored: DataFrame, source: DataFrame, rule: MergeRule, fresh: DataFrame) -> DataFrame:
-    return revised_rows(stored, source, rule).where(column(ACTION) != DELETE).unionByName(fresh)
+def _touched(table: Table, reach: Reach, source: DataFrame, rule: MergeRule) -> list[str]:
+    """The partitions to rewrite. Where keys do not tell, only the deciding columns are searched."""
+    if reach.partitions is not None:
+        return reach.partitions
+    revised = revised_rows(reach.rows, source, rule, carried=[table.label().alias("_origin")])
+    changed = revised.where(column(ACTION) != KEEP).select("_origin")
+    return _labels(changed) if table.folder_columns else [row[0] for row in changed.take(1)]
 
 
-def _tally(**actions: str) -> dict[str, Column]:
-    return {name: F.count_if(column(ACTION) == action) for name, action in actions.items()}
-
-
-def _rewrite_all(
-    table: Table, source: DataFrame, rule: MergeRule, fresh: DataFrame
+def _rewrite(
+    table: Table, touched: list[str], source: DataFrame, rule: MergeRule, fresh: DataFrame
 ) -> dict[str, int]:
-    stored = table.read()
+    stored = table.read_partitions(touched)
     before = stored.count() if rule.deletes else None
-    tally = _tally(inserted=INSERT, updated=UPDATE, kept=KEEP)
-    counts = dict(table.overwrite(_merged(stored, source, rule, fresh), **tally))
+    merged = revised_rows(stored, source, rule).where(column(ACTION) != DELETE).unionByName(fresh)
+    actions = {"inserted": INSERT, "updated": UPDATE, "kept": KEEP}
+    tally = {name: F.count_if(column(ACTION) == action) for name, action in actions.items()}
+    counts = dict(table.replace_partitions(merged, touched, **tally))
     survivors = counts.pop("kept") + counts["updated"]
     return counts if before is None else counts | {"deleted": before - survivors}
 
 
-def _rewrite_touched(
-    table: Table, stored: DataFrame, source: DataFrame, rule: MergeRule, fresh: DataFrame
-) -> dict[str, int]:
-    """Find out from the deciding columns alone what changes, then write as little as possible.
-
-    If no stored row changes, the new ones are appended. If a minority of the partitions is
-    touched, only those are replaced.
-    """
-    label = table.partition_label()
-    revised = revised_rows(stored, source, rule, carried=[label.alias("_origin")])
-    changes = revised.where(column(ACTION) != KEEP).unionByName(fresh, allowMissingColumns=True)
-    facts = _tally(inserted=INSERT, updated=UPDATE, deleted=DELETE)
-    facts["touched"] = F.array_union(F.collect_set(label), F.collect_set("_origin"))
-    counts = aggregate(changes, [], facts).collect()[0].asDict()
-    touched = counts.pop("touched")
-
-    if not counts["updated"] and not counts["deleted"]:
-        if counts["inserted"]:
-            table.append(fresh)
-    elif 2 * len(touched) < table.count_partitions():
-        affected = table.read().where(label.isin(touched))
-        table.replace_partitions(_merged(affected, source, rule, fresh), touched)
-    else:
-        _rewrite_all(table, source, rule, fresh)
-    return counts
+def _labels(labelled: DataFrame) -> list[str]:
+    """The distinct partition labels in a frame of one column."""
+    labels = [row[0] for row in labelled.distinct().take(MAX_PARTITIONS + 1)]
+    if len(labels) > MAX_PARTITIONS:
+        raise ValueError(f"a merge cannot touch more than {MAX_PARTITIONS} partitions at once")
+    return labels

@@ -1,43 +1,26 @@
-"""Named Parquet tables that a failed write leaves as they were.
-
-A table is an ordinary catalog table whose location is one numbered folder, its snapshot. An
-overwrite fills the next folder and only then points the catalog at it, so a table can be
-rewritten from its own rows. Each table expects one writer at a time.
-"""
+"""What every stored target offers: checked writes that happen wholly or not at all."""
 
 from __future__ import annotations
 
 import json
-import re
-import secrets
-import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from loadwright.catalog import (
-    COLUMN_ORDER_PROPERTY,
-    CONSTRAINT_PROPERTY_PREFIX,
-    TableDefinition,
-    describe_table,
-)
-from loadwright.folders import Folder, OwnFolder
-from loadwright.frames import as_schema, measured
-from loadwright.functions.columns import column, columns, quoted, sql_string
+from loadwright.catalog import KEY_RANGE, TableDefinition, describe_table
+from loadwright.functions.columns import column, columns
 from loadwright.operators.projection import conform
 from loadwright.quality.rows import constraint_report
-from loadwright.scratch import scratch_path
 from loadwright.sizes import input_splits
+from loadwright.warehouse.key_ranges import KeyRanges
 
 WRITE_MODES = ("overwrite", "append")
-SNAPSHOTS = "v[0-9]*"
-COMPLETE_MARKER = "_COMPLETE"
-DESIGNS = "design-*.json"
+
+Metrics = Mapping[str, Column]
 
 
 class ConstraintViolation(ValueError):
@@ -48,127 +31,30 @@ class ConstraintViolation(ValueError):
         self.broken = dict(broken)
 
 
-@dataclass(frozen=True)
-class _Design:
-    """What it takes to register a table. A copy lies in its folder, in case the catalog forgets."""
-
-    columns: str
-    partition_by: list[str]
-    constraints: dict[str, str]
-
-    @classmethod
-    def load(cls, folder: Folder) -> _Design:
-        return cls(**json.loads(folder.read_text(folder.find(DESIGNS)[-1])))
-
-    def save(self, folder: Folder) -> None:
-        name = DESIGNS.replace("*", f"{folder.count(DESIGNS):04d}")
-        folder.write_text(name, json.dumps(asdict(self), indent=2))
-
-    def properties(self) -> str:
-        """The column order and the constraints, as SQL table properties."""
-        pairs = {COLUMN_ORDER_PROPERTY: json.dumps(as_schema(self.columns).names)}
-        pairs |= {CONSTRAINT_PROPERTY_PREFIX + n: test for n, test in self.constraints.items()}
-        return ", ".join(f"{sql_string(key)} = {sql_string(value)}" for key, value in pairs.items())
-
-
-class Warehouse:
-    """A catalog database, and the folder in which its tables keep their files."""
-
-    def __init__(self, spark: SparkSession, database: str, location: str | None = None):
-        self.spark, self.database = spark, database
-        place = f"LOCATION {sql_string(Folder(spark, location).path)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} {place}")
-        location = location or unquote(spark.catalog.getDatabase(database).locationUri)
-        self.folder = Folder(spark, location)
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in shared scratch space, for trial runs."""
-        return cls(spark, f"scratch_{uuid.uuid4().hex}", scratch_path(spark, "warehouse"))
-
-    def qualified(self, name: str) -> str:
-        """The catalog name of a table in this warehouse."""
-        return f"{quoted(self.database)}.{quoted(name)}"
+def partition_label(*values: int) -> str:
+    """The label of the partition with these values; see :meth:`Table.label`."""
+    return json.dumps(list(map(str, values)), separators=(",", ":"))
 
-    def table(
-        self,
-        name: str,
-        schema: StructType | str,
-        partition_by: Sequence[str] = (),
-        gather: bool = True,
-    ) -> Table:
-        """Open a table, creating it empty if it is absent. An existing one is not changed.
 
-        The newest complete snapshot is the table. The catalog is brought up to date if it lags
-        behind after a crash, or has forgotten the table because it has no metastore.
-
-        With ``gather``, rows are shuffled by partition before a write, so that many partitions do
-        not mean many small files. Turn it off where each write fills only a few partitions.
-        """
-        if not re.fullmatch(r"\w+", name):
-            raise ValueError(f"{name!r} is not a plain table name")
-        folder, qualified = self.folder / name.lower(), self.qualified(name)
-        complete = [path.split("/")[0] for path in folder.find(f"{SNAPSHOTS}/{COMPLETE_MARKER}")]
-        snapshot = folder / (complete[-1] if complete else _snapshot_name(0))
-        if self.spark.catalog.tableExists(qualified):
-            location = Folder(self.spark, describe_table(self.spark, qualified).location or "/")
-            if not location.path.startswith(f"{folder.path}/v"):
-                raise ValueError(f"{qualified} exists, but was not created in {self.folder.path}")
-            if location.path != snapshot.path:
-                _point_at(self.spark, qualified, snapshot)
-        elif complete:
-            self._register(qualified, _Design.load(folder), snapshot)
-        else:
-            design = _Design(as_schema(schema).toNullable().toDDL(), list(partition_by), {})
-            snapshot.create()
-            self._register(qualified, design, snapshot)
-
-        table = Table(self.spark, qualified, folder, gather)
-        if not complete:
-            _Design(table.schema.toDDL(), table.partition_by, {}).save(folder)
-            snapshot.touch(COMPLETE_MARKER)
-        return table
-
-    def store(
-        self,
-        name: str,
-        frame: DataFrame,
-        mode: str = "overwrite",
-        partition_by: Sequence[str] = (),
-        gather: bool = True,
-    ) -> Table:
-        """Write a frame to a table, which is created in the frame's shape if it is absent."""
-        table = self.table(name, frame.schema, partition_by, gather)
-        table.write(frame, mode)
-        return table
-
-    def _register(self, name: str, design: _Design, snapshot: Folder) -> None:
-        partitioning = f"PARTITIONED BY ({', '.join(map(quoted, design.partition_by))})"
-        # Created like this, a table finds its partitions by folder instead of listing them in the
-        # catalog, so one change of location switches all of them at once.
-        session = _session_with(self.spark, "spark.sql.hive.manageFilesourcePartitions", "false")
-        session.sql(
-            f"CREATE TABLE {name} ({design.columns}) USING parquet "
-            f"{partitioning if design.partition_by else ''} LOCATION {sql_string(snapshot.path)} "
-            f"TBLPROPERTIES ({design.properties()})"
-        )
-
-
-class Table:
-    """A stored table. Get one from :meth:`Warehouse.table`.
+class Table(ABC):
+    """A stored table with one writer at a time. Get one from a warehouse or from ``open_table``.
 
     Writes match columns by name, convert them to the table's types and enforce its constraints.
-    Further columns whose names start with an underscore are not stored; metrics may use them.
+    They return the ``metrics`` they are given, aggregated over the written rows. Further columns
+    whose names start with an underscore are not stored; metrics may use them.
     """
 
-    def __init__(self, spark: SparkSession, name: str, folder: Folder, gather: bool = True):
-        self.spark, self.name = spark, name
-        self._folder, self._gathers = folder, gather
-        definition = self.definition()
+    generation = 0
+    """Changes when the table is overwritten, if it can tell. Merges and appends leave it alone."""
+
+    def __init__(self, spark: SparkSession, name: str, definition: TableDefinition, gather: bool):
+        self.spark, self.name, self._gathers = spark, name, gather
         stored = spark.table(name).schema
         self.schema = StructType([stored[name] for name in definition.column_names])
         self.partition_by = definition.partition_by
-        self._own_snapshots: list[OwnFolder] = []
+        self.key_ranges = KeyRanges(**definition.key_ranges) if definition.key_ranges else None
+        self.folder_columns = [*self.partition_by, *([KEY_RANGE] if self.key_ranges else [])]
+        self._stored_names = stored.names
 
     def definition(self) -> TableDefinition:
         """The table's current catalog entry."""
@@ -176,26 +62,40 @@ class Table:
 
     def read(self) -> DataFrame:
         """The stored rows, with the columns in declared order."""
-        return self.spark.table(self.name).select(columns(self.schema.names))
+        return self._stored().select(columns(self.schema.names))
 
-    def add_constraints(self, constraints: Mapping[str, str]) -> None:
-        """Keep named SQL conditions with the table's definition; stored rows must meet them."""
-        known = self.definition().constraints
-        new = {name: test for name, test in constraints.items() if known.get(name) != test}
-        if not new:
-            return
-        self._enforce(self.read(), new)
-        design = _Design(self.schema.toDDL(), self.partition_by, known | new)
-        design.save(self._folder)
-        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({design.properties()})")
+    def read_partitions(
+        self, labels: Collection[str], folder_columns: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows with one of these labels. The files of other partitions are not opened."""
+        names = self.folder_columns if folder_columns is None else folder_columns
+        rows = self._stored().where(self._label(columns(names)).isin(list(labels)))
+        return rows.select(columns(self.schema.names))
+
+    def is_empty(self) -> bool:
+        """True only if the table has no rows."""
+        return self._stored().isEmpty()
+
+    def folders_decided_by(self, names: Collection[str]) -> list[str]:
+        """The folder columns whose values follow from those of the named columns."""
+        known = {name.lower() for name in names}
+        return [name for name in self.folder_columns if self._origin(name).lower() in known]
+
+    def label(self, folder_columns: Sequence[str] | None = None) -> Column:
+        """Text that identifies the partition where a row belongs, or its given folder columns."""
+
+        def value(name: str) -> Column:
+            origin = self._origin(name)
+            as_stored = column(origin).try_cast(self.schema[origin].dataType)
+            return as_stored if origin == name else self.key_ranges.folder_of(as_stored)
+
+        names = self.folder_columns if folder_columns is None else folder_columns
+        return self._label([value(name) for name in names])
 
     def write(
         self, frame: DataFrame, mode: str, tasks: int | None = None, **metrics: Column
     ) -> dict[str, Any]:
-        """Overwrite or append, and return the ``metrics`` aggregated over the written rows.
-
-        ``tasks`` fixes the number of writing tasks; by default Spark sizes them.
-        """
+        """Overwrite or append. ``tasks`` fixes the number of writing tasks."""
         if mode not in WRITE_MODES:
             raise ValueError(f"unknown write mode {mode!r}; use one of {list(WRITE_MODES)}")
         action = self.overwrite if mode == "overwrite" else self.append
@@ -205,77 +105,50 @@ class Table:
         self, frame: DataFrame, tasks: int | None = None, **metrics: Column
     ) -> dict[str, Any]:
         """Add rows and keep all earlier ones."""
-        definition = self.definition()
-        rows = self._prepared(frame, definition, tasks)
-        seen = measured(rows, metrics, lambda out: self._save(out, definition.location))
-        self._refresh()
-        return seen
+        return self._replace_some(self._prepared(frame, tasks), (), metrics)
 
     def append_by_position(self, frame: DataFrame) -> None:
         """Add rows whose columns are in the table's order under any names, as SQL's INSERT does."""
+        if len(frame.columns) != len(self.schema):
+            raise ValueError(f"{self.name} takes {len(self.schema)} columns, not {frame.columns}")
         self.append(frame.toDF(*self.schema.names))
 
     def overwrite(
         self, frame: DataFrame, tasks: int | None = None, **metrics: Column
     ) -> dict[str, Any]:
-        """Replace all rows at once. ``frame`` may read this table."""
-        rows = self._prepared(frame, self.definition(), tasks)
-        numbers = [int(name[1:]) for name in self._folder.find(SNAPSHOTS)]
-        following = _snapshot_name(max(numbers, default=0) + 1)
-        snapshot = OwnFolder(self.spark, f"{self._folder.path}/{following}")
-        try:
-            seen = measured(rows, metrics, lambda out: self._save(out, snapshot.path))
-        except Exception:
-            snapshot.remove()
-            raise
-        snapshot.touch(COMPLETE_MARKER)
-        _point_at(self.spark, self.name, snapshot)
-
-        # The previous snapshot stays for readers that are under way. Older ones go, but only
-        # those written through this object: earlier runs' are left to a retention policy.
-        self._own_snapshots.append(snapshot)
-        while len(self._own_snapshots) > 2:
-            self._own_snapshots.pop(0).remove()
-        return seen
-
-    def partition_label(self) -> Column:
-        """Text that identifies a row's partition. A filter on it skips the other partitions."""
-        values = F.array([value.cast("string") for value in columns(self.partition_by)])
-        return F.to_json(values.cast("array<string>"))
-
-    def count_partitions(self) -> int:
-        """The number of partition folders."""
-        pattern = "/".join("*=*" for _ in self.partition_by)
-        return Folder(self.spark, self.definition().location).count(pattern) if pattern else 0
-
-    def replace_partitions(self, frame: DataFrame, labels: Collection[str] = ()) -> None:
-        """Replace the partitions for which ``frame`` has rows, and empty the other labelled ones.
-
-        The rest is not rewritten. Spark swaps the folders only after all rows have been written,
-        but it swaps them one by one, so this is not atomic as :meth:`overwrite` is.
+        """Replace all rows and start a new generation. ``frame`` may read this table."""
+        return self._replace_all(self._prepared(frame, tasks), metrics)
+
+    def replace_partitions(
+        self, frame: DataFrame, labels: Collection[str], **metrics: Column
+    ) -> dict[str, Any]:
+        """Take out the labelled partitions' rows and add those of ``frame``, wherever they belong.
+
+        ``frame`` may read this table.
         """
-        if not self.partition_by:
-            raise ValueError(f"{self.name} has no partitions")
-        definition = self.definition()
-        seen = measured(
-            self._prepared(frame, definition, None),
-            {"filled": F.collect_set(self.partition_label())} if labels else {},
-            lambda out: self._save(out, definition.location, "overwrite"),
-        )
-        for label in set(labels) - set(seen.get("filled", ())):
-            self._empty_partition(json.loads(label))
-        self._refresh()
-
-    def _empty_partition(self, values: Sequence[str | None]) -> None:
-        pairs = zip(self.partition_by, values)
-        spec = ", ".join(f"{quoted(name)} = {sql_string(value)}" for name, value in pairs)
-        blanks = ", ".join("NULL" for name in self.schema.names if name not in self.partition_by)
-        session = _session_with(self.spark, "spark.sql.sources.partitionOverwriteMode", "static")
-        session.sql(f"INSERT OVERWRITE {self.name} PARTITION ({spec}) SELECT {blanks} WHERE false")
-
-    def _prepared(
-        self, frame: DataFrame, definition: TableDefinition, tasks: int | None
-    ) -> DataFrame:
+        return self._replace_some(self._prepared(frame, None), labels, metrics)
+
+    @abstractmethod
+    def _replace_all(self, rows: DataFrame, metrics: Metrics) -> dict[str, Any]:
+        """Store prepared rows in place of all others."""
+
+    @abstractmethod
+    def _replace_some(
+        self, rows: DataFrame, labels: Collection[str], metrics: Metrics
+    ) -> dict[str, Any]:
+        """Store prepared rows in place of those of the labelled partitions."""
+
+    def _stored(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def _origin(self, folder_column: str) -> str:
+        return folder_column if folder_column in self.partition_by else self.key_ranges.key
+
+    @staticmethod
+    def _label(values: Sequence[Column]) -> Column:
+        return F.to_json(F.array([value.cast("string") for value in values]).cast("array<string>"))
+
+    def _prepared(self, frame: DataFrame, tasks: int | None) -> DataFrame:
         """Check the rows against the table, and spread them so that files are few and even."""
         own = {name.lower() for name in self.schema.names}
         helpers = [n for n in frame.columns if n.startswith("_") and n.lower() not in own]
@@ -284,17 +157,20 @@ class Table:
                 f"{self.name} has the columns {self.schema.names}, not {frame.columns}"
             )
         rows = conform(frame, StructType([*self.schema, *(frame.schema[n] for n in helpers)]))
-        self._enforce(rows, definition.constraints)
+        self._enforce(rows, self.definition().constraints)
         for name in self.partition_by:
             if isinstance(self.schema[name].dataType, StringType):
                 rows = rows.withColumn(name, _never_empty(name))
+        if self.key_ranges:
+            key = column(self.key_ranges.key)
+            rows = rows.withColumn(KEY_RANGE, self.key_ranges.folder_of(key))
 
-        if self.partition_by and self._gathers and not tasks:
+        if self.folder_columns and self._gathers and not tasks:
             if input_splits(rows) >= 1:
                 # This gives a small partition to one task and splits a large one over many.
-                return rows.hint("rebalance", *columns(self.partition_by))
+                return rows.hint("rebalance", *columns(self.folder_columns))
             # With so few rows, the time goes into opening files, which all cores can share.
-            tasks = self.spark.sparkContext.defaultParallelism
+            tasks = self.spark.sparkContext.defaultParallelism if self.partition_by else None
         return rows.repartition(tasks, *columns(self.partition_by)) if tasks else rows
 
     def _enforce(self, rows: DataFrame, constraints: Mapping[str, str]) -> None:
@@ -305,32 +181,6 @@ class Table:
             broken = {row.constraint_name: row.n_false + row.n_unknown for row in failed}
             raise ConstraintViolation(self.name, broken)
 
-    def _save(self, rows: DataFrame, path: str, mode: str = "append") -> None:
-        # Under a shared attempt number, Hadoop's committer would also publish the files that a
-        # killed earlier write left behind, and so double their rows.
-        (
-            rows.select(columns(self.schema.names))
-            .write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(path, mode=mode, partitionBy=self.partition_by)
-        )
-
-    def _refresh(self) -> None:
-        self.spark.catalog.refreshTable(self.name)
-
-
-def _snapshot_name(number: int) -> str:
-    return f"v{number:08d}"
-
-
-def _session_with(spark: SparkSession, setting: str, value: str) -> SparkSession:
-    """A copy of the session with one setting changed, which leaves the caller's as it is."""
-    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), {setting: value})
-
-
-def _point_at(spark: SparkSession, name: str, snapshot: Folder) -> None:
-    spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_string(snapshot.path)}")
-
 
 def _never_empty(name: str) -> Column:
     """Fail on empty text in a partition column, which would silently read back as null."""

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import inspect
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from itertools import compress
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
 import pyarrow as pa
@@ -40,6 +42,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def assert_schema(frame: DataFrame, ddl: str) -> None:
+    """Compare the names, types and order of the columns."""
+    assert frame.dtypes == [(field.name, field.dataType.simpleString()) for field in as_schema(ddl)]
+
+
 def physical_plan(frame: DataFrame) -> str:
     """The text of the plan that Spark would start with."""
     return frame._jdf.queryExecution().executedPlan().toString()
@@ -52,6 +59,30 @@ def largest_share(frame: DataFrame) -> float:
     return max(Counter(tasks).values()) / len(tasks)
 
 
+def files_of(frame: DataFrame) -> set[Path]:
+    """The files behind a frame."""
+    return {Path(unquote(urlparse(uri).path)) for uri in frame.inputFiles()}
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Corrupt files on purpose for a while, so that any attempt to read them fails."""
+    contents = {file: file.read_bytes() for file in files}
+    assert contents
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    for file, content in contents.items():
+        assert file.exists(), "an untouched file was replaced"
+        file.write_bytes(content)
+
+
+def equivalent_sql(job: Callable) -> str | None:
+    """The DuckDB query beside a job that states its result, apart from load times, if any."""
+    path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
+    return path.read_text(encoding="utf-8") if path.exists() else None
+
+
 def run_sql(sql: str, folder: Path) -> tuple[list[str], list[tuple]]:
     """Column names and rows of a DuckDB query over the source tables in a folder."""
     with duckdb.connect() as database:

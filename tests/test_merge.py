@@ -135,3 +135,10 @@ def test_faulty_rows_never_trigger_the_fallback(table, frame):
         outcome = try_merge(table, frame(SCHEMA, *rows), MergeRule(["id"]), overwrite_fallback=True)
         assert outcome.code == "merge_failed"
     assert_same_rows(table.read(), STORED)
+
+
+def test_a_value_that_does_not_fit_never_triggers_the_fallback(table, frame):
+    rule = MergeRule(["id"], update={"n": "t.n + s.n"}, insert={})
+    outcome = try_merge(table, frame(SCHEMA, (1, "a", 2**31 - 1)), rule, overwrite_fallback=True)
+    assert outcome.code == "merge_failed" and "OVERFLOW" in outcome.message
+    assert_same_rows(table.read(), STORED)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import re
 import shutil
 
 import pytest
@@ -10,9 +11,12 @@ from pyspark.sql import functions as F
 
 from loadwright import streaming
 from loadwright.operators.changes import ChangeLog
+from loadwright.plans import streams
+from loadwright.sources import read_source
 from loadwright.streaming.consumers import REGISTER_SCHEMA
 from loadwright.streaming.deliveries import SideOutput, catch_up
-from tests.support import assert_same_rows
+from loadwright.warehouse import Warehouse
+from tests.support import assert_same_rows, files_of, unreadable
 
 
 @pytest.fixture
@@ -110,3 +114,57 @@ def test_an_older_export_is_counted_but_replaces_nothing(warehouse, deliver_twic
     )
     assert_same_rows(register.read().drop("delivery_id"), [("m", 1, late, 2, 0, 1)])
     assert_same_rows(malformed.table.read().select("xml_text"), [("<MAPPING",)])
+
+
+@pytest.mark.parametrize(
+    "job, source, key",
+    [
+        (streams.stream_employee_upsert, "employee_changes", "change_id"),
+        (streams.stream_payment_rates, "payments", "tx_id"),
+        (streams.stream_daily_totals, "payments", "tx_id"),
+        (streams.stream_order_routing, "order_feed", "order_id"),
+        (streams.stream_mapping_catalog, "mapping_exports", "doc_id"),
+    ],
+)
+def test_a_job_resumes_from_an_inbox(spark, sources, warehouse, tmp_path, job, source, key):
+    base = str(sources["awkward"])
+    places = {name: str(tmp_path / name) for name in ("inbox", "checkpoint")}
+    for half in (1, 0):
+        delivery = read_source(spark, base, source).where(F.pmod(F.hash(key), F.lit(2)) == half)
+        delivery.write.parquet(f"{places['inbox']}/{half}")
+        result = job(spark, base, warehouse, **places)
+    assert_same_rows(result, job(spark, base).collect())
+
+
+@pytest.mark.parametrize(
+    "job, source, last, tables",
+    [
+        (streams.stream_employee_upsert, "employee_changes", "emp_id", ["staff_live"]),
+        (streams.stream_daily_totals, "payments", "tx_ts", ["payments_counted", "daily_totals"]),
+        (streams.stream_mapping_catalog, "mapping_exports", "xml_text", ["mapping_register"]),
+    ],
+)
+def test_a_small_delivery_opens_only_the_folders_that_it_changes(
+    spark, sources, tmp_path, job, source, last, tables
+):
+    base, inbox = str(sources["ordinary"]), str(tmp_path)
+    rows = read_source(spark, base, source)
+    late = rows.orderBy(F.desc(last), *rows.columns).limit(1)
+    rehearsal, guarded = Warehouse.scratch(spark), Warehouse.scratch(spark)
+
+    def by_folder(warehouse):
+        """Each file with its table and outermost partition."""
+        files = (file for name in tables for file in files_of(warehouse.table(name).read()))
+        return {file: re.search(r"(\w+)/v\d{8}/([^/]+)", str(file)).groups() for file in files}
+
+    rows.exceptAll(late).write.parquet(f"{inbox}/first")
+    for warehouse in (rehearsal, guarded):
+        job(spark, base, warehouse, inbox)
+    before = by_folder(rehearsal)
+    late.write.parquet(f"{inbox}/second")
+    expected = job(spark, base, rehearsal, inbox).collect()
+    changed = {folder for file, folder in by_folder(rehearsal).items() if file not in before}
+    assert len(changed) == len(tables)
+    with unreadable(file for file, folder in by_folder(guarded).items() if folder not in changed):
+        result = job(spark, base, guarded, inbox)
+    assert_same_rows(result, expected)

@@ -95,10 +95,12 @@ def test_locations_may_hold_awkward_characters(spark, frame, tmp_path):
     assert table.read().count() == 2
 
 
-def test_tables_made_by_others_are_not_written_to(spark, warehouse):
+def test_tables_made_by_others_keep_their_format(spark, warehouse):
     spark.range(3).write.format("orc").saveAsTable(warehouse.qualified("theirs"))
-    with pytest.raises(ValueError, match="was not created"):
-        warehouse.table("theirs", "id bigint")
+    rows = warehouse.store("theirs", spark.range(5)).read()
+    assert rows.count() == 5 and all(path.endswith(".orc") for path in rows.inputFiles())
+    with pytest.raises(ValueError, match="there is no table"):
+        warehouse.table("absent")
 
 
 def test_append_by_position_ignores_names(warehouse, frame):
