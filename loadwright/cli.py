@@ -11,20 +11,25 @@ from collections.abc import Callable, Sequence
 from dataclasses import asdict, fields
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from loadwright.conversions.lint import mapping_facts
+from loadwright.conversions.lint import case_facts
 from loadwright.conversions.scoring import judge_cases, pass_rate
 from loadwright.mappings.catalog import build_catalog
+from loadwright.mappings.schemas import column_type
+from loadwright.mappings.validation import declared_type, validate_against_mappings
 from loadwright.plans import all_jobs
-from loadwright.quality import ValidationError
+from loadwright.quality import Expectations, ValidationError
 from loadwright.scratch import stage
 from loadwright.session import build_session
 from loadwright.sources import read_cases, read_documents, read_lines
 from loadwright.warehouse import LoadError, LoadSettings, Warehouse, ingest_lines, run_load
 from loadwright.warehouse.configured import LOAD_MODES
+from loadwright.warehouse.own_tables import OwnTable
 from loadwright.warehouse.tables import WRITE_MODES
 
+SHOWN_FINDINGS = 200
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status: 1 if it was refused or failed its checks."""
@@ -70,12 +75,44 @@ def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _evaluate(spark: SparkSession, options: argparse.Namespace) -> None:
     cases = read_cases(spark, options.path)
-    with stage(judge_cases(cases, mapping_facts(cases), ["case_name"])) as verdicts:
+    with stage(judge_cases(cases, case_facts(cases), ["case_name"])) as verdicts:
         if options.failures:
             verdicts.frame.where("NOT passed").drop("passed").write.json(options.failures)
         print(json.dumps(pass_rate(verdicts.frame).first().asDict()))
 
 
+def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = _warehouse(spark, options).table(options.target_table)
+    exports = read_documents(spark, options.path)
+    expectations = Expectations(
+        not_null=options.not_null_columns,
+        surrogate_key=options.surrogate_key,
+        partition_by=options.partition_columns,
+    )
+    type_of = column_type if options.converted_types else declared_type
+    result = validate_against_mappings(
+        table.name, exports, options.enforce_schema, expectations, type_of
+    )
+    if options.enforce_schema and not result.n_mappings:
+        raise ValueError(f"{options.path} holds no well-formed mapping with a target")
+
+    def shown(rows: DataFrame) -> list[dict]:
+        named = exports.select("doc_id", "file_name").join(rows, "doc_id", "right").drop("doc_id")
+        return [row.asDict() for row in named.orderBy(named.columns).take(SHOWN_FINDINGS)]
+
+    findings, dropped = shown(result.findings), shown(result.dropped_fields)
+    total = result.findings.count()
+    print(json.dumps({"n_findings": total, "findings": findings, "dropped_fields": dropped}))
+    if findings:
+        raise ValidationError(table.name, sorted({finding["code"] for finding in findings}))
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    table = _warehouse(spark, options).table(options.target_table)
+    folders = table.superseded_folders() if isinstance(table, OwnTable) else []
+    print(json.dumps({"folders": folders}))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job, settings = all_jobs()[options.job], dict(options.settings)
     accepted = list(inspect.signature(job).parameters)[2:]
@@ -86,6 +123,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         if "warehouse" not in accepted:
             raise ValueError(f"{options.job} does not write to a target database")
         settings["warehouse"] = _warehouse(spark, options)
+    if options.catalog_database:
+        if "catalog" not in accepted:
+            raise ValueError(f"{options.job} does not read a mapping catalog")
+        settings["catalog"] = Warehouse(spark, options.catalog_database, options.catalog_location)
     result = job(spark, options.source_base, **settings)
     if options.output:
         result.write.parquet(options.output)
@@ -128,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--not-null-columns", type=_names)
     load.add_argument("--enforce-schema", action=argparse.BooleanOptionalAction, help="default: on")
     load.add_argument("--overwrite-fallback", action="store_true")
+    load.add_argument("--key-range-width", type=int, help="values of the first key per folder")
 
     ingest = command("ingest", _ingest, "load CSV files and quarantine their bad lines")
     ingest.add_argument("path", help="file or folder")
@@ -140,16 +182,30 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("path")
 
     evaluate = command("evaluate", _evaluate, "report how many conversions in a folder are clean")
-    evaluate.add_argument("path", help="folder of <name>.txt, .py, .sql and .xml files")
+    evaluate.add_argument("path", help="folder of <name>.txt, .py, .sql, .xml and .ast.json files")
     evaluate.add_argument("--failures", help="new folder for the failed cases, as JSON lines")
 
+    validate = command("validate", _validate, "check a stored table against its mapping")
+    validate.add_argument("path", help="XML file of the mapping, or a folder of them")
+    validate.add_argument("--target-table", required=True)
+    validate.add_argument("--enforce-schema", action=argparse.BooleanOptionalAction, default=True)
+    validate.add_argument("--converted-types", action="store_true", help="varchar is string, etc.")
+    validate.add_argument("--not-null-columns", type=_names, default=[])
+    validate.add_argument("--surrogate-key")
+    validate.add_argument("--partition-columns", type=_names, default=[])
+
+    superseded = command("superseded", _superseded, "list a table's folders of replaced rows")
+    superseded.add_argument("--target-table", required=True)
+
     run = command("run", _run, "run a ready-made job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="job")
     run.add_argument("--source-base", required=True)
     run.add_argument("--settings", type=json.loads, default={}, help="further arguments, as JSON")
     run.add_argument("--output", help="new folder for the result; without it, a preview is shown")
+    run.add_argument("--catalog-database", help="a built mapping catalog to read instead of XML")
+    run.add_argument("--catalog-location", help="folder of that database's tables")
 
-    for writer in (load, ingest, catalog, run):
-        writer.add_argument("--target-database", required=writer is not run)
-        writer.add_argument("--target-location", help="folder for the database's tables")
+    for stored in (load, ingest, catalog, validate, superseded, run):
+        stored.add_argument("--target-database", required=stored is not run)
+        stored.add_argument("--target-location", help="folder for the database's tables")
     return parser

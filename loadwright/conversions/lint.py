@@ -12,6 +12,7 @@ from loadwright.functions.arrays import unnest, with_opaque
 from loadwright.functions.columns import Expression, built_once, expression, sql_string
 from loadwright.functions.text import SPACE, strip
 from loadwright.mappings.exports import filled_names, parse_exports
+from loadwright.mappings.outlines import parse_outlines
 from loadwright.operators import lookup_point
 
 MERGE_KEYS_HINT = "MERGE_KEYS"
@@ -38,11 +39,20 @@ def mapping_facts(exports: DataFrame, extra_targets: Sequence[str] = ()) -> Data
     return parsed.select("doc_id", mapping.alias("mapping"))
 
 
+def case_facts(cases: DataFrame) -> DataFrame:
+    """The :func:`mapping_facts` of cases, from their ``outline_json`` or else their XML."""
+    is_outlined = (F.col("outline_json") != "").eqNullSafe(True)
+    outlined = parse_outlines(cases.where(is_outlined))
+    return mapping_facts(outlined).union(mapping_facts(cases.where(~is_outlined)))
+
+
 def with_mapping(
     conversions: DataFrame, facts: DataFrame, sample_from: DataFrame | None = None
 ) -> DataFrame:
     """Add each conversion's :func:`mapping_facts`; null where its mapping is unknown."""
-    return lookup_point(conversions, facts, ["doc_id"], ["mapping"], sample_from=sample_from)
+    return lookup_point(
+        conversions, facts, ["doc_id"], ["mapping"], sample_from=sample_from, unique_right=True
+    )
 
 
 def with_findings(

@@ -6,15 +6,22 @@ The functions take stored model outputs and the ``mapping_facts`` of the exports
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.conversions.blocks import with_code
-from loadwright.conversions.lint import with_findings, with_mapping
+from loadwright.conversions.lint import (
+    MERGE_KEYS_HINT,
+    PARTITION_COLUMNS_HINT,
+    with_findings,
+    with_mapping,
+)
 from loadwright.conversions.rules import ISSUE_PREFIX
 from loadwright.functions.text import first_filled
 from loadwright.operators import latest_per_key
+from loadwright.scratch import stage
 
 FULL_SCORE = 100
 POINTS_PER_FINDING = 5
@@ -22,6 +29,20 @@ MAX_FIX_PASSES = 3
 BLOCKS = ("py_code", "ddl", "dml")
 
 
+@dataclass(frozen=True)
+class RunHints:
+    """Merge keys and partition columns that hold for a whole run, whatever each note says."""
+
+    merge_keys: Sequence[str] = ()
+    partition_columns: Sequence[str] = ()
+
+    def appended_to(self, note: Column) -> Column:
+        """A user's note with a closing line for each hint that is set."""
+        hints = {MERGE_KEYS_HINT: self.merge_keys, PARTITION_COLUMNS_HINT: self.partition_columns}
+        lines = [F.lit(f"{hint}={','.join(names)}") for hint, names in hints.items() if names]
+        return F.concat_ws("\n", note, *lines)
+
+
 def lint_responses(outputs: DataFrame, facts: DataFrame) -> DataFrame:
     """Add the code blocks of each ``response`` and the ``findings`` on them."""
     return _lint_blocks(with_code(with_mapping(outputs, facts)))
@@ -29,15 +50,7 @@ def lint_responses(outputs: DataFrame, facts: DataFrame) -> DataFrame:
 
 def best_drafts(outputs: DataFrame, facts: DataFrame) -> DataFrame:
     """The highest-scoring draft of each mapping, with its blocks; the earliest wins a tie."""
-    drafts = outputs.where((F.col("stage") == "draft") & F.col("doc_id").isNotNull())
-    kept = ["output_id", "attempt", "model_name", *BLOCKS]
-    scored = lint_responses(drafts, facts).select("doc_id", *kept, *_verdict())
-    best = F.min_by(
-        F.struct(*kept, "n_findings", "score", "rules"),
-        F.struct(-F.col("score"), "attempt", "output_id"),
-    )
-    votes = scored.groupBy("doc_id").agg(F.count("*").alias("n_candidates"), best.alias("best"))
-    return votes.select("doc_id", "n_candidates", "best.*")
+    return _vote(outputs, facts).select("*", *_verdict()).drop("findings")
 
 
 def score_models(outputs: DataFrame, facts: DataFrame) -> DataFrame:
@@ -51,40 +64,27 @@ def score_models(outputs: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def replay_fixes(outputs: DataFrame, facts: DataFrame, passes: int = MAX_FIX_PASSES) -> DataFrame:
+def replay_fixes(outputs: DataFrame, facts: DataFrame, hints: RunHints = RunHints()) -> DataFrame:
     """One row per stored fix pass, with the findings on the code as it stands after that pass.
 
     The code starts as the mapping's best draft, and a pass replaces only the blocks it contains.
     A pass that was retried counts in its last version. Passes after a clean one are left out.
     """
-    start = best_drafts(outputs, facts).select(
-        "doc_id", F.lit(0).alias("pass_no"), *BLOCKS, F.col("n_findings").alias("draft_findings")
-    )
-    stored = (
-        outputs.where("stage = 'fix' AND doc_id IS NOT NULL")
-        .where(F.col("attempt").between(1, passes))
-        .selectExpr("doc_id", "attempt AS pass_no", "output_id", "intended_logic", "response")
-    )
-    fixes = with_code(latest_per_key(stored, ["doc_id", "pass_no"], ["output_id"]))
+    passes = _replay(outputs, facts, _vote(outputs, facts), hints)
+    scored = passes.select("doc_id", "pass_no", "output_id", "draft_findings", *_verdict())
+    return scored.withColumn("is_clean", F.col("n_findings") == 0)
 
-    # A mapping has at most one row per pass by now, so these windows stay tiny.
-    by_pass = Window.partitionBy("doc_id").orderBy("pass_no")
-    carried = {name: F.last(first_filled(F.col(name)), True).over(by_pass) for name in BLOCKS}
-    carried["draft_findings"] = F.first("draft_findings").over(by_pass)
-    states = (
-        start.unionByName(fixes, allowMissingColumns=True)
-        .withColumns(carried)
-        .where((F.col("pass_no") > 0) & F.col("draft_findings").isNotNull())
-    )
-    linted = _lint_blocks(states.join(facts, "doc_id", "left"))
-    scored = linted.select("doc_id", "pass_no", "output_id", "draft_findings", *_verdict())
-    fewest_before = F.min("n_findings").over(by_pass.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        scored.withColumn("_after_clean", fewest_before.eqNullSafe(0))
-        .where("NOT _after_clean")
-        .drop("_after_clean")
-        .withColumn("is_clean", F.col("n_findings") == 0)
-    )
+
+def final_code(outputs: DataFrame, facts: DataFrame, hints: RunHints = RunHints()) -> DataFrame:
+    """The blocks and ``findings`` of each mapping with a draft, after :func:`replay_fixes`.
+
+    ``pass_no`` is the last pass that counts, or 0 where the best draft was never fixed.
+    """
+    drafts = stage(_vote(outputs, facts)).frame
+    wanted = ["doc_id", "pass_no", *BLOCKS, "findings"]
+    passes = _replay(outputs, facts, drafts, hints).select(wanted)
+    versions = drafts.withColumn("pass_no", F.lit(0)).select(wanted).union(passes)
+    return latest_per_key(versions, ["doc_id"], ["pass_no"])
 
 
 def judge_cases(
@@ -123,6 +123,42 @@ def pass_rate(verdicts: DataFrame, *group_by: str) -> DataFrame:
     )
 
 
+def _vote(outputs: DataFrame, facts: DataFrame) -> DataFrame:
+    drafts = outputs.where((F.col("stage") == "draft") & F.col("doc_id").isNotNull())
+    kept = ["output_id", "attempt", "model_name", *BLOCKS, "findings"]
+    scored = lint_responses(drafts, facts).select("doc_id", *kept, *_verdict())
+    best = F.min_by(F.struct(*kept), F.struct(-F.col("score"), "attempt", "output_id"))
+    votes = scored.groupBy("doc_id").agg(F.count("*").alias("n_candidates"), best.alias("best"))
+    return votes.select("doc_id", "n_candidates", "best.*")
+
+
+def _replay(outputs: DataFrame, facts: DataFrame, drafts: DataFrame, hints: RunHints) -> DataFrame:
+    start = drafts.select(
+        "doc_id", F.lit(0).alias("pass_no"), *BLOCKS, F.size("findings").alias("draft_findings")
+    )
+    stored = (
+        outputs.where("stage = 'fix' AND doc_id IS NOT NULL")
+        .where(F.col("attempt").between(1, MAX_FIX_PASSES))
+        .selectExpr("doc_id", "attempt AS pass_no", "output_id", "intended_logic", "response")
+    )
+    fixes = with_code(latest_per_key(stored, ["doc_id", "pass_no"], ["output_id"]))
+
+    # A mapping has at most one row per pass by now, so these windows stay tiny.
+    by_pass = Window.partitionBy("doc_id").orderBy("pass_no")
+    carried = {name: F.last(first_filled(F.col(name)), True).over(by_pass) for name in BLOCKS}
+    carried["draft_findings"] = F.first("draft_findings").over(by_pass)
+    states = (
+        start.unionByName(fixes, allowMissingColumns=True)
+        .withColumns(carried)
+        .where((F.col("pass_no") > 0) & F.col("draft_findings").isNotNull())
+        .withColumn("intended_logic", hints.appended_to(F.col("intended_logic")))
+    )
+    linted = _lint_blocks(states.join(facts, "doc_id", "left"))
+    earlier = by_pass.rowsBetween(Window.unboundedPreceding, -1)
+    after_clean = F.min(F.size("findings")).over(earlier).eqNullSafe(0)
+    return linted.withColumn("_after_clean", after_clean).where("NOT _after_clean")
+
+
 def _combined_sql() -> Column:
     """The definition and the load as one text; null if there is neither."""
     return first_filled(F.concat_ws("\n\n", first_filled(F.col("ddl")), first_filled(F.col("dml"))))

@@ -15,14 +15,18 @@ from loadwright.concurrency import side_by_side
 from loadwright.functions.arrays import unnest
 from loadwright.mappings.exports import (
     CONNECTOR,
+    INNER_PARTS,
+    LAYOUT,
     effective_settings,
     mapping_name,
     parse_exports,
     port_expression,
 )
-from loadwright.scratch import stage
 from loadwright.warehouse import Table, Warehouse
 
+PREFIX = "catalog_"
+DOCUMENTS = "documents"
+
 
 @dataclass(frozen=True)
 class CatalogTable:
@@ -141,14 +145,19 @@ CATALOG = {
 
 
 def build_catalog(
-    exports: DataFrame, warehouse: Warehouse, prefix: str = "catalog_"
+    exports: DataFrame, warehouse: Warehouse, prefix: str = PREFIX
 ) -> dict[str, Table]:
-    """Parse every document once and replace all the tables of ``CATALOG`` in the warehouse."""
-    parts = {part for table in CATALOG.values() for part in table.parts}
-    keep = [name for name in exports.columns if name == "file_name"]
-    with stage(parse_exports(exports, parts, keep)) as parsed:
+    """Parse every document once, store it parsed, and replace all the tables of ``CATALOG``."""
+    keep = [name for name in ("file_name", "exported_at") if name in exports.columns]
+    parsed = parse_exports(exports, [*LAYOUT, *INNER_PARTS], keep)
+    stored = warehouse.store(prefix + DOCUMENTS, parsed).read()
+
+    def store(name: str) -> Table:
+        return warehouse.store(prefix + name, CATALOG[name].from_parsed(stored))
+
+    return dict(zip(CATALOG, side_by_side(warehouse.spark, store, CATALOG)))
 
-        def store(name: str) -> Table:
-            return warehouse.store(prefix + name, CATALOG[name].from_parsed(parsed.frame))
 
-        return dict(zip(CATALOG, side_by_side(warehouse.spark, store, CATALOG)))
+def stored_exports(warehouse: Warehouse, prefix: str = PREFIX) -> DataFrame:
+    """The parsed documents of a built catalog, which every analysis takes in place of raw ones."""
+    return warehouse.table(prefix + DOCUMENTS).read()

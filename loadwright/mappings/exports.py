@@ -50,7 +50,8 @@ def parse_exports(
 
     ``parts`` names the entries of ``LAYOUT`` and the ``INNER_PARTS`` to read; the rest of each
     document is checked but not copied. ``keep`` names further input columns to pass through.
-    ``xml_text`` stays filled only for malformed documents.
+    ``xml_text`` stays filled only for malformed documents. Documents that were parsed before,
+    such as those of a stored catalog, are taken as they are.
     """
     unknown = sorted(set(parts) - {*LAYOUT, *INNER_PARTS})
     if unknown:
@@ -63,8 +64,10 @@ def parse_exports(
         return tag, {n: narrowed(w) for n, w in inner.items() if n in parts or n not in INNER_PARTS}
 
     selectors = {name: narrowed(selector) for name, selector in LAYOUT.items() if name in parts}
-    documents = use_all_cores(exports.select("doc_id", *keep, "xml_text"))
-    return extract_elements(documents, "xml_text", selectors)
+    passed = ["doc_id", *keep, "xml_text"]
+    if "well_formed" in exports.columns:
+        return use_all_cores(exports.select(*passed, "well_formed", *selectors))
+    return extract_elements(use_all_cores(exports.select(passed)), "xml_text", selectors)
 
 
 def well_formed_exports(

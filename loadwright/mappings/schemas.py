@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,36 +25,60 @@ PLAIN_TYPES = {
 DECIMAL_TYPES = ("decimal", "number", "numeric")
 MAX_PRECISION = 38
 UNSIZED_DECIMAL = "decimal(38,18)"
+FALLBACK_TYPE = "string"
 
 
 def target_schemas(exports: DataFrame) -> DataFrame:
-    """One row per target, with its named fields as DDL that schema checks and loads accept.
+    """One row per target, with its named fields as DDL from which its table can be created.
 
     Decimals keep their precision and scale. A field whose type has no Spark equivalent becomes
-    a string, and is listed in ``untyped_fields`` for someone to look at.
+    a string, and is listed in ``untyped_fields`` for someone to look at. Of fields with the same
+    lowercased name only the first is a column; the others are listed in ``repeated_fields``.
     """
 
-    def typed(field: Column) -> Column:
-        return F.struct(F.lower(field["name"]).alias("name"), spark_type(field).alias("type"))
-
     def definition(field: Column) -> Column:
         name = F.replace(field["name"], F.lit("`"), F.lit("``"))
-        return F.format_string("`%s` %s", name, F.coalesce(field["type"], F.lit("string")))
+        return F.format_string("`%s` %s", name, F.coalesce(field["type"], F.lit(FALLBACK_TYPE)))
+
+    def listed(texts: Column) -> Column:
+        return first_filled(F.array_join(texts, ", "))
 
     parsed = well_formed_exports(exports, ["targets", "fields"])
-    named = F.filter("target.fields", lambda field: field["name"] != "")
     targets = unnest(parsed, "targets", "target", "target_pos")
-    untyped = F.filter("typed", lambda field: field["type"].isNull())["name"]
-    return targets.withColumn("typed", F.transform(named, typed)).select(
+    judged = targets.withColumn("fields", judged_fields(F.col("target.fields"), spark_type))
+    untyped = F.filter("kept", lambda field: field["type"].isNull())
+    repeated = F.filter("fields", lambda field: ~field["counts"] & (field["name"] != ""))
+    return judged.withColumn("kept", F.filter("fields", lambda field: field["counts"])).select(
         "doc_id",
         "target_pos",
         F.lower("target.name").alias("target_name"),
-        F.size("typed").alias("n_fields"),
-        first_filled(F.array_join(F.transform("typed", definition), ", ")).alias("schema_ddl"),
-        first_filled(F.array_join(untyped, ", ")).alias("untyped_fields"),
+        F.size("kept").alias("n_fields"),
+        listed(F.transform("kept", definition)).alias("schema_ddl"),
+        listed(untyped["name"]).alias("untyped_fields"),
+        listed(repeated["name"]).alias("repeated_fields"),
     )
 
 
+def judged_fields(fields: Column, type_of: Callable[[Column], Column]) -> Column:
+    """Each field as ``(name, type, counts)``. The first of each non-empty name counts."""
+
+    def judged(names: Column) -> Column:
+        def one(field: Column, i: Column) -> Column:
+            name = F.get(names, i)
+            is_first = (name != "") & (F.array_position(names, name) == i + 1)
+            counts = is_first.eqNullSafe(True).alias("counts")
+            return F.struct(name.alias("name"), type_of(field).alias("type"), counts)
+
+        return F.transform(fields, one)
+
+    return bind(F.transform(fields["name"], lambda name: F.lower(name)), judged)
+
+
+def column_type(field: Column) -> Column:
+    """The type that a field's column has in :func:`target_schemas`."""
+    return F.coalesce(spark_type(field), F.lit(FALLBACK_TYPE))
+
+
 def spark_type(field: Column) -> Column:
     """The Spark type for a field's declared type, precision and scale; null if there is none."""
     precision = field["precision"].try_cast("int")

@@ -21,6 +21,7 @@ from loadwright.plans.migration.exports import (
 )
 from loadwright.plans.migration.outputs import (
     candidate_vote,
+    conversion_handover,
     evaluation_accuracy,
     extract_code_blocks,
     fix_pass_scores,
@@ -37,6 +38,7 @@ from loadwright.plans.migration.outputs import (
 
 __all__ = [
     "candidate_vote",
+    "conversion_handover",
     "evaluation_accuracy",
     "extract_code_blocks",
     "field_lineage_paths",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.mappings import consistency, dependencies, lineage, logic, schemas, type_model
-from loadwright.mappings.catalog import CATALOG, build_catalog
+from loadwright.mappings.catalog import CATALOG, build_catalog, stored_exports
 from loadwright.scratch import stage
 from loadwright.sources import read_source
 from loadwright.warehouse import Warehouse
@@ -17,104 +17,127 @@ log = logging.getLogger(__name__)
 
 HOLD_OUT_EVERY = 5
 
+Catalog = Warehouse | None
+"""A warehouse in which the catalog was built. Jobs that are given one parse no XML."""
+
 
 def mapping_catalog_build(
     spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Rebuild the stored catalog, and report each document as counted or as quarantined."""
-    catalog = build_catalog(_exports(spark, source_base), warehouse or Warehouse.scratch(spark))
+    catalog = build_catalog(read_exports(spark, source_base), warehouse or Warehouse.scratch(spark))
     counted, broken = catalog["mappings"].read(), catalog["quarantine"].read()
     return counted.select("doc_id", F.lit("ok").alias("status"), *counted.columns[1:]).unionByName(
         broken.select("doc_id", F.lit("malformed").alias("status")), allowMissingColumns=True
     )
 
 
-def mapping_fields(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_fields(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """Every source and target field with its declared type."""
-    return CATALOG["fields"].from_exports(_exports(spark, source_base))
+    return CATALOG["fields"].from_exports(read_exports(spark, source_base, catalog))
 
 
-def mapping_ports(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_ports(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """Every transformation with its ports and what they compute."""
-    return CATALOG["ports"].from_exports(_exports(spark, source_base))
+    return CATALOG["ports"].from_exports(read_exports(spark, source_base, catalog))
 
 
-def mapping_attributes(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_attributes(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """Every transformation's settings, such as filter and join conditions."""
-    return CATALOG["attributes"].from_exports(_exports(spark, source_base))
+    return CATALOG["attributes"].from_exports(read_exports(spark, source_base, catalog))
 
 
-def mapping_lineage_edges(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_lineage_edges(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """Every connector from one field to another."""
-    return CATALOG["connectors"].from_exports(_exports(spark, source_base))
+    return CATALOG["connectors"].from_exports(read_exports(spark, source_base, catalog))
 
 
-def mapping_logic(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_logic(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """The filters, joins, lookups and other logic that each conversion has to reproduce."""
-    return logic.classify_logic(_exports(spark, source_base))
+    return logic.classify_logic(read_exports(spark, source_base, catalog))
 
 
-def mapping_intents(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_intents(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """The operations that each mapping uses, and its first target."""
-    return logic.tag_intents(_exports(spark, source_base))
+    return logic.tag_intents(read_exports(spark, source_base, catalog))
 
 
-def mapping_summary(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_summary(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """One readable row per mapping."""
-    return logic.summarize(_exports(spark, source_base))
+    return logic.summarize(read_exports(spark, source_base, catalog))
 
 
-def mapping_pattern_groups(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_pattern_groups(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """Groups of mappings with the same shape, which one conversion template can serve."""
-    return logic.group_by_shape(_exports(spark, source_base))
+    return logic.group_by_shape(read_exports(spark, source_base, catalog))
 
 
-def mapping_target_schemas(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_target_schemas(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """The Spark schema of every target, ready for creating and validating its table."""
-    return schemas.target_schemas(_exports(spark, source_base))
+    return schemas.target_schemas(read_exports(spark, source_base, catalog))
 
 
-def mapping_connector_check(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_connector_check(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """Connectors that dangle or change type, to be repaired before conversion."""
-    return consistency.check_connectors(_exports(spark, source_base))
+    return consistency.check_connectors(read_exports(spark, source_base, catalog))
 
 
-def mapping_schema_drift(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_schema_drift(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """How each mapping's target schema changed from one export to the next."""
-    return consistency.schema_drift(_exports(spark, source_base))
+    return consistency.schema_drift(read_exports(spark, source_base, catalog))
 
 
-def field_lineage_paths(spark: SparkSession, source_base: str) -> DataFrame:
+def field_lineage_paths(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """The source fields behind every target field."""
-    return lineage.trace_fields(_exports(spark, source_base))
+    return lineage.trace_fields(read_exports(spark, source_base, catalog))
 
 
-def table_impact(spark: SparkSession, source_base: str) -> DataFrame:
+def table_impact(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """For every table, all tables that a change to it can reach."""
-    return dependencies.downstream_tables(_usage(spark, source_base))
+    return dependencies.downstream_tables(_usage(spark, source_base, catalog))
 
 
-def mapping_run_waves(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_run_waves(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """The order in which mappings can run, and those that cycles block."""
-    return dependencies.run_waves(_usage(spark, source_base))
+    return dependencies.run_waves(_usage(spark, source_base, catalog))
 
 
-def mapping_migration_groups(spark: SparkSession, source_base: str) -> DataFrame:
+def mapping_migration_groups(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """The mappings that share written tables and so have to move together."""
-    return dependencies.migration_groups(_usage(spark, source_base))
+    return dependencies.migration_groups(_usage(spark, source_base, catalog))
 
 
-def transformation_type_model(spark: SparkSession, source_base: str) -> DataFrame:
+def transformation_type_model(
+    spark: SparkSession, source_base: str, catalog: Catalog = None
+) -> DataFrame:
     """Predict every transformation's type, and log the accuracy on held-out documents."""
     held_out = F.col("doc_id") % HOLD_OUT_EVERY == 0
-    predictions = stage(type_model.predict_types(_exports(spark, source_base), held_out)).frame
+    exports = read_exports(spark, source_base, catalog)
+    predictions = stage(type_model.predict_types(exports, held_out)).frame
     log.info("held-out accuracy: %s", type_model.held_out_accuracy(predictions).first().asDict())
     return predictions.drop("baseline_type")
 
 
-def _exports(spark: SparkSession, source_base: str) -> DataFrame:
-    return read_source(spark, source_base, "mapping_exports")
+def read_exports(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
+    """The parsed documents of a stored catalog if there is one, else the raw exports."""
+    if catalog is None:
+        return read_source(spark, source_base, "mapping_exports")
+    return stored_exports(catalog)
 
 
-def _usage(spark: SparkSession, source_base: str) -> DataFrame:
-    return dependencies.table_usage(_exports(spark, source_base))
+def _usage(spark: SparkSession, source_base: str, catalog: Catalog) -> DataFrame:
+    return dependencies.table_usage(read_exports(spark, source_base, catalog))

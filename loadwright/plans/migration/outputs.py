@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 
 from loadwright.conversions import rules, scoring
 from loadwright.conversions.blocks import with_code
+from loadwright.conversions.handover import store_handover
 from loadwright.conversions.lint import explode_findings, mapping_facts, with_findings, with_mapping
 from loadwright.conversions.reviews import explode_issues
 from loadwright.operators.skew import use_all_cores
+from loadwright.plans.migration.exports import Catalog, read_exports
 from loadwright.scratch import stage
 from loadwright.sources import read_source
+from loadwright.warehouse import Warehouse
 
 
 def extract_code_blocks(spark: SparkSession, source_base: str) -> DataFrame:
@@ -57,54 +60,95 @@ def lint_partition_rules(spark: SparkSession, source_base: str) -> DataFrame:
 
 
 def lint_mapping_coverage(
-    spark: SparkSession, source_base: str, extra_targets: Sequence[str] = ()
+    spark: SparkSession,
+    source_base: str,
+    extra_targets: Sequence[str] = (),
+    catalog: Catalog = None,
 ) -> DataFrame:
     """Saved code that never mentions its mapping's targets, fields or transformations."""
-    saved = with_mapping(_saved_code(spark, source_base), _facts(spark, source_base, extra_targets))
+    facts = _facts(spark, source_base, catalog, extra_targets)
+    saved = with_mapping(_saved_code(spark, source_base), facts)
     return _lint_files(saved, rules.coverage_rules).select("output_id", "rule")
 
 
 def lint_findings(
-    spark: SparkSession, source_base: str, extra_targets: Sequence[str] = ()
+    spark: SparkSession,
+    source_base: str,
+    extra_targets: Sequence[str] = (),
+    catalog: Catalog = None,
 ) -> DataFrame:
     """Every finding of every rule on the code in each raw response."""
     responses = _outputs(spark, source_base).where(F.col("response").isNotNull())
-    linted = scoring.lint_responses(responses, _facts(spark, source_base, extra_targets))
+    linted = scoring.lint_responses(responses, _facts(spark, source_base, catalog, extra_targets))
     return explode_findings(linted, ["output_id", "doc_id", "stage"])
 
 
 def candidate_vote(
-    spark: SparkSession, source_base: str, extra_targets: Sequence[str] = ()
+    spark: SparkSession,
+    source_base: str,
+    extra_targets: Sequence[str] = (),
+    catalog: Catalog = None,
 ) -> DataFrame:
     """The best draft of each mapping, with its score, broken rules and code."""
-    facts = _facts(spark, source_base, extra_targets)
+    facts = _facts(spark, source_base, catalog, extra_targets)
     return scoring.best_drafts(_outputs(spark, source_base), facts)
 
 
 def fix_pass_scores(
-    spark: SparkSession, source_base: str, extra_targets: Sequence[str] = ()
+    spark: SparkSession,
+    source_base: str,
+    extra_targets: Sequence[str] = (),
+    merge_keys: Sequence[str] = (),
+    partition_columns: Sequence[str] = (),
+    catalog: Catalog = None,
 ) -> DataFrame:
-    """The findings that remain after each stored fix pass, starting from the best draft."""
-    facts = _facts(spark, source_base, extra_targets)
-    return scoring.replay_fixes(_outputs(spark, source_base), facts)
+    """The findings that remain after each stored fix pass, starting from the best draft.
+
+    ``merge_keys`` and ``partition_columns`` hold for every pass, in place of its own hints.
+    """
+    facts = _facts(spark, source_base, catalog, extra_targets)
+    hints = scoring.RunHints(merge_keys, partition_columns)
+    return scoring.replay_fixes(_outputs(spark, source_base), facts, hints)
+
+
+def conversion_handover(
+    spark: SparkSession,
+    source_base: str,
+    warehouse: Warehouse | None = None,
+    extra_targets: Sequence[str] = (),
+    merge_keys: Sequence[str] = (),
+    partition_columns: Sequence[str] = (),
+    catalog: Catalog = None,
+) -> DataFrame:
+    """Store each mapping's final code and open findings, and tell which conversions are ready."""
+    tables = store_handover(
+        read_exports(spark, source_base, catalog),
+        _outputs(spark, source_base),
+        warehouse or Warehouse.scratch(spark),
+        extra_targets,
+        scoring.RunHints(merge_keys, partition_columns),
+    )
+    code = ["pass_no", *scoring.BLOCKS, "n_findings"]
+    stored = tables["code"].read()
+    return stored.select("doc_id", "mapping_name", "status", *code, "review_id", "n_review_issues")
 
 
 def evaluation_accuracy(
-    spark: SparkSession, source_base: str, use_hints: bool = False
+    spark: SparkSession, source_base: str, use_hints: bool = False, catalog: Catalog = None
 ) -> DataFrame:
     """One ``summary`` row with the share of saved cases that pass, and a row per ``failure``."""
     cases = _outputs(spark, source_base).where(F.col("stage") == "saved")
-    facts, identity = _facts(spark, source_base), ["output_id", "doc_id", "model_name"]
+    facts, identity = _facts(spark, source_base, catalog), ["output_id", "doc_id", "model_name"]
     verdicts = stage(scoring.judge_cases(cases, facts, identity, use_hints)).frame
     summary = scoring.pass_rate(verdicts).select(F.lit("summary").alias("row_kind"), "*")
     failures = verdicts.where("NOT passed").drop("passed").withColumn("row_kind", F.lit("failure"))
     return summary.unionByName(failures, allowMissingColumns=True)
 
 
-def model_scoreboard(spark: SparkSession, source_base: str) -> DataFrame:
+def model_scoreboard(spark: SparkSession, source_base: str, catalog: Catalog = None) -> DataFrame:
     """How clean each model's first drafts are, to choose the model for the next conversions."""
     drafts = _outputs(spark, source_base).where(F.col("stage") == "draft")
-    return scoring.score_models(drafts, _facts(spark, source_base))
+    return scoring.score_models(drafts, _facts(spark, source_base, catalog))
 
 
 def _outputs(spark: SparkSession, source_base: str) -> DataFrame:
@@ -115,9 +159,11 @@ def _saved_code(spark: SparkSession, source_base: str) -> DataFrame:
     return _outputs(spark, source_base).where("py_file IS NOT NULL OR sql_file IS NOT NULL")
 
 
-def _facts(spark: SparkSession, source_base: str, extra_targets: Sequence[str] = ()) -> DataFrame:
+def _facts(
+    spark: SparkSession, source_base: str, catalog: Catalog, extra_targets: Sequence[str] = ()
+) -> DataFrame:
     """Staged, so that the exports are parsed once and the join knows the true size."""
-    exports = read_source(spark, source_base, "mapping_exports")
+    exports = read_exports(spark, source_base, catalog)
     return stage(mapping_facts(exports, extra_targets)).frame
 
 

@@ -2,43 +2,59 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from typing import TypeVar
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple, TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from loadwright.catalog import describe_table, read_table
+from loadwright.frames import literal_frame
 from loadwright.operators.projection import Fields, field_list
-from loadwright.quality.rows import uncounted_findings
+from loadwright.quality.rows import FINDINGS_SCHEMA
 
 Fact = TypeVar("Fact")
 
 
+class Difference(NamedTuple):
+    """One way in which a table departs from what is expected of it."""
+
+    subject: str
+    code: str
+    actual: str | None = None
+    expected: str | None = None
+
+
 def schema_findings(spark: SparkSession, table_name: str, expected: Fields) -> DataFrame:
     """Compare a table's columns with a field list by position, ignoring case and nullability."""
     actual = _inspect(spark, table_name, lambda: read_table(spark, table_name).schema)
     if actual is None:
-        return uncounted_findings(spark, "schema", [(table_name, "cannot_read_table")])
-    return uncounted_findings(spark, "schema", schema_differences(actual, expected))
-
-
-def schema_differences(actual: StructType, expected: Fields) -> list[tuple[str, str]]:
-    """``(subject, code)`` for each way in which a schema departs from a field list."""
-    wanted = [(name.lower(), kind) for name, kind in field_list(expected)]
-    paired = [(i, name, kind, field) for i, ((name, kind), field) in enumerate(zip(wanted, actual))]
-    sizes = f"{len(actual)} columns, {len(wanted)} expected"
-    return [
-        *([(sizes, "field_count_mismatch")] if len(actual) != len(wanted) else []),
-        *((wanted[i][0], f"missing_actual_field_at_{i}") for i in range(len(actual), len(wanted))),
-        *((name, f"name_mismatch_at_{i}") for i, name, _, f in paired if f.name.lower() != name),
-        *(
-            (name, f"type_mismatch_{name}")
-            for _, name, kind, field in paired
-            if kind is not None and kind.simpleString() != field.dataType.simpleString()
-        ),
-    ]
+        return layout_findings(spark, "schema", [Difference(table_name, "cannot_read_table")])
+    return layout_findings(spark, "schema", schema_differences(actual, expected))
+
+
+def schema_differences(actual: StructType, expected: Fields) -> Iterator[Difference]:
+    """Each way in which a schema departs from a field list."""
+    wanted = [(name.lower(), kind and kind.simpleString()) for name, kind in field_list(expected)]
+    if len(actual) != len(wanted):
+        yield Difference("columns", "field_count_mismatch", str(len(actual)), str(len(wanted)))
+    for i, (name, kind) in enumerate(wanted):
+        if i >= len(actual):
+            described = f"{name} {kind}" if kind else name
+            yield Difference(name, f"missing_actual_field_at_{i}", None, described)
+            continue
+        own_name, own_kind = actual[i].name.lower(), actual[i].dataType.simpleString()
+        if own_name != name:
+            yield Difference(name, f"name_mismatch_at_{i}", own_name, name)
+        if kind and own_kind != kind:
+            yield Difference(name, f"type_mismatch_{name}", own_kind, kind)
+
+
+def layout_findings(spark: SparkSession, check_name: str, found: Iterable[Difference]) -> DataFrame:
+    """Differences as findings, which also have the columns ``actual`` and ``expected``."""
+    rows = [(check_name, d.subject, d.code, None, d.actual, d.expected) for d in found]
+    return literal_frame(spark, rows, f"{FINDINGS_SCHEMA}, actual string, expected string")
 
 
 def partitioning_findings(
@@ -50,11 +66,12 @@ def partitioning_findings(
     """
     definition = _inspect(spark, table_name, lambda: describe_table(spark, table_name))
     if definition is None:
-        return uncounted_findings(spark, "partitioning", [(table_name, "describe_detail_failed")])
-    actual = {name.lower() for name in definition.partition_by}
-    missing = ", ".join(name.lower() for name in expected if name.lower() not in actual)
-    found = [(missing, "missing_partition_cols")] if missing else []
-    return uncounted_findings(spark, "partitioning", found)
+        failure = Difference(table_name, "describe_detail_failed")
+        return layout_findings(spark, "partitioning", [failure])
+    actual, wanted = (list(map(str.lower, names)) for names in (definition.partition_by, expected))
+    missing = ", ".join(name for name in wanted if name not in actual)
+    found = Difference(missing, "missing_partition_cols", ", ".join(actual), ", ".join(wanted))
+    return layout_findings(spark, "partitioning", [found] if missing else [])
 
 
 def _inspect(spark: SparkSession, table_name: str, look: Callable[[], Fact]) -> Fact | None:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loadwright.frames import union_by_name
 from loadwright.operators.projection import Fields
-from loadwright.quality.layout import partitioning_findings, schema_findings
+from loadwright.quality.layout import layout_findings, partitioning_findings, schema_findings
 from loadwright.quality.rows import duplicate_findings, null_findings, surrogate_key_findings
 
 
@@ -41,7 +41,7 @@ class Expectations:
         if not spark.catalog.tableExists(table_name):
             return schema_findings(spark, table_name, self.fields or [])
         rows = spark.table(table_name)
-        parts = [null_findings(rows, self.not_null)]
+        parts = [layout_findings(spark, "schema", []), null_findings(rows, self.not_null)]
         if self.fields is not None:
             parts.append(schema_findings(spark, table_name, self.fields))
         if self.unique:
@@ -50,7 +50,7 @@ class Expectations:
             parts.append(surrogate_key_findings(rows, self.surrogate_key, count_values))
         if self.partition_by:
             parts.append(partitioning_findings(spark, table_name, self.partition_by))
-        return union_by_name(parts)
+        return union_by_name(parts, allow_missing=True)
 
     def issues(self, spark: SparkSession, table_name: str) -> list[str]:
         """The sorted codes of all findings, of which there are at most a few per column."""

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.frames import literal_frame
+
 
 def read_documents(spark: SparkSession, path: str, pattern: str = "*.[xX][mM][lL]") -> DataFrame:
     """Read all XML files below a folder as ``(doc_id, file_name, exported_at, xml_text)``.
 
     ``doc_id`` is a hash of the file's path, so it is the same in every run. ``xml_text`` holds
-    the raw bytes, which lets each file declare its own encoding. Spark skips empty files.
+    the raw bytes, which lets each file declare its own encoding. An empty file has no time.
     """
-    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(
+    return _read_files(spark, path, pattern).select(
         F.xxhash64("path").alias("doc_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("exported_at"),
@@ -25,19 +28,28 @@ def read_cases(spark: SparkSession, path: str) -> DataFrame:
     """Read a folder of conversion cases, each made of the files that share a name.
 
     ``<name>.txt`` is a raw ``response``, ``<name>.py`` and ``<name>.sql`` are ``py_file`` and
-    ``sql_file``, and ``<name>.xml`` is the ``xml_text`` of the mapping. All are optional.
+    ``sql_file``. The mapping is the ``xml_text`` in ``<name>.xml`` or the ``outline_json`` in
+    ``<name>.ast.json``. All are optional.
     """
-    files = spark.read.load(
-        path, "binaryFile", pathGlobFilter="*.{txt,py,sql,xml}", recursiveFileLookup=True
-    )
+    files = _read_files(spark, path, "*.{txt,py,sql,xml,ast.json}")
 
     def content(extension: str) -> Column:
         return F.max(F.when(F.col("path").endswith(extension), F.col("content")))
 
-    cases = files.groupBy(F.regexp_replace("path", r"\.\w+\z", "").alias("case_name")).agg(
+    case_name = F.regexp_replace("path", r"\.(ast\.json|\w+)\z", "").alias("case_name")
+    cases = files.groupBy(case_name).agg(
         content(".txt").cast("string").alias("response"),
         content(".py").cast("string").alias("py_file"),
         content(".sql").cast("string").alias("sql_file"),
         content(".xml").alias("xml_text"),
+        content(".ast.json").cast("string").alias("outline_json"),
     )
     return cases.withColumn("doc_id", F.xxhash64("case_name"))
+
+
+def _read_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
+    """Spark's scan skips empty files, so they are added from the listing that it already holds."""
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    paths = [(unquote(uri).replace(":///", ":/", 1), b"") for uri in files.inputFiles()]
+    listed = literal_frame(spark, paths, "path string, content binary")
+    return files.unionByName(listed.join(files, "path", "anti"), allowMissingColumns=True)

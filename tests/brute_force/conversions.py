@@ -8,11 +8,12 @@ from collections import defaultdict
 from functools import cache
 
 from loadwright.conversions.rules import ALL_PACKS, PAYROLL_COLUMNS
-from tests.brute_force.mappings import documents, find, low
+from tests.brute_force.mappings import documents, find, low, mapping_catalog_build
 from tests.support import read_records
 
 __all__ = [
     "candidate_vote",
+    "conversion_handover",
     "evaluation_accuracy",
     "extract_code_blocks",
     "fix_pass_scores",
@@ -309,6 +310,28 @@ def fix_pass_scores(folder):
                 break
 
 
+def conversion_handover(folder):
+    rows = {row["output_id"]: row for row in _outputs(folder)}
+    final = {d: (0, *_three_blocks(draft), verdict[0]) for d, _, draft, verdict in _votes(folder)}
+    for doc_id, pass_no, output_id, _, n_findings, *_ in fix_pass_scores(folder):
+        blocks = zip(_three_blocks(rows[output_id]), final[doc_id][1:4])
+        final[doc_id] = (pass_no, *(new or old for new, old in blocks), n_findings)
+    in_order = sorted(_outputs(folder, "review"), key=lambda row: (row["attempt"], row["output_id"]))
+    reviews = {row["doc_id"]: row["output_id"] for row in in_order}
+    issues = [issue[0] for issue in review_issues(folder)]
+
+    for doc_id, parse_status, name, *_ in mapping_catalog_build(folder):
+        code, review = final.get(doc_id, (None,) * 5), reviews.get(doc_id)
+        n_issues = None if review is None else issues.count(review)
+        applies = {
+            "malformed": parse_status != "ok",
+            "not_converted": code[1] is None,
+            "needs_fix": code[4],
+            "needs_review": n_issues != 0,
+        }
+        yield doc_id, name, next(filter(applies.get, applies), "ready"), *code, review, n_issues
+
+
 def evaluation_accuracy(folder):
     cases, failures = 0, []
     for row in _outputs(folder, "saved"):

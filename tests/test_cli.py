@@ -7,6 +7,8 @@ import json
 import pytest
 
 from loadwright.cli import main
+from loadwright.conversions.lint import case_facts
+from loadwright.sources import read_cases
 from loadwright.warehouse import LoadSettings
 from tests.support import assert_same_rows
 
@@ -112,6 +114,59 @@ def test_catalog_reads_a_folder_of_files_in_their_own_encodings(command, warehou
     assert broken.file_name.endswith("c.xml") and broken.xml_text == b"<MAPPING>"
 
 
+def test_catalog_quarantines_empty_files(command, warehouse, tmp_path):
+    (tmp_path / "a b+5%é.xml").write_text("<MAPPING/>")
+    (tmp_path / "no text+5%é.xml").touch()
+    _, sizes = command("catalog", tmp_path)
+    assert (sizes["mappings"], sizes["quarantine"]) == (1, 1)
+    assert stored(warehouse, "catalog_quarantine").first().file_name.endswith("/no text+5%é.xml")
+
+
+def test_validate_checks_any_stored_table_against_its_mapping(command, spark, warehouse, tmp_path):
+    rows = "SELECT 1 AS id, CAST(NULL AS string) AS name"
+    spark.sql(f"CREATE TABLE {warehouse.qualified('people')} USING parquet AS {rows}")
+    mapping = tmp_path / "people.xml"
+
+    def validate(id_type, *options):
+        fields = f'<TARGETFIELD NAME="ID" DATATYPE="{id_type}"/>' + '<TARGETFIELD NAME="name"/>' * 2
+        mapping.write_text(f"<TARGET>{fields}</TARGET>")
+        status, report = command("validate", mapping, "--target-table", "people", *options)
+        assert [field["field_pos"] for field in report["dropped_fields"]] == [3]
+        return status, [(f["code"], f["actual"], f["expected"]) for f in report["findings"]]
+
+    assert validate("integer", "--surrogate-key", "id") == (0, [])
+    assert validate("bigint") == (1, [("type_mismatch_id", "int", "bigint")])
+    options = "--no-enforce-schema", "--not-null-columns", "name", "--partition-columns", "id"
+    findings = [("missing_partition_cols", "", "id"), ("null_values_in_name", "1", "0")]
+    assert validate("bigint", *options) == (1, findings)
+    mapping.write_text("<MAPPING/>")
+    assert command("validate", mapping, "--target-table", "people") == (1, None)
+
+
+def test_superseded_lists_what_earlier_loads_left(load, command):
+    for _ in range(2):
+        load(["1,1,a"], "--key-range-width", "100")
+    _, report = command("superseded", "--target-table", "people")
+    assert [folder[-2:] for folder in report["folders"]] == ["00", "01"]
+
+
+def test_evaluate_takes_a_mapping_from_its_outline(spark, tmp_path):
+    # The last outline is cut off on purpose.
+    outlines = {
+        "objects": '{"targets": [{"name": "Pay", "fields": [{"name": "Net"}]}]}',
+        "names": '{"targets": ["Pay"], "transforms": ["Step"]}',
+        "broken": '{"targets": [',
+    }
+    for case, outline in outlines.items():
+        (tmp_path / f"{case}.py").write_text("pass")
+        (tmp_path / f"{case}.ast.json").write_text(outline)
+    cases = read_cases(spark, str(tmp_path))
+    assert_same_rows(
+        case_facts(cases).join(cases.where("py_file = 'pass'"), "doc_id").select("mapping.*"),
+        [(["pay"], ["net"], [], None), (["pay"], None, ["step"], None), (None, None, [], True)],
+    )
+
+
 def test_evaluate_judges_a_folder_of_cases(spark, tmp_path, capsys):
     # Made-up filler that only carries the words which the rules look for.
     python = "spark.read count() row_number( surrogate merge( repartition( partitionBy( .write t f"

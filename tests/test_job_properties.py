@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import json
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -11,18 +12,21 @@ from pyspark.sql import functions as F
 
 from loadwright.concurrency import side_by_side
 from loadwright.mappings import type_model
-from loadwright.plans import all_jobs, equivalent_sql, migration, orders, payments, staff
-from loadwright.plans.orders.merges import PlannedStop, StoppingCounter, load_tracked_orders
+from loadwright.plans import all_jobs, migration, payments, staff
+from loadwright.plans.orders.merges import load_tracked_orders
 from loadwright.sources import read_source
 from loadwright.warehouse import KeyCounter, Warehouse
-from tests.support import assert_same_rows, physical_plan, read_records, run_sql
+from tests.brute_force import EXPECTED
+from tests.support import assert_same_rows, equivalent_sql, physical_plan, read_records, run_sql
 
 JOBS = all_jobs()
 ANY_SOURCE = pytest.mark.parametrize("source", ["ordinary", "awkward", "empty"])
 REPEATABLE_LOADS = (
+    "conversion_handover",
     "fact_enriched_load",
     "mapping_catalog_build",
     "orders_enriched_load",
+    "payment_star_load",
     "payroll_incremental_merge",
     "payroll_load",
     "sequence_across_loads",
@@ -74,30 +78,18 @@ def test_sparse_keys_are_unique_and_stable(spark, sources, source):
     assert_same_rows([row[1:] for row in rows], expected)
 
 
-@ANY_SOURCE
-def test_restarted_load_applies_each_batch_once(spark, sources, source, warehouse):
-    rows = orders.load_restart_after_stop(spark, str(sources[source]), warehouse).collect()
-    versions = defaultdict(dict)
-    for record in read_records(sources[source], "order_feed"):
-        values = record["customer_id"], record["amount"], record["status"]
-        versions[record["order_id"]][record["batch_no"]] = values
-    expected = [(key, min(v), max(v), len(v), *v[max(v)]) for key, v in versions.items()]
-    assert_same_rows([row[1:] for row in rows], expected)
+class StoppingCounter(KeyCounter):
+    """Stops the run when keys are spent but no row has them yet."""
 
-    keys = [row.order_sk for row in sorted(rows, key=lambda row: (row.first_batch, row.order_id))]
-    assert keys == sorted(set(keys))
-    batches = {batch for by_batch in versions.values() for batch in by_batch}
-    finished = stored(warehouse, "audit_log").where("status = 'ok'").select("run_id")
-    assert_same_rows(finished, [(f"orders_tracked/{batch}",) for batch in batches])
-    if keys:
-        assert keys[-1] > len(keys), "the stopped run's keys must stay unused"
+    def reserve(self, count):
+        raise OSError(f"made-up outage after reserving {super().reserve(count)}")
 
 
 def test_a_stopped_batch_leaves_the_target_and_its_keys_unchanged(spark, sources, warehouse):
     feed = read_source(spark, str(sources["awkward"]), "order_feed").where("batch_no < 11")
     counter = KeyCounter(warehouse, "counter")
     before = load_tracked_orders(feed.where("batch_no = 2"), warehouse, counter).read().collect()
-    with pytest.raises(PlannedStop):
+    with pytest.raises(OSError, match="made-up"):
         load_tracked_orders(feed, warehouse, StoppingCounter(warehouse, "counter"))
     assert_same_rows(stored(warehouse, "orders_tracked"), before)
     after = load_tracked_orders(feed, warehouse, counter).read().collect()
@@ -218,6 +210,31 @@ def test_wide_unused_columns_are_not_read(spark, sources, name):
     assert "memo" not in physical_plan(JOBS[name](spark, str(sources["ordinary"])))
 
 
-@pytest.mark.parametrize("name", ["mapping_fields", "mapping_logic", "mapping_connector_check"])
+@pytest.mark.parametrize(
+    "name", ["field_lineage_paths", "mapping_fields", "mapping_logic", "mapping_connector_check"]
+)
 def test_documents_are_parsed_once(spark, sources, name):
     assert physical_plan(JOBS[name](spark, str(sources["ordinary"]))).count("MapInArrow") == 1
+
+
+def test_analyses_give_the_same_rows_from_a_stored_catalog(spark, sources, warehouse):
+    base = str(sources["awkward"])
+    migration.mapping_catalog_build(spark, base, warehouse)
+
+    def compare(name):
+        from_catalog = JOBS[name](spark, base, catalog=warehouse)
+        assert "mapping_exports" not in physical_plan(from_catalog)
+        expected = EXPECTED[name](sources["awkward"]) if name in EXPECTED else None
+        assert_same_rows(from_catalog, expected or JOBS[name](spark, base).collect())
+
+    names = [name for name, job in JOBS.items() if "catalog" in inspect.signature(job).parameters]
+    assert len(side_by_side(spark, compare, names)) > 20
+
+
+def test_handover_stores_what_is_still_open(spark, sources, warehouse):
+    rows = migration.conversion_handover(spark, str(sources["ordinary"]), warehouse).collect()
+    for table, counted in (("findings", "n_findings"), ("review_issues", "n_review_issues")):
+        per_mapping = stored(warehouse, f"handover_{table}").groupBy("doc_id").count()
+        assert_same_rows(per_mapping, [(row.doc_id, row[counted]) for row in rows if row[counted]])
+    described = stored(warehouse, "handover_code").where("target_fields > 0")
+    assert described.count() == described.where("size(target_schemas) > 0").count() > 0

@@ -6,9 +6,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from loadwright.plans import all_jobs, equivalent_sql
+from loadwright.plans import all_jobs
 from tests.brute_force import EXPECTED
-from tests.support import assert_same_rows, run_sql
+from tests.result_schemas import RESULT_SCHEMAS
+from tests.support import assert_same_rows, assert_schema, equivalent_sql, run_sql
 
 JOBS = all_jobs()
 STATED = sorted(name for name, job in JOBS.items() if name in EXPECTED or equivalent_sql(job))
@@ -16,7 +17,6 @@ STATED = sorted(name for name, job in JOBS.items() if name in EXPECTED or equiva
 OPEN = {
     "approx_amount_quantiles",
     "approx_key_counts",
-    "load_restart_after_stop",
     "mapping_target_schemas",
     "sequence_sparse",
     "transformation_type_model",
@@ -28,8 +28,9 @@ def results(request, spark, sources):
     """The selected jobs, started a few at a time: on tables this small they mostly wait."""
 
     def run(name: str, source: str):
-        result = JOBS[name](spark, str(sources[source])).drop("load_ts")
-        return result.columns, result.collect()
+        result = JOBS[name](spark, str(sources[source]))
+        assert_schema(result, RESULT_SCHEMAS[name])
+        return result.drop("load_ts").columns, result.drop("load_ts").collect()
 
     selected = [
         (item.callspec.params["name"], item.callspec.params["source"])
@@ -53,5 +54,10 @@ def test_job_gives_the_stated_rows(results, sources, name, source):
     assert_same_rows(rows, expected)
 
 
+@pytest.mark.parametrize("name", sorted(OPEN))
+def test_open_job_gives_the_promised_columns(spark, sources, name):
+    assert_schema(JOBS[name](spark, str(sources["empty"])), RESULT_SCHEMAS[name])
+
+
 def test_every_job_is_checked():
     assert set(STATED) | OPEN == set(JOBS)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from loadwright.frames import as_schema
-from loadwright.mappings.schemas import target_schemas
+from loadwright.mappings.schemas import column_type, target_schemas
+from loadwright.mappings.validation import validate_against_mappings
 from loadwright.plans import migration
 from loadwright.quality import Expectations
 from tests.brute_force.mappings import documents, find, low
@@ -17,6 +18,7 @@ EXPORT = """<MAPPING>
     <TARGETFIELD NAME="huge" DATATYPE="decimal" PRECISION="99"/>
     <TARGETFIELD NAME="shape" DATATYPE="geometry"/>
     <TARGETFIELD DATATYPE="string"/>
+    <TARGETFIELD NAME="id" DATATYPE="string"/>
   </TARGET>
   <TARGET/>
 </MAPPING>"""
@@ -28,7 +30,8 @@ def test_declared_types_become_a_schema_that_tables_accept(spark, frame, warehou
         "`id` int, `net ``pay``` decimal(12,2), `free` decimal(38,18), "
         "`huge` string, `shape` string"
     )
-    assert_same_rows(rows, [(1, 1, "pay", 5, ddl, "huge, shape"), (1, 2, None, 0, None, None)])
+    expected = [(1, 1, "pay", 5, ddl, "huge, shape", "id"), (1, 2, None, 0, None, None, None)]
+    assert_same_rows(rows, expected)
     Expectations(ddl).require(spark, warehouse.table("pay", ddl).name)
 
 
@@ -37,8 +40,42 @@ def test_every_target_gets_valid_ddl_with_its_field_names(spark, sources):
     assert_same_rows(
         [(*row[:2], as_schema(row.schema_ddl).names if row.n_fields else []) for row in rows],
         [
-            (doc_id, position, [low(field) for field in find(target, "TARGETFIELD") if low(field)])
+            (doc_id, position, [*filter(None, dict.fromkeys(map(low, find(target, "TARGETFIELD"))))])
             for doc_id, document in documents(sources["awkward"]).items()
             for position, target in enumerate(find(document, "TARGET"), start=1)
         ],
     )
+
+
+def test_no_definition_repeats_a_column(spark, data_root):
+    schemas = migration.mapping_target_schemas(spark, str(data_root / "sf0.1"))
+    names = schemas.selectExpr("regexp_extract_all(schema_ddl, '`([^`]*)`') AS names")
+    assert names.where("size(names) > size(array_distinct(names))").isEmpty()
+
+
+def test_a_table_made_from_a_mapping_validates_against_it(frame, warehouse):
+    exports = frame("doc_id bigint, xml_text string", (1, EXPORT), (2, "<MAPPING/>"), (3, None))
+    table = warehouse.table("pay", target_schemas(exports).where("n_fields > 0").first().schema_ddl)
+    result = validate_against_mappings(table.name, exports, type_of=column_type)
+    assert (result.findings.collect(), result.n_mappings) == ([], 1)
+    assert_same_rows(result.dropped_fields, [(1, 6, None), (1, 7, "id")])
+
+
+def test_findings_show_the_actual_and_the_expected(spark, frame, warehouse):
+    table = warehouse.table("pay", "ID int, gross decimal(12,3), free string, huge string")
+    result = validate_against_mappings(table.name, frame("doc_id long, xml_text string", (1, EXPORT)))
+    assert_same_rows(
+        result.findings.drop("doc_id"),
+        [
+            ("field_count_mismatch", "4", "5"),
+            ("name_mismatch_at_1", "gross", "net `pay`"),
+            ("type_mismatch_net `pay`", "decimal(12,3)", "decimal(12,2)"),
+            ("type_mismatch_free", "string", "number"),
+            ("type_mismatch_huge", "string", "decimal(99,0)"),
+            ("missing_actual_field_at_4", None, "shape geometry"),
+        ],
+    )
+    findings = Expectations("key long").findings(spark, table.name)
+    assert_same_rows(
+        findings.select("actual", "expected"), [("4", "1"), ("id", "key"), ("int", "bigint")]
+    )
