@@ -316,7 +316,7 @@ def conversion_handover(folder):
     for doc_id, pass_no, output_id, _, n_findings, *_ in fix_pass_scores(folder):
         blocks = zip(_three_blocks(rows[output_id]), final[doc_id][1:4])
         final[doc_id] = (pass_no, *(new or old for new, old in blocks), n_findings)
-    in_order = sorted(_outputs(folder, "review"), key=lambda row: (row["attempt"], row["output_id"]))
+    in_order = sorted(_outputs(folder, "review"), key=lambda r: (r["attempt"], r["output_id"]))
     reviews = {row["doc_id"]: row["output_id"] for row in in_order}
     issues = [issue[0] for issue in review_issues(folder)]
 

@@ -26,7 +26,8 @@ def test_a_frame_of_text_in_one_partition_is_salted(spark, frame, no_broadcast):
 @pytest.mark.parametrize("how", ["left", "inner"])
 def test_a_hot_right_key_is_split(spark, frame, no_broadcast, how):
     right = spark.range(N).selectExpr("if(id % 4 = 0, NULL, 1) AS k", "id AS w")
-    joined = join_tables(frame("k int, v int", (1, 1), (1, 2), (2, 3), (None, 4)), right, ["k"], how)
+    left = frame("k int, v int", (1, 1), (1, 2), (2, 3), (None, 4))
+    joined = join_tables(left, right, ["k"], how)
     misses = [(3, 1, 0), (4, 1, 0)] if how == "left" else []
     counted = joined.groupBy("v").agg(F.count("*"), F.count_distinct("w"))
     assert_same_rows(counted, [(1, 15_000, 15_000), (2, 15_000, 15_000), *misses])
@@ -65,8 +66,8 @@ def test_a_merge_condition_without_an_equality_is_refused(frame, condition):
 def test_only_summaries_of_fixed_width_are_broadcast_unchecked(
     spark, no_broadcast, value, is_broadcast
 ):
-    rows = spark.range(N)
-    carried = SlicedWindow.fitted_to(rows, [], ["id"]).compute(rows, {"x": last_before(F.expr(value))})
+    window = SlicedWindow.fitted_to(spark.range(N), [], ["id"])
+    carried = window.compute(spark.range(N), {"x": last_before(F.expr(value))})
     assert ("BroadcastExchange" in physical_plan(carried)) == is_broadcast
     assert carried.where("x IS NULL").count() == 1
 

@@ -132,8 +132,9 @@ def test_unknown_customers_join_the_dimension_in_batch_order(run):
         (4, 2, None, Decimal(5)),
     )
     shown = "customer_sk customer_id added_in_batch n_payments total_amount"
+    master = "customer_id", (5,)
     assert_same_rows(
-        run(payments.payment_star_load, shown, payments=paid, customer_master=("customer_id", (5,))),
+        run(payments.payment_star_load, shown, payments=paid, customer_master=master),
         [
             (0, None, None, 1, Decimal("5.00")),
             (1, 5, None, 0, None),

@@ -24,6 +24,10 @@ EXPORT = """<MAPPING>
 </MAPPING>"""
 
 
+def first_names(fields):
+    return [name for name in dict.fromkeys(map(low, fields)) if name]
+
+
 def test_declared_types_become_a_schema_that_tables_accept(spark, frame, warehouse):
     rows = target_schemas(frame("doc_id bigint, xml_text string", (1, EXPORT))).collect()
     ddl = (
@@ -40,7 +44,7 @@ def test_every_target_gets_valid_ddl_with_its_field_names(spark, sources):
     assert_same_rows(
         [(*row[:2], as_schema(row.schema_ddl).names if row.n_fields else []) for row in rows],
         [
-            (doc_id, position, [*filter(None, dict.fromkeys(map(low, find(target, "TARGETFIELD"))))])
+            (doc_id, position, first_names(find(target, "TARGETFIELD")))
             for doc_id, document in documents(sources["awkward"]).items()
             for position, target in enumerate(find(document, "TARGET"), start=1)
         ],
@@ -63,9 +67,9 @@ def test_a_table_made_from_a_mapping_validates_against_it(frame, warehouse):
 
 def test_findings_show_the_actual_and_the_expected(spark, frame, warehouse):
     table = warehouse.table("pay", "ID int, gross decimal(12,3), free string, huge string")
-    result = validate_against_mappings(table.name, frame("doc_id long, xml_text string", (1, EXPORT)))
+    exports = frame("doc_id bigint, xml_text string", (1, EXPORT))
     assert_same_rows(
-        result.findings.drop("doc_id"),
+        validate_against_mappings(table.name, exports).findings.drop("doc_id"),
         [
             ("field_count_mismatch", "4", "5"),
             ("name_mismatch_at_1", "gross", "net `pay`"),
