@@ -15,7 +15,7 @@ INITIAL_PERSISTENCE = 0.9
 
 @dataclass(frozen=True)
 class HiddenMarkovModel:
-    """Probabilities of the first state, of the next state and of a symbol, the last two by state."""
+    """Probabilities of the first state, and for each state of the next one and of each symbol."""
 
     initial: np.ndarray
     transitions: np.ndarray

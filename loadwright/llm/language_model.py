@@ -29,6 +29,10 @@ from loadwright.scratch import stage
 
 SYMBOL_TYPE = "<u2"
 MAX_SYMBOL_WORDS = (1 << 16) - ENDING_CLASSES
+# A rarer word is served better by what its ending class has learned.
+MIN_SYMBOL_COUNT = 5
+# Imagined emissions per state and symbol, shared out by the symbols' overall frequencies.
+EMISSION_PRIOR = 0.3
 # Tokens times states in one forward-backward pass, which keeps three numbers for each.
 CELLS_AT_ONCE = 3_000_000
 
@@ -49,7 +53,8 @@ class Alphabet:
     ) -> Alphabet:
         """Choose the symbols for a vocabulary."""
         words, counts = vocabulary.most_frequent(max(symbol_words, frequent_words))
-        own, endings = counts[:symbol_words], ending_classes(words[:symbol_words])
+        n_own = min(symbol_words, int((counts >= MIN_SYMBOL_COUNT).sum()))
+        own, endings = counts[:n_own], ending_classes(words[:n_own])
         tokens = vocabulary.tokens_by_ending - np.bincount(endings, own, ENDING_CLASSES)
         members = vocabulary.words_by_ending - np.bincount(endings, minlength=ENDING_CLASSES)
         return cls(words, counts, np.r_[tokens + smoothing * (members + 1), own + smoothing])
@@ -86,7 +91,7 @@ class LanguageModel:
             text_column,
         )
         rows = use_all_cores(docs).select(column(id_column).alias("doc_id"), scored.alias("s"))
-        rows = stage(rows.select(F.monotonically_increasing_id().alias("row"), "doc_id", "s.*")).frame
+        rows = stage(rows.selectExpr("monotonically_increasing_id() AS row", "doc_id", "s.*")).frame
 
         # So far every rare word has counted as unseen; those that were seen make up for it here.
         gain = F.sum(F.log10(F.col("count") / self.smoothing + 1))
@@ -135,7 +140,7 @@ def fit_language_model(
     shared = Shared(docs.sparkSession, alphabet)
 
     states = HiddenMarkovModel.near(alphabet.weights, n_states, seed)
-    prior = alphabet.weights / alphabet.weights.mean()
+    prior = EMISSION_PRIOR * alphabet.weights / alphabet.weights.mean()
     symbols = per_text(partial(_spell, shared), "binary", text_column)
     with stage(texts.select(symbols.alias("symbols"))) as sequences:
         for _ in range(iterations):
