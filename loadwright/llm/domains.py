@@ -23,6 +23,8 @@ ENDING_FEATURES = 256
 MAX_DOMAINS = 256
 SLICE_BYTES = 2 << 20
 BATCH_EXAMPLES = 128
+LEARNING_RATE = 2.0
+L1_PENALTY = 0.003
 
 
 @dataclass(frozen=True)
@@ -50,7 +52,6 @@ def fit_domain_classifier(
     domain_column: str = "domain",
     max_examples: int = 10_000,
     epochs: int = 8,
-    learning_rate: float = 2.0,
     seed: int = 0,
 ) -> DomainClassifier:
     """Learn from the documents that ``labels`` assigns to a domain by id.
@@ -78,18 +79,28 @@ def fit_domain_classifier(
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"{domain_column} holds more than {MAX_DOMAINS} domains")
 
-    weights = np.zeros((len(domains), (1 << FEATURE_BITS) + 1))
     features, values = (Ragged.from_lists(examples[name]) for name in ("features", "values"))
+    weights = _train(features, values, np.eye(len(domains))[targets], epochs, seed)
+    return DomainClassifier(tuple(domains), weights)
+
+
+def _train(
+    features: Ragged, values: Ragged, targets: np.ndarray, epochs: int, seed: int
+) -> np.ndarray:
+    """AdaGrad lets the rare words that mark a domain learn quickly; shrinkage forgets the rest."""
+    weights = np.zeros((targets.shape[1], (1 << FEATURE_BITS) + 1))
     squares, random = np.full_like(weights, 1e-2), np.random.default_rng(seed)
     for _ in range(epochs):
         order = random.permutation(len(targets))
         for start in range(0, len(order), BATCH_EXAMPLES):
             rows = order[start : start + BATCH_EXAMPLES]
-            slopes = _gradient(weights, features.take(rows), values.take(rows).values, targets[rows])
-            # AdaGrad, under which the rare words that mark a domain learn quickly.
+            bags = features.take(rows), values.take(rows).values
+            slopes = _gradient(weights, *bags, targets[rows])
             squares += slopes**2
-            weights -= learning_rate * slopes / np.sqrt(squares)
-    return DomainClassifier(tuple(domains), weights)
+            steps = LEARNING_RATE / np.sqrt(squares)
+            weights -= steps * slopes
+            weights -= np.clip(weights, -L1_PENALTY * steps, L1_PENALTY * steps)
+    return weights
 
 
 def _classify(weights: np.ndarray, texts: pa.Array) -> pa.Array:
@@ -121,7 +132,8 @@ def _stored_bags(texts: pa.Array) -> pa.Array:
 def _posteriors(weights: np.ndarray, features: Ragged, values: np.ndarray) -> np.ndarray:
     margins = np.empty((len(features), len(weights)))
     for domain, row in enumerate(weights):
-        margins[:, domain] = row[-1] + Ragged(features.offsets, row[features.values] * values).sums()
+        terms = Ragged(features.offsets, row[features.values] * values)
+        margins[:, domain] = terms.sums() + row[-1]
     odds = np.exp(margins - margins.max(axis=1, keepdims=True, initial=-np.inf))
     return odds / odds.sum(axis=1, keepdims=True)
 
@@ -129,8 +141,7 @@ def _posteriors(weights: np.ndarray, features: Ragged, values: np.ndarray) -> np
 def _gradient(
     weights: np.ndarray, features: Ragged, values: np.ndarray, targets: np.ndarray
 ) -> np.ndarray:
-    errors = _posteriors(weights, features, values) - np.eye(len(weights))[targets]
+    errors = _posteriors(weights, features, values) - targets
     by_feature = errors[features.owners()].T * values
-    slopes = np.array([np.bincount(features.values, x, weights.shape[1]) for x in by_feature], float)
-    slopes[:, -1] = errors.sum(axis=0)
-    return slopes
+    slopes = [np.bincount(features.values, row, 1 << FEATURE_BITS) for row in by_feature]
+    return np.c_[slopes, errors.sum(axis=0)]
