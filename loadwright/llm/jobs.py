@@ -130,6 +130,20 @@ def near_duplicates(spark: SparkSession, source_base: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+JOBS = (
+    token_export,
+    likelihood_scores,
+    benchmark_overlap,
+    page_archive,
+    embedding_neighbours,
+    personal_data_report,
+    domain_mix,
+    document_languages,
+    secret_report,
+    near_duplicates,
+)
+
+
 def learn_languages(docs: DataFrame) -> LanguageIdentifier:
     """Train on the corpus's own ``lang``, holding a fifth of the documents out for evaluation."""
     return fit_language_identifier(docs.where(~is_held_out("doc_id", LANGUAGE_FOLDS)))
