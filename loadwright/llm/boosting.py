@@ -17,7 +17,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """Complete binary trees, one per row of each array. Node ``i`` has children ``2i + 1, 2i + 2``."""
+    """Complete binary trees, one per row of each array, with their nodes level by level."""
 
     features: np.ndarray
     limits: np.ndarray

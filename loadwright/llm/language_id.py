@@ -73,7 +73,7 @@ class LanguageIdentifier:
         min_score: float = 0.5,
         languages: Collection[str] | None = None,
     ) -> DataFrame:
-        """The rows, with all their columns, whose language is clear enough and, if given, wanted."""
+        """The whole rows that are clearly in one of the ``languages``, by default in any."""
         guessed = packed(use_all_cores(docs), guess=self.predict(text_column))
         wanted = F.col("guess.language").isin(*(self.languages if languages is None else languages))
         return unpacked(guessed.where(wanted & (F.col("guess.score") >= min_score)))
@@ -155,7 +155,7 @@ def _examples(drawn: DataFrame, counts: dict[str, int], max_examples: int) -> St
 def _landmarks(examples: DataFrame, n_languages: int, settings: KernelSettings) -> Spectra:
     """The middle passage of each language's first few examples."""
     length = settings.landmark_chars
-    passage = F.expr(f"substring(text, int(greatest(0, length(text) - {length}) / 2) + 1, {length})")
+    passage = F.substring("text", F.expr(f"int(greatest(0, len(text) - {length}) / 2) + 1"), length)
     first = examples.where(F.col("place") <= -(-settings.n_landmarks // n_languages))
     passages = sorted(row[0] for row in first.select(passage).collect())
     return Spectra.of(passages, settings.longest_gram)

@@ -89,12 +89,13 @@ def _with_leaders(
 
     components = connected_components(spanning_links(nodes.select("fingerprint"), max_distance))
     components = components.withColumnRenamed("node", "fingerprint")
-    least = nodes.join(components, "fingerprint").groupBy("component").agg(F.min("least").alias("k"))
-    linked = lookup_point(components, least, ["component"])
+    members = nodes.join(components, "fingerprint")
+    firsts = members.groupBy("component").agg(F.min("least").alias("first"))
+    linked = lookup_point(components, firsts, ["component"], unique_right=True)
     leaders = nodes.join(linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("k", "least").alias("leader")
+        "fingerprint", F.coalesce("first", "least").alias("leader")
     )
-    return lookup_point(prints, leaders, ["fingerprint"])
+    return lookup_point(prints, leaders, ["fingerprint"], unique_right=True)
 
 
 def _fingerprints(shingle_words: int, texts: pa.Array) -> pa.Array:

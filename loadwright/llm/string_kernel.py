@@ -57,7 +57,7 @@ class Spectra:
         return present
 
     def times(self, grams: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-        """Multiply by a matrix that has a row for each of some sorted grams, and zeros otherwise."""
+        """Multiply by a matrix with a row for each of some sorted grams; others add nothing."""
         rows = np.searchsorted(grams, self.grams)
         shared = rows < len(grams)
         shared[shared] = grams[rows[shared]] == self.grams[shared]

@@ -72,7 +72,8 @@ def write_archive(
             repeated = known.frame.where("count > 1")
             pages = without_keys(pages, key, repeated).union(once_per_key(pages, key, repeated))
         with stage(_revisits(known.frame, min_revisit_bytes)) as revisits:
-            records = use_all_cores(pages).withColumn("key", key).join(revisits.frame, "key", "left")
+            keyed = use_all_cores(pages).withColumn("key", key)
+            records = keyed.join(revisits.frame, "key", "left")
             date = (captured_at or datetime.now()).astimezone(timezone.utc)
             write = partial(_write_files, f"{home.path}/data", date, file_bytes, compression_level)
             files = _chunked(records, chunk_bytes).mapInArrow(write, "name string, records bigint")
@@ -116,6 +117,7 @@ def describe_records(chunks: DataFrame) -> DataFrame:
         records.where("record_type = 'revisit'"),
         originals.dropDuplicates(["record_id"]),
         {"refers_to_record": "record_id"},
+        unique_right=True,
     )
     others = records.where("NOT record_type <=> 'revisit'").selectExpr(
         "*", "struct(bigint(NULL) AS page_id, bytes_so_far, digest_so_far) AS original"
@@ -149,7 +151,8 @@ def _revisits(digests: DataFrame, min_bytes: int) -> DataFrame:
         .agg(F.min(F.struct("key", "url")).alias("first"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    return join_tables(digests, firsts, ["digest"]).where("key <> first.key").select("key", "first")
+    shared = join_tables(digests, firsts, ["digest"], unique_right=True)
+    return shared.where("key <> first.key").select("key", "first")
 
 
 def _chunked(records: DataFrame, chunk_bytes: int) -> DataFrame:
