@@ -33,8 +33,8 @@ CONVERTED_SCHEMA = (
     "home_amount double, batch_no int"
 )
 LEDGER_SCHEMA = (
-    f"tx_id bigint, tx_date date, currency string, amount decimal(14,2), {DELIVERY} bigint, "
-    "batch_no int"
+    "tx_id bigint, tx_month date, tx_date date, currency string, amount decimal(14,2), "
+    f"batch_no int, {DELIVERY} bigint"
 )
 DAILY_SCHEMA = (
     "tx_date date, currency string, n_tx bigint, total_amount decimal(24,2), group_key string, "
