@@ -168,7 +168,7 @@ def _hash_texts(rule: OverlapRule, sieve: Shared[Sieve] | None, texts: pa.Array)
 
 
 def _sieve(seeds: DataFrame, n_seeds: int) -> Sieve:
-    n_cells = min(max(1 << n_seeds.bit_length(), MIN_SIEVE_CELLS), MAX_SIEVE_CELLS)
+    n_cells = min(max(4 << n_seeds.bit_length(), MIN_SIEVE_CELLS), MAX_SIEVE_CELLS)
     cell, *bits = (f"shiftrightunsigned(seed, {shift})" for shift in Sieve.shifts(n_cells))
     marks = " | ".join(f"shiftleft(1L, int({bit} & 63))" for bit in bits)
     filled = seeds.groupBy(F.expr(cell)).agg(F.expr(f"bit_or({marks})")).toArrow()

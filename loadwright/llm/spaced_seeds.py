@@ -11,6 +11,7 @@ from loadwright.llm.ragged import Ragged
 
 # 2**64 divided by the golden ratio: an odd number that mixes well.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+BITS_PER_SEED = 6
 
 
 @dataclass(frozen=True)
@@ -84,7 +85,7 @@ class OverlapRule:
 
 @dataclass(frozen=True)
 class Sieve:
-    """A Bloom filter of seed hashes, whose two bits for a hash lie in the same cell.
+    """A Bloom filter of seed hashes, whose bits for a hash all lie in the same 64-bit cell.
 
     It lets every member pass. Past its size limit it only lets more of the others pass as well.
     """
@@ -92,17 +93,19 @@ class Sieve:
     cells: np.ndarray
 
     @staticmethod
-    def shifts(n_cells: int) -> tuple[int, int, int]:
-        """Where in a hash the number of its cell and those of its two bits begin."""
+    def shifts(n_cells: int) -> list[int]:
+        """Where in a hash the number of its cell begins, and then that of each of its bits."""
         cell = 64 - (n_cells - 1).bit_length()
-        return cell, cell - 6, cell - 12
+        return [cell - 6 * i for i in range(1 + BITS_PER_SEED)]
 
     def passing(self, hashes: np.ndarray) -> np.ndarray:
         """The positions of the hashes that may be members."""
-        cell, first, second = map(np.uint64, self.shifts(len(self.cells)))
+        cell, first, *others = map(np.uint64, self.shifts(len(self.cells)))
         cells = self.cells.take((hashes >> cell).view(np.int64))
         at = np.flatnonzero(cells >> (hashes >> first & 63) & 1)
-        return at[cells[at] >> (hashes[at] >> second & 63) & 1 > 0]
+        for shift in others:
+            at = at[cells[at] >> (hashes[at] >> shift & 63) & 1 > 0]
+        return at
 
 
 def _ones(mask: str) -> list[int]:
