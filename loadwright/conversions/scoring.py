@@ -145,7 +145,8 @@ def _replay(outputs: DataFrame, facts: DataFrame, drafts: DataFrame, hints: RunH
 
     # A mapping has at most one row per pass by now, so these windows stay tiny.
     by_pass = Window.partitionBy("doc_id").orderBy("pass_no")
-    carried = {name: F.last(first_filled(F.col(name)), True).over(by_pass) for name in BLOCKS}
+    given = {name: F.expr(f"if(pass_no = 0, {name}, nullif({name}, ''))") for name in BLOCKS}
+    carried = {name: F.last(block, True).over(by_pass) for name, block in given.items()}
     carried["draft_findings"] = F.first("draft_findings").over(by_pass)
     states = (
         start.unionByName(fixes, allowMissingColumns=True)
