@@ -21,57 +21,78 @@ from loadwright.llm.ragged import run_starts
 from loadwright.scratch import stage
 
 BITS = 64
-BUCKET = ("wildcard", "signature", "tile")
+SIGNATURE = ("wildcard", "signature")
+BUCKET = (*SIGNATURE, "piece", "tile")
 ROWS_AT_ONCE = 200_000
 
 
-def spanning_links(prints: DataFrame, max_distance: int, lane_rows: int = 256) -> DataFrame:
+def spanning_links(prints: DataFrame, max_distance: int, bucket_rows: int = 256) -> DataFrame:
     """Links ``(a, b)`` that connect distinct ``fingerprint`` values just as all near pairs would.
 
     Fingerprints with equal signatures are joined by sorting, and verified by their true distance.
     A link between two that are connected already is not emitted, so a dense cluster yields about
-    as many links as it has members. A crowded signature is dealt into lanes of about ``lane_rows``
-    and every two lanes meet in a tile of their own, so it is spread over tasks and loses no pair.
+    as many links as it has members. No bucket holds much more than twice ``bucket_rows``, and no
+    pair is lost for that: crowded signatures are lengthened, and those still crowded are tiled.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must lie between 0 and {BITS - 1}")
     segments = prints.select("fingerprint", F.inline(_segments(max_distance // 2 + 1)))
     segments = segments.withColumn("value", F.expr("fingerprint & mask"))
-    entries = _variants(segments, "fingerprint")
+    entries = _variants(segments).withColumns({"piece": F.lit(0), "tile": F.lit(0)})
 
     # A signature stands for two segment values, so only a frequent value can crowd one.
-    frequent = segments.groupBy("low", "high", "value").count().where(F.col("count") > lane_rows)
-    lanes = F.ceil(F.sum("count") / lane_rows).alias("lanes")
-    crowded = _variants(frequent, "count").groupBy("wildcard", "signature").agg(lanes)
-    crowded = stage(crowded, signatures=F.count("*"))
-    if crowded.metrics["signatures"]:
-        entries = _tiled(entries.join(crowded.frame, ["wildcard", "signature"], "left"))
-    else:
-        entries = entries.withColumn("tile", F.lit(0))
+    counted = segments.groupBy("low", "high", "value").count()
+    frequent = _variants(counted.where(F.col("count") > bucket_rows))
+    crowded = stage(frequent.select(*SIGNATURE).distinct(), n=F.count("*"))
+    if crowded.metrics["n"]:
+        entries = _lengthened(entries, crowded.frame, max_distance + 1)
+        sizes = entries.where("piece > 0").groupBy(*SIGNATURE, "piece").count()
+        overfull = stage(sizes.where(F.col("count") > 2 * bucket_rows)).frame
+        entries = _tiled(entries.join(overfull, [*SIGNATURE, "piece"], "left"), bucket_rows)
     buckets = entries.select(*BUCKET, "fingerprint").repartition(*BUCKET)
     buckets = buckets.sortWithinPartitions(F.xxhash64(*BUCKET), *BUCKET)
     return buckets.mapInArrow(partial(_link_buckets, max_distance), "a bigint, b bigint")
 
 
+def _mask(bits: range) -> str:
+    """A SQL literal with these bits set."""
+    return f"{np.uint64(sum(1 << bit for bit in bits)).astype(np.int64)}L"
+
+
 def _segments(n: int) -> Column:
     """The lowest and highest bit and the mask of each of ``n`` segments of about equal length."""
 
     def segment(low: int, end: int) -> str:
-        mask = np.uint64((1 << end) - (1 << low)).astype(np.int64)
-        return f"struct({low} AS low, {end - 1} AS high, {mask}L AS mask)"
+        return f"struct({low} AS low, {end - 1} AS high, {_mask(range(low, end))} AS mask)"
 
     bounds = [BITS * i // n for i in range(n + 1)]
     return F.expr(f"array({', '.join(map(segment, bounds, bounds[1:]))})")
 
 
-def _variants(segments: DataFrame, carried: str) -> DataFrame:
-    wildcards = segments.selectExpr(carried, "value", "explode(sequence(low, high)) AS wildcard")
-    return wildcards.selectExpr(carried, "wildcard", "value & ~shiftleft(1L, wildcard) AS signature")
+def _variants(segments: DataFrame) -> DataFrame:
+    wildcards = segments.withColumn("wildcard", F.expr("explode(sequence(low, high))"))
+    return wildcards.withColumn("signature", F.expr("value & ~shiftleft(1L, wildcard)"))
+
+
+def _lengthened(entries: DataFrame, crowded: DataFrame, n_pieces: int) -> DataFrame:
+    """Index each entry of a crowded signature once per piece of the bits outside its segment.
+
+    There are more pieces than differing bits, so near fingerprints agree on a whole piece. This
+    parts those that only meet by chance, as every signature's do among billions of documents.
+    """
+    pieces = ", ".join(_mask(range(first, BITS, n_pieces)) for first in range(n_pieces))
+    return (
+        entries.join(crowded.withColumn("is_crowded", F.lit(True)), list(SIGNATURE), "left")
+        .withColumn("piece", F.expr(f"explode(if(is_crowded, sequence(1, {n_pieces}), array(0)))"))
+        .withColumn("further", F.expr(f"fingerprint & ~mask & array(0L, {pieces})[piece]"))
+        .withColumn("signature", F.expr("signature | further"))
+    )
 
 
-def _tiled(entries: DataFrame) -> DataFrame:
-    """Copy each entry into the tiles that pair its lane with every lane of its signature."""
-    dealt = entries.withColumn("lanes", F.coalesce("lanes", F.lit(1))).selectExpr(
+def _tiled(entries: DataFrame, lane_rows: int) -> DataFrame:
+    """Deal a bucket of ``count`` entries into lanes, every two of which meet in a tile."""
+    lanes = F.coalesce(F.ceil(F.col("count") / lane_rows), F.lit(1))
+    dealt = entries.withColumn("lanes", lanes).selectExpr(
         "*",
         "pmod(xxhash64(fingerprint), lanes) AS own",
         "explode(sequence(0L, lanes - 1)) AS other",
