@@ -58,7 +58,7 @@ def rank_rows(
     if not (numbers and window.has_hot_ties and sample_from is None):
         return window.compute(frame, measures, unique_by)
     if unique_by:
-        unique = stage(latest_per_key(frame, unique_by)).frame
+        unique = latest_per_key(frame, unique_by)
         return rank_rows(unique, ranks, order, partition_by, break_ties_by=further)
 
     # A tie too large for one task is broken by a stored id, which gives it places to be cut.

@@ -14,13 +14,22 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DatetimeType, NumericType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DatetimeType,
+    NumericType,
+    StructType,
+)
 
 from loadwright.functions.arrays import with_opaque
 from loadwright.functions.columns import all_of, column, columns
 from loadwright.functions.ordering import Order, SortKey, row_precedes, sort_keys
 from loadwright.operators.aggregation import latest_per_key
 from loadwright.operators.skew import hot_hashes, scatter, share_marks
+from loadwright.scratch import stage
+from loadwright.sizes import fits_broadcast
 
 _PIVOT_FORMAT = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -181,12 +190,20 @@ class SlicedWindow:
             for i, (name, measure) in enumerate(measures.items())
         }
         # There is one row per slice, and slices are limited by MAX_SHARES. That bounds its bytes
-        # only for values of a fixed width; for others, Spark decides by their measured size.
-        carried = inherited.schema.fields[len(groups) + 1 :]
-        if all(isinstance(field.dataType, NumericType | DatetimeType) for field in carried):
+        # only for values of a fixed width. Others are measured, and joined lane by lane if large.
+        lanes = self._lanes(measures)
+        carried = StructType(inherited.schema.fields[len(groups) + 1 :])
+        if not (_has_fixed_width(carried) or fits_broadcast(inherited)):
+            inherited = stage(inherited).frame
+        if _has_fixed_width(carried) or fits_broadcast(inherited):
             inherited = F.broadcast(inherited)
+        else:
+            last_lane = column(f"_of_{len(groups)}") % 2 * (lanes - 1)
+            inherited = inherited.withColumn("_of_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+            own_slice &= column("_lane") == column("_of_lane")
+        lane = F.when(F.col("_slice") % 2 == 1, scatter(frame, lanes)).otherwise(0)
         return (
-            sliced.withColumn("_lane", self._lane(frame, measures))
+            sliced.withColumn("_lane", lane if lanes > 1 else F.lit(0))
             .withColumns(inner)
             .join(inherited, own_slice, "left")
             .withColumns(final)
@@ -228,12 +245,10 @@ class SlicedWindow:
         final = F.coalesce(F.when(self._is_hot(), number), F.lit(0))
         return frame.withColumn("_slice", final).drop("_node")
 
-    def _lane(self, frame: DataFrame, measures: Mapping[str, Measure]) -> Column:
-        """Split the slices that consist of one large tie, where the measures allow it."""
-        if not (self.has_hot_ties and all(m.same_for_ties for m in measures.values())):
-            return F.lit(0)
-        lanes = 2 * max(self.pivots.values())
-        return F.when(F.col("_slice") % 2 == 1, scatter(frame, lanes)).otherwise(0)
+    def _lanes(self, measures: Mapping[str, Measure]) -> int:
+        """Into how many parts the slices of one large tie are split, if the measures allow it."""
+        may_split = self.has_hot_ties and all(m.same_for_ties for m in measures.values())
+        return 2 * max(self.pivots.values()) if may_split else 1
 
     def _inherited(self, sliced: DataFrame, measures: Sequence[Measure]) -> DataFrame:
         """One row per slice of a hot group, with what each measure takes over from the others."""
@@ -261,6 +276,12 @@ def _counting(
     )
 
 
+def _has_fixed_width(kind: DataType) -> bool:
+    if isinstance(kind, StructType):
+        return all(_has_fixed_width(field.dataType) for field in kind)
+    return isinstance(kind, BooleanType | NumericType | DatetimeType)
+
+
 def _earlier(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, -1)
 
