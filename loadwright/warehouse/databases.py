@@ -19,7 +19,7 @@ from loadwright.functions.columns import quoted, sql_string
 from loadwright.scratch import scratch_path
 from loadwright.warehouse.existing_tables import ExistingTable
 from loadwright.warehouse.key_ranges import KeyRanges
-from loadwright.warehouse.own_tables import COMPLETE_MARKER, SNAPSHOTS, Design, OwnTable
+from loadwright.warehouse.own_tables import Design, OwnTable, complete_snapshots
 from loadwright.warehouse.tables import Table
 
 
@@ -70,7 +70,7 @@ class Warehouse:
         folder, qualified = self.folder / name.lower(), self.qualified(name)
         if self.spark.catalog.tableExists(qualified):
             return open_table(self.spark, qualified, gather)
-        if folder.count(f"{SNAPSHOTS}/{COMPLETE_MARKER}"):
+        if complete_snapshots(folder):
             return OwnTable(self.spark, qualified, folder, gather=gather)
         if schema is None:
             raise ValueError(f"there is no table {qualified}")

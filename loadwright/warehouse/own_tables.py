@@ -95,29 +95,33 @@ class OwnTable(Table):
         The newest complete snapshot is the table. The catalog is brought up to date if it lags
         behind after a crash, or has forgotten the table because it has no metastore.
         """
-        complete = [path.split("/")[0] for path in folder.find(f"{SNAPSHOTS}/{COMPLETE_MARKER}")]
         self._folder = folder
-        self._snapshot = folder / (complete[-1] if complete else _snapshot_name(0))
+        is_new, snapshot = not complete_snapshots(folder), self._snapshot()
         if not spark.catalog.tableExists(name):
-            self._snapshot.create()
-            (Design.load(folder) if complete else design).register(spark, name, self._snapshot)
+            snapshot.create()
+            (design if is_new else Design.load(folder)).register(spark, name, snapshot)
         definition = describe_table(spark, name)
-        if Folder(spark, definition.location).path != self._snapshot.path:
-            _point_at(spark, name, self._snapshot)
+        if Folder(spark, definition.location).path != snapshot.path:
+            _point_at(spark, name, snapshot)
 
         super().__init__(spark, name, definition, gather)
-        if not complete:
+        if is_new:
             Design(self.schema.toDDL(), self.partition_by, definition.key_ranges).save(folder)
-            self._snapshot.touch(COMPLETE_MARKER)
-        self.generation = int(self._snapshot.read_text(COMPLETE_MARKER) or 0)
+            snapshot.touch(COMPLETE_MARKER)
         self._own_snapshots: list[OwnFolder] = []
         self._own_swaps: set[str] = set()
-        self._may_be_half_swapped = True
+        self._may_be_half_swapped = not is_new
         self._settle()
 
+    @property
+    def generation(self) -> int:
+        """The number of the snapshot that the last overwrite made."""
+        return int(self._snapshot().read_text(COMPLETE_MARKER) or 0)
+
     def is_empty(self) -> bool:
-        """Whether the table has no files, which takes no job."""
-        return input_bytes(self._stored()) == 0
+        """Whether the table has neither files nor partitions, which takes no job."""
+        self._settle()
+        return not self._snapshot().count(swaps.DATA_FILES)
 
     def add_constraints(self, constraints: Mapping[str, str]) -> None:
         """Keep named SQL conditions with the table's definition; stored rows must meet them."""
@@ -132,10 +136,14 @@ class OwnTable(Table):
 
     def superseded_folders(self) -> list[str]:
         """The folders that only hold replaced rows, for a retention policy to remove."""
-        older = [f"{self._folder.path}/{name}" for name in self._folder.find(SNAPSHOTS)]
-        closed = map(posixpath.dirname, self._snapshot.find(f"{swaps.PREFIX}*/{swaps.CLOSED}"))
-        set_aside = [f"{self._snapshot.path}/{name}" for name in closed]
-        return [path for path in older if path < self._snapshot.path] + set_aside
+        snapshot = self._snapshot()
+        others = [f"{self._folder.path}/{name}" for name in self._folder.find(SNAPSHOTS)]
+        closed = map(posixpath.dirname, snapshot.find(f"{swaps.PREFIX}*/{swaps.CLOSED}"))
+        set_aside = [f"{snapshot.path}/{name}" for name in closed]
+        return [path for path in others if path < snapshot.path] + set_aside
+
+    def _snapshot(self) -> Folder:
+        return self._folder / max(complete_snapshots(self._folder), default=_snapshot_name(0))
 
     def _stored(self) -> DataFrame:
         self._settle()
@@ -153,9 +161,8 @@ class OwnTable(Table):
             _point_at(self.spark, self.name, snapshot)
         except Exception:
             snapshot.remove()
-            _point_at(self.spark, self.name, self._snapshot)
+            _point_at(self.spark, self.name, self._snapshot())
             raise
-        self._snapshot, self.generation = snapshot, generation
 
         # The previous snapshot stays for readers that are under way. Older ones go, but only
         # those written through this object: earlier runs' are left to a retention policy.
@@ -169,7 +176,8 @@ class OwnTable(Table):
     ) -> dict[str, Any]:
         if self.is_empty() or (labels and not self.folder_columns):
             return self._replace_all(rows, metrics, self.generation)
-        swap = FileSwap(self._snapshot, uuid.uuid4().hex, len(self.folder_columns))
+        snapshot = self._snapshot()
+        swap = FileSwap(snapshot, uuid.uuid4().hex, len(self.folder_columns))
         home = OwnFolder(self.spark, swap.path)
         try:
             seen = self._save(rows, f"{swap.path}/new", metrics)
@@ -184,14 +192,14 @@ class OwnTable(Table):
         # Replaced files go only if they too were written through this object.
         self._own_swaps.add(swap.name)
         writers = {posixpath.basename(path).partition("-")[0] for path in replaced}
-        if self._own_snapshots or writers <= self._own_swaps:
+        if writers <= self._own_swaps or snapshot.path in (own.path for own in self._own_snapshots):
             home.discard()
         return seen
 
     def _settle(self) -> None:
         """Undo an unfinished swap. If that fails too, the next use of the table tries again."""
         if self._may_be_half_swapped:
-            if FileSwap.undo_unfinished(self._snapshot, len(self.folder_columns)):
+            if FileSwap.undo_unfinished(self._snapshot(), len(self.folder_columns)):
                 self.spark.catalog.refreshTable(self.name)
             self._may_be_half_swapped = False
 
@@ -207,6 +215,11 @@ class OwnTable(Table):
         return measured(rows, metrics, write)
 
 
+def complete_snapshots(folder: Folder) -> list[str]:
+    """The names of the snapshots in a table's folder that were written to the end."""
+    return [posixpath.dirname(path) for path in folder.find(f"{SNAPSHOTS}/{COMPLETE_MARKER}")]
+
+
 def _snapshot_name(number: int) -> str:
     return f"v{number:08d}"
 

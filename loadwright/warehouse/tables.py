@@ -44,9 +44,6 @@ class Table(ABC):
     whose names start with an underscore are not stored; metrics may use them.
     """
 
-    generation = 0
-    """Changes when the table is overwritten, if it can tell. Merges and appends leave it alone."""
-
     def __init__(self, spark: SparkSession, name: str, definition: TableDefinition, gather: bool):
         self.spark, self.name, self._gathers = spark, name, gather
         stored = spark.table(name).schema
@@ -56,6 +53,11 @@ class Table(ABC):
         self.folder_columns = [*self.partition_by, *([KEY_RANGE] if self.key_ranges else [])]
         self._stored_names = stored.names
 
+    @property
+    def generation(self) -> int:
+        """Changes when the table is overwritten, if it can tell, but not by merges or appends."""
+        return 0
+
     def definition(self) -> TableDefinition:
         """The table's current catalog entry."""
         return describe_table(self.spark, self.name)

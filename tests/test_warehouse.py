@@ -29,6 +29,14 @@ def test_columns_land_by_name_and_keep_their_declared_order(warehouse, frame):
         table.write(table.read(), "upsert")
 
 
+def test_a_handle_follows_what_was_written_through_another(spark, warehouse, frame):
+    early = warehouse.table("t", SCHEMA)
+    spark.sql(f"ANALYZE TABLE {early.name} COMPUTE STATISTICS")
+    warehouse.table("t").overwrite(frame(SCHEMA, (1, 1, "a")))
+    early.append(frame(SCHEMA, (2, 2, "b")))
+    assert (early.read().count(), early.generation) == (2, 1)
+
+
 def test_a_table_can_be_overwritten_from_itself(spark, warehouse, frame):
     table = warehouse.store("t", frame(SCHEMA, (1, 1, "a"), (2, 2, "b")), partition_by=["part"])
     table.overwrite(table.read().where("id = 2").withColumn("part", F.lit(3)))
