@@ -1,7 +1,7 @@
 """From raw documents to training records, in five stages.
 
-A stage takes ``(spark, docs, source_base)`` and works on all that the stage before it kept. Each
-one but the last returns rows of ``docs`` with their columns unchanged. ``source_base`` holds the
+A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Each
+one but the last returns rows of ``docs`` with their columns unchanged. ``sf_dir`` holds the
 side tables ``benchmark`` and ``labels``.
 """
 
@@ -16,28 +16,28 @@ from loadwright.scratch import stage
 from loadwright.sources import read_source
 
 
-def identify_languages(spark: SparkSession, docs: DataFrame, source_base: str) -> DataFrame:
+def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that have no letters or are in no clear language."""
     return learn_languages(docs).keep_identified(docs)
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, source_base: str) -> DataFrame:
+def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the first document of each group of near duplicates."""
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, source_base: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of a test item."""
-    return drop_contaminated(docs, read_source(spark, source_base, "benchmark"))
+    return drop_contaminated(docs, read_source(spark, sf_dir, "benchmark"))
 
 
-def mix_domains(spark: SparkSession, docs: DataFrame, source_base: str) -> DataFrame:
+def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Thin out or repeat documents until the labelled domains have their target weights."""
-    return mix_by_labels(docs, read_source(spark, source_base, "labels")).sample()
+    return mix_by_labels(docs, read_source(spark, sf_dir, "labels")).sample()
 
 
 def write_tokens(
-    spark: SparkSession, docs: DataFrame, source_base: str, folder: str | None = None
+    spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
     """Write a token record for each row, and list the records as they are read back."""
     return export_tokens(docs, folder)
@@ -59,6 +59,7 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
     once the next is stored. The records go to the new ``folder``, or to scratch space without one.
     """
     *filters, (_, write) = STAGES
+    destination = {"folder": folder} if folder else {}
     docs, stored = read_source(spark, sf_dir, "documents"), None
     for _, apply in filters:
         consumed, stored = stored, stage(apply(spark, docs, sf_dir))
@@ -66,4 +67,4 @@ def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFram
         if consumed:
             consumed.release()
     with stored:
-        return write(spark, docs, sf_dir, folder)
+        return write(spark, docs, sf_dir, **destination)
