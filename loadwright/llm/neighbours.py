@@ -76,7 +76,7 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    beam_width: int = 96,
+    beam_width: int = 160,
     query_columns: tuple[str, str] = ("vec_id", "embedding"),
     block_rows: int = 8192,
 ) -> DataFrame:
