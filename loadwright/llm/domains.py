@@ -41,7 +41,7 @@ class DomainClassifier:
         Tokens are the runs between ASCII white space. A null or empty text has none.
         """
         result_type = "n_tokens bigint, posteriors array<double>"
-        return per_text(partial(_classify, self.weights), result_type, text_column, SLICE_BYTES)
+        return per_text(partial(_memberships, self.weights), result_type, text_column, SLICE_BYTES)
 
 
 def fit_domain_classifier(
@@ -72,9 +72,11 @@ def fit_domain_classifier(
         .groupBy("id", "domain")
         .agg(F.min("bag").alias("bag"))
         .select("id", "domain", "bag.*")
+        .orderBy("id", "domain")
         .toArrow()
-        .sort_by([("id", "ascending"), ("domain", "ascending")])
+        .combine_chunks()
     )
+    pa.default_memory_pool().release_unused()
     domains, targets = np.unique(examples["domain"].to_numpy(), return_inverse=True)
     if len(domains) > MAX_DOMAINS:
         raise ValueError(f"{domain_column} holds more than {MAX_DOMAINS} domains")
@@ -84,6 +86,12 @@ def fit_domain_classifier(
     return DomainClassifier(tuple(domains), weights)
 
 
+def classify(weights: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The number of tokens and the posteriors of each text in a slice."""
+    n_tokens, features, values = _bags_of_words(texts)
+    return n_tokens, _posteriors(weights, features, values)
+
+
 def _train(
     features: Ragged, values: Ragged, targets: np.ndarray, epochs: int, seed: int
 ) -> np.ndarray:
@@ -103,10 +111,9 @@ def _train(
     return weights
 
 
-def _classify(weights: np.ndarray, texts: pa.Array) -> pa.Array:
-    n_tokens, features, values = _bags_of_words(texts)
-    posteriors = Ragged.from_matrix(_posteriors(weights, features, values))
-    return struct_of(n_tokens=n_tokens, posteriors=posteriors.to_lists())
+def _memberships(weights: np.ndarray, texts: pa.Array) -> pa.Array:
+    n_tokens, posteriors = classify(weights, texts)
+    return struct_of(n_tokens=n_tokens, posteriors=Ragged.from_matrix(posteriors).to_lists())
 
 
 def _bags_of_words(texts: pa.Array) -> tuple[np.ndarray, Ragged, np.ndarray]:

@@ -22,11 +22,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.llm.domains import DomainClassifier
+from loadwright.llm.domains import SLICE_BYTES, DomainClassifier, classify
 from loadwright.llm.ragged import Ragged
 from loadwright.llm.rows import packed, row_key, uniform, unpacked
 from loadwright.llm.tasks import sum_over_rows
-from loadwright.llm.texts import vectorised
+from loadwright.llm.texts import per_text, vectorised
 from loadwright.operators.skew import use_all_cores
 from loadwright.scratch import stage
 
@@ -55,8 +55,9 @@ class Mixture:
     """Fitted rates for one corpus; see :func:`fit_mixture`."""
 
     docs: DataFrame
-    key: Column
-    membership: Column
+    id_column: str
+    text_column: str
+    classifier: DomainClassifier
     memberships: DataFrame
     path: RatePath
     target_tokens: Mapping[str, float]
@@ -69,13 +70,14 @@ class Mixture:
         ``posteriors`` is a map by domain. ``copies`` is the rate, rounded up or down by a lot that
         depends on the seed and the row, so that its expectation is the rate.
         """
-        domains = F.lit(list(self.target_tokens)).cast("array<string>")
-        return self._drawn(self.memberships, seed).select(
+        domains = F.lit(list(self.classifier.domains)).cast("array<string>")
+        rate = vectorised(partial(_rates_of, self.path), "double")("membership.posteriors")
+        return self.memberships.withColumn("rate", rate).select(
             F.col("key.id").alias("doc_id"),
             "membership.n_tokens",
             F.map_from_arrays(domains, "membership.posteriors").alias("posteriors"),
             "rate",
-            "copies",
+            _copies(seed).alias("copies"),
         )
 
     def sample(self, seed: int = 0) -> DataFrame:
@@ -83,14 +85,13 @@ class Mixture:
 
         The texts are classified once more, which spares them a shuffle.
         """
-        rows = packed(use_all_cores(self.docs), key=self.key, membership=self.membership)
-        repeats = F.explode(F.array_repeat(F.lit(0), "copies"))
-        return unpacked(self._drawn(rows, seed).select("row", repeats))
-
-    def _drawn(self, rows: DataFrame, seed: int) -> DataFrame:
-        rate = vectorised(partial(_rates_of, self.path), "double")("membership.posteriors")
-        copies = F.floor(F.col("rate") + uniform(seed, "key")).cast("int")
-        return rows.withColumn("rate", rate).withColumn("copies", copies)
+        rates = partial(_rates_of_texts, self.classifier.weights, self.path)
+        rows = packed(
+            use_all_cores(self.docs),
+            key=row_key(self.id_column, self.text_column),
+            rate=per_text(rates, "double", self.text_column, SLICE_BYTES),
+        )
+        return unpacked(rows.select("row", F.explode(F.array_repeat(F.lit(0), _copies(seed)))))
 
 
 def fit_mixture(
@@ -135,7 +136,7 @@ def fit_mixture(
         targets = shares * (natural_total if total_tokens is None else total_tokens)
         path, totals = _descend(corpus, overlap, targets, max_rate, tolerance, max_steps)
     by_domain = (dict(zip(classifier.domains, x.tolist())) for x in (targets, totals))
-    return Mixture(docs, key, membership, classified.frame, path, *by_domain)
+    return Mixture(docs, id_column, text_column, classifier, classified.frame, path, *by_domain)
 
 
 def _descend(
@@ -172,6 +173,14 @@ def _rates_of(path: RatePath, posteriors: pa.Array) -> pa.Array:
     return pa.array(path.rates(_posterior_matrix(posteriors)), pa.float64())
 
 
+def _rates_of_texts(weights: np.ndarray, path: RatePath, texts: pa.Array) -> pa.Array:
+    return pa.array(path.rates(classify(weights, texts)[1]), pa.float64())
+
+
+def _copies(seed: int) -> Column:
+    return F.floor(F.col("rate") + uniform(seed, "key")).cast("int")
+
+
 def _overlap_terms(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
     posteriors = _posterior_matrix(batch["posteriors"])
     yield ((posteriors.T * batch["n_tokens"].to_numpy()) @ posteriors).ravel()

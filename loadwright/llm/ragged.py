@@ -56,7 +56,8 @@ class Ragged:
     @classmethod
     def from_lists(cls, rows: pa.Array | pa.ChunkedArray) -> Ragged:
         """View lists of numbers without nulls."""
-        rows = rows.combine_chunks() if isinstance(rows, pa.ChunkedArray) else rows
+        if isinstance(rows, pa.ChunkedArray):
+            rows = rows.chunk(0) if rows.num_chunks == 1 else rows.combine_chunks()
         return cls(offsets_of(rows.value_lengths().to_numpy()), rows.flatten().to_numpy())
 
     @classmethod

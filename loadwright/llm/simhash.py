@@ -87,8 +87,9 @@ def _with_leaders(
     prints = stage(prints).frame
     nodes = stage(prints.groupBy("fingerprint").agg(F.min("key").alias("least"))).frame
 
-    components = connected_components(spanning_links(nodes.select("fingerprint"), max_distance))
-    components = components.withColumnRenamed("node", "fingerprint")
+    # Stored first, because two Python steps in one task would take two workers' memory.
+    with stage(spanning_links(nodes.select("fingerprint"), max_distance)) as links:
+        components = connected_components(links.frame).withColumnRenamed("node", "fingerprint")
     members = nodes.join(components, "fingerprint")
     firsts = members.groupBy("component").agg(F.min("least").alias("first"))
     linked = lookup_point(components, firsts, ["component"], unique_right=True)
