@@ -1,4 +1,8 @@
-"""Batch-by-batch merges of the order feed, in which later batches correct earlier ones."""
+"""Batch-by-batch merges of the order feed, in which later batches correct earlier ones.
+
+The targets are kept in ranges of ``key_range_width`` order ids, and a batch reads and rewrites only
+those in which it has orders.
+"""
 
 from __future__ import annotations
 
@@ -21,6 +25,7 @@ from loadwright.warehouse import (
     Warehouse,
     merge_into,
 )
+from loadwright.warehouse.key_ranges import DEFAULT_WIDTH
 from loadwright.warehouse.keys import greatest_key
 
 ENRICHED_SCHEMA = (
@@ -36,17 +41,20 @@ TRACKED_SCHEMA = (
     "customer_id bigint, amount decimal(14,2), status string"
 )
 TRACKED_COUNTER = "orders_tracked_counter"
-ORDER_RANGES = KeyRanges("order_id")
 
 
 def orders_enriched_load(
-    spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source_base: str,
+    warehouse: Warehouse | None = None,
+    key_range_width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Merge each batch of orders, with their customers' names, into a table with stable keys."""
     warehouse = warehouse or Warehouse.scratch(spark)
     customers = read_source(spark, source_base, "customer_master")
     names = customers.select("customer_id", "customer_name")
-    target = warehouse.table("orders_enriched", ENRICHED_SCHEMA, key_ranges=ORDER_RANGES)
+    ranges = KeyRanges("order_id", key_range_width)
+    target = warehouse.table("orders_enriched", ENRICHED_SCHEMA, key_ranges=ranges)
     key = SurrogateKey("order_sk", ["order_id"], greatest=greatest_key(target, "order_sk"))
 
     def prepare(feed: DataFrame) -> DataFrame:
@@ -66,13 +74,15 @@ def orders_enriched_load(
 
 
 def upsert_partition_moves(
-    spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source_base: str,
+    warehouse: Warehouse | None = None,
+    key_range_width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Keep orders partitioned by month, moving those whose date is corrected and counting moves."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = warehouse.table(
-        "orders_by_month", MONTHLY_SCHEMA, ["order_month"], key_ranges=ORDER_RANGES
-    )
+    ranges = KeyRanges("order_id", key_range_width)
+    target = warehouse.table("orders_by_month", MONTHLY_SCHEMA, ["order_month"], key_ranges=ranges)
     values = {name: f"s.{name}" for name in ("order_month", "order_date", "amount", "status")}
     rule = MergeRule(
         ["order_id"],
@@ -91,12 +101,15 @@ def upsert_partition_moves(
     return target.read()
 
 
-def load_tracked_orders(feed: DataFrame, warehouse: Warehouse, counter: KeyCounter) -> Table:
+def load_tracked_orders(
+    feed: DataFrame, warehouse: Warehouse, counter: KeyCounter, key_range_width: int = DEFAULT_WIDTH
+) -> Table:
     """Merge the feed's unfinished batches into a table that records how often each order came.
 
     All progress is in the warehouse, so calling this again resumes a load that was stopped.
     """
-    target = warehouse.table("orders_tracked", TRACKED_SCHEMA, key_ranges=ORDER_RANGES)
+    ranges = KeyRanges("order_id", key_range_width)
+    target = warehouse.table("orders_tracked", TRACKED_SCHEMA, key_ranges=ranges)
     key = SurrogateKey("order_sk", ["order_id"], counter)
     values = {name: f"s.{name}" for name in ("customer_id", "amount", "status")}
     values["last_batch"] = "s.batch_no"
@@ -113,9 +126,13 @@ def load_tracked_orders(feed: DataFrame, warehouse: Warehouse, counter: KeyCount
 
 
 def tracked_orders_load(
-    spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source_base: str,
+    warehouse: Warehouse | None = None,
+    key_range_width: int = DEFAULT_WIDTH,
 ) -> DataFrame:
     """Merge new order batches under stable keys, resuming wherever an earlier run stopped."""
     warehouse = warehouse or Warehouse.scratch(spark)
     feed = read_source(spark, source_base, "order_feed")
-    return load_tracked_orders(feed, warehouse, KeyCounter(warehouse, TRACKED_COUNTER)).read()
+    counter = KeyCounter(warehouse, TRACKED_COUNTER)
+    return load_tracked_orders(feed, warehouse, counter, key_range_width).read()

@@ -12,7 +12,7 @@ from loadwright.functions.ordering import Order, sort_keys
 from loadwright.operators import MergeRule, aggregate, export_sorted, lookup_point, lookup_range
 from loadwright.operators.routing import Rules
 from loadwright.plans.payments.records import (
-    CUSTOMER_RANGES,
+    CUSTOMER_RANGE_WIDTH,
     DEFAULT_RATE,
     current_rates,
     distinct_payments,
@@ -24,6 +24,7 @@ from loadwright.sources import read_source
 from loadwright.warehouse import (
     AuditLog,
     BatchLoader,
+    KeyRanges,
     SurrogateKey,
     Table,
     Warehouse,
@@ -63,7 +64,9 @@ def fact_enriched_load(
     facts = payments.selectExpr("tx_id AS fact_id", "dept_id", "amount AS metric")
     departments = read_source(spark, source_base, "departments")
     rows = lookup_point(facts, departments, ["dept_id"], ["dept_name"])
-    target = warehouse.table("fact_enriched", FACT_SCHEMA)
+    target = warehouse.table(
+        "fact_enriched", FACT_SCHEMA, gather=False, key_ranges=KeyRanges("fact_id")
+    )
     return _merge_and_validate(target, rows, facts, "fact_id", "fact_sk")
 
 
@@ -79,7 +82,9 @@ def payment_rate_load(
         {"currency": "ccy"},
         defaults={"rate": DEFAULT_RATE},
     )
-    target = warehouse.table("payments_rated", RATED_SCHEMA)
+    target = warehouse.table(
+        "payments_rated", RATED_SCHEMA, gather=False, key_ranges=KeyRanges("tx_id")
+    )
     return _merge_and_validate(target, rows, payments, "tx_id", "tx_sk")
 
 
@@ -123,7 +128,10 @@ def write_partitioned(
 
 
 def upsert_running_totals(
-    spark: SparkSession, source_base: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    source_base: str,
+    warehouse: Warehouse | None = None,
+    key_range_width: int = CUSTOMER_RANGE_WIDTH,
 ) -> DataFrame:
     """Add each new batch to the stored totals per customer and currency, never twice.
 
@@ -131,7 +139,8 @@ def upsert_running_totals(
     when the run began, so one that is repeated after a crash is recognised whatever came between.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    target = warehouse.table("customer_totals", TOTALS_SCHEMA, key_ranges=CUSTOMER_RANGES)
+    ranges = KeyRanges("customer_id", key_range_width)
+    target = warehouse.table("customer_totals", TOTALS_SCHEMA, key_ranges=ranges)
     loader = BatchLoader(AuditLog(warehouse), "customer_totals", target)
     audited = F.expr(f"array({', '.join(map(str, loader.finished_numbers()))})")
     keys = ["customer_id", "currency"]
@@ -222,6 +231,7 @@ def audit_payment_batches(payments: DataFrame, audit: AuditLog) -> None:
 def _merge_and_validate(
     target: Table, rows: DataFrame, raw: DataFrame, natural_key: str, surrogate_key: str
 ) -> DataFrame:
+    """New rows leave their numbering in key order, so the target need not gather them by range."""
     key = SurrogateKey(surrogate_key, [natural_key])
     rule = MergeRule([natural_key])
     merge_into(target, rows, rule, key, unique_source=True, drop_copies=True, sample_from=raw)

@@ -6,10 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.sources import read_source
-from loadwright.warehouse import KeyRanges
 
 DEFAULT_RATE = 1.0
-CUSTOMER_RANGES = KeyRanges("customer_id", width=1 << 22)
+CUSTOMER_RANGE_WIDTH = 1 << 22
 
 
 def distinct_payments(payments: DataFrame, *names: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.frames import literal_frame
 from loadwright.operators import MergeRule, aggregate, lookup_point
-from loadwright.plans.payments.records import CUSTOMER_RANGES, distinct_payments
+from loadwright.plans.payments.records import CUSTOMER_RANGE_WIDTH, distinct_payments
 from loadwright.quality import Expectations, ValidationError, orphan_keys
 from loadwright.sources import read_source
 from loadwright.warehouse import (
@@ -40,7 +40,8 @@ def payment_star_load(
     before the row it refers to. Payments without a customer refer to the default row with key 0.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    dimension = warehouse.table("dim_customer", DIMENSION_SCHEMA, key_ranges=CUSTOMER_RANGES)
+    ranges = KeyRanges("customer_id", CUSTOMER_RANGE_WIDTH)
+    dimension = warehouse.table("dim_customer", DIMENSION_SCHEMA, key_ranges=ranges)
     facts = warehouse.table("fact_payment", FACT_SCHEMA, key_ranges=KeyRanges("tx_id"))
     counter = KeyCounter(warehouse, "dim_customer_counter")
     key = SurrogateKey("customer_sk", ["customer_id"], counter)

@@ -55,6 +55,8 @@ PAYROLL_SCHEMA = (
 PAYROLL_EXPECTATIONS = Expectations(
     PAYROLL_SCHEMA, not_null=["emp_id"], surrogate_key="emp_sk", partition_by=["dept_id"]
 )
+# Employee numbers are sparse, and each range is divided by department as well.
+PAYROLL_RANGE_WIDTH = 1 << 32
 STAGING_COLUMNS = (
     "emp_sk",
     "emp_id",
@@ -133,7 +135,8 @@ def payroll_load(
 ) -> DataFrame:
     """Load the payroll target from the raw staff extract, then validate and audit it.
 
-    In append mode the surrogate keys continue after the stored ones.
+    In append mode the surrogate keys continue after the stored ones. Give a ``key_range_width``
+    if a new target is to be merged into later; see :func:`payroll_target`.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
     names = ("employees", "departments", "tax_slabs")
@@ -168,7 +171,7 @@ def payroll_incremental_merge(
     source_base: str,
     warehouse: Warehouse | None = None,
     target_name: str = "emp_payroll",
-    key_range_width: int | None = None,
+    key_range_width: int | None = PAYROLL_RANGE_WIDTH,
 ) -> DataFrame:
     """Merge the staff extract and then each new batch of changes into the payroll target.
 

@@ -41,7 +41,7 @@ DAILY_SCHEMA = (
     f"{DELIVERY} bigint, tx_month date"
 )
 # Employee numbers are handed out in sparse blocks, so their ranges are wide.
-STAFF_RANGES = KeyRanges("emp_id", width=1 << 30)
+STAFF_RANGE_WIDTH = 1 << 30
 MAPPING_FOLDERS = KeyRanges("mapping_name", width=None, folders=32)
 STREAMED_PAYMENT_COLUMNS = ["tx_id", "batch_no", "tx_ts", "currency", "amount"]
 # A payment that comes again is an exact copy, so only its own batch's partition is searched for it.
@@ -55,11 +55,13 @@ def stream_employee_upsert(
     warehouse: Warehouse | None = None,
     inbox: str | None = None,
     checkpoint: str | None = None,
+    key_range_width: int = STAFF_RANGE_WIDTH,
 ) -> DataFrame:
     """Keep the staff table current from changes that arrive late and out of order."""
     warehouse = warehouse or Warehouse.scratch(spark)
     changes = _arrivals(spark, source_base, "employee_changes", inbox)
-    target = warehouse.table("staff_live", STAFF_SCHEMA, key_ranges=STAFF_RANGES)
+    ranges = KeyRanges("emp_id", key_range_width)
+    target = warehouse.table("staff_live", STAFF_SCHEMA, key_ranges=ranges)
     if target.is_empty():
         staff = distinct_staff(spark, source_base, "emp_name", "dept_id", "gross_sal", "active_flg")
         target.append(conform(staff.withColumn(DELETED, F.lit(False)), STAFF_SCHEMA))

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+DEFAULT_WIDTH = 1 << 26
+
 
 @dataclass(frozen=True)
 class KeyRanges:
@@ -18,7 +20,7 @@ class KeyRanges:
     """
 
     key: str
-    width: int | None = 1 << 26
+    width: int | None = DEFAULT_WIDTH
     folders: int = 4096
 
     def __post_init__(self):

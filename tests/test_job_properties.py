@@ -88,7 +88,8 @@ class StoppingCounter(KeyCounter):
 def test_a_stopped_batch_leaves_the_target_and_its_keys_unchanged(spark, sources, warehouse):
     feed = read_source(spark, str(sources["awkward"]), "order_feed").where("batch_no < 11")
     counter = KeyCounter(warehouse, "counter")
-    before = load_tracked_orders(feed.where("batch_no = 2"), warehouse, counter).read().collect()
+    load_tracked_orders(feed.where("batch_no = 2"), warehouse, counter)
+    before = stored(warehouse, "orders_tracked").collect()
     with pytest.raises(OSError, match="made-up"):
         load_tracked_orders(feed, warehouse, StoppingCounter(warehouse, "counter"))
     assert_same_rows(stored(warehouse, "orders_tracked"), before)

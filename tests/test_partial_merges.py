@@ -128,16 +128,16 @@ def test_other_key_ranges_are_neither_read_nor_rewritten(warehouse, frame, rule,
     "job, settings",
     [
         (orders.orders_enriched_load, {}),
-        (orders.tracked_orders_load, {}),
+        (orders.tracked_orders_load, {"key_range_width": 1000}),
         (orders.upsert_partition_moves, {}),
         (payments.upsert_running_totals, {}),
-        (staff.payroll_incremental_merge, {"key_range_width": 1000}),
+        (staff.payroll_incremental_merge, {}),
     ],
 )
 def test_a_jobs_batch_costs_only_its_key_range(
     spark, warehouse, sources_with, monkeypatch, job, settings
 ):
-    far = 2**30
+    far = 2**33
     tables = {
         "order_feed": [order(far, 1), order(1, 1), order(1, 2, month=2), order(2, 2)],
         "payments": [payment(1, far), payment(1), payment(2), payment(2, 2)],
