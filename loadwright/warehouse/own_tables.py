@@ -27,7 +27,6 @@ from loadwright.folders import Folder, OwnFolder
 from loadwright.frames import as_schema, measured
 from loadwright.functions.columns import columns, quoted, sql_string
 from loadwright.session import session_with
-from loadwright.sizes import input_bytes
 from loadwright.warehouse import swaps
 from loadwright.warehouse.swaps import FileSwap
 from loadwright.warehouse.tables import Metrics, Table
