@@ -9,7 +9,6 @@ Words are the runs between ASCII white space, in lower case and reduced to lette
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import partial
 
 import numpy as np

@@ -23,7 +23,7 @@ from loadwright.functions.columns import column
 from loadwright.llm.randomness import RandomnessTest, infer_encoding
 from loadwright.llm.spans import Rule, Span, find_spans
 from loadwright.llm.tasks import Shared
-from loadwright.llm.texts import per_text, struct_of
+from loadwright.llm.texts import per_text
 from loadwright.operators.skew import use_all_cores
 from loadwright.scratch import stage
 
@@ -48,7 +48,7 @@ STRICT_RULES = (
 _SPAN = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "p_value": pa.float64()}
 _TOKEN = {"stratum": pa.string(), "token": pa.int64(), "is_new": pa.bool_()}
 _FOUND_TYPE = (
-    "found array<struct<kind: string, start: bigint, end: bigint, p_value: double, "
+    "array<struct<kind: string, start: bigint, end: bigint, p_value: double, "
     "stratum: string, token: bigint, is_new: boolean>>"
 )
 
@@ -74,8 +74,8 @@ def scan_for_secrets(
     run = f"[A-Za-z0-9+/_-]{{{min_length},}}"
     test = Shared(docs.sparkSession, RandomnessTest())
     found = per_text(partial(_scan, Rule(RANDOM_KIND, run, run), test), _FOUND_TYPE, text_column)
-    scanned = use_all_cores(docs).select(column(id_column).alias("doc_id"), found.alias("scan"))
-    scanned = stage(scanned.select("doc_id", "scan.found")).frame
+    scanned = use_all_cores(docs).select(column(id_column).alias("doc_id"), found.alias("found"))
+    scanned = stage(scanned).frame
 
     tokens = scanned.select(F.inline("found")).where("p_value IS NOT NULL")
     # P-values are ranks among a fixed number of simulations, which bounds this histogram.
@@ -116,35 +116,35 @@ def discovery_cuts(histogram: Iterable[tuple[str, float, int]], rate: float) ->
 
 def _scan(runs: Rule, test: Shared[RandomnessTest], texts: pa.Array) -> pa.Array:
     """Each text's strict spans, and its tokens that any cut could count as random."""
-    candidates = []
-    for row, spans in enumerate(find_spans(texts, [runs])):
-        text = texts[row].as_py() if spans else ""
-        tokens = ((span, text[span.start : span.end]) for span in spans)
-        candidates += [(row, span, token, infer_encoding(token)) for span, token in tokens]
-    candidates = [candidate for candidate in candidates if candidate[3]]
-    p_values = test.value.p_values([c[2] for c in candidates], [c[3] for c in candidates])
-
-    strict = find_spans(texts, STRICT_RULES)
-    found = [[span._asdict() for span in spans] for spans in strict]
-    covered = {}
-    for (row, span, token, encoding), p_value in zip(candidates, p_values.tolist()):
-        if p_value >= MIN_P_VALUE:
-            if row not in covered:
-                covered = {row: _coverage(strict[row])}
-            band = int(BANDS_PER_DOUBLING * np.log2(len(token)))
-            judged = {
-                "p_value": p_value,
-                "stratum": f"{encoding} {band}",
-                "token": xxhash.xxh3_64_intdigest(token.encode()) >> 1,
-                "is_new": bool(covered[row][span.start : span.end].sum() < len(token)),
-            }
-            found[row].append(span._asdict() | judged)
-    ordered = [sorted(spans, key=lambda span: span["start"]) for spans in found]
-    return struct_of(found=pa.array(ordered, pa.list_(pa.struct(_SPAN | _TOKEN))))
-
-
-def _coverage(spans: list[Span]) -> np.ndarray:
-    covered = np.zeros(max((span.end for span in spans), default=0), bool)
-    for span in spans:
+    candidates = list(map(_tokens, texts, find_spans(texts, [runs])))
+    encodings = {token: infer_encoding(token) for own in candidates for token in own.values()}
+    tokens = [token for token, encoding in encodings.items() if encoding]
+    p_values = test.value.p_values(tokens, [encodings[token] for token in tokens])
+    judged = {
+        token: {
+            "p_value": p_value,
+            "stratum": f"{encodings[token]} {int(BANDS_PER_DOUBLING * np.log2(len(token)))}",
+            "token": xxhash.xxh3_64_intdigest(token.encode()) >> 1,
+        }
+        for token, p_value in zip(tokens, p_values.tolist())
+        if p_value >= MIN_P_VALUE
+    }
+    found = map(partial(_merge, judged), find_spans(texts, STRICT_RULES), candidates)
+    return pa.array(found, pa.list_(pa.struct(_SPAN | _TOKEN)))
+
+
+def _tokens(text: pa.Scalar, spans: list[Span]) -> dict[Span, str]:
+    whole = text.as_py() if spans else ""
+    return {span: whole[span.start : span.end] for span in spans}
+
+
+def _merge(judged: dict[str, dict], strict: list[Span], tokens: dict[Span, str]) -> list[dict]:
+    covered = np.zeros(max((span.end for span in strict), default=0), bool)
+    for span in strict:
         covered[span.start : span.end] = True
-    return covered
+    found = [span._asdict() for span in strict]
+    for span, token in tokens.items():
+        if token in judged:
+            is_new = bool(covered[span.start : span.end].sum() < len(token))
+            found.append({**span._asdict(), **judged[token], "is_new": is_new})
+    return sorted(found, key=lambda span: span["start"])
