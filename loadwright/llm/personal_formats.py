@@ -9,6 +9,7 @@ from __future__ import annotations
 import ipaddress
 import re
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import regex
 
@@ -17,6 +18,8 @@ from loadwright.llm.spans import Rule, Span
 
 KINDS = ("email", "ip", "card", "phone")
 DIGITS_OF_KIND = {"card": range(13, 20), "phone": range(7, 16)}
+# No common layout writes a card or phone number in more groups of digits.
+MAX_GROUPS = 7
 CONTEXT_CHARS = 48
 
 # Words that announce each kind of personal data, and words that announce a harmless look-alike.
@@ -94,7 +97,6 @@ LOOSE_RULES = (
 
 def candidates_among(text: str, loose_spans: Iterable[Span]) -> Iterator[Span]:
     """The loose spans, with every stretch of a number's groups that could be a card or a phone."""
-    longest = max(max(lengths) for lengths in DIGITS_OF_KIND.values())
     for span in loose_spans:
         if span.kind != "number":
             yield span
@@ -102,11 +104,7 @@ def candidates_among(text: str, loose_spans: Iterable[Span]) -> Iterator[Span]:
         groups = list(_DIGIT_GROUP.finditer(text, span.start, span.end))
         sizes = [len(group[0].strip("+()")) for group in groups]
         for first, opening in enumerate(groups):
-            n_digits = 0
-            for last in range(first, len(groups)):
-                n_digits += sizes[last]
-                if n_digits > longest:
-                    break
+            for last, n_digits in enumerate(accumulate(sizes[first : first + MAX_GROUPS]), first):
                 for kind, lengths in DIGITS_OF_KIND.items():
                     if n_digits in lengths:
                         yield Span(kind, opening.start(), groups[last].end())
