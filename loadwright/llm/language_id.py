@@ -73,7 +73,12 @@ class LanguageIdentifier:
         min_score: float = 0.5,
         languages: Collection[str] | None = None,
     ) -> DataFrame:
-        """The whole rows that are clearly in one of the ``languages``, by default in any."""
+        """The whole rows that are clearly in one of the ``languages``, by default in any.
+
+        A model that knows no language has no grounds to reject more than texts without letters.
+        """
+        if not self.languages and languages is None:
+            return docs.where(whole_text(text_column).rlike(LETTER))
         guessed = packed(use_all_cores(docs), guess=self.predict(text_column))
         wanted = F.col("guess.language").isin(*(self.languages if languages is None else languages))
         return unpacked(guessed.where(wanted & (F.col("guess.score") >= min_score)))

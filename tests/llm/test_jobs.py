@@ -191,3 +191,17 @@ def test_the_command_line_runs_a_job_with_its_settings(spark, folder, texts, tmp
     assert spark.read.parquet(f"{tmp_path}/list").count() == len(texts)
     with pytest.raises(SystemExit):
         main([*command, '{"colour": 1}'])
+
+
+def test_null_columns_and_broken_text_lose_no_row(spark, folder, tmp_path):
+    # The second document and page are invalid UTF-8 on purpose.
+    broken = pa.array([None, b"a \xff\xfe 1.2.3.4", b"plain"]).view(pa.string())
+    for name in TABLES:
+        schema = pq.read_schema(folder / f"{name}.parquet")
+        values = [broken if f.name in ("text", "html") else pa.nulls(3, f.type) for f in schema]
+        rows = pa.table([[0, 1, 2], *values[1:]], schema=schema)
+        pq.write_table(rows, tmp_path / f"{name}.parquet")
+    sizes = {job: len(rows) for job, rows in run_all(spark, tmp_path).items()}
+    # No vector is usable, and the pipeline drops the null text.
+    fewer = {jobs.embedding_neighbours: 0, corpus_pipeline.run: 2}
+    assert sizes == dict.fromkeys(sizes, 3) | fewer
