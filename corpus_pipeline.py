@@ -3,6 +3,9 @@
 A stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. Each
 one but the last returns rows of ``docs`` with their columns unchanged. ``sf_dir`` holds the
 side tables ``benchmark`` and ``labels``.
+
+Every stage reads whole texts of any length, and gives no rows for no rows. Only ``doc_id``,
+``text`` and ``lang`` are looked at; other columns may have any name and hold nulls.
 """
 
 from __future__ import annotations
@@ -17,29 +20,49 @@ from loadwright.sources import read_source
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letters or are in no clear language."""
+    """Drop the documents that have no letters or are in no clear language.
+
+    Null and empty texts go. A row with a null ``lang`` or id teaches nothing but is judged like any
+    other, and repeated rows are judged alike. If no row teaches anything, all with letters stay.
+    """
     return learn_languages(docs).keep_identified(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the first document of each group of near duplicates.
+
+    That is the one with the least id, null ids coming last. Of repeated rows one stays, and null
+    and empty texts form one group.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain a passage of a test item."""
+    """Drop the documents that contain a passage of a test item.
+
+    Null and empty texts stay. Repeated rows go or stay together, and a clean row stays even if it
+    shares its id, or a null id, with one that goes.
+    """
     return drop_contaminated(docs, read_source(spark, sf_dir, "benchmark"))
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat documents until the labelled domains have their target weights."""
+    """Thin out or repeat documents until the labelled domains have their target weights.
+
+    Repeated rows get equal numbers of copies, and null and empty texts weigh nothing. Without any
+    labelled document, every row stays once.
+    """
     return mix_by_labels(docs, read_source(spark, sf_dir, "labels")).sample()
 
 
 def write_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None
 ) -> DataFrame:
-    """Write a token record for each row, and list the records as they are read back."""
+    """Write a token record for each row, and list the records as they are read back.
+
+    Records are in id order with null ids last. Repeated rows get one each, and a null or empty text
+    gets the end id alone.
+    """
     return export_tokens(docs, folder)
 
 
