@@ -27,12 +27,13 @@ def whole_text(name: str) -> Column:
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice]:
     """Slices of whole texts that hold ``limit`` bytes at most, unless one text is longer.
 
-    Arrow's spare memory is given back after each, or a worker would hold its peak for good.
+    Freed memory is given back along the way, or a worker would hold its peak for good.
     """
     sizes = np.maximum(pc.binary_length(texts).to_numpy(), MIN_TEXT_BYTES)
     for part in bounded_slices(sizes, limit):
         yield part
         pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def vectorised(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:

@@ -27,7 +27,7 @@ from loadwright.llm.crc32c import Crc32c
 from loadwright.llm.files import PartFile, open_file
 from loadwright.llm.ragged import Ragged, bounded_slices, offsets_of, run_starts
 from loadwright.llm.tasks import Shared
-from loadwright.llm.texts import SLICE_BYTES, text_slices, whole_text
+from loadwright.llm.texts import text_slices, whole_text
 from loadwright.llm.tokenizing import TextEncoder
 from loadwright.scratch import stage
 from loadwright.sizes import shuffle_partitions
@@ -35,6 +35,7 @@ from loadwright.sizes import shuffle_partitions
 LENGTH_BYTES = 8
 CHECKSUM_BYTES = 4
 PAYLOAD_HEAD = "<q?B"
+SLICE_BYTES = 2 << 20
 
 INDEX_SCHEMA = (
     "record_no bigint, doc_id bigint, start bigint, n_tokens bigint, "
@@ -107,7 +108,9 @@ def write_token_records(
     data, shared_encoder = f"{home.path}/data", Shared(spark, encoder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        slices = (batch[part] for batch in batches for part in text_slices(batch["text"]))
+        slices = (
+            batch[part] for batch in batches for part in text_slices(batch["text"], SLICE_BYTES)
+        )
         checksum = Crc32c()
         for number, first in enumerate(slices):
             file = PartFile(data, number, ".tfrecord")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +11,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from loadwright.llm.ragged import Ragged, offsets_of
-from loadwright.llm.texts import coded_words, positions_in
+from loadwright.llm.ragged import Ragged
+from loadwright.llm.texts import coded_words
 
 # A tokenizer that encodes this text as it encodes its words ignores white space.
 SPACING_PROBE = " It's a  test,\tof 12 34\r\nspaces . . \n\n and \x0bbreaks\x0c: 's Été 語 語 "
-MEMORY_BYTES = 64 << 20
-ENCODINGS_AT_ONCE = 10_000
+MEMORY_BYTES = 48 << 20
+MEMORY_CHUNKS = 200
+ENCODINGS_AT_ONCE = 2000
+_IDS = pa.list_(pa.uint32())
 
 
 class TextEncoder:
@@ -55,25 +56,31 @@ class TextEncoder:
         return np.array_equal(self._encode_each(whole).values, self._encode_each(apart).values)
 
     @cached_property
-    def _memory(self) -> pa.RecordBatch:
+    def _memory(self) -> pa.Table:
         """The words met so far, the earliest and so on the whole the most frequent first."""
-        schema = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())})
-        return pa.RecordBatch.from_pylist([], schema)
+        return pa.schema({"word": pa.string(), "ids": _IDS}).empty_table()
 
     def _encode_words(self, words: pa.Array) -> Ragged:
-        positions = positions_in(words, self._memory["word"])
-        new = words.filter(positions < 0)
-        positions[positions < 0] = len(self._memory) + np.arange(len(new))
-        learned = pa.record_batch([new, self._encode_each(new).to_lists()], self._memory.schema)
-        memory = pa.concat_batches([self._memory, learned])
-        self._memory = memory if memory.nbytes <= MEMORY_BYTES else memory[: len(memory) // 2]
-        return Ragged.from_lists(pc.take(memory["ids"], positions))
+        """The memory grows by chunks and is never copied as a whole."""
+        places = pc.index_in(self._memory["word"], value_set=words.cast(pa.string()))
+        known, known_at = self._memory["ids"].filter(places.is_valid()), places.drop_null()
+        new_at = np.delete(np.arange(len(words)), known_at.to_numpy())
+        new = words.take(new_at)
+        learned = self._encode_each(new).to_lists()
+
+        if len(new):
+            chunk = pa.table([new, learned], schema=self._memory.schema)
+            self._memory = pa.concat_tables([self._memory, chunk])
+        chunks = self._memory.to_batches()
+        if self._memory.nbytes > MEMORY_BYTES or len(chunks) > MEMORY_CHUNKS:
+            self._memory = pa.Table.from_batches(chunks[: len(chunks) // 2], self._memory.schema)
+        by_origin = Ragged.from_lists(pa.concat_arrays([*known.chunks, learned]))
+        return by_origin.take(np.argsort(np.concatenate([known_at.to_numpy(), new_at])))
 
     def _encode_each(self, texts: pa.Array) -> Ragged:
-        rows = []
+        parts = []
         for start in range(0, len(texts), ENCODINGS_AT_ONCE):
             some = texts[start : start + ENCODINGS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
             encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            rows += [encoding.ids for encoding in encodings]
-        offsets = offsets_of([len(row) for row in rows])
-        return Ragged(offsets, np.fromiter(chain.from_iterable(rows), np.uint32, offsets[-1]))
+            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
+        return Ragged.from_lists(pa.chunked_array(parts, _IDS))
