@@ -18,7 +18,8 @@ from loadwright.llm.texts import coded_words
 SPACING_PROBE = " It's a  test,\tof 12 34\r\nspaces . . \n\n and \x0bbreaks\x0c: 's Été 語 語 "
 MEMORY_BYTES = 48 << 20
 MEMORY_CHUNKS = 200
-ENCODINGS_AT_ONCE = 2000
+WORDS_AT_ONCE = 400
+MARKER = "~"
 _IDS = pa.list_(pa.uint32())
 
 
@@ -37,7 +38,7 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text, followed by the end id."""
         if not self._ignores_spacing:
-            return self._encode_each(texts).ended_with(self.end_id)
+            return self._encode_each(_strings(texts)).ended_with(self.end_id)
         codes, words = coded_words(texts)
         by_word = self._encode_words(words).take(codes.values)
         return Ragged(by_word.offsets[codes.offsets], by_word.values).ended_with(self.end_id)
@@ -52,8 +53,8 @@ class TextEncoder:
 
     @cached_property
     def _ignores_spacing(self) -> bool:
-        whole, apart = (pa.array(texts) for texts in ([SPACING_PROBE], SPACING_PROBE.split()))
-        return np.array_equal(self._encode_each(whole).values, self._encode_each(apart).values)
+        whole, apart = map(self._encode_each, ([SPACING_PROBE], SPACING_PROBE.split()))
+        return np.array_equal(whole.values, apart.values)
 
     @cached_property
     def _memory(self) -> pa.Table:
@@ -66,7 +67,9 @@ class TextEncoder:
         known, known_at = self._memory["ids"].filter(places.is_valid()), places.drop_null()
         new_at = np.delete(np.arange(len(words)), known_at.to_numpy())
         new = words.take(new_at)
-        learned = self._encode_each(new).to_lists()
+        groups = (new[at : at + WORDS_AT_ONCE] for at in range(0, len(new), WORDS_AT_ONCE))
+        learned = [self._encode_together(group).to_lists() for group in groups]
+        learned = pa.chunked_array(learned, _IDS).combine_chunks()
 
         if len(new):
             chunk = pa.table([new, learned], schema=self._memory.schema)
@@ -77,10 +80,22 @@ class TextEncoder:
         by_origin = Ragged.from_lists(pa.concat_arrays([*known.chunks, learned]))
         return by_origin.take(np.argsort(np.concatenate([known_at.to_numpy(), new_at])))
 
-    def _encode_each(self, texts: pa.Array) -> Ragged:
-        parts = []
-        for start in range(0, len(texts), ENCODINGS_AT_ONCE):
-            some = texts[start : start + ENCODINGS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], _IDS))
-        return Ragged.from_lists(pa.chunked_array(parts, _IDS))
+    def _encode_together(self, words: pa.Array) -> Ragged:
+        """An encoding costs more than a word does, so words share one, with a marker after each.
+
+        Where a word holds the marker's id itself, they are encoded one by one instead.
+        """
+        marker, marked = self._encode_each([MARKER, f" {MARKER} ".join([*_strings(words), ""])])
+        is_marker = np.isin(marked, marker)
+        if len(marker) != 1 or is_marker.sum() != len(words):
+            return self._encode_each(_strings(words))
+        return Ragged(np.r_[0, np.flatnonzero(is_marker) + 1], marked).where(~is_marker)
+
+    def _encode_each(self, texts: list[str]) -> Ragged:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return Ragged.from_lists(pa.array([encoding.ids for encoding in encodings], _IDS))
+
+
+def _strings(texts: pa.Array) -> list[str]:
+    """Several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()

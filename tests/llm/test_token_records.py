@@ -68,8 +68,8 @@ def test_encoder_gives_the_tokenizers_own_ids_whatever_it_remembers(path, monkey
     monkeypatch.setattr(tokenizing, "MEMORY_BYTES", 2000)
     encoder, random = TextEncoder(path, 2), Random(0)
     pieces = [*"aB \n\t'.1é́  Σ語", "'s", "<|endoftext|>"]
-    for _ in range(3):
-        texts = [text or "" for text in ODD_TEXTS] + [prose(random, 200)]
+    for marked in ("", "a~", "~ ~~"):
+        texts = [text or "" for text in ODD_TEXTS] + [prose(random, 200), marked]
         texts += ["".join(random.choices(pieces, k=12)) for _ in range(300)]
         assert [row.tolist() for row in encoder.encode(pa.array(texts))] == encoded(path, texts)
 
