@@ -12,6 +12,7 @@ A job that writes files takes a new ``folder``; without one it makes a trial run
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
@@ -26,7 +27,7 @@ from loadwright.llm.domains import fit_domain_classifier
 from loadwright.llm.language_id import LanguageIdentifier, fit_language_identifier
 from loadwright.llm.language_model import fit_language_model
 from loadwright.llm.mixing import Mixture, fit_mixture
-from loadwright.llm.neighbours import build_index, search_index
+from loadwright.llm.neighbours import build_index, choose_beam, search_index
 from loadwright.llm.personal_examples import made_up_examples
 from loadwright.llm.rows import is_held_out
 from loadwright.llm.simhash import near_duplicate_groups
@@ -37,6 +38,8 @@ from loadwright.operators.skew import use_all_cores
 from loadwright.scratch import scratch_path, stage
 from loadwright.sources import read_source
 
+log = logging.getLogger(__name__)
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 LANGUAGE_FOLDS = 5
@@ -83,11 +86,16 @@ def page_archive(spark: SparkSession, source_base: str, folder: str | None = Non
     return warc.describe_records(warc.read_chunk_table(files, with_data=False))
 
 
-def embedding_neighbours(spark: SparkSession, source_base: str, k: int = 10) -> DataFrame:
-    """Index all embeddings, and find the nearest ones to every hundredth."""
+def embedding_neighbours(
+    spark: SparkSession, source_base: str, k: int = 10, min_recall: float = 0.95
+) -> DataFrame:
+    """Index all embeddings, and find the nearest ones to every hundredth at a measured recall."""
     vectors = read_source(spark, source_base, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return search_index(stage(build_index(vectors)).frame, queries, k)
+    index = stage(build_index(vectors)).frame
+    beam = choose_beam(index, queries, k, min_recall)
+    log.info("a beam of %d has a recall of %.3f against brute force", *beam)
+    return search_index(index, queries, k, beam.width)
 
 
 def personal_data_report(spark: SparkSession, source_base: str) -> DataFrame:

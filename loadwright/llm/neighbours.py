@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +24,17 @@ from pyspark.sql import functions as F
 from loadwright.functions.columns import column
 from loadwright.llm.hnsw import Graph, scan
 from loadwright.llm.ragged import Ragged, offsets_of, ranges
+from loadwright.llm.rows import bounded_sample
+from loadwright.scratch import stage
 from loadwright.sizes import shuffle_partitions
 
 INDEX_SCHEMA = (
     "dimension int, shard int, node bigint, degree bigint, "
     "ids array<bigint>, vector array<double>, links array<int>"
 )
+BEAM_WIDTH = 160
+SEARCH_BLOCK_ROWS = 8192
+SCAN_BLOCK_ROWS = 1024
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 _MEETING = ("dimension", "shard", "block")
 
@@ -50,6 +56,13 @@ class GraphSettings:
             raise ValueError("the degree must be at least 2 and the other sizes at least 1")
 
 
+class Beam(NamedTuple):
+    """A beam width, and the recall that it reached on a sample of the queries."""
+
+    width: int
+    recall: float
+
+
 def build_index(
     vectors: DataFrame,
     vector_columns: tuple[str, str] = ("vec_id", "embedding"),
@@ -76,34 +89,72 @@ def search_index(
     index: DataFrame,
     queries: DataFrame,
     k: int = 10,
-    beam_width: int = 160,
+    beam_width: int = BEAM_WIDTH,
     query_columns: tuple[str, str] = ("vec_id", "embedding"),
-    block_rows: int = 8192,
+    block_rows: int = SEARCH_BLOCK_ROWS,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: each query's ``k`` nearest found, or all if fewer.
 
     The score is the exact distance in double precision. Ranks start at 1 and ties go to the
     smaller id. A row with the query's own id is no candidate, and different queries that share an
-    id share one ranking.
+    id share one ranking. Blocks shrink as the beam widens, so that a task's memory stays the same.
     """
-    search = partial(Graph.search, width=max(beam_width, k + 1))
+    width = max(beam_width, k + 1)
+    block_rows = min(block_rows, math.ceil(SEARCH_BLOCK_ROWS * BEAM_WIDTH / width))
+    search = partial(Graph.search, width=width)
     return _nearest(index, _usable(queries, query_columns), k, block_rows, search)
 
 
+def choose_beam(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int = 10,
+    min_recall: float = 0.95,
+    min_width: int = BEAM_WIDTH,
+    query_columns: tuple[str, str] = ("vec_id", "embedding"),
+    max_probes: int = 200,
+    seed: int = 0,
+) -> Beam:
+    """Double the beam from ``min_width`` until it finds ``min_recall`` of the true ``k`` nearest.
+
+    How wide a beam must be depends on the vectors, so at most ``max_probes`` of the queries are
+    compared with every indexed row by brute force. A beam as wide as the largest shard visits all
+    nodes, which ends the doubling. Without queries or rows, the recall is 1.
+    """
+    probes = bounded_sample(_usable(queries, query_columns), max_probes, seed)
+    last_node = index.agg(F.max("node")).first()[0] or 0
+    width = max(min_width, k + 1)
+    with stage(probes) as sample, stage(_true_nearest(index, sample.frame, k)) as truth:
+        while True:
+            found = search_index(index, sample.frame, k, width, ("id", "vector"))
+            recall = _share_found(truth.frame, found)
+            if recall >= min_recall or width > last_node:
+                return Beam(width, recall)
+            width *= 2
+
+
 def measure_recall(
     index: DataFrame,
     queries: DataFrame,
     found: DataFrame,
     k: int = 10,
     query_columns: tuple[str, str] = ("vec_id", "embedding"),
-    block_rows: int = 1024,
+    block_rows: int = SCAN_BLOCK_ROWS,
 ) -> float:
     """The share of the true ``k`` nearest, by brute force, that ``found`` holds; 1 if none."""
+    return _share_found(_true_nearest(index, _usable(queries, query_columns), k, block_rows), found)
+
 
+def _true_nearest(
+    index: DataFrame, queries: DataFrame, k: int, block_rows: int = SCAN_BLOCK_ROWS
+) -> DataFrame:
     def search(graph: Graph, block: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return scan(graph.vectors, block, k + 1)
 
-    truth = _nearest(index, _usable(queries, query_columns), k, block_rows, search)
+    return _nearest(index, queries, k, block_rows, search)
+
+
+def _share_found(truth: DataFrame, found: DataFrame) -> float:
     hits = found.select("query_id", "vec_id", F.lit(1).alias("hit")).distinct()
     recall = truth.join(hits, ["query_id", "vec_id"], "left").agg(F.avg(F.zeroifnull("hit")))
     return recall.fillna(1.0).first()[0]

@@ -8,7 +8,14 @@ import numpy as np
 import pytest
 
 from loadwright.llm.hnsw import NO_LINK, Graph
-from loadwright.llm.neighbours import GraphSettings, build_index, measure_recall, search_index
+from loadwright.llm.neighbours import (
+    BEAM_WIDTH,
+    GraphSettings,
+    build_index,
+    choose_beam,
+    measure_recall,
+    search_index,
+)
 from loadwright.scratch import stage
 from tests.support import assert_same_rows
 
@@ -48,6 +55,18 @@ def test_recall_is_high_although_shards_far_exceed_the_beam(table, spread):
     assert recall >= 0.97
 
 
+def test_the_beam_widens_until_a_sparse_graph_reaches_the_recall(table):
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(2000, 64)).tolist()))
+    sparse = GraphSettings(degree=4, min_shards=1)
+    index = stage(build_index(table(rows, VECTORS), settings=sparse)).frame
+    queries = table(rows[::20], VECTORS)
+    assert measure_recall(index, queries, search_index(index, queries, beam_width=60)) < 0.9
+
+    beam = choose_beam(index, queries, min_width=60, max_probes=40)
+    assert 60 < beam.width < len(rows) and beam.recall >= 0.95
+    assert measure_recall(index, queries, search_index(index, queries, 10, beam.width)) >= 0.9
+
+
 def test_ties_copies_and_unusable_vectors(table):
     grid = [(10 * x + y, [float(x), float(y)]) for x in range(1, 6) for y in range(5)]
     copies = [(i, [3.0, 3.0]) for i in range(1000, 1600)]
@@ -63,4 +82,6 @@ def test_ties_copies_and_unusable_vectors(table):
 def test_empty_tables(table):
     one, none = table([(1, [1.0])], VECTORS), table([], VECTORS)
     for vectors, queries in ((none, one), (one, none), (one, one)):
-        assert search_index(build_index(vectors), queries).collect() == []
+        index = stage(build_index(vectors)).frame
+        assert choose_beam(index, queries) == (BEAM_WIDTH, 1)
+        assert search_index(index, queries).collect() == []
