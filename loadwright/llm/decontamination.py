@@ -116,8 +116,9 @@ def _overlaps(
         )
     )
     test_words = tests.frame.selectExpr("key AS item", "words")
+    # One test item may have leaked into a large part of the corpus.
     aligned = (
-        alignments.join(test_words, "item")
+        join_tables(alignments, test_words, ["item"], unique_right=True)
         .withColumn("item_side", _stretch("item_start"))
         .drop("words")
         .join(suspects.select("key", "words"), "key")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -10,7 +11,7 @@ import pytest
 from loadwright.llm.decontamination import contamination_report, drop_contaminated, find_overlaps
 from loadwright.llm.spaced_seeds import OverlapRule
 from tests.llm.corpus import odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 ITEMS = "item_id bigint, text string"
 PASSAGE = [f"q{i}" for i in range(30)]
@@ -79,6 +80,13 @@ def test_overlaps_are_located_in_odd_tables(table):
     assert_same_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_an_item_that_most_documents_hold_is_split_over_tasks(table, no_broadcast):
+    docs = [(i, f"{'so ' * (i % 7)}{' '.join(PASSAGE[:14])}") for i in range(3000)]
+    found = find_overlaps(table(docs), table([(1, " ".join(PASSAGE))], ITEMS))
+    assert re.search(r"hashpartitioning\(item#\d+, [^\n]*_left_lane", physical_plan(found))
+    assert_same_rows(found, [(i, 1, i % 7, 0, 14, 0) for i in range(3000)])
+
+
 def test_empty_tables(table):
     rows = [(1, " ".join(PASSAGE))]
     assert_same_rows(contamination_report(table(rows), table([], ITEMS)), [(1, False, 0, 0)])
