@@ -16,6 +16,7 @@ from loadwright.operators.joins import join_tables, lookup_point
 from loadwright.operators.skew import use_all_cores
 from loadwright.operators.stars import to_stars
 from loadwright.scratch import Staged, stage
+from loadwright.sizes import fits_broadcast
 
 # A step may try this many candidate paths per known one, and always the spare number.
 CANDIDATES_PER_PATH = 4
@@ -30,30 +31,39 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     Once all distances up to d are known, a longer path is one of exactly d hops followed by a
     known one. In a sparse graph, the known distance therefore doubles with every step. In a dense
     one that would find each pair very many times, so steps shrink, if need be to a single hop.
+    A step stores only the pairs that are new, so each pair is written once.
     """
 
     def staged(paths: DataFrame, depth: int) -> Staged:
         return stage(paths, paths=F.count("*"), longest=F.count_if(F.col("hops") == depth))
 
     direct = edges.where("src <> dst").select("src", "dst").distinct().withColumn("hops", F.lit(1))
-    known, depth = staged(direct, 1), 1
-    while known.metrics["longest"]:
-        paths = known.frame
-        heads = paths.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
-        tails = paths.selectExpr("src AS via", "dst", "hops")
-        budget = CANDIDATES_PER_PATH * known.metrics["paths"] + SPARE_CANDIDATES
-        surely_cheap = known.metrics["longest"] * known.metrics["paths"] <= budget
+    steps, depth = [staged(direct, 1)], 1
+    known = steps[0].frame
+    while n_heads := steps[-1].metrics["longest"]:
+        heads = steps[-1].frame.where(F.col("hops") == depth).selectExpr("src", "dst AS via")
+        tails = known.selectExpr("src AS via", "dst", "hops")
+        n_known = sum(step.metrics["paths"] for step in steps)
+        budget = CANDIDATES_PER_PATH * n_known + SPARE_CANDIDATES
+        surely_cheap = n_heads * n_known <= budget
         stride = depth if surely_cheap else _affordable_stride(heads, tails, depth, budget)
         longer = (
             join_tables(use_all_cores(tails.where(F.col("hops") <= stride)), heads, ["via"])
             .where("src <> dst")
-            .select("src", "dst", F.col("hops") + depth)
+            .groupBy("src", "dst")
+            .agg((F.min("hops") + depth).alias("hops"))
         )
-        shortest = paths.union(longer).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
         depth += stride
-        with known:
-            known = staged(shortest, depth)
-    return known.frame
+        steps.append(staged(longer.join(_rivals(known, heads), ["src", "dst"], "anti"), depth))
+        reader = edges.sparkSession.read.schema(known.schema)
+        known = reader.parquet(*(step.folder.path for step in steps))
+    return known
+
+
+def _rivals(known: DataFrame, heads: DataFrame) -> DataFrame:
+    """The known pairs that a longer path could repeat. With few heads, most are never shuffled."""
+    starts = heads.select("src")
+    return known.join(F.broadcast(starts), "src", "semi") if fits_broadcast(starts) else known
 
 
 def _affordable_stride(heads: DataFrame, tails: DataFrame, depth: int, budget: int) -> int:

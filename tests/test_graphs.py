@@ -32,6 +32,15 @@ def test_shortest_hops(frame, shape):
     assert_same_rows(shortest_hops(frame("src int, dst int", *GRAPHS[shape])), expected)
 
 
+def test_each_pair_is_written_once(frame, monkeypatch, either_size):
+    steps = []
+    monkeypatch.setattr(graphs, "stage", lambda *a, **k: steps.append(stage(*a, **k)) or steps[-1])
+    ring = [(i, (i + 1) % 12) for i in range(12)] + [(0, 5), (20, 21)]
+    expected = [(a, b, hops) for (a, b), hops in distances(ring).items() if a != b]
+    assert_same_rows(shortest_hops(frame("src int, dst int", *ring)), expected)
+    assert len(steps) > 3 and sum(step.metrics["paths"] for step in steps) == len(expected)
+
+
 @pytest.mark.parametrize("shape", GRAPHS)
 @pytest.mark.parametrize("partitions", [1, 16])
 def test_connected_components(frame, shape, partitions):
