@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
 from loadwright.functions.columns import column, columns
+from loadwright.operators.windows import SlicedWindow, running_union
+from loadwright.scratch import stage
 
 BUCKETS_PER_SHARE = 16
 
@@ -20,7 +22,8 @@ def distinct_counts(
     """Per batch and column: filled rows, and distinct values in the batch and up to it.
 
     One pass builds a HyperLogLog sketch per batch and column, and the running estimates merge
-    those sketches. The standard error is about ``1.04 / sqrt(2 ** precision)``.
+    those sketches, slice by slice where batches are many. The standard error is about
+    ``1.04 / sqrt(2 ** precision)``.
     """
 
     def sketched(name: str) -> Column:
@@ -34,15 +37,16 @@ def distinct_counts(
         )
 
     per_batch = frame.groupBy(column(batch)).agg(F.array(*map(sketched, names)).alias("_sketches"))
-    so_far = Window.partitionBy("column_name").orderBy(column(batch))
-    return per_batch.select(column(batch), F.inline("_sketches")).select(
+    sketches = stage(per_batch.select(column(batch), F.inline("_sketches")), rows=F.count("*"))
+    so_far = SlicedWindow.fitted_to(
+        sketches.frame, ["column_name"], [batch], sketches.metrics["rows"]
+    )
+    return so_far.compute(sketches.frame, {"_to_date": running_union(F.col("sketch"))}).select(
         column(batch),
         "column_name",
         "n_filled",
         F.hll_sketch_estimate("sketch").alias("approx_distinct"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)).alias(
-            "approx_distinct_to_date"
-        ),
+        F.hll_sketch_estimate("_to_date").alias("approx_distinct_to_date"),
     )
 
 

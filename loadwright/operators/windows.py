@@ -82,6 +82,22 @@ def running_count(condition: Column) -> Measure:
     )
 
 
+def running_union(sketch: Column) -> Measure:
+    """The union of the HyperLogLog sketches of all rows up to and including this one."""
+
+    def across(summary: Column, window: WindowSpec) -> Column:
+        # A union of nothing would be a sketch of the default precision, which may not be theirs.
+        any_earlier = F.count(summary).over(_earlier(window)) > 0
+        return F.when(any_earlier, F.hll_union_agg(summary).over(_earlier(window)))
+
+    return Measure(
+        within=lambda w: F.hll_union_agg(sketch).over(w.rowsBetween(Window.unboundedPreceding, 0)),
+        summary=lambda _: F.hll_union_agg(sketch),
+        across=across,
+        combine=lambda inner, inherited: F.coalesce(F.hll_union(inner, inherited), inner),
+    )
+
+
 def max_before(value: Column) -> Measure:
     """The greatest value of all earlier rows."""
     return Measure(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from loadwright.operators import MergeRule, join_tables, lookup_range, merge_rows, rank_rows
 from loadwright.operators.merge import revised_rows
+from loadwright.operators.sketches import distinct_counts
 from loadwright.operators.skew import lanes_of
 from loadwright.operators.windows import SlicedWindow, last_before
 from loadwright.plans import orders, staff
@@ -72,6 +73,15 @@ def test_only_summaries_of_fixed_width_are_broadcast_unchecked(
     assert carried.where("x IS NULL").count() == 1
 
 
+def test_the_sketches_of_many_batches_are_merged_by_several_tasks(spark, either_size):
+    feed = spark.range(N).selectExpr("int(id / 5) AS batch", "id % 15000 AS k")
+    counts = distinct_counts(feed, "batch", ["k"])
+    estimates = dict(counts.select("batch", "approx_distinct_to_date").collect())
+    exact = {batch: min(5 * (batch + 1), 15_000) for batch in range(N // 5)}
+    assert estimates == pytest.approx(exact, rel=0.03)
+    assert largest_share(counts) < 0.6
+
+
 def test_intervals_are_sized_as_often_as_the_grid_lists_them(spark):
     intervals = stage(spark.range(2000).selectExpr("id * 9 AS low", "id * 9 + 100 AS high")).frame
 
