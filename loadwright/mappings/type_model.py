@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,12 +18,13 @@ HASHED_FEATURES = 4096
 SMOOTHING = 0.01
 
 
-def predict_types(exports: DataFrame, held_out: Column) -> DataFrame:
+def predict_types(exports: DataFrame, held_out: Column, max_types: int = 256) -> DataFrame:
     """One row per transformation with ``declared_type``, ``predicted_type`` and ``baseline_type``.
 
     Both predictions are learned from the rows that have a type and are not ``held_out``. The
     baseline is the commonest type for the name's prefix, or overall. The model is naive Bayes.
     It overrules the baseline except for prefixes on which it failed to beat it in training.
+    Its size is bounded by learning the ``max_types`` commonest types; the baseline knows them all.
     """
     examples = _examples(exports, held_out)
     staged = stage(examples, trainable=F.count_if("trains"))
@@ -33,11 +34,12 @@ def predict_types(exports: DataFrame, held_out: Column) -> DataFrame:
         return _report(rows, nothing, nothing)
 
     training = rows.where("trains")
-    scored = _with_model_type(rows, training)
-    overall = training.groupBy("declared_type").count().agg(_commonest()).collect()[0][0]
+    ranked = training.groupBy("declared_type").count().orderBy(F.desc("count"), "declared_type")
+    types = [row.declared_type for row in ranked.limit(max_types).collect()]
+    scored = _with_model_type(rows, training, sorted(types))
     habits = _prefix_habits(scored.where("trains"))
     judged = lookup_point(scored, habits, ["prefix"], sample_from=rows)
-    baseline = F.coalesce("usual_type", F.lit(overall))
+    baseline = F.coalesce("usual_type", F.lit(types[0]))
     predicted = F.when(F.col("keep_usual"), baseline).otherwise(F.col("model_type"))
     return _report(judged, predicted, baseline)
 
@@ -84,16 +86,14 @@ def _examples(exports: DataFrame, held_out: Column) -> DataFrame:
     return described.withColumn("trains", F.col("declared_type").isNotNull() & ~F.col("held_out"))
 
 
-def _with_model_type(rows: DataFrame, training: DataFrame) -> DataFrame:
+def _with_model_type(rows: DataFrame, training: DataFrame, types: list[str]) -> DataFrame:
     """Fit naive Bayes on hashed tokens. It sums whole counts, so every run gives the same model."""
-    labels = StringIndexer(
-        inputCol="declared_type", outputCol="label", stringOrderType="alphabetAsc"
-    ).fit(training)
+    labels = StringIndexerModel.from_labels(types, "declared_type", "label", handleInvalid="skip")
     classifier = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=HASHED_FEATURES),
             NaiveBayes(smoothing=SMOOTHING, probabilityCol="", rawPredictionCol=""),
-            IndexToString(inputCol="prediction", outputCol="model_type", labels=labels.labels),
+            IndexToString(inputCol="prediction", outputCol="model_type", labels=types),
         ]
     ).fit(labels.transform(training))
     return classifier.transform(rows).drop("tokens", "features", "prediction")

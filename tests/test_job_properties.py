@@ -114,6 +114,13 @@ def test_type_model_beats_the_name_prefix_on_held_out_documents(spark, data_root
     assert report.model_accuracy > report.baseline_accuracy > 0.5
 
 
+def test_types_beyond_the_bound_of_the_model_are_left_to_the_name_prefix(spark, data_root):
+    exports = read_source(spark, str(data_root / "sf0.01"), "mapping_exports")
+    rows = type_model.predict_types(exports, F.col("doc_id") % 5 == 0, max_types=1).collect()
+    assert len({row.predicted_type for row in rows}) > 1
+    assert all(row.predicted_type == row.baseline_type for row in rows)
+
+
 def test_type_model_without_training_rows_predicts_nothing(spark, sources):
     exports = read_source(spark, str(sources["ordinary"]), "mapping_exports")
     predictions = type_model.predict_types(exports, F.lit(True))
