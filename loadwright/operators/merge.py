@@ -20,6 +20,7 @@ from loadwright.functions.columns import (
 from loadwright.operators.joins import join_tables
 from loadwright.operators.projection import conform, convert
 from loadwright.operators.skew import skew_safe_join
+from loadwright.sizes import fits_broadcast
 
 ACTION = "_action"
 KEEP, INSERT, UPDATE, DELETE = "keep", "insert", "update", "delete"
@@ -111,15 +112,21 @@ def refuse_ambiguous(target: DataFrame, source: DataFrame, rule: MergeRule) -> N
 
 
 def revised_rows(
-    target: DataFrame, source: DataFrame, rule: MergeRule, carried: Sequence[Column] = ()
+    target: DataFrame,
+    source: DataFrame,
+    rule: MergeRule,
+    carried: Sequence[Column] = (),
+    unique_source: bool = False,
 ) -> DataFrame:
     """Each target row with its values after the merge, and the ``ACTION`` that applies to it.
 
     ``carried`` are further named columns, computed from the row as it was before.
+    ``unique_source`` says that no key repeats in the source, so that none can be hot.
     """
     before = target.select("*", *carried)
     marked = source.withColumn("_found", F.lit(True))
-    joined = _join(before.alias("t"), marked.alias("s"), rule, ("t", "s"), "left")
+    sides = before.alias("t"), marked.alias("s")
+    joined = _join(*sides, rule, ("t", "s"), "left", unique_right=unique_source)
     updates = _typed(joined, target, _updates(target, source, rule))
     action = (
         F.when(column("_found").isNull(), KEEP)
@@ -145,7 +152,9 @@ def new_rows(
 
     ``unique_source`` says that no key repeats in the source, so that none can be hot.
     """
-    unmatched = _join(source.alias("s"), target.alias("t"), rule, ("s", "t"), "anti", unique_source)
+    # An anti join cannot split a hot key on its right, so a large target's repeats are folded.
+    known = target if fits_broadcast(target) else _compared_values(target, source, rule)
+    unmatched = _join(source.alias("s"), known.alias("t"), rule, ("s", "t"), "anti", unique_source)
     inserts = _inserts(target, source, rule)
     admitted = unmatched.where(_test(rule.insert_when, True) if inserts else F.lit(False))
     values = admitted.select([value.alias(name) for name, value in inserts.items()])
@@ -159,16 +168,33 @@ def _join(
     aliases: tuple[str, str],
     how: str,
     unique_left: bool = False,
+    unique_right: bool = False,
 ) -> DataFrame:
     pairs = list(zip(columns(rule.keys, aliases[0]), columns(rule.keys, aliases[1])))
     pairs = pairs or [(F.expr(a), F.expr(b)) for a, b in _equalities(left, right, rule.condition)]
-    condition = _test(rule.condition, True)
-    return skew_safe_join(left, right, pairs, how, condition, unique_left=unique_left)
+    condition = None if is_blank(rule.condition) else _test(rule.condition, True)
+    return skew_safe_join(
+        left, right, pairs, how, condition, unique_left=unique_left, unique_right=unique_right
+    )
+
+
+def _compared_values(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The distinct values of the target's columns that decide a match."""
+    names = [find_column(target, key) or key for key in rule.keys]
+    if not is_blank(rule.condition):
+        join = _analysed_join(target.alias("t"), source.alias("s"), rule.condition)
+        used = join.references().intersect(join.left().outputSet()).toSeq()
+        names += [used.apply(i).name() for i in range(used.size())]
+    return target.select(columns(dict.fromkeys(names))).distinct()
+
+
+def _analysed_join(left: DataFrame, right: DataFrame, condition: Expression):
+    return left.join(right, expression(condition))._jdf.queryExecution().analyzed()
 
 
 def _equalities(left: DataFrame, right: DataFrame, condition: Expression) -> list[tuple[str, str]]:
     """The left and right expressions that a condition requires to be equal, as Spark finds them."""
-    join = left.join(right, expression(condition))._jdf.queryExecution().analyzed()
+    join = _analysed_join(left, right, condition)
     found = getattr(left.sparkSession._jvm, _EQUALITY_FINDER).unapply(join)
     if found.isEmpty():
         raise ValueError(

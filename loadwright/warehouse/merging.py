@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -39,6 +40,9 @@ MERGE_FAILED = "merge_failed"
 FALLBACK_OK = "overwrite_fallback_ok"
 FALLBACK_FAILED = "overwrite_fallback_failed"
 
+Revise = Callable[..., DataFrame]
+""":func:`revised_rows` for one source and rule."""
+
 
 @dataclass(frozen=True)
 class MergeOutcome:
@@ -169,32 +173,33 @@ def _merge(
     if not (unique_source or only_adds):
         refuse_ambiguous(reach.rows, source, rule)
     fresh = new_rows(reach.rows, source, rule, unique_source or is_new)
+    revise = partial(revised_rows, source=source, rule=rule, unique_source=unique_source)
 
     with ExitStack() as cleanup:
         if key is not None:
             staged = cleanup.enter_context(stage(fresh, rows=F.count("*")))
             fresh = key.assign(staged.frame, staged.metrics["rows"], table)
-        touched = [] if only_adds else _touched(table, reach, source, rule)
+        touched = [] if only_adds else _touched(table, reach, revise)
         if not touched:
             return table.append(fresh, inserted=F.count("*"))
-        return _rewrite(table, touched, source, rule, fresh)
+        return _rewrite(table, touched, revise, fresh, rule.deletes)
 
 
-def _touched(table: Table, reach: Reach, source: DataFrame, rule: MergeRule) -> list[str]:
+def _touched(table: Table, reach: Reach, revise: Revise) -> list[str]:
     """The partitions to rewrite. Where keys do not tell, only the deciding columns are searched."""
     if reach.partitions is not None:
         return reach.partitions
-    revised = revised_rows(reach.rows, source, rule, carried=[table.label().alias("_origin")])
+    revised = revise(reach.rows, carried=[table.label().alias("_origin")])
     changed = revised.where(column(ACTION) != KEEP).select("_origin")
     return _labels(changed) if table.folder_columns else [row[0] for row in changed.take(1)]
 
 
 def _rewrite(
-    table: Table, touched: list[str], source: DataFrame, rule: MergeRule, fresh: DataFrame
+    table: Table, touched: list[str], revise: Revise, fresh: DataFrame, deletes: bool
 ) -> dict[str, int]:
     stored = table.read_partitions(touched)
-    before = stored.count() if rule.deletes else None
-    merged = revised_rows(stored, source, rule).where(column(ACTION) != DELETE).unionByName(fresh)
+    before = stored.count() if deletes else None
+    merged = revise(stored).where(column(ACTION) != DELETE).unionByName(fresh)
     actions = {"inserted": INSERT, "updated": UPDATE, "kept": KEEP}
     tally = {name: F.count_if(column(ACTION) == action) for name, action in actions.items()}
     counts = dict(table.replace_partitions(merged, touched, **tally))

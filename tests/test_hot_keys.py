@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from loadwright.operators import MergeRule, join_tables, lookup_range, merge_rows, rank_rows
-from loadwright.operators.merge import revised_rows
+from loadwright.operators.merge import new_rows, revised_rows
 from loadwright.operators.sketches import distinct_counts
 from loadwright.operators.skew import lanes_of
 from loadwright.operators.windows import SlicedWindow, last_before
@@ -56,6 +57,36 @@ def test_a_merge_on_a_condition_is_salted_by_its_equalities(spark, frame, no_bro
     assert largest_share(revised) < 0.4
 
 
+def test_a_hot_new_key_in_the_source_of_a_merge_is_split(spark, frame, no_broadcast):
+    target = frame("k bigint, v bigint", (0, -1), (-5, -1), (None, -1))
+    source = spark.range(N).selectExpr("least(id, 100) AS k", "id AS v")
+    rule = MergeRule(keys=["k"])
+    assert "_right_lane" in physical_plan(revised_rows(target, source, rule))
+    assert_same_rows(merge_rows(target, source, rule), [(-5, -1), (None, -1), *source.collect()])
+
+
+@pytest.mark.parametrize(
+    "rule, new_keys",
+    [
+        (MergeRule(keys=["K"]), [2]),
+        (MergeRule(keys=["k"], condition="t.active AND t.K >= 0"), [0, 2]),
+        (MergeRule(condition="t.k = s.k AND active"), [0, 2]),
+    ],
+)
+def test_a_hot_target_key_is_folded_before_new_rows_are_sought(
+    spark, frame, no_broadcast, rule, new_keys
+):
+    target = stage(spark.range(N).selectExpr("id % 2 AS k", "k = 1 AS active", "id AS v")).frame
+    fresh = new_rows(target, frame("k bigint", (0,), (1,), (2,)), rule)
+    assert "HashAggregate" in physical_plan(fresh)
+    assert sorted(row.k for row in fresh.collect()) == new_keys
+
+
+def test_a_key_that_the_target_lacks_fails_alike_at_every_size(frame, either_size):
+    with pytest.raises(AnalysisException):
+        new_rows(frame("v int", (1,)), frame("k int, v int", (1, 1)), MergeRule(keys=["k"]))
+
+
 @pytest.mark.parametrize("condition", ["t.k = s.k OR t.v = s.v", "t.k < s.k", "t.k = 1"])
 def test_a_merge_condition_without_an_equality_is_refused(frame, condition):
     rows = frame("k int, v int", (1, 1))
