@@ -24,6 +24,7 @@ from loadwright.llm.ragged import Ragged, bounded_slices, ranges
 from loadwright.llm.tasks import Shared, sum_over_rows
 from loadwright.llm.texts import per_text, positions_in, struct_of
 from loadwright.llm.vocabulary import ENDING_CLASSES, Vocabulary, ending_classes, tokens_of
+from loadwright.operators.joins import join_tables
 from loadwright.operators.skew import use_all_cores
 from loadwright.scratch import stage
 
@@ -95,9 +96,10 @@ class LanguageModel:
 
         # So far every rare word has counted as unseen; those that were seen make up for it here.
         gain = F.sum(F.log10(F.col("count") / self.smoothing + 1))
+        # A word that is very long, or was rare in training, may still be in most of these texts.
+        rare = rows.select("row", F.explode("rare").alias("word"))
         seen = (
-            rows.select("row", F.explode("rare").alias("word"))
-            .join(self.vocabulary.table, "word")
+            join_tables(rare, self.vocabulary.table.drop("ending"), ["word"], unique_right=True)
             .groupBy("row")
             .agg(F.count("*").alias("n_seen"), gain.alias("gain"))
         )

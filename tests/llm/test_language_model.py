@@ -16,7 +16,7 @@ from loadwright.llm.language_model import fit_language_model
 from loadwright.llm.ragged import Ragged
 from loadwright.llm.vocabulary import ENDING_CLASSES
 from tests.llm.corpus import odd_documents, plain_words, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan
 
 SEQUENCES = [[0, 3], [2], [1, 1, 0, 3, 2], [3, 0, 0]]
 
@@ -105,6 +105,14 @@ def test_states_learn_languages_however_the_rows_are_partitioned(table):
         assert row.score > row.unigram_score + 0.1 * row.n_tokens
 
 
+def test_a_long_word_in_every_text_is_looked_up_by_several_tasks(table, no_broadcast):
+    docs = table([(i, "x" * 100) for i in range(3000)])
+    scores = fit_language_model(docs, iterations=1).score(docs)
+    assert "_left_lane" in physical_plan(scores)
+    each = 2, 2, 2 * math.log10(3000.1 / 6000.3)
+    assert_same_rows(scores.drop("score"), [(i, *each) for i in range(3000)])
+
+
 def test_empty_tables(table):
     model = fit_language_model(table([]), iterations=1)
     assert model.score(table([])).collect() == []
