@@ -7,6 +7,7 @@ whole record. An archive is a folder with gzipped WARC files in ``data`` and a P
 
 from __future__ import annotations
 
+import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -232,15 +233,21 @@ def _read_files(
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
+def _as_bigint(text: str) -> int | None:
+    """Other writers put ids of their own kind into the same field; those are read as null."""
+    fits = re.fullmatch("-?[0-9]{1,19}", text) and -(2**63) <= int(text) < 2**63
+    return int(text) if fits else None
+
+
 def _chunk_row(path: str, chunk: warc_format.Chunk, with_data: bool) -> dict:
-    page_id = chunk.fields.get(warc_format.PAGE_ID_FIELD.lower())
+    page_id = chunk.fields.get(warc_format.PAGE_ID_FIELD.lower(), "")
     return {
         "path": path,
         "record_id": chunk.fields.get("warc-record-id"),
         "chunk_no": chunk.number,
         "is_last": chunk.is_last,
         "record_type": chunk.fields.get("warc-type"),
-        "page_id": int(page_id) if page_id else None,
+        "page_id": _as_bigint(page_id),
         "url": chunk.fields.get("warc-target-uri"),
         "refers_to_record": chunk.fields.get("warc-refers-to"),
         "declared_digest": chunk.fields.get("warc-payload-digest"),

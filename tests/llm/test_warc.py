@@ -102,6 +102,15 @@ def test_plain_files_of_other_writers_are_read(spark, tmp_path):
     )
 
 
+def test_page_ids_of_another_kind_are_read_as_null(spark, tmp_path):
+    record = foreign_record("resource", "text/plain", b"")
+    ids = {b"-7": -7, b"0a1b-2c3d": None, b"9" * 19: None, b"": None}
+    named = (record.replace(b"\r\n", b"\r\nWARC-Page-ID: %b\r\n" % text, 1) for text in ids)
+    (tmp_path / "other.warc").write_bytes(b"".join(named))
+    chunks = read_chunk_table(spark.read.load(str(tmp_path), "binaryFile"))
+    assert [row.page_id for row in chunks.collect()] == list(ids.values())
+
+
 @pytest.mark.parametrize("cut", [2, 6, 30, 70])
 def test_a_file_that_is_cut_off_is_refused(cut):
     record = foreign_record("resource", "text/plain", b"some payload")
