Merge each batch of upsert_running_totals in one shuffle

Symptom: upsert_running_totals wrote and read 276 MB of shuffle for 44 MB of payments.
Evidence: Each merge shuffled the batch and the stored totals for a left join, both again for an anti join, and the result once more to gather it by folder; the run had 25 exchanges.
Fix: With the new unique_target promise, merge_into range-partitions stored and new rows together by folder and key, matches them in that order and writes them from there. Nothing more is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 571 -> 544 s, shuffle 2.81 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.90 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 1903 -> 1807 s, shuffle 16.86 -> 9.97 GB, spill 0.00 -> 0.00 GB, read 5.59 -> 5.25 GB, longest task 11 -> 16 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 488 -> 480 s, shuffle 2.47 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.82 -> 0.81 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright.functions.columns import (
     Expression,
+    all_of,
     column,
     columns,
     expression,
@@ -128,12 +129,7 @@ def revised_rows(
     sides = before.alias("t"), marked.alias("s")
     joined = _join(*sides, rule, ("t", "s"), "left", unique_right=unique_source)
     updates = _typed(joined, target, _updates(target, source, rule))
-    action = (
-        F.when(column("_found").isNull(), KEEP)
-        .when(_test(rule.delete_when, False), DELETE)
-        .when(_test(rule.update_when, True), UPDATE if updates else KEEP)
-        .otherwise(KEEP)
-    )
+    action = _revision(rule, updates)
     is_updated = column(ACTION) == UPDATE
 
     def value(name: str) -> Column:
@@ -161,6 +157,87 @@ def new_rows(
     return conform(values, target.schema).withColumn(ACTION, F.lit(INSERT))
 
 
+def can_interleave(target: DataFrame, source: DataFrame, rule: MergeRule) -> bool:
+    """Whether only keys of equal types decide a match, and no assignment can change them."""
+    assigned = {name.lower() for name in [*(rule.update or ()), *(rule.insert or ())]}
+    ours, theirs = (side.select(columns(rule.keys)).dtypes for side in (target, source))
+    return (
+        is_blank(rule.condition)
+        and all(a == b for (_, a), (_, b) in zip(ours, theirs))
+        and assigned.isdisjoint(key.lower() for key in rule.keys)
+    )
+
+
+def interleaved_rows(target: DataFrame, source: DataFrame, rule: MergeRule) -> DataFrame:
+    """The :func:`revised_rows` and the :func:`new_rows` in key order, from a single shuffle.
+
+    The merge must pass :func:`can_interleave`, and no key may repeat in the source. One may in the
+    target, but its rows then meet in a single task.
+    """
+    keys = require_columns(target, rule.keys)
+    paired = _paired(target, source, keys)
+    updates = _typed(paired, target, _updates(target, source, rule))
+    inserts = _typed(paired, target, _inserts(target, source, rule))
+    is_admitted = _test(rule.insert_when, True) if inserts else F.lit(False)
+    action = F.when(column("_stored"), _revision(rule, updates)).otherwise(INSERT)
+
+    def value(name: str) -> Column:
+        old = column(name, "t")
+        if name in keys:
+            return old
+        inserted = F.when(column(ACTION) == INSERT, inserts.get(name))
+        return inserted.when(column(ACTION) == UPDATE, updates.get(name, old)).otherwise(old)
+
+    rows = paired.where(column("_stored") | is_admitted).withColumn(ACTION, action)
+    return rows.select(*(value(name).alias(name) for name in target.columns), ACTION)
+
+
+def _paired(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The full outer join of ``t`` and ``s``, by a window since a join cannot run on key ranges.
+
+    ``_stored`` marks the rows that the target has, and ``_found`` those that the source has.
+    """
+    key_slots = [f"_key_{i}" for i in range(len(keys))]
+
+    def slots(side: DataFrame, prefix: str) -> dict[str, str]:
+        own = {name: f"_{prefix}_{i}" for i, name in enumerate(side.columns)}
+        return own | dict(zip(require_columns(side, keys), key_slots))
+
+    t_slots, s_slots = slots(target, "t"), slots(source, "s")
+    stored = target.toDF(*t_slots.values()).withColumn("_stored", F.lit(True))
+    offered = source.toDF(*s_slots.values()).withColumn("_stored", F.lit(False))
+    rows = stored.unionByName(offered, allowMissingColumns=True).repartitionByRange(*key_slots)
+
+    source_first = Window.partitionBy(*key_slots).orderBy("_stored")
+    so_far = source_first.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    has_key = all_of(key.isNotNull() for key in columns(key_slots))
+
+    def of_source(slot: str) -> Column:
+        return F.when(has_key, F.first(slot).over(so_far)).otherwise(column(slot))
+
+    matched = {slot: of_source(slot) for slot in s_slots.values() if slot not in key_slots}
+    matched["_found"] = F.when(~of_source("_stored"), True)
+    matched["_is_new"] = ~(has_key & F.lead("_stored", default=False).over(source_first))
+    rows = rows.withColumns(matched).where("_stored OR _is_new")
+    return _with_side(_with_side(rows, "t", t_slots), "s", s_slots)
+
+
+def _with_side(rows: DataFrame, alias: str, slots: Mapping[str, str]) -> DataFrame:
+    """Offer each slot as ``alias.name``. Spark plans this as a plain projection."""
+    named = [column(slot).outer().alias(name) for name, slot in slots.items()]
+    return rows.lateralJoin(rows.sparkSession.sql("SELECT 1").select(named).alias(alias))
+
+
+def _revision(rule: MergeRule, updates: Mapping[str, Column]) -> Column:
+    """The ``ACTION`` for a target row, whose ``_found`` is null unless it has a match."""
+    return (
+        F.when(column("_found").isNull(), KEEP)
+        .when(_test(rule.delete_when, False), DELETE)
+        .when(_test(rule.update_when, True), UPDATE if updates else KEEP)
+        .otherwise(KEEP)
+    )
+
+
 def _join(
     left: DataFrame,
     right: DataFrame,

@@ -168,7 +168,7 @@ def upsert_running_totals(
         sums = {"n_tx": "count(*)", "total_amount": "coalesce(sum(amount), 0)"}
         return aggregate(counted, ["batch_no", *keys], sums)
 
-    merge = partial(merge_into, target, rule=rule, unique_source=True)
+    merge = partial(merge_into, target, rule=rule, unique_source=True, unique_target=True)
     payments = read_source(spark, source_base, "payments")
     loader.load_all(payments, "batch_no", merge, prepare, any_order=True)
     return target.read().drop("recent")

@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.functions.columns import column
+from loadwright.functions.columns import column, require_columns
 from loadwright.operators.merge import (
     ACTION,
     DELETE,
@@ -20,6 +20,8 @@ from loadwright.operators.merge import (
     KEEP,
     UPDATE,
     MergeRule,
+    can_interleave,
+    interleaved_rows,
     matched_columns,
     new_rows,
     refuse_ambiguous,
@@ -27,6 +29,7 @@ from loadwright.operators.merge import (
 )
 from loadwright.operators.ranking import add_sequence
 from loadwright.scratch import stage
+from loadwright.sizes import fits_broadcast
 from loadwright.warehouse.keys import SurrogateKey
 from loadwright.warehouse.tables import Table
 
@@ -83,6 +86,7 @@ def merge_into(
     key: SurrogateKey | None = None,
     *,
     unique_source: bool = False,
+    unique_target: bool = False,
     drop_copies: bool = False,
     sample_from: DataFrame | None = None,
 ) -> dict[str, int]:
@@ -97,6 +101,9 @@ def merge_into(
         key: numbers the inserted rows. Updated rows keep their keys.
         unique_source: a promise that no key repeats in the source, once any copies are dropped.
             It saves checking for ambiguous matches.
+        unique_target: a promise that the table has no hot key; no result depends on it. If keys
+            alone decide matches and folders, a large ``unique_source`` is then merged with one
+            shuffle, which also gathers the rows for writing, unless a ``key`` has to number them.
         drop_copies: count source rows that are equal in all columns once.
         sample_from: a cheaper frame that is spread like the source over ``key.order_by``. With it,
             the first load of a table needs no staging.
@@ -114,7 +121,7 @@ def merge_into(
         counts = table.append(rows, inserted=F.count("*"))
     else:
         source = source.distinct() if drop_copies else source
-        counts = _merge(table, source, rule, key, is_new, unique_source)
+        counts = _merge(table, source, rule, key, is_new, unique_source, unique_target)
     counts = {"inserted": 0, "updated": 0, "deleted": 0} | counts
     log.info("merged into %s: %s", table.name, counts)
     return counts
@@ -164,6 +171,7 @@ def _merge(
     key: SurrogateKey | None,
     is_new: bool,
     unique_source: bool,
+    unique_target: bool,
 ) -> dict[str, int]:
     if is_new:
         reach = Reach(table.read().limit(0), None)
@@ -182,7 +190,20 @@ def _merge(
         touched = [] if only_adds else _touched(table, reach, revise)
         if not touched:
             return table.append(fresh, inserted=F.count("*"))
-        return _rewrite(table, touched, revise, fresh, rule.deletes)
+        stored = table.read_partitions(touched)
+        interleaves = (
+            unique_source
+            and unique_target
+            and key is None
+            and reach.partitions is not None
+            and can_interleave(stored, source, rule)
+            and not fits_broadcast(source)
+        )
+        if interleaves:
+            merged = _in_folder_order(table, stored, source, rule)
+        else:
+            merged = revise(stored).unionByName(fresh)
+        return _rewrite(table, touched, merged, rule.deletes, gathered=interleaves)
 
 
 def _touched(table: Table, reach: Reach, revise: Revise) -> list[str]:
@@ -194,15 +215,25 @@ def _touched(table: Table, reach: Reach, revise: Revise) -> list[str]:
     return _labels(changed) if table.folder_columns else [row[0] for row in changed.take(1)]
 
 
+def _in_folder_order(
+    table: Table, stored: DataFrame, source: DataFrame, rule: MergeRule
+) -> DataFrame:
+    """Merge with the folder columns as leading keys. They follow from the rule's own."""
+    folders = dict(zip(table.folder_columns, table.folder_values()))
+    keys = list(dict.fromkeys([*folders, *require_columns(stored, rule.keys)]))
+    return interleaved_rows(
+        stored.withColumns(folders), source.withColumns(folders), replace(rule, keys=keys)
+    )
+
+
 def _rewrite(
-    table: Table, touched: list[str], revise: Revise, fresh: DataFrame, deletes: bool
+    table: Table, touched: list[str], merged: DataFrame, deletes: bool, gathered: bool
 ) -> dict[str, int]:
-    stored = table.read_partitions(touched)
-    before = stored.count() if deletes else None
-    merged = revise(stored).where(column(ACTION) != DELETE).unionByName(fresh)
+    before = table.read_partitions(touched).count() if deletes else None
+    merged = merged.where(column(ACTION) != DELETE)
     actions = {"inserted": INSERT, "updated": UPDATE, "kept": KEEP}
     tally = {name: F.count_if(column(ACTION) == action) for name, action in actions.items()}
-    counts = dict(table.replace_partitions(merged, touched, **tally))
+    counts = dict(table.replace_partitions(merged, touched, gathered, **tally))
     survivors = counts.pop("kept") + counts["updated"]
     return counts if before is None else counts | {"deleted": before - survivors}
 

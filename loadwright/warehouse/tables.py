@@ -85,6 +85,10 @@ class Table(ABC):
 
     def label(self, folder_columns: Sequence[str] | None = None) -> Column:
         """Text that identifies the partition where a row belongs, or its given folder columns."""
+        return self._label(self.folder_values(folder_columns))
+
+    def folder_values(self, folder_columns: Sequence[str] | None = None) -> list[Column]:
+        """A row's values for all folder columns, or for the given ones."""
 
         def value(name: str) -> Column:
             origin = self._origin(name)
@@ -92,7 +96,7 @@ class Table(ABC):
             return as_stored if origin == name else self.key_ranges.folder_of(as_stored)
 
         names = self.folder_columns if folder_columns is None else folder_columns
-        return self._label([value(name) for name in names])
+        return [value(name) for name in names]
 
     def write(
         self, frame: DataFrame, mode: str, tasks: int | None = None, **metrics: Column
@@ -122,13 +126,14 @@ class Table(ABC):
         return self._replace_all(self._prepared(frame, tasks), metrics)
 
     def replace_partitions(
-        self, frame: DataFrame, labels: Collection[str], **metrics: Column
+        self, frame: DataFrame, labels: Collection[str], gathered: bool = False, **metrics: Column
     ) -> dict[str, Any]:
         """Take out the labelled partitions' rows and add those of ``frame``, wherever they belong.
 
-        ``frame`` may read this table.
+        ``frame`` may read this table. ``gathered`` says that it has all ``folder_columns`` and is
+        in their order, so that it needs no further shuffle.
         """
-        return self._replace_some(self._prepared(frame, None), labels, metrics)
+        return self._replace_some(self._prepared(frame, None, gathered), labels, metrics)
 
     @abstractmethod
     def _replace_all(self, rows: DataFrame, metrics: Metrics) -> dict[str, Any]:
@@ -150,10 +155,11 @@ class Table(ABC):
     def _label(values: Sequence[Column]) -> Column:
         return F.to_json(F.array([value.cast("string") for value in values]).cast("array<string>"))
 
-    def _prepared(self, frame: DataFrame, tasks: int | None) -> DataFrame:
+    def _prepared(self, frame: DataFrame, tasks: int | None, gathered: bool = False) -> DataFrame:
         """Check the rows against the table, and spread them so that files are few and even."""
         own = {name.lower() for name in self.schema.names}
         helpers = [n for n in frame.columns if n.startswith("_") and n.lower() not in own]
+        helpers += [KEY_RANGE] if self.key_ranges and gathered else []
         if sorted(n.lower() for n in frame.columns if n not in helpers) != sorted(own):
             raise ValueError(
                 f"{self.name} has the columns {self.schema.names}, not {frame.columns}"
@@ -163,6 +169,8 @@ class Table(ABC):
         for name in self.partition_by:
             if isinstance(self.schema[name].dataType, StringType):
                 rows = rows.withColumn(name, _never_empty(name))
+        if gathered:
+            return rows
         if self.key_ranges:
             key = column(self.key_ranges.key)
             rows = rows.withColumn(KEY_RANGE, self.key_ranges.folder_of(key))

@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from loadwright.operators import AmbiguousMergeError, MergeRule, merge_rows
-from loadwright.warehouse import KeyCounter, SurrogateKey, merge_into, try_merge
+from loadwright.warehouse import KeyCounter, KeyRanges, SurrogateKey, merge_into, try_merge
 from tests.support import assert_same_rows
 
 SCHEMA = "id int, name string, n int"
@@ -46,6 +46,28 @@ def test_rules(frame, table, case):
     assert_same_rows(table.read(), expected)
 
 
+@pytest.mark.parametrize(
+    "rule",
+    [
+        *(rule for rule, _ in RULES.values() if rule.keys),
+        MergeRule(["id"], update={"n": "t.n + bonus"}, insert={"n": "bonus"}),
+        MergeRule(["id"], update={"id": "s.id + 10"}),
+        MergeRule(["id"], condition="t.n > 10"),
+        MergeRule(["id", "name"], preserve=["n"]),
+    ],
+)
+def test_promising_a_unique_target_changes_no_result(warehouse, frame, no_broadcast, rule):
+    stored = frame(SCHEMA, *STORED, (1, "again", 12), (None, "c", 30), (4, "f", None))
+    source = frame(SCHEMA, *OFFERED, (None, "g", 55), (4, "f", 66)).selectExpr("*", "5 AS bonus")
+    outcomes = []
+    for promised in (False, True):
+        table = warehouse.table(f"t_{promised:d}", SCHEMA, key_ranges=KeyRanges("id", width=2))
+        table.append(stored)
+        counts = merge_into(table, source, rule, unique_source=True, unique_target=promised)
+        outcomes.append((counts, sorted(warehouse.spark.table(table.name).collect(), key=repr)))
+    assert outcomes[0] == outcomes[1]
+
+
 @pytest.mark.parametrize("source_is_stored", [False, True])
 def test_counts(warehouse, frame, table, source_is_stored):
     source = frame(SCHEMA, *OFFERED, (2, "x", 0))

@@ -16,7 +16,15 @@ from loadwright.operators import MergeRule
 from loadwright.plans import orders, payments, staff
 from loadwright.warehouse import AuditLog, KeyRanges, LateBatchError, merge_into, try_merge
 from loadwright.warehouse.existing_tables import ExistingTable
-from tests.support import assert_same_rows, files_of, unreadable, write_sources
+from loadwright.warehouse.own_tables import OwnTable
+from tests.support import (
+    assert_same_rows,
+    files_of,
+    physical_plan,
+    setting,
+    unreadable,
+    write_sources,
+)
 
 SCHEMA = "id bigint, part bigint, n int"
 STORED = [(0, None, 0), *((i, i % 10, 0) for i in range(1, 3000))]
@@ -196,6 +204,42 @@ def test_totals_take_a_late_batch_once(spark, warehouse, sources_with, crash_bef
     assert_same_rows(run(1, 2, 3, 4), [(1, "X", 4, Decimal("40.00"), 1, 4)])
 
 
+def test_totals_shuffle_each_batch_once(spark, sources_with, monkeypatch, no_broadcast):
+    odd = [{"customer_id": None}, {"currency": None}, {"amount": None}]
+    rows = [payment(1), payment(1, 2), payment(2), payment(2), payment(3), payment(3, 6)]
+    rows += [payment(2, i) | values for i, values in enumerate(odd, 3)]
+    plans, write = [], OwnTable._replace_some
+
+    def watched_write(table, written, labels, metrics):
+        if labels:
+            plans.append(physical_plan(written))
+        return write(table, written, labels, metrics)
+
+    monkeypatch.setattr(OwnTable, "_replace_some", watched_write)
+    assert_same_rows(
+        payments.upsert_running_totals(spark, sources_with(payments=rows)),
+        [
+            (1, "X", 3, Decimal("30.00"), 1, 3),
+            (2, "X", 1, Decimal("10.00"), 1, 1),
+            (5, "X", 1, Decimal("0.00"), 2, 2),
+            (6, "X", 1, Decimal("10.00"), 3, 3),
+        ],
+    )
+    assert [plan.count("Exchange") for plan in plans] == [1, 1]
+
+
+def test_a_single_shuffle_does_not_scatter_files(spark, warehouse, no_broadcast):
+    table = warehouse.table("t", "id bigint, n int", key_ranges=KeyRanges("id", 10, folders=6))
+    table.append(spark.range(0, 3000, 2).selectExpr("id", "0 AS n"))
+    source = spark.range(0, 3000, 3).selectExpr("id", "1 AS n")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        merge_into(table, source, MergeRule(["id"]), unique_source=True, unique_target=True)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks <= len(files_of(table.read())) < tasks + 6
+    expected = [(i, int(i % 3 == 0)) for i in range(3000) if i % 2 == 0 or i % 3 == 0]
+    assert_same_rows(table.read(), expected)
+
+
 def test_an_ordered_load_refuses_a_late_batch(spark, warehouse, sources_with):
     orders.tracked_orders_load(spark, sources_with(order_feed=[order(1, 3)]), warehouse)
     late = sources_with(order_feed=[order(1, 2), order(1, 3), order(1, 4)])
