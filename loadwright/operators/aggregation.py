Hold less per task in aggregate_grouped's distinct counts

Symptom: aggregate_grouped fills its tasks' hash tables and spills to disk once input splits are large.
Evidence: For two DISTINCT counts Spark made three copies of each payment, each with the state of all other aggregates: 2.0 million rows became 5.3 million in the first shuffle, and a task held up to 168 MB on 44 MB of input.
Fix: With the new split_distinct setting, aggregate gives each DISTINCT argument a pass over just its own columns and combines the equally partitioned results without another shuffle.
Effect: at 1 GB of input CPU 480 -> 381 s, shuffle 2.44 -> 1.30 GB, spill 1.12 -> 0.00 GB, read 0.34 -> 0.49 GB, longest task 21 -> 6 s, peak JVM execution memory of a task 906 -> 336 MB; at 6 GB of input CPU 2098 -> 1389 s, shuffle 15.11 -> 7.94 GB, spill 7.12 -> 0.00 GB, read 2.05 -> 2.96 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 940 -> 1107 MB; with hot keys, at 1 GB of input CPU 351 -> 373 s, shuffle 2.23 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.48 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 872 -> 268 MB.

@@ -2,22 +2,42 @@
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright.frames import union_by_name
 from loadwright.functions.columns import Expression, column, columns, expression, require_columns
 
 
 def aggregate(
-    frame: DataFrame, group_by: Sequence[str], aggregates: Mapping[str, Expression]
+    frame: DataFrame,
+    group_by: Sequence[str],
+    aggregates: Mapping[str, Expression],
+    split_distinct: bool = False,
 ) -> DataFrame:
-    """Evaluate named aggregates per group, or once for the whole frame without group columns."""
+    """Evaluate named aggregates per group, or once for the whole frame without group columns.
+
+    For DISTINCT aggregates of different arguments, Spark copies each row per argument, and a task
+    holds every copy with the state of all other aggregates. ``split_distinct`` gives each argument
+    written in SQL a narrow pass of its own instead; use it on a table that is cheap to read again.
+    """
     if not aggregates:
         raise ValueError("an aggregation needs at least one aggregate")
-    named = [expression(value).alias(name) for name, value in aggregates.items()]
-    return frame.groupBy(columns(group_by)).agg(*named)
+    keys = columns(group_by)
+    passes = _passes(group_by, aggregates) if split_distinct else [list(aggregates)]
+    parts = [
+        frame.groupBy(keys).agg(*(expression(aggregates[name]).alias(name) for name in names))
+        for names in passes
+    ]
+    if len(parts) == 1:
+        return parts[0]
+    # The parts are partitioned alike. A union keeps that, where a null-safe join would shuffle.
+    filled = [F.first(column(name), ignorenulls=True).alias(name) for name in aggregates]
+    return union_by_name(parts, allow_missing=True).groupBy(keys).agg(*filled)
 
 
 def latest_per_key(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -36,3 +56,18 @@ def latest_per_key(frame: DataFrame, keys: Sequence[str], by: Sequence[str] = ()
         for name in frame.columns
     ]
     return frame.groupBy(columns(keys)).agg(latest.alias("_latest")).select(unpacked)
+
+
+def _passes(group_by: Sequence[str], aggregates: Mapping[str, Expression]) -> list[list[str]]:
+    """The aggregates' names by DISTINCT argument, if there are several and they can be parted."""
+    texts = {n: value.lower() if isinstance(value, str) else "" for n, value in aggregates.items()}
+    by_argument = defaultdict(list)
+    for name, text in texts.items():
+        by_argument[frozenset(re.findall(r"\bdistinct\b\s*([^)]*)", text))].append(name)
+
+    # An aggregate may build on another's result, or have the name of a group column.
+    mentions = " ".join([*group_by, *map(str, aggregates.values())])
+    are_linked = any(re.search(rf"(?<!\w){re.escape(n)}(?!\w)", mentions, re.I) for n in aggregates)
+    if are_linked or sum(map(bool, by_argument)) < 2:
+        return [list(aggregates)]
+    return list(by_argument.values())

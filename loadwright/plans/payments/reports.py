@@ -39,7 +39,8 @@ def aggregate_grouped(
     aggregates: Mapping[str, str] = CUSTOMER_AGGREGATES,
 ) -> DataFrame:
     """Configured aggregates of the payments; by default totals per customer and currency."""
-    return aggregate(read_source(spark, source_base, "payments"), group_by, aggregates)
+    payments = read_source(spark, source_base, "payments")
+    return aggregate(payments, group_by, aggregates, split_distinct=True)
 
 
 def aggregate_global(spark: SparkSession, source_base: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright import operators as ops
 from loadwright.functions.text import iso_date, strip
+from loadwright.plans.payments import aggregate_grouped
 from tests.support import assert_same_rows, physical_plan, setting
 
 
@@ -84,6 +85,35 @@ def test_aggregation(frame):
         ops.aggregate(rows, ["g"], {})
 
 
+@pytest.mark.parametrize(
+    "group_by, further",
+    [
+        (["g", "x"], {"total": "sum(n)", "top": "map('n', max(n))"}),
+        (["G"], {"once": "sum(distinct n)", "both": "count(DISTINCT n, x)"}),
+        (["g"], {"total": "sum(n)", "mean": "try_divide(total, count(DISTINCT x))"}),
+        (["g"], {"g": "count(*)"}),
+        ([], {"total": "sum(n)"}),
+    ],
+)
+def test_splitting_distinct_aggregates_changes_no_result(frame, group_by, further):
+    nan = float("nan")
+    records = [("a", 1, 0.0), ("a", 1, 0.0), ("a", 2, -0.0), ("A", 1, nan), ("A", 1, nan)]
+    records += [(None, 1, 2.0), (None, None, None), ("", None, None)]
+    rows = frame("g string, n int, x double", *records).repartition(3)
+    named = {"ns": "count(DISTINCT n)", **further, "xs": "count(DISTINCT x)", "all": F.count("*")}
+    for table in (rows, rows.limit(0)):
+        whole = ops.aggregate(table, group_by, named)
+        split = ops.aggregate(table, group_by, named, split_distinct=True)
+        assert split.dtypes == whole.dtypes
+        assert_same_rows(split, whole.collect())
+
+
+def test_grouped_totals_do_not_copy_rows_per_distinct_count(spark, sources):
+    plan = physical_plan(aggregate_grouped(spark, str(sources["ordinary"])))
+    assert "Expand" not in plan and "Join" not in plan
+    assert plan.count("Exchange") == 5
+
+
 def test_latest_per_key_keeps_whole_rows(frame):
     rows = frame("v string, k int, t int", ("old", 1, 1), (None, 1, 2), ("only", 2, None))
     assert_same_rows(ops.latest_per_key(rows, ["k"], ["t"]), [(None, 1, 2), ("only", 2, None)])
