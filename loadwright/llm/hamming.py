Shuffle fingerprints per stem in near_duplicates

Symptom: The shuffle of near_duplicates grew with the power 1.16 of the input, from 45 MB on 0.1 GB to 290 MB on 0.5 GB.
Evidence: Every fingerprint was shuffled and sorted once for each of its 64 signatures, 15.1 million rows and 266 MB, and those copies compress worse the more partitions they are dealt to.
Fix: A fingerprint is shuffled once per stem (a segment less one block of 8 bits), 9 times in all, and the receiving task forms the same signatures. Crowded stems are still split by signature, lengthened and tiled.
Effect: at 0.6 GB of input CPU 349 -> 327 s, shuffle 0.48 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 16 -> 15 s, peak JVM execution memory of a task 168 -> 72 MB; at 6 GB of input CPU 2022 -> 1414 s, shuffle 4.71 -> 0.92 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 6.42 GB, longest task 32 -> 33 s, peak JVM execution memory of a task 336 -> 168 MB; with hot keys, at 0.6 GB of input CPU 289 -> 240 s, shuffle 0.39 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 168 -> 102 MB.

@@ -4,11 +4,14 @@ If two fingerprints differ in at most ``d`` bits, one of ``d // 2 + 1`` segments
 one bit. Each segment is therefore indexed once for every position of a single wildcard, and near
 fingerprints share at least one of these 64 signatures. The segments are almost twice as long as
 those that would have to agree exactly, so far fewer fingerprints meet by chance.
+
+Equal signatures also agree on their stem: the segment without the block of bits that holds the
+wildcard. So a fingerprint is shuffled once per stem, and the receiving task forms the signatures.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import count
 
@@ -21,9 +24,13 @@ from loadwright.llm.ragged import run_starts
 from loadwright.scratch import stage
 
 BITS = 64
-SIGNATURE = ("wildcard", "signature")
+BLOCK_BITS = 8
+# ``wildcards`` is a mask: a whole block for a stem, and one bit for a single signature.
+SIGNATURE = ("wildcards", "signature")
 BUCKET = (*SIGNATURE, "piece", "tile")
 ROWS_AT_ONCE = 200_000
+# A stem stands for several signatures, and takes more memory to link.
+STEMS_AT_ONCE = 80_000
 
 
 def spanning_links(prints: DataFrame, max_distance: int, bucket_rows: int = 256) -> DataFrame:
@@ -33,25 +40,38 @@ def spanning_links(prints: DataFrame, max_distance: int, bucket_rows: int = 256)
     A link between two that are connected already is not emitted, so a dense cluster yields about
     as many links as it has members. No bucket holds much more than twice ``bucket_rows``, and no
     pair is lost for that: crowded signatures are lengthened, and those still crowded are tiled.
+    A stem that has one is shuffled signature by signature; no other stem can hold more than
+    ``bucket_rows`` for each value of its block, however many fingerprints there are.
     """
     if not 0 <= max_distance < BITS:
         raise ValueError(f"the distance must lie between 0 and {BITS - 1}")
     segments = prints.select("fingerprint", F.inline(_segments(max_distance // 2 + 1)))
     segments = segments.withColumn("value", F.expr("fingerprint & mask"))
-    entries = _variants(segments).withColumns({"piece": F.lit(0), "tile": F.lit(0)})
+    stems = _stems(segments)
 
     # A signature stands for two segment values, so only a frequent value can crowd one.
     counted = segments.groupBy("low", "high", "value").count()
-    frequent = _variants(counted.where(F.col("count") > bucket_rows))
-    crowded = stage(frequent.select(*SIGNATURE).distinct(), n=F.count("*"))
-    if crowded.metrics["n"]:
-        entries = _lengthened(entries, crowded.frame, max_distance + 1)
-        sizes = entries.where("piece > 0").groupBy(*SIGNATURE, "piece").count()
-        overfull = stage(sizes.where(F.col("count") > 2 * bucket_rows)).frame
-        entries = _tiled(entries.join(overfull, [*SIGNATURE, "piece"], "left"), bucket_rows)
-    buckets = entries.select(*BUCKET, "fingerprint").repartition(*BUCKET)
-    buckets = buckets.sortWithinPartitions(F.xxhash64(*BUCKET), *BUCKET)
-    return buckets.mapInArrow(partial(_link_buckets, max_distance), "a bigint, b bigint")
+    frequent = stage(counted.where(F.col("count") > bucket_rows), n=F.count("*"))
+    if not frequent.metrics["n"]:
+        return _links(stems, SIGNATURE, max_distance, STEMS_AT_ONCE)
+
+    busy = stage(_stems(frequent.frame).select(*SIGNATURE).distinct()).frame
+    crowded = stage(_variants(_stems(frequent.frame)).select(*SIGNATURE).distinct()).frame
+    entries = _variants(stems.join(busy, list(SIGNATURE), "semi"))
+    entries = _lengthened(entries, crowded, max_distance + 1)
+    sizes = entries.where("piece > 0").groupBy(*SIGNATURE, "piece").count()
+    overfull = stage(sizes.where(F.col("count") > 2 * bucket_rows)).frame
+    entries = _tiled(entries.join(overfull, [*SIGNATURE, "piece"], "left"), bucket_rows)
+    quiet = stems.join(busy, list(SIGNATURE), "anti")
+    quiet_links = _links(quiet, SIGNATURE, max_distance, STEMS_AT_ONCE)
+    return quiet_links.union(_links(entries, BUCKET, max_distance, ROWS_AT_ONCE))
+
+
+def _links(entries: DataFrame, keys: Sequence[str], max_distance: int, at_once: int) -> DataFrame:
+    """Bring the entries with equal keys together, and link the near ones among them."""
+    groups = entries.select(*keys, "fingerprint").repartition(*keys)
+    groups = groups.sortWithinPartitions(F.xxhash64(*keys), *keys)
+    return groups.mapInArrow(partial(_link_groups, max_distance, at_once), "a bigint, b bigint")
 
 
 def _mask(bits: range) -> str:
@@ -69,9 +89,22 @@ def _segments(n: int) -> Column:
     return F.expr(f"array({', '.join(map(segment, bounds, bounds[1:]))})")
 
 
-def _variants(segments: DataFrame) -> DataFrame:
-    wildcards = segments.withColumn("wildcard", F.expr("explode(sequence(low, high))"))
-    return wildcards.withColumn("signature", F.expr("value & ~shiftleft(1L, wildcard)"))
+def _stems(segments: DataFrame) -> DataFrame:
+    """Each segment once per block, whose bits run from ``first`` to ``last``."""
+    blocks = segments.withColumn("first", F.expr(f"explode(sequence(low, high, {BLOCK_BITS}))"))
+    blocks = blocks.withColumn("last", F.expr(f"least(first + {BLOCK_BITS - 1}, high)"))
+    return _without(blocks, "shiftleft(shiftleft(1L, last - first + 1) - 1, first)")
+
+
+def _variants(stems: DataFrame) -> DataFrame:
+    """Each stem once per signature."""
+    positions = stems.withColumn("position", F.expr("explode(sequence(first, last))"))
+    return _without(positions, "shiftleft(1L, position)")
+
+
+def _without(segments: DataFrame, wildcards: str) -> DataFrame:
+    masked = segments.withColumn("wildcards", F.expr(wildcards))
+    return masked.withColumn("signature", F.expr("value & ~wildcards"))
 
 
 def _lengthened(entries: DataFrame, crowded: DataFrame, n_pieces: int) -> DataFrame:
@@ -100,43 +133,65 @@ def _tiled(entries: DataFrame, lane_rows: int) -> DataFrame:
     return dealt.withColumn("tile", F.expr("least(own, other) * lanes + greatest(own, other)"))
 
 
-def _link_buckets(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Work through sorted entries, holding back the last bucket until it is known to be whole."""
+def _link_groups(
+    max_distance: int, at_once: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Work through sorted entries, holding back the last group until it is known to be whole."""
     pending = []
     for batch in batches:
         pending.append(batch)
-        if sum(map(len, pending)) >= ROWS_AT_ONCE:
+        if sum(map(len, pending)) >= at_once:
             entries = pa.concat_batches(pending)
-            last = np.flatnonzero(_bucket_starts(entries))[-1]
+            last = np.flatnonzero(_group_starts(entries))[-1]
             yield _forest(entries[:last], max_distance)
             pending = [entries[last:]]
     if pending:
         yield _forest(pa.concat_batches(pending), max_distance)
 
 
-def _bucket_starts(entries: pa.RecordBatch) -> np.ndarray:
-    return run_starts(*(entries[name].to_numpy() for name in BUCKET))
+def _group_starts(entries: pa.RecordBatch) -> np.ndarray:
+    return run_starts(*(key.to_numpy() for key in entries.drop_columns("fingerprint").columns))
 
 
 def _forest(entries: pa.RecordBatch, max_distance: int) -> pa.RecordBatch:
-    """Compare each entry with the later ones of its bucket, and link each tree to its root."""
-    buckets = np.cumsum(_bucket_starts(entries))
-    shared = np.bincount(buckets)[buckets] > 1
-    buckets, prints = np.append(buckets[shared], -1), entries["fingerprint"].to_numpy()[shared]
+    """Compare each entry with the later ones of its buckets, and link each tree to its root."""
+    groups = np.cumsum(_group_starts(entries), dtype=np.int32)
+    shared = np.bincount(groups)[groups] > 1
+    prints, wildcards = (entries[name].to_numpy()[shared] for name in ("fingerprint", "wildcards"))
     distinct, nodes = np.unique(prints, return_inverse=True)
     roots = np.arange(len(distinct))
-    left = np.arange(len(prints))
-    for gap in count(1):
-        left = left[buckets[left] == buckets[left + gap]]
-        if not len(left):
-            break
-        differing = np.bitwise_count((prints[left] ^ prints[left + gap]).view(np.uint64))
-        near = left[differing <= max_distance]
-        roots = _united(roots, nodes[near], nodes[near + gap])
+    for members, buckets in _buckets(groups[shared], wildcards, prints):
+        buckets, values = np.append(buckets, np.int32(-1)), prints[members]
+        left = np.arange(len(members))
+        for gap in count(1):
+            left = left[buckets[left] == buckets[left + gap]]
+            if not len(left):
+                break
+            differing = np.bitwise_count((values[left] ^ values[left + gap]).view(np.uint64))
+            near = left[differing <= max_distance]
+            roots = _united(roots, nodes[members[near]], nodes[members[near + gap]])
     leaves = np.flatnonzero(roots != np.arange(len(roots)))
     return pa.record_batch({"a": distinct[leaves], "b": distinct[roots[leaves]]})
 
 
+def _buckets(
+    groups: np.ndarray, wildcards: np.ndarray, prints: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one wildcard after another: the entries in signature order, and their bucket numbers."""
+
+    def by_signature(wildcard: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        members, rest_of_block = np.flatnonzero(wildcard), prints & wildcards & ~wildcard
+        members = members[np.lexsort((rest_of_block[members], groups[members]))]
+        starts = run_starts(groups[members], rest_of_block[members])
+        return members, np.cumsum(starts, dtype=np.int32)
+
+    untried = wildcards
+    while untried.any():
+        # Take the lowest bit that is left, then clear it.
+        yield by_signature(untried & -untried)
+        untried = untried & (untried - 1)
+
+
 def _united(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The root of every node, once the trees of each ``a`` and its ``b`` have become one."""
     while (apart := roots[a] != roots[b]).any():

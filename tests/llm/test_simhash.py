@@ -7,6 +7,7 @@ from random import Random
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from loadwright.llm.hamming import spanning_links
 from loadwright.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -97,6 +98,48 @@ def test_a_dense_cluster_is_not_expanded_into_pairs(frame):
     assert len(prints) - 1 <= n_links < 10 * len(prints)
 
 
+@pytest.fixture
+def linked_entries(spark, monkeypatch):
+    """Gathers the frames that are handed to the linking tasks."""
+    kind = type(spark.range(0))
+    seen, apply = [], kind.mapInArrow
+
+    def watched(entries, *arguments):
+        seen.append(entries)
+        return apply(entries, *arguments)
+
+    monkeypatch.setattr(kind, "mapInArrow", watched)
+    return seen
+
+
+def test_a_fingerprint_is_not_shuffled_once_per_signature(spark, linked_entries):
+    spanning_links(spark.range(500).select(F.xxhash64("id").alias("fingerprint")), 4)
+    assert sum(entries.count() for entries in linked_entries) == 9 * 500
+
+
+def test_a_crowd_is_split_without_multiplying_the_others(frame, linked_entries, either_size):
+    random = Random(8)
+    prints = {signed(random.getrandbits(64)) for _ in range(1000)}
+    prints |= {signed(random.getrandbits(20) << 44) for _ in range(30)}
+    links = spanning_links(frame("fingerprint bigint", *zip(prints)), 4, bucket_rows=8).collect()
+    assert groups(prints, links) == near_groups(prints)
+    assert sum(entries.count() for entries in linked_entries) < 20 * len(prints)
+    for entries in linked_entries:
+        assert entries.groupBy(entries.columns[:-1]).count().where("count >= 30").isEmpty()
+
+
+def test_a_pair_with_a_single_shared_signature_is_linked(frame):
+    random, pairs = Random(3), []
+    segments = [range(21), range(21, 42), range(42, 64)]
+    for bit in range(64):
+        others = [i for bits in segments if bit not in bits for i in random.sample(bits, 2)]
+        value = random.getrandbits(64)
+        pairs.append((signed(value), signed(value ^ sum(1 << i for i in [bit, *others]))))
+    prints = {value for pair in pairs for value in pair}
+    links = spanning_links(frame("fingerprint bigint", *zip(prints)), 5).collect()
+    assert groups(prints, links) == groups(prints, pairs)
+
+
 def test_empty_table(table):
     assert near_duplicate_groups(table([])).collect() == []
     assert drop_near_duplicates(table([])).collect() == []
